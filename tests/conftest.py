@@ -1,0 +1,66 @@
+"""The Spark session and the sample catalogues that the tests share."""
+
+import os
+
+import pytest
+
+from nichescout.session import build_session
+
+pytest.register_assert_rewrite("tests.helpers")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    session = build_session(
+        "local[4]",
+        {
+            "spark.sql.shuffle.partitions": "4",
+            "spark.driver.memory": "4g",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # Far from UTC and off the full hour, to expose any use of the session's zone.
+            "spark.sql.session.timeZone": "Asia/Kathmandu",
+        },
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def sample():
+    """A folder with a catalogue of about 1,400 games and its feeds."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_sample():
+    """A folder with a catalogue of about 140 games and its feeds."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for the length of one test."""
+    before = {}
+
+    def change(values):
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_partitions(settings):
+    """Make small tables run as large ones do: in many tasks, and without broadcasts."""
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "7",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+    )
