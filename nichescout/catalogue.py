@@ -38,6 +38,16 @@ def released_in(games: DataFrame, years: tuple[int, int]) -> DataFrame:
     return games.filter(in_range).withColumn("release_year", F.year("release_date"))
 
 
+def of_games(rows: DataFrame, games: DataFrame) -> DataFrame:
+    """The rows that belong to one of the given games."""
+    return rows.join(games, "app_id", "left_semi")
+
+
+def games_without(games: DataFrame, rows: DataFrame) -> DataFrame:
+    """The games that none of the rows belongs to."""
+    return games.join(rows, "app_id", "left_anti")
+
+
 def with_financials(games: DataFrame, financials: DataFrame) -> DataFrame:
     """The games with their ownership figures, null where there are none."""
     return games.join(financials, "app_id", "left")

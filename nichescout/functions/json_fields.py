@@ -61,14 +61,16 @@ def has_members(path: str) -> Field:
     return lambda document: F.coalesce(F.size(members(path)(document)) > 0, F.lit(False))
 
 
-def each(path: str, element: Field) -> Field:
-    """A JSON array with `element` read from every item. Anything else is an empty array."""
+def is_container(path: str) -> Field:
+    """Whether there is a JSON object or array, even an empty one; never null."""
+    return lambda document: (
+        members(path)(document).isNotNull() | _items(path)(document).isNotNull()
+    )
 
-    def read(document: Column) -> Column:
-        items = F.try_variant_get(document, path, "array<variant>")
-        return F.coalesce(F.transform(items, element), F.array())
 
-    return read
+def each(path: str, element: Field) -> Field:
+    """A JSON array with `element` read from every item. Anything else is an empty array."""
+    return lambda document: F.coalesce(F.transform(_items(path)(document), element), F.array())
 
 
 def record(**fields: Field) -> Field:
@@ -76,6 +78,10 @@ def record(**fields: Field) -> Field:
     return lambda document: F.struct(*(read(document).alias(name) for name, read in fields.items()))
 
 
+def _items(path: str) -> Field:
+    return lambda document: F.try_variant_get(document, path, "array<variant>")
+
+
 def _scalar(
     path: str, target: str, accepts: Callable[[Column], Column], absent: object = None
 ) -> Field:

@@ -34,6 +34,13 @@ NET_REVENUE_SHARE = 0.35
 # Tags on fewer games than this are too thin to report on.
 MIN_GAMES_PER_TAG = 10
 
+# First and last release year of the market reports, and of the tag trends.
+MARKET_YEARS = (2010, 2025)
+TREND_YEARS = (2018, 2025)
+
+# Distinct-count sketches have 2^14 registers, for a standard error of 0.8%.
+SKETCH_PRECISION = 14
+
 
 @dataclass(frozen=True)
 class PriceBands:

@@ -6,6 +6,7 @@ from nichescout.functions.json_fields import (
     has_members,
     int32,
     int64,
+    is_container,
     keys,
     members,
     number,
@@ -13,6 +14,8 @@ from nichescout.functions.json_fields import (
     text,
 )
 
+ANY_ANSWER = {"is_well_formed": is_container("$")}
+
 # A catalogue page maps app ids to entries.
 CATALOG_PAGE = {"entries": members("$")}
 CATALOG_ENTRY_NAME = text("$.name")

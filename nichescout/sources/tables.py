@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from nichescout.schemas import COLUMNS, ddl
 from nichescout.sources import files
-from nichescout.sources.scratch import measured
+from nichescout.sources.scratch import measured, scratch_path
 from nichescout.sources.versions import complete_versions, kind_of, write_version
 
 DAY_PARTITION = "day"
@@ -50,25 +50,30 @@ class TableFolder:
             reader = reader.schema(ddl({**COLUMNS[name], **(extra or {})}))
         return reader.parquet(*paths)
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        self._write(name, rows.write, _WHOLE)
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole table, and return them as written."""
+        return self.spark.read.schema(rows.schema).parquet(self._write(name, rows.write, _WHOLE))
 
-    def append(self, name: str, rows: DataFrame) -> int:
-        """Add rows without rewriting those that `root` holds; return how many were added."""
+    def append(self, name: str, rows: DataFrame, to: DataFrame | None = None) -> int:
+        """Add rows and return how many they were. Those that `root` holds are not written again.
+
+        Given `to`, the table's present rows are swapped for those in the same step.
+        """
         added, observation = measured(rows, {"n_rows": F.count("*")})
-        if self.seed and not self.has(name):
-            self.replace(name, self.read(name).unionByName(added, allowMissingColumns=True))
-        else:
+        if to is None and self.seed and not self.has(name):
+            to = self.read(name)
+        if to is None:
             self._write(name, added.write, _ADDED)
+        else:
+            self.replace(name, to.unionByName(added, allowMissingColumns=True))
         return observation.get["n_rows"]
 
     def replace_days(self, name: str, rows: DataFrame, day: Column) -> None:
         """Replace the days that occur in `rows`, in a table that is only ever written by day."""
         self._write(name, by_day(rows, day), _DAYS)
 
-    def _write(self, name: str, writer: DataFrameWriter, kind: str) -> None:
-        write_version(self.spark, f"{self.root}/{name}", writer.format("parquet"), kind)
+    def _write(self, name: str, writer: DataFrameWriter, kind: str) -> str:
+        return write_version(self.spark, f"{self.root}/{name}", writer.format("parquet"), kind)
 
     def _paths(self, root: str, name: str) -> list[str]:
         added: list[str] = []
@@ -97,3 +102,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Several tables of a folder, in the order of their names."""
     return [read_table(spark, folder, name) for name in names]
+
+
+def run_into_scratch(
+    job: Callable[[SparkSession, str, str], object], spark: SparkSession, source: str
+) -> TableFolder:
+    """Run `job(spark, source, target)` with a new scratch folder as target, and return that."""
+    target = scratch_path(spark, job.__name__)
+    job(spark, source, target)
+    return TableFolder(spark, target)
