@@ -12,7 +12,7 @@ from nichescout.functions.json_fields import members
 from nichescout.functions.numbers import finite
 from nichescout.ingest.discovery import discover_apps
 from nichescout.operators.merges import latest_per_key, upsert
-from nichescout.schemas import ANSWER_ORDER
+from nichescout.schemas import ANSWER_ORDER, ANSWER_STAMP
 from nichescout.sources.feeds import decode, read_feed
 from nichescout.sources.payloads import STORE_ENTRY
 from nichescout.sources.scratch import materialize
@@ -33,10 +33,11 @@ def load_games(spark: SparkSession, source: str, target: str) -> dict[str, int]:
     tables = TableFolder(spark, target, seed=source)
     apps = discover_apps(read_feed(spark, source, "catalog_responses"))
     requests = materialize(store_requests(apps, read_feed(spark, source, "store_responses")))
+    games = tables.read("games", extra=ANSWER_STAMP)
     _, outcomes = run_together(
         spark,
         [
-            lambda: tables.replace("games", upsert_games(tables.read("games"), requests)),
+            lambda: tables.replace("games", upsert_games(games, requests)),
             lambda: ingest_outcomes(requests).collect()[0].asDict(),
         ],
     )

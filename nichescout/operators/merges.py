@@ -68,6 +68,22 @@ def replace_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     return kept.unionByName(batch.select(*stored.columns)).select(*stored.columns)
 
 
+def merge_by_key(
+    stored: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    settle: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Let `settle` choose among the stored and the new rows of each key in the batch.
+
+    As in `replace_by_key`, the batch should be a written one, and only its keys are shuffled.
+    """
+    touched = batch.select(*keys).distinct()
+    rivals = stored.join(touched, list(keys), "left_semi").unionByName(batch.select(*stored.columns))
+    untouched = stored.join(touched, list(keys), "left_anti")
+    return untouched.unionByName(settle(rivals)).select(*stored.columns)
+
+
 def _one_per_key(
     rows: DataFrame,
     keys: Sequence[str],

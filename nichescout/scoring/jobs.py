@@ -14,7 +14,7 @@ from nichescout.operators.merges import upsert
 from nichescout.rules import ScoringRules
 from nichescout.scoring.browsing import RankingFilter, ranking_report, search_ranking
 from nichescout.scoring.scores import rank_games, score_games
-from nichescout.sources.csv_files import read_csv, write_csv
+from nichescout.sources.csv_files import write_csv
 from nichescout.sources.scratch import materialize, measured
 from nichescout.sources.tables import TableFolder, read_tables
 
@@ -66,10 +66,7 @@ def merge_scores(tables: TableFolder, ranking: DataFrame) -> dict[str, int]:
     Known games get only their `RESCORED_COLUMNS` renewed. Games that no longer qualify stay as
     they were last scored, so a rank can occur more than once in the merged table.
     """
-    try:
-        stored = tables.read(SCORE_TABLE)
-    except FileNotFoundError:
-        stored = ranking.limit(0)
+    stored = tables.read_or_empty(SCORE_TABLE)
     merged, observation = measured(
         upsert(stored, ranking, ["app_id"], RESCORED_COLUMNS, outcome="outcome"),
         {outcome: F.count_if(F.col("outcome") == outcome) for outcome in ("inserted", "updated")},

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from nichescout.schemas import COLUMNS, ddl
 from nichescout.sources import files
+from nichescout.sources.literals import literal_rows
 from nichescout.sources.scratch import measured, scratch_path
 from nichescout.sources.versions import complete_versions, kind_of, write_version
 
@@ -50,6 +51,13 @@ class TableFolder:
             reader = reader.schema(ddl({**COLUMNS[name], **(extra or {})}))
         return reader.parquet(*paths)
 
+    def read_or_empty(self, name: str) -> DataFrame:
+        """Like `read`, but a table that does not exist yet has no rows."""
+        try:
+            return self.read(name)
+        except FileNotFoundError:
+            return literal_rows(self.spark, [], ddl(COLUMNS[name]))
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as written."""
         return self.spark.read.schema(rows.schema).parquet(self._write(name, rows.write, _WHOLE))
