@@ -74,9 +74,14 @@ def tag_lists(tags: DataFrame) -> DataFrame:
     return tags.groupBy("app_id").agg(F.sort_array(F.collect_list("tag")).alias("tags"))
 
 
-def with_tag_lists(games: DataFrame, tags: DataFrame) -> DataFrame:
-    """The games with their sorted `tags`, an empty list for the untagged."""
-    listed = games.join(tag_lists(tags), "app_id", "left")
+def tag_sets(tags: DataFrame) -> DataFrame:
+    """Like `tag_lists`, for set arithmetic, which must hold up even if a row is stored twice."""
+    return tag_lists(tags).withColumn("tags", F.array_distinct("tags"))
+
+
+def with_tags(games: DataFrame, lists: DataFrame) -> DataFrame:
+    """The games with their `tags` from `tag_lists` or `tag_sets`, empty for the untagged."""
+    listed = games.join(lists, "app_id", "left")
     return listed.withColumn("tags", F.coalesce("tags", F.array()))
 
 

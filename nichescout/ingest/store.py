@@ -31,8 +31,7 @@ RELEASE_DATE_FORMS = (
 def load_games(spark: SparkSession, source: str, target: str) -> dict[str, int]:
     """Upsert the landed store answers of discovered apps; return the load's `ingest_outcomes`."""
     tables = TableFolder(spark, target, seed=source)
-    apps = discover_apps(read_feed(spark, source, "catalog_responses"))
-    requests = materialize(store_requests(apps, read_feed(spark, source, "store_responses")))
+    requests = materialize(landed_requests(spark, source))
     games = tables.read("games", extra=ANSWER_STAMP)
     _, outcomes = run_together(
         spark,
@@ -61,6 +60,12 @@ def latest_games(requests: DataFrame) -> DataFrame:
     return latest.withColumn("collected_at", F.col("fetched_at"))
 
 
+def landed_requests(spark: SparkSession, source: str) -> DataFrame:
+    """`store_requests` over all catalogue pages and store answers that have landed in a folder."""
+    apps = discover_apps(read_feed(spark, source, "catalog_responses"))
+    return store_requests(apps, read_feed(spark, source, "store_responses"))
+
+
 def store_requests(apps: DataFrame, responses: DataFrame) -> DataFrame:
     """What came of asking the store about each discovered app.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nichescout.catalogue import MARKET_TABLES
 from nichescout.concurrency import run_together
-from nichescout.ingest import discovery, metadata, ownership, player_counts, reviews, store
+from nichescout.ingest import metadata, ownership, player_counts, reviews, store
 from nichescout.scoring.jobs import run_scoring
 from nichescout.scoring.scores import compare_rankings, rank_games, score_games
 from nichescout.sources.feeds import read_feed
@@ -102,8 +102,7 @@ def _after_loads(
     def feed(name: str) -> DataFrame:
         return read_feed(spark, source, name)
 
-    apps = discovery.discover_apps(feed("catalog_responses"))
-    requests = store.store_requests(apps, feed("store_responses"))
+    requests = store.landed_requests(spark, source)
     games = materialize(store.upsert_games(games, requests).drop("short_description"))
     batch = materialize(ownership.ownership_batch(feed("ownership_responses"), games))
     return [

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from nichescout.catalogue import tag_facts
 from nichescout.functions.numbers import comparable, dollars, percent
 from nichescout.operators.ranking import top, with_position
-from nichescout.rules import MIN_GAMES_PER_TAG, SKETCH_PRECISION
+from nichescout.rules import MIN_GAMES_PER_TAG, SKETCH_PRECISION, UNCROWDED_SHARE
 from nichescout.sources.scratch import materialize, materialize_measured
 
 
@@ -70,7 +70,7 @@ def benchmarked_niches(summary: DataFrame) -> DataFrame:
     return niches.withColumn("benchmark_rating", F.lit(market["rating"]).cast("double"))
 
 
-def ideal_niches(summary: DataFrame, competition: float = 0.35) -> DataFrame:
+def ideal_niches(summary: DataFrame, competition: float = UNCROWDED_SHARE) -> DataFrame:
     """The tags rated at least as well as the benchmark, in the least crowded share of all tags.
 
     The exact percentile keeps one entry per distinct count, and k distinct counts take k²/2 tag

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 # Words in a listing's name that mark an add-on, a trial or a utility instead of a game.
 NON_GAME_TERMS = (
@@ -34,6 +35,15 @@ NET_REVENUE_SHARE = 0.35
 # Tags on fewer games than this are too thin to report on.
 MIN_GAMES_PER_TAG = 10
 
+# A niche has little competition if it is among this share of niches with the fewest games.
+UNCROWDED_SHARE = 0.35
+
+# Models learn from the games released before this day, and are applied to the rest.
+RECENT_FROM = date(2024, 1, 1)
+
+# A game with at least this many owners is a hit.
+HIT_OWNERS = 50_000
+
 # First and last release year of the market reports, and of the tag trends.
 MARKET_YEARS = (2010, 2025)
 TREND_YEARS = (2018, 2025)

@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nichescout.catalogue import tag_string, with_tag_lists
+from nichescout.catalogue import tag_lists, tag_string, with_tags
 from nichescout.functions.numbers import comparable, dollars, fixed, percent, short_dollars
 from nichescout.operators.ranking import top_per_group
 
@@ -36,7 +36,7 @@ class RankingFilter:
 
 def search_ranking(ranking: DataFrame, tags: DataFrame, wanted: RankingFilter) -> DataFrame:
     """The wanted games with their tag strings. They keep their ranks, gaps included."""
-    return all_tags_filter(with_tag_lists(ranking_filter(ranking, wanted), tags), wanted)
+    return all_tags_filter(with_tags(ranking_filter(ranking, wanted), tag_lists(tags)), wanted)
 
 
 def ranking_filter(ranking: DataFrame, wanted: RankingFilter) -> DataFrame:
@@ -60,7 +60,7 @@ def all_tags_filter(listed: DataFrame, wanted: RankingFilter) -> DataFrame:
 
 def with_tag_strings(ranking: DataFrame, tags: DataFrame) -> DataFrame:
     """The whole ranking with each game's tags as one string, empty for the untagged."""
-    return with_tag_lists(ranking, tags).withColumn("tags", tag_string())
+    return with_tags(ranking, tag_lists(tags)).withColumn("tags", tag_string())
 
 
 def ranking_page(matches: DataFrame, size: int = 25) -> DataFrame:

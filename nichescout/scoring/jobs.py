@@ -47,10 +47,9 @@ def run_scoring(
     scored = score_games(*map(tables.read, MARKET_TABLES), rules)
 
     def write_table() -> dict[str, int]:
-        ranking = rank_games(scored).withColumn("collected_at", F.lit(at or datetime.now(UTC)))
         if merge:
-            return merge_scores(tables, ranking)
-        tables.replace(SCORE_TABLE, ranking)
+            return merge_scores(tables, rank_games(scored), at)
+        tables.replace(SCORE_TABLE, _stamped(rank_games(scored), at))
         return {}
 
     changes, eligible = run_together(
@@ -60,15 +59,17 @@ def run_scoring(
     return {"eligible": eligible, **changes}
 
 
-def merge_scores(tables: TableFolder, ranking: DataFrame) -> dict[str, int]:
-    """Merge a stamped ranking into the score table; return the rows 'inserted' and 'updated'.
+def merge_scores(
+    tables: TableFolder, ranking: DataFrame, at: datetime | None = None
+) -> dict[str, int]:
+    """Merge a ranking into the score table; return the rows 'inserted' and 'updated'.
 
     Known games get only their `RESCORED_COLUMNS` renewed. Games that no longer qualify stay as
     they were last scored, so a rank can occur more than once in the merged table.
     """
     stored = tables.read_or_empty(SCORE_TABLE)
     merged, observation = measured(
-        upsert(stored, ranking, ["app_id"], RESCORED_COLUMNS, outcome="outcome"),
+        upsert(stored, _stamped(ranking, at), ["app_id"], RESCORED_COLUMNS, outcome="outcome"),
         {outcome: F.count_if(F.col("outcome") == outcome) for outcome in ("inserted", "updated")},
     )
     tables.replace(SCORE_TABLE, merged.drop("outcome"))
@@ -93,3 +94,7 @@ def export_ranking(
     written = write_csv(report.orderBy("rank"), target)
     log.info("Exported %d ranked games", written)
     return report
+
+
+def _stamped(ranking: DataFrame, at: datetime | None) -> DataFrame:
+    return ranking.withColumn("collected_at", F.lit(at or datetime.now(UTC)))

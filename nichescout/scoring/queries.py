@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nichescout.catalogue import FIGURE_TABLES, MARKET_TABLES, analysis_table, with_tag_lists
+from nichescout.catalogue import FIGURE_TABLES, MARKET_TABLES, analysis_table, tag_lists, with_tags
 from nichescout.scoring import browsing, features, jobs, scores
 from nichescout.scoring.browsing import MATCH_MODES, RankingFilter
 from nichescout.sources.scratch import materialize, scratch_path
@@ -69,7 +69,7 @@ def ranking_tag_search(
     shortlist = browsing.ranking_filter(_ranking(spark, folder), wanted).select(
         "rank", "app_id", "name", "complexity_score", "opportunity_score"
     )
-    listed = materialize(with_tag_lists(shortlist, tags).select(*shortlist.columns, "tags"))
+    listed = materialize(with_tags(shortlist, tag_lists(tags)).select(*shortlist.columns, "tags"))
 
     def page(mode: str) -> DataFrame:
         matches = browsing.all_tags_filter(listed, replace(wanted, match=mode))

@@ -1,7 +1,102 @@
+"""Each query that SQL can state gives the same rows as DuckDB on a sample catalogue."""
+
 import pytest
-from nichescout.scoring import plain_sql, queries
+
+from nichescout.ingest import plain_sql as ingest_sql
+from nichescout.ingest import queries as ingest
+from nichescout.maintenance import plain_sql as maintenance_sql
+from nichescout.maintenance import queries as maintenance
+from nichescout.mining import plain_sql as mining_sql
+from nichescout.mining import queries as mining
+from nichescout.models import plain_sql as models_sql
+from nichescout.models import queries as models
+from nichescout.plans import plain_sql as plans_sql
+from nichescout.plans import queries as plans
+from nichescout.players import plain_sql as players_sql
+from nichescout.players import queries as players
+from nichescout.reports import plain_sql as reports_sql
+from nichescout.reports import queries as reports
+from nichescout.scoring import plain_sql as scoring_sql
+from nichescout.scoring import queries as scoring
+from nichescout.streaming import plain_sql as streaming_sql
+from nichescout.streaming import queries as streaming
 from tests.helpers import assert_matches_sql
-N="catalog_wide eligibility_funnel complexity_scores scaled_features opportunity_scoring top_opportunities ranking_with_tags ranking_tag_search ranking_export top_games_per_tag score_weight_sensitivity".split()
-@pytest.mark.parametrize("n",N)
-def test_q(spark,sample,n):
-    assert_matches_sql(getattr(queries,n)(spark,sample),getattr(plain_sql,n.upper()),sample)
+
+QUERIES_WITH_SQL = {
+    ingest.catalog_discovery: ingest_sql.CATALOG_DISCOVERY,
+    ingest.store_details_parse: ingest_sql.STORE_DETAILS_PARSE,
+    ingest.store_ingest_outcomes: ingest_sql.STORE_INGEST_OUTCOMES,
+    ingest.store_ingest: ingest_sql.STORE_INGEST,
+    ingest.ownership_ingest: ingest_sql.OWNERSHIP_INGEST,
+    ingest.financials_refresh_latest: ingest_sql.FINANCIALS_REFRESH_LATEST,
+    ingest.reviews_ingest: ingest_sql.REVIEWS_INGEST,
+    ingest.player_counts_ingest: ingest_sql.PLAYER_COUNTS_INGEST,
+    ingest.metadata_ingest: ingest_sql.METADATA_INGEST,
+    ingest.metadata_pending: ingest_sql.METADATA_PENDING,
+    ingest.metadata_match_audit: ingest_sql.METADATA_MATCH_AUDIT,
+    ingest.enrichment_coverage: ingest_sql.ENRICHMENT_COVERAGE,
+    ingest.feed_health_daily: ingest_sql.FEED_HEALTH_DAILY,
+    scoring.catalog_wide: scoring_sql.CATALOG_WIDE,
+    scoring.eligibility_funnel: scoring_sql.ELIGIBILITY_FUNNEL,
+    scoring.complexity_scores: scoring_sql.COMPLEXITY_SCORES,
+    scoring.scaled_features: scoring_sql.SCALED_FEATURES,
+    scoring.opportunity_scoring: scoring_sql.OPPORTUNITY_SCORING,
+    scoring.top_opportunities: scoring_sql.TOP_OPPORTUNITIES,
+    scoring.ranking_with_tags: scoring_sql.RANKING_WITH_TAGS,
+    scoring.ranking_tag_search: scoring_sql.RANKING_TAG_SEARCH,
+    scoring.ranking_export: scoring_sql.RANKING_EXPORT,
+    scoring.top_games_per_tag: scoring_sql.TOP_GAMES_PER_TAG,
+    scoring.score_weight_sensitivity: scoring_sql.SCORE_WEIGHT_SENSITIVITY,
+    reports.market_kpis: reports_sql.MARKET_KPIS,
+    reports.engine_share_by_year: reports_sql.ENGINE_SHARE_BY_YEAR,
+    reports.publisher_portfolios: reports_sql.PUBLISHER_PORTFOLIOS,
+    reports.tags_per_game: reports_sql.TAGS_PER_GAME,
+    reports.frequent_tags: reports_sql.FREQUENT_TAGS,
+    reports.tag_stats: reports_sql.TAG_STATS,
+    reports.tag_leaderboards: reports_sql.TAG_LEADERBOARDS,
+    reports.niche_map: reports_sql.NICHE_MAP,
+    reports.niche_report: reports_sql.NICHE_REPORT,
+    reports.price_bands: reports_sql.PRICE_BANDS,
+    reports.price_band_summary: reports_sql.PRICE_BAND_SUMMARY,
+    reports.price_rating_points: reports_sql.PRICE_RATING_POINTS,
+    reports.best_price_band_per_tag: reports_sql.BEST_PRICE_BAND_PER_TAG,
+    reports.yearly_trends: reports_sql.YEARLY_TRENDS,
+    reports.tag_year_counts: reports_sql.TAG_YEAR_COUNTS,
+    reports.top_tags_per_year: reports_sql.TOP_TAGS_PER_YEAR,
+    reports.leading_tags: reports_sql.LEADING_TAGS,
+    reports.tag_trend_series: reports_sql.TAG_TREND_SERIES,
+    reports.tag_growth: reports_sql.TAG_GROWTH,
+    reports.indie_genre_revenue: reports_sql.INDIE_GENRE_REVENUE,
+    reports.niche_concentration: reports_sql.NICHE_CONCENTRATION,
+    reports.review_based_revenue: reports_sql.REVIEW_BASED_REVENUE,
+    reports.adhoc_sql: reports_sql.RECENT_POINT_AND_CLICK_GAMES,
+    plans.full_refresh: plans_sql.FULL_REFRESH,
+    plans.rank_movement: plans_sql.RANK_MOVEMENT,
+    plans.dashboard_publish: plans_sql.DASHBOARD_PUBLISH,
+    maintenance.numeric_profile: maintenance_sql.NUMERIC_PROFILE,
+    maintenance.integrity_audit: maintenance_sql.INTEGRITY_AUDIT,
+    maintenance.tables_csv_export: maintenance_sql.TABLES_CSV_EXPORT,
+    maintenance.tables_migrate: maintenance_sql.TABLES_MIGRATE,
+    players.ccu_daily_trend: players_sql.CCU_DAILY_TREND,
+    players.observed_retention: players_sql.OBSERVED_RETENTION,
+    players.ccu_collection_gaps: players_sql.CCU_COLLECTION_GAPS,
+    players.price_history: players_sql.PRICE_HISTORY,
+    players.price_cut_player_lift: players_sql.PRICE_CUT_PLAYER_LIFT,
+    streaming.games_upsert_stream: ingest_sql.STORE_INGEST,
+    streaming.tags_replace_stream: ingest_sql.LOADED_TAGS,
+    streaming.reviews_first_write_stream: ingest_sql.REVIEWS_INGEST,
+    streaming.player_counts_stream: ingest_sql.NEW_SNAPSHOTS,
+    streaming.players_hourly_stream: streaming_sql.HOURLY_PLAYERS,
+    streaming.players_live_state_stream: streaming_sql.LIVE_PLAYERS,
+    streaming.poll_outage_sessions_stream: streaming_sql.POLL_OUTAGES,
+    streaming.tag_audience_stream: streaming_sql.TAG_AUDIENCE,
+    mining.closest_competitors: mining_sql.CLOSEST_COMPETITORS,
+    mining.tag_pair_niches: mining_sql.TAG_PAIR_NICHES,
+    mining.studio_groups: mining_sql.STUDIO_GROUPS,
+    models.owners_from_reviews_model: models_sql.OWNERS_FROM_REVIEWS_MODEL,
+}
+
+
+@pytest.mark.parametrize("query", QUERIES_WITH_SQL)
+def test_query_matches_its_sql(spark, sample, query):
+    assert_matches_sql(query(spark, sample), QUERIES_WITH_SQL[query], sample)
