@@ -43,8 +43,10 @@ class StageOutcome:
     error: Exception | None = None
 
     def __str__(self) -> str:
-        result = f"failed: {self.error!r}" if self.error else f"ok {dict(self.counts)}"
-        return f"{self.stage} ({self.seconds:.1f} s) {result}"
+        if self.error:
+            reason = f"{type(self.error).__name__}: {self.error}".splitlines()[0]
+            return f"{self.stage} failed after {self.seconds:.1f} s: {reason}"
+        return f"{self.stage} done in {self.seconds:.1f} s: {dict(self.counts)}"
 
 
 def run_refresh(

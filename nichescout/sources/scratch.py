@@ -60,5 +60,4 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-    context.setCheckpointDir(files.temporary_folder(spark, f"file:{tempfile.gettempdir()}"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"

@@ -1,10 +1,12 @@
 """The Spark session and the sample catalogues that the tests share."""
 
 import os
+from uuid import uuid4
 
 import pytest
 
 from nichescout.session import build_session
+from nichescout.sources.database import Database
 
 pytest.register_assert_rewrite("tests.helpers")
 
@@ -39,6 +41,20 @@ def small_sample():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_sample():
+    """A folder with a catalogue of about 14,000 games and its feeds."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture
+def database(spark):
+    """An empty Derby database inside Spark's own process, which keeps no log file."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    url = f"jdbc:derby:memory:test{uuid4().hex};create=true"
+    return Database(spark, url, max_connections=8, min_rows_per_task=10)
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""

@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,8 @@ from nichescout.schemas import COLUMNS, FEED_REQUESTS, FEEDS, STORED_TABLES
 
 START = datetime(2026, 2, 2, tzinfo=UTC)
 
+KNOWN_GAMES_BY_TAG = "game_tags JOIN games USING (app_id)"
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -102,6 +105,18 @@ def run_sql(sql, folder):
         return connection.sql(sql).to_arrow_table()
 
 
+def tags_by_game(rows_sql, folder):
+    """The set of tags of each game in `FROM <rows_sql>`, by ascending id."""
+    listed = run_sql(f"SELECT app_id, list(tag) FROM {rows_sql} GROUP BY app_id", folder)
+    return {game: set(tags) for game, tags in rows_of(listed)}
+
+
+def incidence(sets):
+    """The sorted tags, and a matrix with a row per game and a 1 for each tag that it has."""
+    tags = sorted(set().union(*sets.values()))
+    return tags, np.array([[tag in listed for tag in tags] for listed in sets.values()], float)
+
+
 def rows_of(result):
     """The rows of a DataFrame or an Arrow table as tuples, in a fixed order."""
     arrow = result if isinstance(result, pa.Table) else result.toArrow()
