@@ -8,22 +8,35 @@ VARIANT, and each field checks the JSON type that it finds: a wrong one costs on
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Reads one typed value out of a VARIANT.
-Field = Callable[[Column], Column]
+# The type to ask for where a value does not matter, as it makes Spark copy nothing.
+_IGNORED = "struct<ignored: int>"
 
 
-def node(path: str) -> Field:
-    """Whatever is at `path`, as a VARIANT. Null only if nothing is, not for a JSON null."""
-    return lambda document: F.try_variant_get(document, path, "variant")
+@dataclass(frozen=True)
+class Json:
+    """A place in a VARIANT. Moving to a part of it only extends the path, and copies nothing."""
+
+    document: Column
+    path: str = "$"
+
+    def at(self, path: str) -> Json:
+        return Json(self.document, self.path + path.removeprefix("$"))
+
+    def get(self, path: str, target: str) -> Column:
+        return F.try_variant_get(self.document, self.at(path).path, target)
+
+
+Field = Callable[[Json], Column]
 
 
 def text(path: str) -> Field:
     """A JSON string."""
-    return _scalar(path, "string", lambda kind: kind == "STRING")
+    return lambda json: _text(json.get(path, "variant"))
 
 
 def flag(path: str, absent: bool | None = None) -> Field:
@@ -48,45 +61,55 @@ def number(path: str, absent: float | None = None) -> Field:
 
 def members(path: str) -> Field:
     """A JSON object whose keys are data, as a map to VARIANTs."""
-    return lambda document: F.try_variant_get(document, path, "map<string,variant>")
+    return lambda json: json.get(path, "map<string, variant>")
 
 
 def keys(path: str) -> Field:
     """The distinct keys of a JSON object."""
-    return lambda document: F.map_keys(members(path)(document))
+    return lambda json: F.map_keys(json.get(path, f"map<string, {_IGNORED}>"))
 
 
 def has_members(path: str) -> Field:
     """Whether there is a JSON object with at least one key; never null."""
-    return lambda document: F.coalesce(F.size(members(path)(document)) > 0, F.lit(False))
+    return lambda json: F.coalesce(F.size(keys(path)(json)) > 0, F.lit(False))
 
 
 def is_container(path: str) -> Field:
     """Whether there is a JSON object or array, even an empty one; never null."""
-    return lambda document: (
-        members(path)(document).isNotNull() | _items(path)(document).isNotNull()
+    return lambda json: (
+        keys(path)(json).isNotNull() | json.get(path, f"array<{_IGNORED}>").isNotNull()
     )
 
 
-def each(path: str, element: Field) -> Field:
-    """A JSON array with `element` read from every item. Anything else is an empty array."""
-    return lambda document: F.coalesce(F.transform(_items(path)(document), element), F.array())
+def texts(path: str, key: str) -> Field:
+    """The string under `key` in each item of a JSON array. Anything else is an empty array."""
+
+    def read(json: Json) -> Column:
+        values = json.get(path, f"array<struct<{key}: variant>>")[key]
+        return F.coalesce(F.transform(values, _text), F.array())
+
+    return read
+
+
+def records(path: str, **fields: Field) -> Field:
+    """Each item of a JSON array as a struct of the fields. Anything else is an empty array."""
 
+    def record(item: Column) -> Column:
+        return F.struct(*(read(Json(item)).alias(name) for name, read in fields.items()))
 
-def record(**fields: Field) -> Field:
-    """Several fields of the same JSON value, as a struct."""
-    return lambda document: F.struct(*(read(document).alias(name) for name, read in fields.items()))
+    return lambda json: F.coalesce(F.transform(json.get(path, "array<variant>"), record), F.array())
 
 
-def _items(path: str) -> Field:
-    return lambda document: F.try_variant_get(document, path, "array<variant>")
+def _text(found: Column) -> Column:
+    return F.when(F.schema_of_variant(found) == "STRING", found.try_cast("string"))
 
 
 def _scalar(
     path: str, target: str, accepts: Callable[[Column], Column], absent: object = None
 ) -> Field:
-    def read(document: Column) -> Column:
-        found = node(path)(document)
+    def read(json: Json) -> Column:
+        # A JSON null is found as a VARIANT that says so; only an absent key gives SQL null.
+        found = json.get(path, "variant")
         value = F.when(accepts(F.schema_of_variant(found)), found.try_cast(target))
         return value if absent is None else value.when(found.isNull(), F.lit(absent))
 

@@ -37,7 +37,8 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
 
 def comparable(value: Column | str) -> Column:
     """The value without the floating-point noise that would otherwise decide ties."""
-    return F.round(value, COMPARED_DECIMALS)
+    scale = 10.0**COMPARED_DECIMALS
+    return F.rint(as_column(value) * scale) / scale
 
 
 def fixed(value: Column | str, places: int) -> Column:

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nichescout.functions.json_fields import Json
 from nichescout.rules import NON_GAME_TERMS
 from nichescout.schemas import ANSWER_ORDER
 from nichescout.sources.feeds import decode
@@ -29,8 +30,9 @@ def catalog_flatten(pages: DataFrame) -> DataFrame:
         *ANSWER_ORDER, F.explode_outer("entries").alias("key", "entry")
     )
     app_id = F.col("key").try_cast("bigint")
+    name = CATALOG_ENTRY_NAME(Json(F.col("entry")))
     return entries.filter(app_id.cast("string") == F.col("key")).select(
-        *ANSWER_ORDER, app_id.alias("app_id"), CATALOG_ENTRY_NAME(F.col("entry")).alias("name")
+        *ANSWER_ORDER, app_id.alias("app_id"), name.alias("name")
     )
 
 

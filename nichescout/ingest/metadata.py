@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nichescout.catalogue import games_without
-from nichescout.functions.json_fields import node
 from nichescout.operators.merges import earliest_per_key
 from nichescout.schemas import ANSWER_ORDER, COLUMNS
 from nichescout.sources.feeds import decode, read_feed
@@ -36,7 +35,7 @@ def pending_enrichment(games: DataFrame, metadata: DataFrame) -> DataFrame:
 
 def metadata_flatten(responses: DataFrame) -> DataFrame:
     """A typed row for the first hit of every answer that has one."""
-    hits = decode(responses, METADATA_HIT, within=node("$[0]")).filter("is_hit")
+    hits = decode(responses, METADATA_HIT, within=lambda body: body.at("$[0]")).filter("is_hit")
     return hits.select(
         "request_key",
         *ANSWER_ORDER,

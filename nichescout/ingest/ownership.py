@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nichescout.catalogue import of_games
@@ -23,6 +23,8 @@ FIGURES = ("owners_min", "owners_max", "average_playtime", "median_playtime", "p
 # The bookkeeping column in which `refresh_financials` notes what it did to each row.
 REFRESH_OUTCOME = {"outcome": "string"}
 
+_OWNER_RANGE = r"(?U)^\s*([+-]?[0-9]+)\s*\.\.\s*([+-]?[0-9]+)\s*(?:\.\.|\z)"
+
 
 def load_ownership(spark: SparkSession, source: str, target: str) -> dict[str, int]:
     """Add financials for games that have none, and replace the tag sets of answered games."""
@@ -91,17 +93,17 @@ def ownership_answers(responses: DataFrame) -> DataFrame:
 
     An owner range reads like '20,000 .. 50,000'. If either end is no integer, both are null.
     """
-    ends = F.split(F.replace("owners", F.lit(",")), r"\.\.")
-    low, high = (
-        F.regexp_replace(F.get(ends, index), r"(?U)^\s+|\s+$", "").try_cast("bigint")
-        for index in (0, 1)
-    )
+
+    def end(group: int) -> Column:
+        digits = F.regexp_extract_all(F.replace("owners", F.lit(",")), F.lit(_OWNER_RANGE), group)
+        return F.get(digits, 0).try_cast("bigint")
+
     answers = decode(responses, OWNERSHIP_ANSWER).filter("has_content")
-    return answers.select(
+    return answers.withColumns({"low": end(1), "high": end(2)}).select(
         "app_id",
         *ANSWER_ORDER,
-        F.when(high.isNotNull(), low).alias("owners_min"),
-        F.when(low.isNotNull(), high).alias("owners_max"),
+        F.when(F.isnotnull("high"), F.col("low")).alias("owners_min"),
+        F.when(F.isnotnull("low"), F.col("high")).alias("owners_max"),
         "average_playtime",
         "median_playtime",
         "peak_ccu",

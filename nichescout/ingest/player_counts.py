@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from nichescout.schemas import ANSWER_ORDER
 from nichescout.sources.feeds import decode, read_feed
-from nichescout.sources.payloads import PLAYER_ANSWER
+from nichescout.sources.payloads import PLAYER_ANSWER, USUAL_PLAYER_ANSWER
 from nichescout.sources.tables import TableFolder
 
 log = logging.getLogger(__name__)
@@ -54,5 +54,9 @@ def readings(responses: DataFrame) -> DataFrame:
 
 def polls(responses: DataFrame) -> DataFrame:
     """Every delivered poll with its count `ccu`, which is null if the poll failed."""
-    count = F.when(F.col("result") == 1, F.col("player_count"))
-    return decode(responses, PLAYER_ANSWER).select("app_id", *ANSWER_ORDER, count.alias("ccu"))
+    usual_count = F.get(F.regexp_extract_all("body", F.lit(USUAL_PLAYER_ANSWER)), 0).cast("int")
+    unusual = responses.withColumn("usual_count", usual_count).withColumn(
+        "body", F.when(F.isnull("usual_count"), F.col("body"))
+    )
+    count = F.coalesce("usual_count", F.when(F.col("result") == 1, F.col("player_count")))
+    return decode(unusual, PLAYER_ANSWER).select("app_id", *ANSWER_ORDER, count.alias("ccu"))

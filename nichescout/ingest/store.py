@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nichescout.concurrency import run_together
-from nichescout.functions.json_fields import members
+from nichescout.functions.json_fields import Json, members
 from nichescout.functions.numbers import finite
 from nichescout.ingest.discovery import discover_apps
 from nichescout.operators.merges import latest_per_key, upsert
@@ -108,7 +108,8 @@ def store_unwrap(responses: DataFrame) -> DataFrame:
 def games_normalize(entries: DataFrame) -> DataFrame:
     """Entries as game columns: a date from text, dollars from cents, an indie flag from labels."""
     labels = F.transform(F.concat("categories", "genres"), F.lower)
-    return entries.select(
+    single_spaced = F.regexp_replace("release_text", r"(?U)\s+", " ")
+    return entries.withColumn("release_text", single_spaced).select(
         "response_id",
         "request_key",
         "fetched_at",
@@ -123,13 +124,12 @@ def games_normalize(entries: DataFrame) -> DataFrame:
     )
 
 
-def _requested_entry(document: Column) -> Column:
-    return F.try_element_at(members("$")(document), F.col("request_key"))
+def _requested_entry(body: Json) -> Json:
+    return Json(F.try_element_at(members("$")(body), F.col("request_key")))
 
 
 def _release_date(text: Column) -> Column:
-    spaced = F.regexp_replace(text, r"(?U)\s+", " ")
-    date = F.when(spaced.endswith("0000"), F.lit(None))
+    date = F.when(text.endswith("0000"), F.lit(None))
     for shape, pattern in RELEASE_DATE_FORMS:
-        date = date.when(spaced.rlike(shape), F.try_to_date(spaced, pattern))
+        date = date.when(text.rlike(shape), F.try_to_date(text, pattern))
     return date

@@ -23,9 +23,9 @@ from nichescout.sources.literals import literal_rows
 
 log = logging.getLogger(__name__)
 
-_INTEGER = r"^[+-]?\d+\z"
+_INTEGER = r"^[+-]?\d++\z"
 _INTEGER_WITH_ZEROS = r"^[+-]?\d+(\.0*)?\z"
-_FLOAT = r"(?i)^[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity|nan)\z"
+_FLOAT = r"(?i)^[+-]?((\d++\.?+\d*+|\.\d+)(e[+-]?\d+)?|inf|infinity|nan)\z"
 
 _REPORT = (
     "table_name string, column_name string, type_before string, type_after string, "
@@ -68,12 +68,12 @@ def infer_types(fields: DataFrame) -> dict[str, FieldType]:
     """The type of each column of text. One without values passes for whole floats."""
 
     def field_type(field: Column) -> Column:
-        whole = F.when(field.rlike(_INTEGER), FieldType.INTEGER.value)
         return (
             F.when(field.isNull(), F.lit(None))
+            .when(field.rlike(_INTEGER) & _fits_64_bits(field), FieldType.INTEGER.value)
             .when(~field.rlike(_FLOAT), FieldType.TEXT.value)
             .when(_as_integer(field).isNull(), FieldType.FLOAT.value)
-            .otherwise(whole.otherwise(FieldType.WHOLE_FLOAT.value))
+            .otherwise(FieldType.WHOLE_FLOAT.value)
         )
 
     greatest = fields.agg(*(F.max(field_type(quoted(name))) for name in fields.columns)).collect()[0]
@@ -89,6 +89,10 @@ def restore_integers(fields: DataFrame, types: Mapping[str, FieldType]) -> DataF
     return fields.withColumns({name: _as_integer(quoted(name)) for name in whole})
 
 
+def _fits_64_bits(integer: Column) -> Column:
+    return integer.try_cast("bigint").isNotNull()
+
+
 def _as_integer(number: Column) -> Column:
     """The exact value of a number's text if it is whole and fits 64 bits, else null."""
     exact = number.try_cast("decimal(38, 19)")

@@ -13,11 +13,14 @@ def describe_groups(rows: DataFrame, key: str, value: str, bins: Column) -> Data
     counted first, a histogram over `bins` shows which one or two bins hold the middle, and only
     those are sorted. `bins` is any expression of the value that never falls as the value rises.
     """
+    # Both uses of the counts share one shuffle. A nullable bin would get a filter in only one of
+    # them, and Spark would then compute everything twice.
     counts = (
         rows.filter(F.isnotnull(key) & F.isnotnull(value))
         .groupBy(key, value)
         .agg(F.count("*").alias("copies"))
-        .withColumn("bin", bins)
+        .withColumn("bin", F.coalesce(bins, F.lit(0)))
+        .repartition(key, "bin")
     )
     histogram = counts.groupBy(key, "bin").agg(
         F.sum("copies").alias("in_bin"),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nichescout.functions.instants import micros, micros_between, slot_start
+from nichescout.sources.scratch import materialize
 
 SLOT = timedelta(minutes=10)
 
@@ -114,7 +115,7 @@ def totals_before(
     intervals that contain it, however many they are.
     """
     instants = events.groupBy(key, time).agg(F.count("*").alias("n"), F.sum(value).alias("sum"))
-    timeline = (
+    timeline = materialize(
         probes.withColumns({"n": F.lit(0), "sum": F.lit(0)})
         .unionByName(instants, allowMissingColumns=True)
         .withColumn("slot", slot_start(time, slot))

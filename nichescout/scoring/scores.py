@@ -110,13 +110,11 @@ def _raw_score(weights: Weights) -> Column:
 
 
 def _ranked(scored: DataFrame, within: str | None = None) -> DataFrame:
-    # As columns the keys are rounded once per row; in the ordering itself, once per comparison.
-    keys = {
-        "_score": comparable("opportunity_score"),
-        "_rating": comparable("positive_pct"),
-        "_efficiency": comparable("revenue_per_review"),
-    }
     order = [
-        F.desc("_score"), "complexity_score", F.desc("_rating"), F.desc("_efficiency"), "app_id"
+        comparable("opportunity_score").desc(),
+        comparable("complexity_score"),
+        comparable("positive_pct").desc(),
+        comparable("revenue_per_review").desc(),
+        "app_id",
     ]
-    return global_rank(scored.withColumns(keys), order, "rank", within).drop(*keys)
+    return global_rank(scored, order, "rank", within)

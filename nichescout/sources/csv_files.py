@@ -77,7 +77,8 @@ def quoted(name: str) -> Column:
 def _as_field(name: str, kind: str) -> Column:
     if _is_nested(kind):
         return F.to_json(quoted(name))
-    return finite(quoted(name)) if kind in ("float", "double") else quoted(name)
+    # Adding 0 writes a negative zero as the zero that it equals.
+    return finite(quoted(name)) + 0 if kind in ("float", "double") else quoted(name)
 
 
 def _is_nested(kind: str) -> bool:

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nichescout.functions.json_fields import Field, node
+from nichescout.functions.json_fields import Field, Json
 from nichescout.schemas import FEEDS, ddl
-from nichescout.sources import files
-
-# JSON compresses so well that this much of a file already keeps one core busy for a while.
-_BYTES_PER_PARSING_TASK = 512 * 1024
+from nichescout.sources.files import spread_lone_file
 
 # Spark's parser stops after the first value and overlooks whatever follows it. So a body is parsed
 # as the first item of an array, and is whole only if this mark turns up as the second.
@@ -22,7 +19,7 @@ _END_MARK = "end-7c1f09b2"
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """All answers that have landed, whether as a folder of files or as a single file."""
     path = f"{folder}/{name}.parquet"
-    return _spread(spark.read.schema(ddl(FEEDS[name])).parquet(path), path)
+    return spread_lone_file(spark.read.schema(ddl(FEEDS[name])).parquet(path), path)
 
 
 def stream_feed(
@@ -35,11 +32,14 @@ def stream_feed(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The braces make the path a pattern, which a file stream also accepts for a single file.
-    return _spread(reader.parquet(f"{folder}/{{{name}.parquet}}"), f"{folder}/{name}.parquet")
+    answers = reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return spread_lone_file(answers, f"{folder}/{name}.parquet")
 
 
 def decode(
-    responses: DataFrame, payload: Mapping[str, Field], within: Field | None = None
+    responses: DataFrame,
+    payload: Mapping[str, Field],
+    within: Callable[[Json], Json] = lambda body: body,
 ) -> DataFrame:
     """Replace `body` by the payload's fields, read from the part of it that `within` picks.
 
@@ -51,20 +51,13 @@ def decode(
     envelope = [name for name in responses.columns if name != "body"]
     framed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
     is_whole = F.try_variant_get("framed", "$[1]", "string") == _END_MARK
-    document = F.when(is_whole, node("$[0]")(F.col("framed")))
+    part = within(Json(F.when(is_whole, F.col("framed")), "$[0]"))
     # Filters on the fields stop at the generator, instead of each parsing the body again.
-    parsed_once = F.explode(F.array(within(document) if within else document))
-    fields = [read(F.col("document")).alias(name) for name, read in payload.items()]
+    parsed_once = F.explode(F.array(part.document))
+    parsed = Json(F.col("document"), part.path)
+    fields = [read(parsed).alias(name) for name, read in payload.items()]
     return (
         responses.select(*envelope, framed.alias("framed"))
         .select(*envelope, parsed_once.alias("document"))
         .select(*envelope, *fields)
     )
-
-
-def _spread(feed: DataFrame, path: str) -> DataFrame:
-    """Share out the rows of a lone file that is too small to be split among the cores."""
-    spark = feed.sparkSession
-    size = files.single_file_size(spark, path)
-    tasks = min(size // _BYTES_PER_PARSING_TASK, spark.sparkContext.defaultParallelism)
-    return feed.repartition(tasks, "response_id") if tasks > 1 and size < 2**28 else feed

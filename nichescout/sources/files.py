@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Text compresses so well that this much of a file already keeps a core busy for a while.
+_BYTES_PER_TEXT_TASK = 256 * 2**10
+_MAX_SPREAD_BYTES = 512 * 2**20
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -18,10 +22,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def single_file_size(spark: SparkSession, path: str) -> int:
-    """The size of a file in bytes; 0 for a folder or a path that does not exist."""
+def spread_lone_file(rows: DataFrame, path: str) -> DataFrame:
+    """Prepare the rows of `path` for costly work on each, such as parsing their text.
+
+    A lone, modest Parquet file has too few row groups to keep the cores busy, so its rows are
+    shared out by their first column. Anything larger is split well enough as it is.
+    """
+    spark = rows.sparkSession
     system, location = _locate(spark, path)
-    return system.getFileStatus(location).getLen() if system.isFile(location) else 0
+    size = system.getFileStatus(location).getLen() if system.isFile(location) else 0
+    n_tasks = min(size // _BYTES_PER_TEXT_TASK, spark.sparkContext.defaultParallelism)
+    if n_tasks > 1 and size < _MAX_SPREAD_BYTES:
+        return rows.repartition(n_tasks, rows.columns[0])
+    return rows
 
 
 def touch(spark: SparkSession, path: str) -> None:

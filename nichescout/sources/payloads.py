@@ -1,7 +1,6 @@
 """The declared payload of each feed: the fields that are read, where they are and their types."""
 
 from nichescout.functions.json_fields import (
-    each,
     flag,
     has_members,
     int32,
@@ -10,8 +9,9 @@ from nichescout.functions.json_fields import (
     keys,
     members,
     number,
-    record,
+    records,
     text,
+    texts,
 )
 
 ANY_ANSWER = {"is_well_formed": is_container("$")}
@@ -31,8 +31,8 @@ STORE_ENTRY = {
     "release_text": text("$.data.release_date.date"),
     "price_cents": number("$.data.price_overview.final", absent=0.0),
     "metacritic_score": int32("$.data.metacritic.score"),
-    "categories": each("$.data.categories", text("$.description")),
-    "genres": each("$.data.genres", text("$.description")),
+    "categories": texts("$.data.categories", "description"),
+    "genres": texts("$.data.genres", "description"),
 }
 
 OWNERSHIP_ANSWER = {
@@ -57,6 +57,8 @@ PLAYER_ANSWER = {
     "result": number("$.response.result"),
     "player_count": int32("$.response.player_count"),
 }
+# Nearly every poll is answered with exactly this text, whose count can be read without a parser.
+USUAL_PLAYER_ANSWER = r'^\{"response":\{"player_count":(0|[1-9]\d{0,8}),"result":1\}\}\z'
 
 # The first hit in the answer to a search by name.
 METADATA_HIT = {
@@ -64,15 +66,13 @@ METADATA_HIT = {
     "igdb_id": int64("$.id"),
     "hit_name": text("$.name"),
     "engine": text("$.game_engines[0].name"),
-    "genres": each("$.genres", text("$.name")),
-    "themes": each("$.themes", text("$.name")),
-    "game_modes": each("$.game_modes", text("$.name")),
-    "companies": each(
+    "genres": texts("$.genres", "name"),
+    "themes": texts("$.themes", "name"),
+    "game_modes": texts("$.game_modes", "name"),
+    "companies": records(
         "$.involved_companies",
-        record(
-            name=text("$.company.name"),
-            developer=flag("$.developer"),
-            publisher=flag("$.publisher"),
-        ),
+        name=text("$.company.name"),
+        developer=flag("$.developer"),
+        publisher=flag("$.publisher"),
     ),
 }

@@ -107,6 +107,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return TableFolder(spark, folder).read(name)
 
 
+def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """`read_table` for a job that works through long texts, and so needs all cores from the start."""
+    return files.spread_lone_file(read_table(spark, folder, name), f"{folder}/{name}.parquet")
+
+
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Several tables of a folder, in the order of their names."""
     return [read_table(spark, folder, name) for name in names]
