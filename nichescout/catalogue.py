@@ -1,7 +1,7 @@
 """The views of the stored tables that scores, reports and models start from.
 
-All joins are on `app_id`, which is unique in every table but `game_tags`. None carries a broadcast
-hint: each side grows with the catalogue, so Spark decides by its measured size.
+Tables are joined on `app_id`, which is unique in all of them but `game_tags`. No join carries a
+broadcast hint: each side grows with the catalogue, so Spark decides by its measured size.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from nichescout.functions.numbers import finite, is_finite
 from nichescout.rules import NET_REVENUE_SHARE
+from nichescout.sources.scratch import materialize
 
 # The tables behind the analysis table, and those behind the ranking, in argument order.
 FIGURE_TABLES = ("games", "game_financials", "game_reviews")
@@ -79,6 +80,15 @@ def tag_sets(tags: DataFrame) -> DataFrame:
     return tag_lists(tags).withColumn("tags", F.array_distinct("tags"))
 
 
+def without_rare_tags(tags: DataFrame, min_games: int) -> DataFrame:
+    """The rows of the tags that at least `min_games` ids have.
+
+    Those tags are written down first, so that Spark knows whether they are few enough to broadcast.
+    """
+    common = tags.groupBy("tag").count().filter(F.col("count") >= min_games)
+    return tags.join(materialize(common.select("tag")), "tag", "left_semi")
+
+
 def with_tags(games: DataFrame, lists: DataFrame) -> DataFrame:
     """The games with their `tags` from `tag_lists` or `tag_sets`, empty for the untagged."""
     listed = games.join(lists, "app_id", "left")

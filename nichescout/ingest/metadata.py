@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nichescout.catalogue import games_without
 from nichescout.operators.merges import earliest_per_key
+from nichescout.operators.skew import salted_join
 from nichescout.schemas import ANSWER_ORDER, COLUMNS
 from nichescout.sources.feeds import decode, read_feed
 from nichescout.sources.payloads import METADATA_HIT
@@ -52,8 +53,10 @@ def metadata_flatten(responses: DataFrame) -> DataFrame:
 
 def name_lookup(games: DataFrame, hits: DataFrame) -> DataFrame:
     """Each game with the earliest hit for exactly its name. Games of one name share that hit."""
-    earliest = earliest_per_key(hits, ["request_key"], ANSWER_ORDER)
-    return games.join(earliest, F.col("name") == F.col("request_key"))
+    earliest = earliest_per_key(hits.withColumnRenamed("request_key", "name"), ["name"], ANSWER_ORDER)
+    # When the names are few enough to broadcast, Spark applies this filter before parsing.
+    wanted = earliest.join(games.select("name").distinct(), "name", "left_semi")
+    return salted_join(games, wanted, "name", spread_by="app_id")
 
 
 def match_audit(games: DataFrame, responses: DataFrame) -> DataFrame:

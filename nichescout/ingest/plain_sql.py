@@ -130,12 +130,14 @@ SELECT * FROM game_financials
 UNION ALL SELECT * FROM ({_financials(_EARLIEST)}) ANTI JOIN game_financials USING (app_id)
 """
 
+LANDED_TAG_SETS = f"""
+SELECT app_id, list_distinct(json_keys(doc, '$.tags')) AS tags
+FROM {_parsed("ownership_responses")} WHERE {_is_filled("doc", "$.tags")} AND {_IS_KNOWN}
+QUALIFY row_number() OVER (PARTITION BY app_id {_LATEST}) = 1
+"""
+
 LOADED_TAGS = f"""
-WITH sets AS (
-    SELECT app_id, list_distinct(json_keys(doc, '$.tags')) AS tags
-    FROM {_parsed("ownership_responses")} WHERE {_is_filled("doc", "$.tags")} AND {_IS_KNOWN}
-    QUALIFY row_number() OVER (PARTITION BY app_id {_LATEST}) = 1
-)
+WITH sets AS ({LANDED_TAG_SETS})
 SELECT * FROM game_tags ANTI JOIN sets USING (app_id)
 UNION ALL SELECT app_id, unnest(tags) FROM sets
 """
@@ -157,18 +159,22 @@ UNION ALL SELECT *, 'unchanged' FROM game_financials ANTI JOIN changed USING (ap
 
 _HAS_REVIEWS = f"{_number('doc', '$.success')} = 1 AND {_is_filled('doc', '$.query_summary')}"
 
+REVIEW_ANSWERS = f"""
+SELECT app_id, fetched_at, response_id,
+       {_integer("doc", "$.query_summary.total_reviews", absent="0")} AS total,
+       {_integer("doc", "$.query_summary.total_positive", absent="0")} AS positive,
+       {_integer("doc", "$.query_summary.total_negative", absent="0")} AS negative,
+       {_text("doc", "$.query_summary.review_score_desc")} AS description
+FROM {_parsed("review_responses")} WHERE {_HAS_REVIEWS} AND {_IS_KNOWN}
+"""
+
 REVIEWS_INGEST = f"""
 SELECT * REPLACE (CASE WHEN isfinite(positive_pct) THEN positive_pct END AS positive_pct)
 FROM game_reviews
 UNION ALL
-SELECT app_id,
-       {_integer("doc", "$.query_summary.total_reviews", absent="0")} AS total,
-       {_integer("doc", "$.query_summary.total_positive", absent="0")} AS positive,
-       {_integer("doc", "$.query_summary.total_negative", absent="0")},
-       CASE WHEN total > 0 THEN printf('%.2f', positive / total * 100)::DOUBLE END,
-       {_text("doc", "$.query_summary.review_score_desc")}
-FROM {_parsed("review_responses")} ANTI JOIN game_reviews USING (app_id)
-WHERE {_HAS_REVIEWS} AND {_IS_KNOWN}
+SELECT app_id, total, positive, negative,
+       CASE WHEN total > 0 THEN printf('%.2f', positive / total * 100)::DOUBLE END, description
+FROM ({REVIEW_ANSWERS}) ANTI JOIN game_reviews USING (app_id)
 QUALIFY row_number() OVER (PARTITION BY app_id {_EARLIEST}) = 1
 """
 

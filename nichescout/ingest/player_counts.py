@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nichescout.concurrency import run_together
+from nichescout.operators.skew import hot_keys, salted_join
 from nichescout.schemas import ANSWER_ORDER
 from nichescout.sources.feeds import decode, read_feed
 from nichescout.sources.payloads import PLAYER_ANSWER, USUAL_PLAYER_ANSWER
-from nichescout.sources.tables import TableFolder
+from nichescout.sources.tables import TableFolder, read_table
 
 log = logging.getLogger(__name__)
 
@@ -23,10 +26,16 @@ def load_player_counts(spark: SparkSession, source: str, target: str) -> dict[st
     appended once more.
     """
     tables = TableFolder(spark, target, seed=source)
-    responses = read_feed(spark, source, "player_responses")
-    new = snapshots(responses, tables.read("games"))
+    envelopes = read_table(spark, source, "player_responses")
+    hot, (first, last) = run_together(
+        spark,
+        [
+            lambda: hot_keys(envelopes, "app_id"),
+            lambda: envelopes.agg(F.min("response_id"), F.max("response_id")).collect()[0],
+        ],
+    )
+    new = snapshots(read_feed(spark, source, "player_responses"), tables.read("games"), hot)
 
-    first, last = responses.agg(F.min("response_id"), F.max("response_id")).collect()[0]
     history = tables.read("ccu_snapshots", extra={"response_id": "bigint"})
     loaded = history.filter(F.col("response_id").between(first, last))
     if not loaded.isEmpty():
@@ -37,13 +46,13 @@ def load_player_counts(spark: SparkSession, source: str, target: str) -> dict[st
     return {"readings_added": added}
 
 
-def snapshots(responses: DataFrame, games: DataFrame) -> DataFrame:
+def snapshots(responses: DataFrame, games: DataFrame, hot: Sequence[int] = ()) -> DataFrame:
     """A row of the time series for every reading of a known game.
 
-    Every row is kept, so a much-polled game cannot be reduced before the join. When the ids are
-    too many to broadcast, adaptive execution splits that game's partition instead.
+    Every row is kept, so a much-polled game cannot be reduced before the join. The `hot` ones are
+    salted; a stream, which cannot look ahead for them, has adaptive execution split them.
     """
-    known = readings(responses).join(games.select("app_id"), "app_id")
+    known = salted_join(readings(responses), games.select("app_id"), "app_id", "response_id", hot=hot)
     return known.select("app_id", "ccu", F.col("fetched_at").alias("collected_at"), "response_id")
 
 

@@ -45,8 +45,7 @@ def with_usable_ratings(reviews: DataFrame) -> DataFrame:
 
 def earliest_reviews(responses: DataFrame) -> DataFrame:
     """Each requested game's earliest usable answer, with the positive share to two decimals."""
-    usable = decode(responses, REVIEW_ANSWER).filter(has_review_summary())
-    earliest = earliest_per_key(usable.drop("success", "has_summary"), ["app_id"], ANSWER_ORDER)
+    earliest = earliest_per_key(review_answers(responses), ["app_id"], ANSWER_ORDER)
     share = ratio("positive_reviews", "total_reviews") * 100
     return earliest.select(
         "app_id",
@@ -59,6 +58,12 @@ def earliest_reviews(responses: DataFrame) -> DataFrame:
     )
 
 
+def review_answers(responses: DataFrame) -> DataFrame:
+    """A typed row for every delivery of a usable answer. A count that it leaves out is 0."""
+    usable = decode(responses, REVIEW_ANSWER).filter(has_review_summary())
+    return usable.drop("success", "has_summary")
+
+
 def has_review_summary() -> Column:
     """Whether a decoded review answer is usable."""
     return (F.col("success") == 1) & F.col("has_summary")

@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nichescout.catalogue import of_games, paid, tag_sets, with_reviews
+from nichescout.catalogue import of_games, paid, tag_sets, with_reviews, without_rare_tags
 from nichescout.operators.cooccurrence import cooccurrence
 from nichescout.operators.itemsets import frequent_itemsets
 from nichescout.rules import MIN_GAMES_PER_TAG
@@ -27,7 +27,7 @@ def tag_pairs(
         F.isnotnull("positive_pct").alias("is_rated"),
         F.zeroifnull("positive_pct").alias("rating"),
     )
-    baskets = tag_sets(tags).join(rated, "app_id")
+    baskets = tag_sets(without_rare_tags(tags, min_games)).join(rated, "app_id")
     pairs = materialize(
         cooccurrence(baskets, "tags", weights=["is_rated", "rating"]).filter(F.col("n") >= min_games)
     )

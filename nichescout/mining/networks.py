@@ -14,6 +14,7 @@ from nichescout.catalogue import of_games, tag_sets
 from nichescout.operators.components import connected_components
 from nichescout.operators.cooccurrence import cooccurrence
 from nichescout.operators.linear_systems import solve
+from nichescout.operators.skew import salted_join
 from nichescout.sources.scratch import materialize, materialize_measured
 
 
@@ -97,6 +98,6 @@ def company_families(metadata: DataFrame) -> DataFrame:
         F.count("*").alias("n_companies"),
         F.sum("n_games").alias("n_games"),
     )
-    return companies.join(materialize(families), "component").select(
+    return salted_join(companies, materialize(families), "component", spread_by="node").select(
         F.col("node").alias("company"), "group_name", "n_companies", "n_games"
     )

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nichescout.catalogue import paid, tag_sets, with_financials, with_reviews, with_tags
+from nichescout.catalogue import (
+    paid,
+    tag_sets,
+    with_financials,
+    with_reviews,
+    with_tags,
+    without_rare_tags,
+)
 from nichescout.operators.cooccurrence import cooccurrence
 from nichescout.operators.linear_systems import solve
 from nichescout.rules import MIN_GAMES_PER_TAG
@@ -58,7 +65,8 @@ def rating_effects(
         (F.col("total_reviews") >= min_reviews) & F.isnotnull("positive_pct")
     )
     marked = F.transform("tags", lambda tag: F.concat(F.lit(_TAG_PREFIX), tag))
-    baskets = with_tags(training, tag_sets(tags)).withColumn("features", F.array_prepend(marked, _INTERCEPT))
+    tagged = with_tags(training, tag_sets(without_rare_tags(tags, min_games)))
+    baskets = tagged.withColumn("features", F.array_prepend(marked, _INTERCEPT))
     pairs = materialize(cooccurrence(baskets, "features", weights=["positive_pct"]))
 
     is_diagonal, is_tag = F.col("item") == F.col("partner"), F.col("item") != _INTERCEPT

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nichescout.operators.blocks import encode_lists, map_blocks
-from nichescout.sources.scratch import materialize_measured
+from nichescout.operators.skew import salted_join
+from nichescout.sources.scratch import materialize, materialize_measured
 
 BLOCK_ROWS = 1_000_000
 
@@ -53,8 +54,8 @@ def _as_link(ends: list[str]):
 
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Carry an earlier pass's labels on to where the later passes took them."""
-    moved = earlier.join(later.toDF("component", "final"), "component", "left")
-    return moved.select("node", F.coalesce("final", "component").alias("component"))
+    moved = salted_join(earlier, later.toDF("component", "final"), "component", "node", "left")
+    return materialize(moved.select("node", F.coalesce("final", "component").alias("component")))
 
 
 def _pieces(block: pa.Table) -> Iterator[dict]:

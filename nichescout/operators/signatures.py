@@ -80,12 +80,16 @@ def _sign(block: pa.Table, scheme: Scheme) -> Iterator[dict]:
 def _covering(hashes: np.ndarray, threshold: Fraction, largest_set: int) -> np.ndarray:
     signatures = []
     for n_groups, differences in _to_cover(hashes.shape[1], threshold, largest_set).items():
-        for group in range(n_groups):
-            in_group = hashes * ((hashes >> 16) % n_groups == group)
-            for mask in range(1, 2 ** (differences + 1)):
-                kept = in_group * (np.bitwise_count(hashes & mask) & 1)
-                signatures.append(kept.sum(axis=1) + ((n_groups + group) << 8 | mask))
-    return np.column_stack(signatures)
+        group_of = ((hashes >> 16) % n_groups).astype(np.intp)
+        cell_of = (np.arange(len(hashes))[:, None] * n_groups + group_of).ravel()
+        group_labels = np.arange(n_groups, 2 * n_groups, dtype=np.uint64) << 8
+        for mask in range(1, 2 ** (differences + 1)):
+            # Each sum starts from a label of its own, so that empty selections do not all meet.
+            sums = np.tile(group_labels | mask, len(hashes))
+            is_kept = np.bitwise_count(hashes & mask) & 1
+            np.add.at(sums, cell_of, (hashes * is_kept).ravel())
+            signatures.append(sums.reshape(-1, n_groups))
+    return np.hstack(signatures)
 
 
 def _to_cover(size: int, threshold: Fraction, largest_set: int) -> dict[int, int]:

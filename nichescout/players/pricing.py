@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nichescout.catalogue import of_games
 from nichescout.functions.instants import HOUR, micros
 from nichescout.ingest.player_counts import readings
 from nichescout.ingest.store import game_details
@@ -45,7 +46,7 @@ def player_lift(
 ) -> DataFrame:
     """Per cut, the readings within `reach` before it and from it on, and the ratio of their means."""
     cuts = materialize(cuts)
-    polled = readings(player_responses.join(cuts.select("app_id").distinct(), "app_id")).distinct()
+    polled = readings(of_games(player_responses, cuts)).distinct()
     # Edge -1 opens the time before a cut, 0 is the cut itself, and 1 closes the time after it.
     edges = cuts.withColumn("edge", F.explode(F.lit([-1, 0, 1]))).withColumn(
         "fetched_at",

@@ -96,6 +96,30 @@ def formatted_niches(ideal: DataFrame) -> DataFrame:
     )
 
 
+def most_promising(scored: DataFrame, tags: DataFrame) -> DataFrame:
+    """The tags in order of their games' mean opportunity score, with the effort and return behind it."""
+    promise = per_tag(
+        scored,
+        tags,
+        F.avg("opportunity_score").alias("avg_score"),
+        F.avg("complexity_score").alias("avg_complexity"),
+        F.avg("revenue_estimate").alias("avg_revenue"),
+        (F.count_if("is_indie") / F.count("*")).alias("indie_share"),
+    )
+    return with_position(promise, [comparable("avg_score").desc(), "tag"])
+
+
+def reception_gaps(reviewed: DataFrame, tags: DataFrame) -> DataFrame:
+    """Per tag, how far players' ratings lie above critics' marks, over the games that have both."""
+    return per_tag(
+        reviewed.dropna(subset=["metacritic_score", "positive_pct"]),
+        tags,
+        F.avg("metacritic_score").alias("avg_critic_score"),
+        F.avg("positive_pct").alias("avg_rating"),
+        F.avg(F.col("positive_pct") - F.col("metacritic_score")).alias("avg_gap"),
+    )
+
+
 def competing_studios(games: DataFrame, tags: DataFrame, metadata: DataFrame) -> DataFrame:
     """Per tag, an estimate of how many developers its paid games have, from a fixed-size sketch."""
     # The sketch skips empty strings, so it is given each name's hash.

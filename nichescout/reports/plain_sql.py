@@ -1,5 +1,6 @@
 """The reports stated as plain DuckDB SQL. The tests compare the Spark jobs with it."""
 
+from nichescout.ingest.plain_sql import LANDED_TAG_SETS, REVIEW_ANSWERS
 from nichescout.scoring.plain_sql import CATALOG_WIDE
 
 _BAND_LABELS = "['Free to Play', 'Up to $5', '$5 - $10', '$10 - $20', '$20 - $40', 'Above $40']"
@@ -198,3 +199,34 @@ RECENT_POINT_AND_CLICK_GAMES = f"""
 SELECT app_id, name, price_usd, total_reviews FROM {PAID_GAMES_BY_TAG}
 WHERE tag = 'Point & Click' AND release_date >= DATE '2018-01-01' AND price_usd >= 5
 """
+
+CRITIC_PLAYER_GAP = f"""
+SELECT tag, count(*) AS n_games, avg(metacritic_score) AS avg_critic_score,
+       avg(positive_pct) AS avg_rating, avg(positive_pct - metacritic_score) AS avg_gap
+FROM {PAID_GAMES_BY_TAG} WHERE metacritic_score IS NOT NULL AND positive_pct IS NOT NULL
+GROUP BY tag HAVING n_games >= 10
+"""
+
+TAG_MOMENTUM = f"""
+WITH landed AS (
+    SELECT app_id, unnest(tags) AS tag, true AS has
+    FROM ({LANDED_TAG_SETS}) SEMI JOIN game_tags USING (app_id)
+), stored AS (
+    SELECT DISTINCT app_id, tag, true AS had FROM game_tags SEMI JOIN landed USING (app_id)
+)
+SELECT tag, count(had AND has) AS n_kept, count(*) - count(had) AS n_gained,
+       count(*) - count(has) AS n_lost, (n_gained - n_lost) / nullif(count(had), 0) AS growth
+FROM stored FULL JOIN landed USING (app_id, tag) GROUP BY tag
+"""
+
+REVIEW_VELOCITY = f"""
+SELECT app_id, first_at, last_at, totals[-1] AS total_reviews,
+       totals[-1]::BIGINT - totals[1] AS new_reviews, new_reviews / days AS reviews_per_day
+FROM (
+    SELECT app_id, min(fetched_at) AS first_at, max(fetched_at) AS last_at,
+           (epoch_us(last_at) - epoch_us(first_at)) / 86400e6 AS days,
+           list(total ORDER BY fetched_at, response_id) AS totals
+    FROM ({REVIEW_ANSWERS}) WHERE total IS NOT NULL GROUP BY app_id
+)
+WHERE days >= 1
+"""

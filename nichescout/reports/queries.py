@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nichescout import catalogue
-from nichescout.reports import market, niches, prices, revenue, trends
+from nichescout.reports import market, momentum, niches, prices, revenue, trends
+from nichescout.sources.feeds import read_feed
 from nichescout.sources.sql import sql_query
 from nichescout.sources.tables import read_table, read_tables
 
@@ -77,6 +78,11 @@ def tag_developers_approx(spark: SparkSession, folder: str) -> DataFrame:
     return niches.competing_studios(*tables)
 
 
+def critic_player_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """The niches that players like more, or less, than critics do."""
+    return niches.reception_gaps(_reviewed(spark, folder), _tags(spark, folder))
+
+
 def price_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Every priced game with its price band."""
     return prices.banded_games(_analysed(spark, folder))
@@ -149,6 +155,18 @@ def review_based_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.revenue_from_reviews(_analysed(spark, folder))
 
 
+def tag_momentum(spark: SparkSession, folder: str) -> DataFrame:
+    """The tags that games are gaining and losing in the answers landed since the last load."""
+    games, tags = read_tables(spark, folder, "games", "game_tags")
+    return momentum.tag_shifts(games, tags, read_feed(spark, folder, "ownership_responses"))
+
+
+def review_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    """How many new reviews each game gets per day, as a sign of how it sells now."""
+    responses = read_feed(spark, folder, "review_responses")
+    return momentum.review_rates(read_table(spark, folder, "games"), responses)
+
+
 def adhoc_sql(
     spark: SparkSession,
     folder: str,

@@ -162,3 +162,13 @@ FROM (
 )
 WINDOW game AS (PARTITION BY app_id)
 """
+
+NICHE_OPPORTUNITIES = f"""
+SELECT row_number() OVER (ORDER BY round(avg_score, 9) DESC, tag)::INT AS position, *
+FROM (
+    SELECT tag, count(*) AS n_games, avg(opportunity_score) AS avg_score,
+           avg(complexity_score) AS avg_complexity, avg(revenue_estimate) AS avg_revenue,
+           count(*) FILTER (is_indie) / count(*) AS indie_share
+    FROM ({OPPORTUNITY_SCORING}) JOIN game_tags USING (app_id) GROUP BY tag HAVING n_games >= 10
+)
+"""

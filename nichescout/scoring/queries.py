@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nichescout.catalogue import FIGURE_TABLES, MARKET_TABLES, analysis_table, tag_lists, with_tags
+from nichescout.reports.niches import most_promising
 from nichescout.scoring import browsing, features, jobs, scores
 from nichescout.scoring.browsing import MATCH_MODES, RankingFilter
 from nichescout.sources.scratch import materialize, scratch_path
@@ -89,6 +90,11 @@ def top_games_per_tag(spark: SparkSession, folder: str, k: int = 3) -> DataFrame
     return browsing.niche_leaders(_ranking(spark, folder), tags, k)
 
 
+def niche_opportunities(spark: SparkSession, folder: str) -> DataFrame:
+    """Which kinds of game return the most for the least effort: tags by mean opportunity score."""
+    return most_promising(_scored(spark, folder), read_table(spark, folder, "game_tags"))
+
+
 def score_weight_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     """The ranking under four weightings, to see which opportunities hold up."""
     return scores.rank_under_scenarios(_scored(spark, folder))

@@ -51,9 +51,9 @@ def find_csv(spark: SparkSession, folder: str) -> str | None:
 
 
 def read_csv(
-    spark: SparkSession, folder: str, columns: Mapping[str, str] | None = None
+    spark: SparkSession, folder: str, columns: Mapping[str, str] | None = None, infer: bool = False
 ) -> DataFrame:
-    """Read CSV into the given columns or, without them, as text under the header's names.
+    """Read CSV into the given columns, or else under the header's names, as text or `infer`red.
 
     An empty field is null. A record or header that does not fit fails the read.
     """
@@ -62,7 +62,7 @@ def read_csv(
         raise FileNotFoundError(f"There is no CSV at {folder}.")
     reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema="false")
     if columns is None:
-        return reader.csv(path, multiLine=True)
+        return reader.csv(path, multiLine=True, inferSchema=infer)
     nested = {name: kind for name, kind in columns.items() if _is_nested(kind)}
     flat = {**columns, **dict.fromkeys(nested, "string")}
     records = reader.schema(ddl(flat)).csv(path, multiLine="string" in flat.values())

@@ -80,6 +80,16 @@ class TableFolder:
         """Replace the days that occur in `rows`, in a table that is only ever written by day."""
         self._write(name, by_day(rows, day), _DAYS)
 
+    def superseded(self, name: str) -> list[str]:
+        """The finished versions that are no longer part of the table.
+
+        Nothing here removes them, since a running job may still be reading one.
+        """
+        current = self._paths(self.root, name)
+        in_use = {*current, *map(files.parent, current)}
+        versions = complete_versions(self.spark, f"{self.root}/{name}")
+        return [version for version in versions if version not in in_use]
+
     def _write(self, name: str, writer: DataFrameWriter, kind: str) -> str:
         return write_version(self.spark, f"{self.root}/{name}", writer.format("parquet"), kind)
 

@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import json
+import re
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -16,6 +17,8 @@ START = datetime(2026, 2, 2, tzinfo=UTC)
 
 KNOWN_GAMES_BY_TAG = "game_tags JOIN games USING (app_id)"
 
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -66,7 +69,7 @@ def write_folder(folder, **contents):
     """Write every table and feed into the folder, empty unless its rows are given."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in STORED_TABLES:
-        pq.write_table(arrow_table(name, contents.get(name, [])), folder / f"{name}.parquet")
+        _write(arrow_table(name, contents.get(name, [])), folder / f"{name}.parquet")
     for name in FEEDS:
         land(folder, name, contents.get(name, []))
     return str(folder)
@@ -78,7 +81,7 @@ def land(folder, name, deliveries):
     landing.mkdir(parents=True, exist_ok=True)
     if not isinstance(deliveries, pa.Table):
         deliveries = arrow_table(name, answers(name, deliveries))
-    pq.write_table(deliveries, landing / f"{len(list(landing.iterdir())):04d}.parquet")
+    _write(deliveries, landing / f"{len(list(landing.iterdir())):04d}.parquet")
 
 
 def store_answer(requested, app_id=None, **data):
@@ -149,6 +152,29 @@ def assert_matches_sql(result, sql, folder):
     assert_rows(actual, rows_of(expected))
 
 
+def plan_nodes(plans):
+    """Every operator in the given physical plans."""
+    for plan in plans:
+        yield plan
+        yield from plan_nodes(plan["children"])
+
+
+def assert_plans_scale(plans):
+    """No plan has a cross join or row-wise Python, or sends more than totals to a single task."""
+    assert plans
+    for node in plan_nodes(plans):
+        assert node["nodeName"] not in UNSCALABLE_OPERATORS
+        if node["simpleString"].startswith("Exchange SinglePartition"):
+            below = (n["simpleString"] for n in plan_nodes(node["children"]))
+            source = next(text for text in below if not text.startswith("WholeStageCodegen"))
+            assert re.match(r"\w*Aggregate\(keys?=\[\]", source)
+
+
+def _write(rows, path):
+    """Row groups are kept small, so that several tasks can share a file."""
+    pq.write_table(rows, path, row_group_size=250)
+
+
 def _roughly(value):
     return pytest.approx(value, rel=1e-9, abs=1e-12) if isinstance(value, float) else value
 

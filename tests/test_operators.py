@@ -19,6 +19,7 @@ from nichescout.operators.medians import describe_groups, integer_bins, relative
 from nichescout.operators.merges import missing_rows, upsert
 from nichescout.operators.ranking import global_rank
 from nichescout.operators.scaling import minmax_scale
+from nichescout.operators.skew import salted_join
 from nichescout.sources.literals import literal_rows
 from tests.helpers import assert_rows, at, rows_of
 
@@ -75,6 +76,14 @@ def test_merges_take_null_as_a_value(spark):
     assert rows_of(missing_rows(stored, batch, ["key", "a"])) == [(1, None, "y"), (4, 4, "y")]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, rng, how):
+    keys = [rng.choice([0, 0, 1, None, rng.randrange(500)]) for _ in range(1500)]
+    rows = literal_rows(spark, enumerate(keys), "id int, key int")
+    lookup = literal_rows(spark, [(None, 1), (0, 2), *((k, k) for k in range(0, 500, 2))], "key int, x int")
+    assert_rows(salted_join(rows, lookup, "key", "id", how), rows_of(rows.join(lookup, "key", how)))
+
+
 @pytest.mark.parametrize("kind, bins", [("int", integer_bins), ("double", relative_bins)])
 def test_medians_are_exact(spark, rng, kind, bins):
     def value():

@@ -2,6 +2,7 @@
 
 import pytest
 
+from nichescout.cli import named_queries
 from nichescout.ingest import plain_sql as ingest_sql
 from nichescout.ingest import queries as ingest
 from nichescout.maintenance import plain_sql as maintenance_sql
@@ -20,7 +21,7 @@ from nichescout.scoring import plain_sql as scoring_sql
 from nichescout.scoring import queries as scoring
 from nichescout.streaming import plain_sql as streaming_sql
 from nichescout.streaming import queries as streaming
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, assert_plans_scale
 
 QUERIES_WITH_SQL = {
     ingest.catalog_discovery: ingest_sql.CATALOG_DISCOVERY,
@@ -46,6 +47,7 @@ QUERIES_WITH_SQL = {
     scoring.ranking_tag_search: scoring_sql.RANKING_TAG_SEARCH,
     scoring.ranking_export: scoring_sql.RANKING_EXPORT,
     scoring.top_games_per_tag: scoring_sql.TOP_GAMES_PER_TAG,
+    scoring.niche_opportunities: scoring_sql.NICHE_OPPORTUNITIES,
     scoring.score_weight_sensitivity: scoring_sql.SCORE_WEIGHT_SENSITIVITY,
     reports.market_kpis: reports_sql.MARKET_KPIS,
     reports.engine_share_by_year: reports_sql.ENGINE_SHARE_BY_YEAR,
@@ -56,6 +58,7 @@ QUERIES_WITH_SQL = {
     reports.tag_leaderboards: reports_sql.TAG_LEADERBOARDS,
     reports.niche_map: reports_sql.NICHE_MAP,
     reports.niche_report: reports_sql.NICHE_REPORT,
+    reports.critic_player_gap: reports_sql.CRITIC_PLAYER_GAP,
     reports.price_bands: reports_sql.PRICE_BANDS,
     reports.price_band_summary: reports_sql.PRICE_BAND_SUMMARY,
     reports.price_rating_points: reports_sql.PRICE_RATING_POINTS,
@@ -69,6 +72,8 @@ QUERIES_WITH_SQL = {
     reports.indie_genre_revenue: reports_sql.INDIE_GENRE_REVENUE,
     reports.niche_concentration: reports_sql.NICHE_CONCENTRATION,
     reports.review_based_revenue: reports_sql.REVIEW_BASED_REVENUE,
+    reports.tag_momentum: reports_sql.TAG_MOMENTUM,
+    reports.review_velocity: reports_sql.REVIEW_VELOCITY,
     reports.adhoc_sql: reports_sql.RECENT_POINT_AND_CLICK_GAMES,
     plans.full_refresh: plans_sql.FULL_REFRESH,
     plans.rank_movement: plans_sql.RANK_MOVEMENT,
@@ -98,5 +103,12 @@ QUERIES_WITH_SQL = {
 
 
 @pytest.mark.parametrize("query", QUERIES_WITH_SQL)
-def test_query_matches_its_sql(spark, sample, query):
+def test_query_matches_its_sql_with_plans_that_scale(spark, sample, executed_plans, query):
     assert_matches_sql(query(spark, sample), QUERIES_WITH_SQL[query], sample)
+    assert_plans_scale(executed_plans())
+
+
+@pytest.mark.parametrize("query", [q for q in named_queries().values() if q not in QUERIES_WITH_SQL])
+def test_the_other_queries_have_plans_that_scale(spark, large_sample, executed_plans, query):
+    assert query(spark, large_sample).toArrow().num_rows > 0
+    assert_plans_scale(executed_plans())

@@ -1,11 +1,13 @@
 """Table folders, scratch space, SQL views and database reads."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from nichescout.sources.csv_files import read_csv
 from nichescout.sources.scratch import CHECKPOINT_SETTING, scratch_path
 from nichescout.sources.sql import sql_query
 from nichescout.sources.tables import TableFolder
@@ -50,6 +52,28 @@ def test_files_without_a_success_marker_are_not_part_of_a_table(spark, tmp_path)
     assert names(tables.read("game_tags")) == ["again", "whole"]
 
 
+def test_only_versions_that_no_reader_needs_are_superseded(spark, tmp_path):
+    tables = TableFolder(spark, str(tmp_path))
+    for write in (tables.replace, tables.append, tables.replace, tables.append):
+        write("whole", tags(spark, "a"))
+    for days in ("ab", "c", "bc"):
+        tables.replace_days("daily", tags(spark, *days), F.col("tag"))
+
+    def numbers(name):
+        return [int(Path(path).name.split("-")[0]) for path in tables.superseded(name)]
+
+    assert (numbers("whole"), numbers("daily")) == ([1, 2], [2])
+
+
+def test_csv_is_read_as_text_with_inferred_types_or_with_declared_ones(spark, tmp_path):
+    (tmp_path / "prices.csv").write_text('id,price,note\n1,2.0,"a\nb"\n2,,x\n')
+    folder = str(tmp_path / "prices")
+    assert rows_of(read_csv(spark, folder)) == [("1", "2.0", "a\nb"), ("2", None, "x")]
+    assert rows_of(read_csv(spark, folder, infer=True)) == [(1, 2.0, "a\nb"), (2, None, "x")]
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, folder, {"price": "double", "id": "double", "note": "string"}).collect()
+
+
 def test_a_missing_table_is_an_error_unless_it_may_be_new(spark, tmp_path):
     tables = TableFolder(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError, match="games"):
