@@ -81,7 +81,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("nichescout", description="Market analysis of a game catalogue.")
+    parser = argparse.ArgumentParser("nichescout", description="Analyse a game catalogue.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")

@@ -53,7 +53,8 @@ def metadata_flatten(responses: DataFrame) -> DataFrame:
 
 def name_lookup(games: DataFrame, hits: DataFrame) -> DataFrame:
     """Each game with the earliest hit for exactly its name. Games of one name share that hit."""
-    earliest = earliest_per_key(hits.withColumnRenamed("request_key", "name"), ["name"], ANSWER_ORDER)
+    by_name = hits.withColumnRenamed("request_key", "name")
+    earliest = earliest_per_key(by_name, ["name"], ANSWER_ORDER)
     # When the names are few enough to broadcast, Spark applies this filter before parsing.
     wanted = earliest.join(games.select("name").distinct(), "name", "left_semi")
     return salted_join(games, wanted, "name", spread_by="app_id")

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from nichescout.catalogue import of_games
 from nichescout.concurrency import run_together
-from nichescout.operators.merges import latest_per_key, missing_rows, replace_by_key, upsert
+from nichescout.operators.merges import (
+    count_outcomes,
+    latest_per_key,
+    missing_rows,
+    replace_by_key,
+    upsert,
+)
 from nichescout.schemas import ANSWER_ORDER
 from nichescout.sources.feeds import decode, read_feed
 from nichescout.sources.payloads import OWNERSHIP_ANSWER
@@ -56,7 +62,7 @@ def refresh_financials(spark: SparkSession, source: str, target: str) -> dict[st
     latest = of_games(latest_per_key(answers, ["app_id"], ANSWER_ORDER), tables.read("games"))
     refreshed, observation = measured(
         upsert(tables.read("game_financials"), latest, ["app_id"], outcome="outcome"),
-        {name: F.count_if(F.col("outcome") == name) for name in ("inserted", "updated", "unchanged")},
+        count_outcomes("outcome"),
     )
     tables.replace("game_financials", refreshed)
     log.info("Financials refresh: %s", observation.get)

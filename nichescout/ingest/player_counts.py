@@ -52,7 +52,8 @@ def snapshots(responses: DataFrame, games: DataFrame, hot: Sequence[int] = ()) -
     Every row is kept, so a much-polled game cannot be reduced before the join. The `hot` ones are
     salted; a stream, which cannot look ahead for them, has adaptive execution split them.
     """
-    known = salted_join(readings(responses), games.select("app_id"), "app_id", "response_id", hot=hot)
+    ids = games.select("app_id")
+    known = salted_join(readings(responses), ids, "app_id", spread_by="response_id", hot=hot)
     return known.select("app_id", "ccu", F.col("fetched_at").alias("collected_at"), "response_id")
 
 

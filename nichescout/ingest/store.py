@@ -55,7 +55,7 @@ def with_usable_prices(games: DataFrame) -> DataFrame:
 
 
 def latest_games(requests: DataFrame) -> DataFrame:
-    """The latest answer per game. A game is known by its own id, which several requests can share."""
+    """The latest answer per game, going by the game's own id, which requests can share."""
     latest = latest_per_key(requests.filter(F.isnotnull("app_id")), ["app_id"], ANSWER_ORDER)
     return latest.withColumn("collected_at", F.col("fetched_at"))
 
@@ -81,7 +81,7 @@ def store_requests(apps: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def ingest_outcomes(requests: DataFrame) -> DataFrame:
-    """One row: the `total` of apps, those `saved`, those `ignored`, and of these the `unanswered`."""
+    """One row: the `total` of apps, the `saved`, the `ignored`, and of those the `unanswered`."""
     apps = requests.groupBy("request_key").agg(
         F.count("app_id").alias("n_games"), F.count("is_answered").alias("n_answers")
     )

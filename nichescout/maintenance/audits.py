@@ -56,7 +56,9 @@ def check_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
             "game_reviews": per_row(
                 looked_up(tables["game_reviews"]),
                 orphan=is_orphan,
-                counts_disagree=F.expr("bigint(positive_reviews) + negative_reviews <> total_reviews"),
+                counts_disagree=F.expr(
+                    "bigint(positive_reviews) + negative_reviews <> total_reviews"
+                ),
             ),
             "game_tags": per_game(tables["game_tags"].groupBy("app_id").count()),
             "game_metadata": per_row(looked_up(tables["game_metadata"]), orphan=is_orphan),

@@ -15,7 +15,8 @@ NUMERIC_PROFILE = " UNION ALL ".join(
     SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) - count(value) AS n_missing,
            min(value) AS min_value, max(value) AS max_value,
            count(*) FILTER (abs(value) > 2147483647) AS n_out_of_range
-    FROM (SELECT CASE WHEN NOT isnan({column}::DOUBLE) THEN {column}::DOUBLE END AS value FROM {table})
+    FROM (SELECT {column}::DOUBLE AS raw, CASE WHEN NOT isnan(raw) THEN raw END AS value
+          FROM {table})
     """
     for table, column, kind in _COLUMNS
     if kind in ("int", "bigint", "double")
@@ -30,7 +31,11 @@ _CHECKS = [
     ("games", "price_invalid", "NOT isfinite(price_usd) OR price_usd < 0"),
     ("game_financials", "owners_reversed", "owners_min > owners_max"),
     ("game_financials", "playtime_negative", "average_playtime < 0 OR median_playtime < 0"),
-    ("game_reviews", "counts_disagree", "positive_reviews::BIGINT + negative_reviews <> total_reviews"),
+    (
+        "game_reviews",
+        "counts_disagree",
+        "positive_reviews::BIGINT + negative_reviews <> total_reviews",
+    ),
     (
         "ccu_snapshots",
         "reading_conflict",

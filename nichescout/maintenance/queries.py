@@ -29,7 +29,7 @@ def tables_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tables_migrate(spark: SparkSession, folder: str) -> DataFrame:
-    """Migrate the stored tables, then do so again: a second run that inserts nothing confirms it."""
+    """Migrate the stored tables, and confirm it by a second run, which must insert nothing."""
     source, target = TableFolder(spark, folder), TableFolder(spark, scratch_path(spark, "migrated"))
     accounts = [
         (run, *account)

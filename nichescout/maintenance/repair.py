@@ -76,7 +76,8 @@ def infer_types(fields: DataFrame) -> dict[str, FieldType]:
             .otherwise(FieldType.WHOLE_FLOAT.value)
         )
 
-    greatest = fields.agg(*(F.max(field_type(quoted(name))) for name in fields.columns)).collect()[0]
+    column_types = (F.max(field_type(quoted(name))) for name in fields.columns)
+    [greatest] = fields.agg(*column_types).collect()
     return {
         name: FieldType.WHOLE_FLOAT if found is None else FieldType(found)
         for name, found in zip(fields.columns, greatest)

@@ -28,9 +28,8 @@ def tag_pairs(
         F.zeroifnull("positive_pct").alias("rating"),
     )
     baskets = tag_sets(without_rare_tags(tags, min_games)).join(rated, "app_id")
-    pairs = materialize(
-        cooccurrence(baskets, "tags", weights=["is_rated", "rating"]).filter(F.col("n") >= min_games)
-    )
+    counted = cooccurrence(baskets, "tags", weights=["is_rated", "rating"])
+    pairs = materialize(counted.filter(F.col("n") >= min_games))
     alone = pairs.filter("item = partner").select("item", "n")
     n_tagged = of_games(tags.select("app_id").distinct(), paid(games)).agg(F.count("*")).scalar()
     return (
@@ -53,7 +52,7 @@ def tag_recipes(
     min_support: Fraction = Fraction(1, 100),
     min_games: int = MIN_GAMES_PER_TAG,
 ) -> DataFrame:
-    """Every set of two or more tags on at least `min_games`, and `min_support` of, tagged paid games."""
+    """Every set of two or more tags that enough tagged paid games have, by count and by share."""
     baskets, size = materialize_measured(of_games(tag_sets(tags), paid(games)), {"n": F.count("*")})
     min_count = max(min_games, math.ceil(size["n"] * min_support))
     return frequent_itemsets(baskets, "app_id", "tags", size["n"], min_count).select(

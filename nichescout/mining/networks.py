@@ -46,7 +46,9 @@ def central_tags(tags: DataFrame, damping: float = 0.85) -> DataFrame:
     )
 
 
-def lookalikes(games: DataFrame, tags: DataFrame, seeds: DataFrame, restart: float = 0.3) -> DataFrame:
+def lookalikes(
+    games: DataFrame, tags: DataFrame, seeds: DataFrame, restart: float = 0.3
+) -> DataFrame:
     """Each tagged game's `affinity` to the seeds: its personalised PageRank through shared tags.
 
     A walker jumps back to a random tagged seed with probability `restart`. Otherwise it picks one

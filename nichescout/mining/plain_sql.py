@@ -27,7 +27,8 @@ WITH tagged AS (
     FROM (SELECT DISTINCT * FROM {PAID_GAMES_BY_TAG})
 )
 SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS n_games,
-       count(*) * (SELECT count(DISTINCT app_id) FROM tagged) / (a.n_with_tag * b.n_with_tag) AS lift,
+       count(*) * (SELECT count(DISTINCT app_id) FROM tagged) / (a.n_with_tag * b.n_with_tag)
+           AS lift,
        avg(a.positive_pct) AS avg_rating
 FROM tagged AS a JOIN tagged AS b ON a.app_id = b.app_id AND a.tag < b.tag
 GROUP BY a.tag, b.tag, a.n_with_tag, b.n_with_tag HAVING n_games >= 10

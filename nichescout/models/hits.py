@@ -52,7 +52,9 @@ def hit_probabilities(
     stages = [
         CountVectorizer(inputCol="tags", outputCol="has_tag", binary=True),
         VectorAssembler(inputCols=["has_tag", "log_price", "indie"], outputCol="features"),
-        LogisticRegression(regParam=PRIOR_STRENGTH / seen["games"], standardization=False, tol=1e-4),
+        LogisticRegression(
+            regParam=PRIOR_STRENGTH / seen["games"], standardization=False, tol=1e-4
+        ),
     ]
     training = examples.filter(is_training).withColumn("label", F.col("is_hit").cast("double"))
     vectoriser, _, model = Pipeline(stages=stages).fit(training).stages

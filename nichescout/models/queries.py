@@ -44,5 +44,5 @@ def tag_suggestions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def players_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Each game's daily players in the last stored week, as forecast a week ahead and as they were."""
+    """Each game's daily players in the last stored week: as forecast beforehand, and as counted."""
     return forecast.backtest(read_table(spark, folder, "ccu_snapshots"))

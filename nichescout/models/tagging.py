@@ -35,7 +35,9 @@ def suggest_tags(
     described = with_tags(games.join(metadata, "app_id", "left"), tag_sets(tags))
     is_training = (F.col("release_date") < recent_from) & (F.size("tags") > 0)
     examples, seen = materialize_measured(
-        described.select("app_id", _clues().alias("clues"), F.when(is_training, F.col("tags")).alias("tags")),
+        described.select(
+            "app_id", _clues().alias("clues"), F.when(is_training, F.col("tags")).alias("tags")
+        ),
         {"games": F.count("tags")},
     )
     training, others = examples.filter(F.isnotnull("tags")), examples.filter(F.isnull("tags"))
@@ -53,10 +55,12 @@ def suggest_tags(
         .filter(F.col("likelihood") > min(rates.values(), default=0.0))
     )
 
-    by_clue = others.select("app_id", F.explode("clues").alias("clue")).join(rules, "clue").drop("clue")
+    clues = others.select("app_id", F.explode("clues").alias("clue"))
+    by_clue = clues.join(rules, "clue").drop("clue")
     plain_rates = F.map_from_arrays(F.lit(list(rates)), F.lit(list(rates.values())))
     by_default = others.select("app_id", F.explode(plain_rates.cast("map<string, double>")))
-    likeliest = by_clue.union(by_default).groupBy("app_id", "tag").agg(F.max("likelihood").alias("best"))
+    candidates = by_clue.union(by_default)
+    likeliest = candidates.groupBy("app_id", "tag").agg(F.max("likelihood").alias("best"))
     chosen = top_per_group(likeliest, ["app_id"], [F.desc("best"), "tag"], k)
     return chosen.select("app_id", "position", "tag")
 

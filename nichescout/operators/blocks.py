@@ -41,7 +41,9 @@ def encode_lists(lists: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarr
     return items, pc.index_in(elements, items).to_numpy(), row_of
 
 
-def by_length(lists: pa.ChunkedArray, elements: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def by_length(
+    lists: pa.ChunkedArray, elements: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each list length: the rows that have it, and their part of `elements` as a matrix."""
     lengths = pc.list_value_length(lists).to_numpy()
     starts = np.cumsum(lengths) - lengths

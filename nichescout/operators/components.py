@@ -19,8 +19,9 @@ BLOCK_ROWS = 1_000_000
 
 
 def connected_components(links: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Each `node` of the two string columns of `links`, with a `component` label that it shares
-    with exactly the nodes it is connected to. A lone node is given as a link to itself.
+    """Each `node` with a `component` label, which it shares with just the nodes it can reach.
+
+    `links` has two columns of non-null strings. A lone node is given as a link to itself.
 
     In each pass every task collapses the pieces it can see in its own links. A node that several
     tasks saw then links their pieces, which gives the next, smaller graph. Pieces are named after
@@ -30,26 +31,22 @@ def connected_components(links: DataFrame, block_rows: int = BLOCK_ROWS) -> Data
     links = links.toDF("node", "other")
     passes = []
     for seed in count():
-        both_ways = links.select(F.inline(F.array(*map(_as_link, (links.columns, links.columns[::-1])))))
+        both_ways = links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
         ends = both_ways.hint("rebalance", "node").select(
             F.array("node", "other").alias("ends"),
             F.array(*(F.xxhash64(end, F.lit(seed)) for end in links.columns)).alias("priorities"),
         )
         pieces = map_blocks(ends, _pieces, "node string, piece string", block_rows)
         # A node has at most one row per block here, whatever its number of links.
+        first_piece = F.min("piece").over(Window.partitionBy("node"))
         labelled, remaining = materialize_measured(
-            pieces.distinct().withColumn("component", F.min("piece").over(Window.partitionBy("node"))),
+            pieces.distinct().withColumn("component", first_piece),
             {"links": F.count_if(F.col("piece") != F.col("component"))},
         )
         passes.append(labelled.filter("piece = component").select("node", "component"))
         if not remaining["links"]:
             return reduce(_follow, reversed(passes))
-        links = labelled.filter("piece <> component").selectExpr("piece AS node", "component AS other")
-        links = links.distinct()
-
-
-def _as_link(ends: list[str]):
-    return F.struct(F.col(ends[0]).alias("node"), F.col(ends[1]).alias("other"))
+        links = labelled.filter("piece <> component").drop("node").distinct().toDF("node", "other")
 
 
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:

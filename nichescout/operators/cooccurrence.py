@@ -31,7 +31,8 @@ def cooccurrence(
     )
     schema = ", ".join(["item string, partner string, n bigint", *(f"{w} double" for w in weights)])
     sums = map_blocks(blocks, _pair_sums, schema, BLOCK_ROWS, weights=list(weights))
-    return sums.groupBy("item", "partner").agg(*(F.sum(name).alias(name) for name in ("n", *weights)))
+    totals = (F.sum(name).alias(name) for name in ("n", *weights))
+    return sums.groupBy("item", "partner").agg(*totals)
 
 
 def _pair_sums(block: pa.Table, weights: list[str]) -> Iterator[dict]:

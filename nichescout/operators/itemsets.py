@@ -51,7 +51,9 @@ def frequent_itemsets(
     whole_part = 2 * MAX_PART_ROWS
 
     share = Fraction(min_count, max(n_baskets, 1))
-    proposed = map_blocks(parts, _frequent_in_part, "itemset array<string>", whole_part, share=share)
+    proposed = map_blocks(
+        parts, _frequent_in_part, "itemset array<string>", whole_part, share=share
+    )
     candidates, size = materialize_measured(proposed.distinct(), {"n": F.count("*")})
 
     n_portions = max(math.ceil(size["n"] / candidates_per_broadcast), 1)
@@ -108,12 +110,15 @@ def _count_in_part(part: pa.Table, candidates: Broadcast) -> Iterator[dict]:
     yield {"itemset": itemsets.combine_chunks(), "n": counts}
 
 
-def _bitmaps(wanted: np.ndarray, codes: np.ndarray, basket_of: np.ndarray, n_baskets: int) -> np.ndarray:
+def _bitmaps(
+    wanted: np.ndarray, codes: np.ndarray, basket_of: np.ndarray, n_baskets: int
+) -> np.ndarray:
     """One row of 64-bit words per wanted item code, with a bit set for each basket that has it."""
     row_of = np.full(codes.max(initial=0) + 2, -1)
     row_of[wanted] = np.arange(len(wanted))
     is_wanted = row_of[codes] >= 0
     words, bits = np.divmod(basket_of[is_wanted], 64)
     bitmaps = np.zeros((len(wanted), math.ceil(n_baskets / 64)), np.uint64)
-    np.bitwise_or.at(bitmaps, (row_of[codes[is_wanted]], words), np.uint64(1) << bits.astype(np.uint64))
+    masks = np.uint64(1) << bits.astype(np.uint64)
+    np.bitwise_or.at(bitmaps, (row_of[codes[is_wanted]], words), masks)
     return bitmaps

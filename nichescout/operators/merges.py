@@ -44,12 +44,19 @@ def upsert(
         for name in values
     ]
     if outcome:
-        before, after = (F.struct(*(f"{side}.{name}" for name in update)) for side in ("old", "new"))
+        before = F.struct(*(f"old.{name}" for name in update))
+        after = F.struct(*(f"new.{name}" for name in update))
         change = F.when(is_insert, "inserted").when(is_in_batch & (before != after), "updated")
         merged.append(change.otherwise("unchanged").alias(outcome))
     return old.join(new, list(keys), "full").select(*keys, *merged)
 
 
+def count_outcomes(outcome: str) -> dict[str, Column]:
+    """Aggregates that count the rows of each outcome of an `upsert`."""
+    names = ("inserted", "updated", "unchanged")
+    return {name: F.count_if(F.col(outcome) == name) for name in names}
+
+
 def missing_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The batch rows whose key is not stored yet, null matching null.
 
@@ -79,7 +86,8 @@ def merge_by_key(
     As in `replace_by_key`, the batch should be a written one, and only its keys are shuffled.
     """
     touched = batch.select(*keys).distinct()
-    rivals = stored.join(touched, list(keys), "left_semi").unionByName(batch.select(*stored.columns))
+    contested = stored.join(touched, list(keys), "left_semi")
+    rivals = contested.unionByName(batch.select(*stored.columns))
     untouched = stored.join(touched, list(keys), "left_anti")
     return untouched.unionByName(settle(rivals)).select(*stored.columns)
 

@@ -55,7 +55,7 @@ def sign_sets(sets: DataFrame, scheme: Scheme) -> DataFrame:
     Each item flips one bit of the sketch, so two sets differ in at least as many items as their
     sketches (`low`, `high`) differ in bits.
     """
-    hashed = sets.select("set_id", F.transform("items", lambda item: F.xxhash64(item)).alias("hashes"))
+    hashed = sets.selectExpr("set_id", "transform(items, item -> xxhash64(item)) AS hashes")
     schema = "set_id bigint, size int, low bigint, high bigint, signatures array<bigint>"
     signed = map_blocks(hashed, _sign, schema, BLOCK_ROWS, scheme=scheme)
     return signed.withColumn("signature", F.explode("signatures")).drop("signatures")

@@ -28,7 +28,8 @@ def similar_pairs(
     signed = sign_sets(sets, scheme)
     left, right, keys = signed, signed, ["signature"]
     if n_sets > tile_rows and (crowded := _crowded_signatures(sets, scheme, tile_rows)) is not None:
-        left, right = _tiled(signed, crowded, "row", "column"), _tiled(signed, crowded, "column", "row")
+        left = _tiled(signed, crowded, own="row", every="column")
+        right = _tiled(signed, crowded, own="column", every="row")
         keys += ["row", "column"]
 
     differences = F.expr("bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high)")
@@ -53,7 +54,8 @@ def similar_pairs(
 def _is_similar(sizes: Column, differences: Column, threshold: Fraction) -> Column:
     """Whether sets of this summed size, differing in so many items, reach the threshold exactly."""
     allowed = (1 - threshold) / (1 + threshold)
-    return differences.cast("bigint") * allowed.denominator <= sizes.cast("bigint") * allowed.numerator
+    part, whole = differences.cast("bigint"), sizes.cast("bigint")
+    return part * allowed.denominator <= whole * allowed.numerator
 
 
 def _crowded_signatures(sets: DataFrame, scheme: Scheme, tile_rows: int) -> DataFrame | None:

@@ -31,7 +31,7 @@ def event_spans(events: DataFrame, key: str, time: str, width: timedelta) -> Dat
 
 def gaps(spans: DataFrame, key: str, max_gap: timedelta) -> DataFrame:
     """`gap_start` and `gap_end` of each pause longer than `max_gap` between a key's events."""
-    pauses = spans.select(key, _previous_end(key).alias("gap_start"), F.col("first_at").alias("gap_end"))
+    pauses = spans.select(key, _previous_end(key), "first_at").toDF(key, "gap_start", "gap_end")
     return pauses.filter(micros_between("gap_start", "gap_end") > micros(max_gap))
 
 
@@ -123,12 +123,12 @@ def totals_before(
     measures = ("n", "sum")
 
     along_key = Window.partitionBy(key).orderBy("slot")
-    before_slot = (
-        timeline.groupBy(key, "slot")
-        .agg(*(F.sum(name).alias(name) for name in measures))
-        .withColumns({f"{name}_before_slot": F.sum(name).over(along_key) - F.col(name) for name in measures})
-        .drop(*measures)
-    )
+    earlier_slots = [
+        (F.sum(name).over(along_key) - F.col(name)).alias(f"{name}_before_slot")
+        for name in measures
+    ]
+    slots = timeline.groupBy(key, "slot").agg(*(F.sum(name).alias(name) for name in measures))
+    before_slot = slots.select(key, "slot", *earlier_slots)
     # A probe counts no event, which sorts it ahead of the events of its own instant.
     along_slot = Window.partitionBy(key, "slot").orderBy(time, "n")
     return (

@@ -107,9 +107,10 @@ def _after_loads(
     requests = store.landed_requests(spark, source)
     games = materialize(store.upsert_games(games, requests).drop("short_description"))
     batch = materialize(ownership.ownership_batch(feed("ownership_responses"), games))
+    new_totals = reviews.new_reviews(review_totals, feed("review_responses"), games)
     return [
         games,
         financials.unionByName(ownership.new_financials(financials, batch)),
-        review_totals.unionByName(reviews.new_reviews(review_totals, feed("review_responses"), games)),
+        review_totals.unionByName(new_totals),
         ownership.replace_tag_sets(tags, batch),
     ]

@@ -44,7 +44,7 @@ def price_cuts(periods: DataFrame) -> DataFrame:
 def player_lift(
     cuts: DataFrame, player_responses: DataFrame, reach: timedelta = 48 * HOUR
 ) -> DataFrame:
-    """Per cut, the readings within `reach` before it and from it on, and the ratio of their means."""
+    """Per cut: the readings within `reach` before it and from it on, and how the means compare."""
     cuts = materialize(cuts)
     polled = readings(of_games(player_responses, cuts)).distinct()
     # Edge -1 opens the time before a cut, 0 is the cut itself, and 1 closes the time after it.

@@ -97,7 +97,7 @@ def formatted_niches(ideal: DataFrame) -> DataFrame:
 
 
 def most_promising(scored: DataFrame, tags: DataFrame) -> DataFrame:
-    """The tags in order of their games' mean opportunity score, with the effort and return behind it."""
+    """The tags by their games' mean opportunity score, with the effort and return behind it."""
     promise = per_tag(
         scored,
         tags,

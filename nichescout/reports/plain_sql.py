@@ -66,7 +66,8 @@ TAG_LEADERBOARDS = f"""
 SELECT * FROM (
     SELECT 'most_common' AS board, position, tag, n_games, avg_rating FROM ({TAG_STATS})
     UNION ALL
-    SELECT 'best_rated', row_number() OVER (ORDER BY round(avg_rating, 9) DESC NULLS LAST, tag)::INT,
+    SELECT 'best_rated',
+           row_number() OVER (ORDER BY round(avg_rating, 9) DESC NULLS LAST, tag)::INT,
            tag, n_games, avg_rating
     FROM ({TAG_STATS})
 )

@@ -56,9 +56,8 @@ def best_band_per_tag(
         .agg(F.count("*").alias("n_games"), F.avg("owners_min").alias("avg_owners"))
         .filter(F.col("n_games") >= min_games)
     )
-    best = F.max_by(
-        F.struct("band_order", "n_games", "avg_owners"), F.struct("avg_owners", -F.col("band_order"))
-    )
+    most_owners_then_cheapest = F.struct("avg_owners", -F.col("band_order"))
+    best = F.max_by(F.struct("band_order", "n_games", "avg_owners"), most_owners_then_cheapest)
     chosen = candidates.groupBy("tag").agg(best.alias("best"), F.count("*").alias("n_bands"))
     return chosen.select(
         "tag", _label(F.col("best.band_order"), bands), "best.n_games", "best.avg_owners", "n_bands"

@@ -34,9 +34,8 @@ def concentration(owned: DataFrame, tags: DataFrame) -> DataFrame:
     """Per tag: its revenue, the share of its five biggest games, and the Herfindahl index `hhi`."""
     games = owned.withColumn("revenue", F.coalesce(net_revenue(), F.lit(0.0)))
     revenue = F.col("revenue")
-    totals = per_tag(
-        games, tags, F.sum(revenue).alias("total_revenue"), F.sum(revenue * revenue).alias("squares")
-    )
+    sums = F.sum(revenue).alias("total_revenue"), F.sum(revenue * revenue).alias("squares")
+    totals = per_tag(games, tags, *sums)
     hits = top_per_group(tag_facts(games, tags), ["tag"], [revenue.desc()], 5)
     hit_totals = hits.groupBy("tag").agg(F.sum(revenue).alias("hit_revenue"))
     return totals.join(hit_totals, "tag").select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from nichescout.catalogue import MARKET_TABLES
 from nichescout.concurrency import run_together
-from nichescout.operators.merges import upsert
+from nichescout.operators.merges import count_outcomes, upsert
 from nichescout.rules import ScoringRules
 from nichescout.scoring.browsing import RankingFilter, ranking_report, search_ranking
 from nichescout.scoring.scores import rank_games, score_games
@@ -62,7 +62,7 @@ def run_scoring(
 def merge_scores(
     tables: TableFolder, ranking: DataFrame, at: datetime | None = None
 ) -> dict[str, int]:
-    """Merge a ranking into the score table; return the rows 'inserted' and 'updated'.
+    """Merge a ranking into the score table; count rows 'inserted', 'updated' and 'unchanged'.
 
     Known games get only their `RESCORED_COLUMNS` renewed. Games that no longer qualify stay as
     they were last scored, so a rank can occur more than once in the merged table.
@@ -70,7 +70,7 @@ def merge_scores(
     stored = tables.read_or_empty(SCORE_TABLE)
     merged, observation = measured(
         upsert(stored, _stamped(ranking, at), ["app_id"], RESCORED_COLUMNS, outcome="outcome"),
-        {outcome: F.count_if(F.col("outcome") == outcome) for outcome in ("inserted", "updated")},
+        count_outcomes("outcome"),
     )
     tables.replace(SCORE_TABLE, merged.drop("outcome"))
     log.info("Merged scores: %s", observation.get)

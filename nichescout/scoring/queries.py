@@ -74,7 +74,8 @@ def ranking_tag_search(
 
     def page(mode: str) -> DataFrame:
         matches = browsing.all_tags_filter(listed, replace(wanted, match=mode))
-        return browsing.ranking_page(matches, page_size).select(F.lit(mode).alias("match_mode"), "*")
+        first_page = browsing.ranking_page(matches, page_size)
+        return first_page.select(F.lit(mode).alias("match_mode"), "*")
 
     return reduce(DataFrame.unionByName, map(page, MATCH_MODES))
 

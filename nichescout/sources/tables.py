@@ -118,7 +118,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """`read_table` for a job that works through long texts, and so needs all cores from the start."""
+    """`read_table` for a job that works through texts, and so needs all cores from the start."""
     return files.spread_lone_file(read_table(spark, folder, name), f"{folder}/{name}.parquet")
 
 

@@ -68,7 +68,7 @@ def maintain_days(
 
     def renew_days(new: list[str]) -> None:
         touched = set(map(files.base_name, day_folders(new)))
-        paths = [path for path in day_folders(journal.entries()) if files.base_name(path) in touched]
+        paths = [day for day in day_folders(journal.entries()) if files.base_name(day) in touched]
         tables.replace_days(name, summarise(journal.read(paths)), summary_day)
 
     journal.publish(renew_days)
@@ -88,8 +88,8 @@ class _Journal:
     def record(self, day: Column | None = None) -> None:
         def add_entry(batch: DataFrame, batch_id: int) -> None:
             rows = self.reduce(batch)
-            writer = rows.write if day is None else by_day(rows, day)
-            write_version(batch.sparkSession, self.folder, writer.format("parquet"), f"batch{batch_id}")
+            writer = (rows.write if day is None else by_day(rows, day)).format("parquet")
+            write_version(batch.sparkSession, self.folder, writer, f"batch{batch_id}")
 
         writer = self.stream.writeStream.outputMode("update").foreachBatch(add_entry)
         catch_up(writer, self.tables.root, self.name)

@@ -104,7 +104,8 @@ def run_sql(sql, folder):
         connection.execute("SET TimeZone = 'UTC'")
         for name in [*STORED_TABLES, *FEEDS]:
             path = Path(folder) / f"{name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
         return connection.sql(sql).to_arrow_table()
 
 

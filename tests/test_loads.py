@@ -44,8 +44,12 @@ def test_the_latest_store_answer_overwrites_a_game_nulls_included(spark, tmp_pat
     for _ in range(2):
         outcomes = store.load_games(spark, source, source)
         assert outcomes == {"total": 5, "saved": 3, "ignored": 2, "unanswered": 1}
-        games = read_table(spark, source, "games").select("app_id", "name", "price_usd", "collected_at")
-        assert rows_of(games) == [(1, None, 0, at(2)), (3, "New", 4.99, at(0)), (7, "Untouched", None, None)]
+        games = read_table(spark, source, "games")
+        assert rows_of(games.select("app_id", "name", "price_usd", "collected_at")) == [
+            (1, None, 0, at(2)),
+            (3, "New", 4.99, at(0)),
+            (7, "Untouched", None, None),
+        ]
 
 
 @pytest.fixture
@@ -105,7 +109,7 @@ def test_the_first_review_answer_wins_and_a_sound_table_is_not_rewritten(spark,
     assert reviews.load_reviews(spark, folder, folder) == {"reviews_added": 1}
     land(folder, "review_responses", [(5, 3, 9, review_answer(total_reviews=2, total_positive=2))])
     assert reviews.load_reviews(spark, folder, folder) == {"reviews_added": 1}
-    loaded = read_table(spark, folder, "game_reviews").select("app_id", "total_reviews", "positive_pct")
+    loaded = read_table(spark, folder, "game_reviews")["app_id", "total_reviews", "positive_pct"]
     assert rows_of(loaded) == [(1, 10, None), (2, 4, 25), (3, 2, 100)]
     assert spark.read.parquet(str(max((tmp_path / "game_reviews").iterdir()))).count() == 1
 
@@ -137,7 +141,11 @@ def test_pending_games_get_the_earliest_hit_for_their_name(spark, tmp_path):
         tmp_path,
         games=[(1, "Twin"), (2, "Twin"), (3, "Twin"), (4, "twin"), (5, None)],
         game_metadata=[{"app_id": 1}],
-        metadata_responses=[(1, "Twin", 0, []), (3, "Twin", 1, [{"id": 7}]), (2, "Twin", 2, [{"id": 8}])],
+        metadata_responses=[
+            (1, "Twin", 0, []),
+            (3, "Twin", 1, [{"id": 7}]),
+            (2, "Twin", 2, [{"id": 8}]),
+        ],
     )
     assert metadata.load_metadata(spark, folder, folder) == {"metadata_added": 2}
     land(folder, "metadata_responses", [(4, "twin", 3, [{"id": 9}]), (5, "Twin", -1, [{"id": 6}])])
@@ -152,7 +160,7 @@ def refreshed_tables(spark, folder):
     return {name: rows_of(rows) for name, rows in tables.items()}
 
 
-def test_a_refresh_goes_on_after_a_failed_stage_and_a_rerun_makes_it_whole(spark, small_sample, tmp_path):
+def test_a_refresh_outlasts_a_failed_stage_and_a_rerun_completes_it(spark, small_sample, tmp_path):
     unbroken, broken = str(tmp_path / "unbroken"), str(tmp_path / "broken")
     refresh.require_success(refresh.run_refresh(spark, small_sample, unbroken))
 
@@ -160,7 +168,8 @@ def test_a_refresh_goes_on_after_a_failed_stage_and_a_rerun_makes_it_whole(spark
         games = read_table(spark, source, "games")
         TableFolder(spark, target).replace("games", games.filter(F.isnull(F.raise_error("lost"))))
 
-    outcomes = refresh.run_refresh(spark, small_sample, broken, {**refresh.STAGES, "games": fail_while_writing})
+    stages = {**refresh.STAGES, "games": fail_while_writing}
+    outcomes = refresh.run_refresh(spark, small_sample, broken, stages)
     assert [outcome.stage for outcome in outcomes if outcome.error] == ["games"]
     assert outcomes[-1].counts["eligible"] > 0 and all(outcome.seconds > 0 for outcome in outcomes)
     with pytest.raises(ExceptionGroup, match="games"):

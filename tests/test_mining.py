@@ -16,7 +16,15 @@ from nichescout.operators.similarity import similar_pairs
 from nichescout.reports.plain_sql import PAID_GAMES_BY_TAG
 from nichescout.scoring.plain_sql import TOP_OPPORTUNITIES
 from nichescout.sources.literals import literal_rows
-from tests.helpers import KNOWN_GAMES_BY_TAG, assert_rows, incidence, rows_of, run_sql, table, tags_by_game
+from tests.helpers import (
+    KNOWN_GAMES_BY_TAG,
+    assert_rows,
+    incidence,
+    rows_of,
+    run_sql,
+    table,
+    tags_by_game,
+)
 
 
 def jaccard(a, b):
@@ -48,7 +56,7 @@ def families():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.data(), st.integers(1, 90), st.sampled_from([Fraction(1, 2), Fraction(4, 5), Fraction(1)]))
+@given(st.data(), st.integers(1, 90), st.sampled_from(["1/2", "4/5", "1"]).map(Fraction))
 def test_similar_sets_always_share_a_covering_signature(data, n_shared, threshold):
     most_differences = math.floor(n_shared / threshold) - n_shared
     differences = most_differences - data.draw(st.integers(0, min(most_differences, 2)))
@@ -74,7 +82,8 @@ def test_closest_competitors_are_exact(spark, families, many_partitions):
     eligible = {game: tags for game, tags in known.items() if len(tags) >= 10}
     expected = []
     for game, tags in eligible.items():
-        rivals = sorted((-jaccard(tags, eligible[other]), other) for other in eligible if other != game)
+        others = eligible.keys() - {game}
+        rivals = sorted((-jaccard(tags, eligible[other]), other) for other in others)
         for position, (minus_similarity, other) in enumerate(rivals[:5], 1):
             if -minus_similarity >= Fraction(4, 5):
                 n_shared = len(tags & eligible[other])
@@ -88,7 +97,8 @@ def test_closest_competitors_are_exact(spark, families, many_partitions):
 
 def assert_nearly_all_pairs(result, sets):
     found = rows_of(result)
-    true = true_pairs({game: tags for game, tags in sets.items() if len(tags) >= 10}, Fraction(7, 10))
+    eligible = {game: tags for game, tags in sets.items() if len(tags) >= 10}
+    true = true_pairs(eligible, Fraction(7, 10))
     missed, different = true - set(found), [pair for pair in true if pair[2] < 1]
     assert len(found) == len(set(found)) and set(found) <= true
     assert missed <= set(different) and len(missed) <= 0.03 * len(different)
@@ -107,14 +117,17 @@ def test_similar_games_of_the_sample(spark, sample):
 
 def test_frequent_tag_sets_of_the_sample(spark, sample):
     sets = tags_by_game(PAID_GAMES_BY_TAG, sample)
-    holders = {tag: {g for g in sets if tag in sets[g]} for tag in sorted(set().union(*sets.values()))}
+    tags = sorted(set().union(*sets.values()))
+    holders = {tag: {game for game in sets if tag in sets[game]} for tag in tags}
+    needed = max(10, len(sets) / 100)
 
     def grow(stem, options):
-        frequent = {tag: games for tag, games in options.items() if len(games) >= max(10, len(sets) / 100)}
+        frequent = {tag: games for tag, games in options.items() if len(games) >= needed}
         for tag, games in frequent.items():
             if stem:
                 yield [*stem, tag], len(stem) + 1, len(games), len(games) / len(sets)
-            yield from grow([*stem, tag], {t: games & more for t, more in frequent.items() if t > tag})
+            later = {other: games & more for other, more in frequent.items() if other > tag}
+            yield from grow([*stem, tag], later)
 
     assert_rows(queries.frequent_tag_sets(spark, sample), grow([], holders))
 
@@ -152,7 +165,8 @@ def test_centrality_with_islands_and_a_tag_without_neighbours(spark):
 
 
 def test_centrality_of_the_sample(spark, sample):
-    assert_rows(queries.tag_centrality(spark, sample), walked_centrality(tags_by_game("game_tags", sample)))
+    expected = walked_centrality(tags_by_game("game_tags", sample))
+    assert_rows(queries.tag_centrality(spark, sample), expected)
 
 
 def test_lookalikes_ignore_untagged_seeds_and_unknown_games(spark):
@@ -171,7 +185,7 @@ def test_lookalikes_of_the_sample(spark, sample):
 
 
 def test_company_families_count_each_game_once(spark):
-    credits = [("b", "c"), ("b", "c"), ("c", "a"), (None, "a"), ("A", "A"), ("", None), (None, None)]
+    credits = ["bc", "bc", "ca", (None, "a"), "AA", ("", None), (None, None)]
     metadata = table(spark, "game_metadata", [(i, *pair) for i, pair in enumerate(credits)])
     assert rows_of(networks.company_families(metadata)) == [
         ("", "", 1, 1), ("A", "A", 1, 1), ("a", "a", 3, 4), ("b", "a", 3, 4), ("c", "a", 3, 4)

@@ -28,9 +28,10 @@ OLD, RECENT = date(2023, 12, 31), date(2024, 1, 1)
 
 def test_an_owner_line_needs_two_different_review_totals(spark):
     games = [{"app_id": i, "is_indie": i <= 3 or None} for i in range(1, 7)]
+    owners = [(1, 0, 600), (2, 20_000, 40_000), (3, -1, 5), (4, 1, 9), (5, 2**62, 2**62)]
     estimated = regressions.owners_by_reviews(
         table(spark, "games", games),
-        table(spark, "game_financials", [(1, 0, 600), (2, 20_000, 40_000), (3, -1, 5), (4, 1, 9), (5, 2**62, 2**62)]),
+        table(spark, "game_financials", owners),
         table(spark, "game_reviews", [(1, 10), (2, 100), (3, 1000), (4, 7), (5, 7), (6, 0)]),
     )
     indie = [(i, "indie", math.log(3), 2.0, 3.0 * 100**i) for i in (1, 2, 3)]
@@ -39,7 +40,8 @@ def test_an_owner_line_needs_two_different_review_totals(spark):
 
 def test_rating_effects_are_the_ridge_minimum(spark, sample):
     is_training = "price_usd > 0 AND total_reviews >= 10 AND positive_pct IS NOT NULL"
-    ratings = dict(rows_of(run_sql(f"SELECT app_id, positive_pct FROM ({CATALOG_WIDE}) WHERE {is_training}", sample)))
+    training = f"SELECT app_id, positive_pct FROM ({CATALOG_WIDE}) WHERE {is_training}"
+    ratings = dict(rows_of(run_sql(training, sample)))
     sets = tags_by_game("game_tags", sample)
     tags, has = incidence({game: sets.get(game, set()) for game in ratings})
     features = np.flatnonzero(has.sum(axis=0) >= 10)
@@ -49,29 +51,37 @@ def test_rating_effects_are_the_ridge_minimum(spark, sample):
     intercept, *effects = np.linalg.lstsq(np.vstack([design, penalty]), wanted)[0].tolist()
     assert_rows(
         queries.tag_rating_effects(spark, sample),
-        [(tags[i], int(has[:, i].sum()), effect, intercept) for i, effect in zip(features, effects)],
+        [
+            (tags[feature], int(has[:, feature].sum()), effect, intercept)
+            for feature, effect in zip(features, effects)
+        ],
     )
 
 
 def test_hit_probabilities_rank_unseen_games_and_ignore_their_labels(spark, sample):
     games, financials, tags = read_tables(spark, sample, "games", "game_financials", "game_tags")
     predicted = rows_of(hits.hit_probabilities(games, financials, tags))
-    recent = f"SELECT app_id, owners_min >= 50000 FROM ({CATALOG_WIDE}) WHERE price_usd > 0 AND year(release_date) >= 2024"
+    recent = f"""SELECT app_id, owners_min >= 50000 FROM ({CATALOG_WIDE})
+                 WHERE price_usd > 0 AND year(release_date) >= 2024"""
     assert [row[:2] for row in predicted] == rows_of(run_sql(recent, sample))
     assert all(0 <= chance <= 1 for *_, chance in predicted)
 
-    of_hits, of_misses = ([p for _, is_hit, p in predicted if is_hit is kind] for kind in (True, False))
+    of_hits = [chance for _, is_hit, chance in predicted if is_hit]
+    of_misses = [chance for _, is_hit, chance in predicted if is_hit is False]
     area_under_curve = (np.sign(np.subtract.outer(of_hits, of_misses)).mean() + 1) / 2
     assert area_under_curve >= 0.65
 
-    older_only = financials.join(games.filter(F.col("release_date") < RECENT), "app_id", "left_semi")
+    older_only = financials.join(games.filter(F.col("release_date") < RECENT), "app_id", "semi")
     unlabelled = rows_of(hits.hit_probabilities(games, older_only, tags))
     assert [row[2] for row in unlabelled] == pytest.approx([row[2] for row in predicted], abs=1e-6)
 
 
 @pytest.mark.parametrize("owners", [[], [0, 0], [50_000, 50_000], [0, 50_000]])
 def test_hit_probabilities_with_next_to_nothing_to_learn_from(spark, owners):
-    games = [{"app_id": i, "release_date": day, "price_usd": 5.0} for i, day in enumerate([OLD, OLD, RECENT, None])]
+    games = [
+        {"app_id": game, "release_date": day, "price_usd": 5.0}
+        for game, day in enumerate([OLD, OLD, RECENT, None])
+    ]
     [(game, is_hit, chance)] = rows_of(
         hits.hit_probabilities(
             table(spark, "games", games),
@@ -84,15 +94,18 @@ def test_hit_probabilities_with_next_to_nothing_to_learn_from(spark, owners):
 
 def test_segments_are_compact_and_their_distances_exact(spark, sample):
     sets = tags_by_game(KNOWN_GAMES_BY_TAG, sample)
-    games, n_tags, segment, distance = map(np.array, zip(*rows_of(queries.market_segments(spark, sample))))
+    placed = rows_of(queries.market_segments(spark, sample))
+    games, n_tags, segment, distance = map(np.array, zip(*placed))
     _, has = incidence(sets)
     assert games.tolist() == list(sets) and (n_tags == has.sum(axis=1)).all()
     assert set(segment) <= set(range(12))
-    assert len({(frozenset(sets[g]), s) for g, s in zip(games, segment)}) == len(set(map(frozenset, sets.values())))
+    tag_sets = [frozenset(sets[game]) for game in games]
+    assert len(set(zip(tag_sets, segment))) == len(set(tag_sets))
 
     vectors = has / np.sqrt(n_tags)[:, None]
     numbers, own = np.unique_inverse(segment)
-    to_centres = np.column_stack([((vectors - vectors[segment == n].mean(axis=0)) ** 2).sum(axis=1) for n in numbers])
+    centres = [vectors[segment == number].mean(axis=0) for number in numbers]
+    to_centres = np.column_stack([((vectors - centre) ** 2).sum(axis=1) for centre in centres])
     assert distance == pytest.approx(to_centres[np.arange(len(own)), own], abs=1e-9)
     assert (to_centres.argmin(axis=1) == own).mean() >= 0.95
     assert distance.sum() <= 0.94 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
@@ -100,7 +113,8 @@ def test_segments_are_compact_and_their_distances_exact(spark, sample):
 
 def test_fewer_different_games_than_segments(spark):
     games = table(spark, "games", [(1,), (2,), (3,), (4,)])
-    placed = rows_of(segments.tag_segments(games, table(spark, "game_tags", [(1, "a"), (2, "a"), (3, ""), (9, "b")])))
+    tags = table(spark, "game_tags", [(1, "a"), (2, "a"), (3, ""), (9, "b")])
+    placed = rows_of(segments.tag_segments(games, tags))
     assert [(game, distance) for game, _, _, distance in placed] == [(1, 0), (2, 0), (3, 0)]
     assert placed[0][2] == placed[1][2] != placed[2][2]
 
@@ -115,14 +129,16 @@ def test_themes_recover_planted_topics_from_whole_texts(spark):
     games, reviews = [{"app_id": -1}, {"app_id": -2, "short_description": "<br> the &amp; 42"}], []
     for words, n_games, rating in topics:
         for _ in range(n_games):
-            text = "<b>The</b> game of " * rng.choice([1, 2000]) + ", ".join(rng.sample(words.upper().split(), 4))
+            opening = "<b>The</b> game of " * rng.choice([1, 2000])
+            text = opening + ", ".join(rng.sample(words.upper().split(), 4))
             reviews.append({"app_id": len(games), "positive_pct": rating})
             games.append({"app_id": len(games), "short_description": text})
     games = table(spark, "games", games)
-    rated = segments.rate_themes(segments.assign_themes(games, k=3), games, table(spark, "game_reviews", reviews))
+    assigned = segments.assign_themes(games, k=3)
+    rated = segments.rate_themes(assigned, games, table(spark, "game_reviews", reviews))
     assert_rows(
         rated.select(F.sort_array("keywords"), "n_games", "avg_rating", "is_niche"),
-        [(sorted(words.split()), n_games, rating, rating > 90) for words, n_games, rating in topics],
+        [(sorted(words.split()), size, rating, rating > 90) for words, size, rating in topics],
     )
 
 
@@ -134,10 +150,11 @@ def test_suggestions_beat_the_commonest_tags_and_ignore_the_tags_they_predict(sp
     others = [game for (game,) in rows_of(games.select("app_id")) if game not in training]
     usage = Counter(tag for listed in training.values() for tag in listed)
 
-    assert [row[:2] for row in suggested] == [(game, position) for game in others for position in range(1, 6)]
+    assert [row[:2] for row in suggested] == [(game, n) for game in others for n in range(1, 6)]
     assert len({(game, tag) for game, _, tag in suggested if tag in usage}) == len(suggested)
     right = sum(tag in actual.get(game, ()) for game, _, tag in suggested)
-    by_default = sum(tag in actual.get(game, ()) for game in others for tag, _ in usage.most_common(5))
+    commonest = {tag for tag, _ in usage.most_common(5)}
+    by_default = sum(len(commonest & actual.get(game, set())) for game in others)
     assert right >= 1.1 * by_default
     training_tags = tags.join(games.filter(F.col("release_date") < RECENT), "app_id", "left_semi")
     assert rows_of(tagging.suggest_tags(games, metadata, training_tags)) == suggested
@@ -156,12 +173,15 @@ def test_forecasts_beat_repeating_the_last_level(spark, sample):
     expected = rows_of(run_sql(
         """
         WITH levels AS (
-            SELECT app_id, collected_at::DATE AS day, avg(ccu) AS level FROM ccu_snapshots GROUP BY ALL
+            SELECT app_id, collected_at::DATE AS day, avg(ccu) AS level
+            FROM ccu_snapshots GROUP BY ALL
         ), week AS (SELECT max(day) - 6 AS first_day FROM levels)
         SELECT app_id, day, level, last_level
         FROM (
-            SELECT app_id, first_day + unnest(range(7))::INT AS day, arg_max(level, day) AS last_level
-            FROM levels JOIN week ON day < first_day GROUP BY app_id, first_day HAVING count(level) >= 14
+            SELECT app_id, first_day + unnest(range(7))::INT AS day,
+                   arg_max(level, day) AS last_level
+            FROM levels JOIN week ON day < first_day
+            GROUP BY app_id, first_day HAVING count(level) >= 14
         ) LEFT JOIN levels USING (app_id, day)
         """,
         sample,
@@ -170,7 +190,8 @@ def test_forecasts_beat_repeating_the_last_level(spark, sample):
     assert [row[:3] for row in predicted] == [row[:3] for row in expected]
 
     def error(rows):
-        return sum(abs(math.log1p(guess) - math.log1p(level)) for *_, level, guess in rows if level is not None)
+        scored = [(guess, level) for *_, level, guess in rows if level is not None]
+        return sum(abs(math.log1p(guess) - math.log1p(level)) for guess, level in scored)
 
     assert error(predicted) <= 0.85 * error(expected)
 
@@ -182,9 +203,11 @@ def test_forecasts_stay_finite_and_do_not_see_the_test_week(spark):
         history += [(3, 9 if day else None, at(24 * day)) for day in range(14)]
         history += [(4, 3**day, at(24 * (day - 40_000))) for day in range(14)]
         week = [(1, test_week_count, at(24 * 14)), (3, 9, at(24 * 15)), (9, None, at(24 * 20))]
-        return rows_of(forecast.backtest(table(spark, "ccu_snapshots", history + week)).drop("actual_ccu"))
+        snapshots = table(spark, "ccu_snapshots", history + week)
+        return rows_of(forecast.backtest(snapshots).drop("actual_ccu"))
 
     predicted = forecasts(0)
-    assert [row[:2] for row in predicted] == [(g, date(2026, 2, day)) for g in (1, 2, 4) for day in range(16, 23)]
+    week = [date(2026, 2, day) for day in range(16, 23)]
+    assert [row[:2] for row in predicted] == [(game, day) for game in (1, 2, 4) for day in week]
     assert all(0 <= level < math.inf for *_, level in predicted)
     assert [row[2] for row in forecasts(1_000_000)] == pytest.approx([row[2] for row in predicted])

@@ -60,7 +60,8 @@ def test_ranks_are_those_of_a_plain_sort_and_a_huge_tie_is_shared_out(spark, rng
 
 def test_rescaling_maps_a_constant_column_to_the_low_end(spark):
     frame = literal_rows(spark, [(-2.0, 7), (0.0, 7), (6.0, 7)], "a double, b int")
-    assert_rows(minmax_scale(frame, ["a", "b"], 1, 5), [(-2.0, 7, 1.0, 1.0), (0.0, 7, 2.0, 1.0), (6.0, 7, 5.0, 1.0)])
+    scaled = minmax_scale(frame, ["a", "b"], 1, 5)
+    assert rows_of(scaled) == [(-2, 7, 1, 1), (0, 7, 2, 1), (6, 7, 5, 1)]
 
 
 def test_merges_take_null_as_a_value(spark):
@@ -80,7 +81,8 @@ def test_merges_take_null_as_a_value(spark):
 def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, rng, how):
     keys = [rng.choice([0, 0, 1, None, rng.randrange(500)]) for _ in range(1500)]
     rows = literal_rows(spark, enumerate(keys), "id int, key int")
-    lookup = literal_rows(spark, [(None, 1), (0, 2), *((k, k) for k in range(0, 500, 2))], "key int, x int")
+    entries = [(None, 1), (0, 2), *((key, key) for key in range(0, 500, 2))]
+    lookup = literal_rows(spark, entries, "key int, x int")
     assert_rows(salted_join(rows, lookup, "key", "id", how), rows_of(rows.join(lookup, "key", how)))
 
 
@@ -94,29 +96,39 @@ def test_medians_are_exact(spark, rng, kind, bins):
     frame = literal_rows(spark, [*rows, (0, None), (42, None), (None, 1)], f"key int, x {kind}")
     assert_rows(
         describe_groups(frame, "key", "x", bins("x")),
-        [(key, len(xs), float(sum(xs)), max(xs), statistics.median(xs)) for key, xs in by_key(rows).items()],
+        [
+            (key, len(values), float(sum(values)), max(values), statistics.median(values))
+            for key, values in by_key(rows).items()
+        ],
     )
 
 
 def test_gaps_and_episodes_to_the_microsecond(spark, rng):
     limit = timedelta(hours=3)
-    events = [(skewed_key(rng), at(3 * rng.randrange(60), microseconds=rng.randrange(2))) for _ in range(500)]
+    events = [
+        (skewed_key(rng), at(3 * rng.randrange(60), microseconds=rng.randrange(2)))
+        for _ in range(500)
+    ]
     events += [(0, at(-500_000)), (0, at(-500_003))]
-    spans = timelines.event_spans(literal_rows(spark, events, "key int, t timestamp"), "key", "t", limit)
+    frame = literal_rows(spark, events, "key int, t timestamp")
+    spans = timelines.event_spans(frame, "key", "t", limit)
 
     gaps, episodes = [], []
     for key, times in by_key(events).items():
         times.sort()
         cuts = [i for i in range(1, len(times)) if times[i] - times[i - 1] > limit]
         gaps += [(key, times[i - 1], times[i]) for i in cuts]
-        episodes += [(key, times[i], times[j - 1], j - i) for i, j in pairwise([0, *cuts, len(times)])]
+        for start, end in pairwise([0, *cuts, len(times)]):
+            episodes.append((key, times[start], times[end - 1], end - start))
     assert_rows(timelines.gaps(spans, "key", limit), gaps)
     assert_rows(timelines.episodes(spans, "key", limit), episodes)
 
 
 @pytest.mark.parametrize("slot_hours", [1, 8, 10_000])
 def test_value_periods_do_not_depend_on_the_slots(spark, rng, slot_hours):
-    observed = {(skewed_key(rng), at(rng.randrange(200))): rng.choice([1, 1, 2, 3]) for _ in range(700)}
+    observed = {
+        (skewed_key(rng), at(rng.randrange(200))): rng.choice([1, 1, 2, 3]) for _ in range(700)
+    }
     rows = [(*where, value) for where, value in observed.items()]
     expected = []
     for key, series in by_key(rows).items():
@@ -125,11 +137,13 @@ def test_value_periods_do_not_depend_on_the_slots(spark, rng, slot_hours):
         for before, (start, value), after, run in zip(starts, starts[1:], starts[2:], runs):
             expected.append((key, start, after[0], value, before[1], len(run)))
     frame = literal_rows(spark, rows, "key int, t timestamp, x int")
-    assert_rows(timelines.value_periods(frame, "key", "t", "x", timedelta(hours=slot_hours)), expected)
+    periods = timelines.value_periods(frame, "key", "t", "x", timedelta(hours=slot_hours))
+    assert_rows(periods, expected)
 
 
 def test_totals_count_only_strictly_earlier_events(spark, rng):
-    events = [(skewed_key(rng), at(rng.randrange(40)), rng.choice([0, 5, 2**31 - 1])) for _ in range(400)]
+    values = [0, 5, 2**31 - 1]
+    events = [(skewed_key(rng), at(rng.randrange(40)), rng.choice(values)) for _ in range(400)]
     probes = [(skewed_key(rng), at(rng.randrange(-5, 45))) for _ in range(100)] + [(99, at(0))]
     totals = timelines.totals_before(
         literal_rows(spark, probes, "key int, t timestamp"),
@@ -141,17 +155,19 @@ def test_totals_count_only_strictly_earlier_events(spark, rng):
 
 
 def random_baskets(rng, n):
-    items = ["", "Z", "a", "a ", "É", "灯", "￿", "😀", *(f"rare {i}" for i in range(150))]
+    items = ["", "Z", "a", "a ", "É", "灯", "\uffff", "😀", *(f"rare {i}" for i in range(150))]
     weights = [1 / rank for rank in range(1, len(items) + 1)]
     return [sorted(set(rng.choices(items, weights, k=rng.randrange(10)))) for _ in range(n)]
 
 
 def test_cooccurrence_within_and_between_lists(spark, rng):
-    rows = [(a, b, rng.random()) for a, b in zip(random_baskets(rng, 600), random_baskets(rng, 600))]
+    lists = zip(random_baskets(rng, 600), random_baskets(rng, 600))
+    rows = [(a, b, rng.random()) for a, b in lists]
     frame = literal_rows(spark, rows, "a array<string>, b array<string>, w double")
 
     within = by_key((pair, w) for a, _, w in rows for pair in combinations_with_replacement(a, 2))
-    assert_rows(cooccurrence(frame, "a", weights=["w"]), [(*p, len(ws), sum(ws)) for p, ws in within.items()])
+    expected = [(*pair, len(weights), sum(weights)) for pair, weights in within.items()]
+    assert_rows(cooccurrence(frame, "a", weights=["w"]), expected)
     between = Counter(pair for a, b, _ in rows for pair in product(a, b))
     assert_rows(cooccurrence(frame, "a", "b"), [(*pair, n) for pair, n in between.items()])
     assert cooccurrence(frame.filter("size(a) = 0"), "a", weights=["w"]).isEmpty()
@@ -172,7 +188,7 @@ def test_frequent_itemsets_in_one_part_and_in_several(spark, rng, min_count, per
 
 def test_components_of_a_long_chain_a_hub_and_loners(spark):
     chain, spokes = [f"chain {i:04d}" for i in range(600)], [f"spoke {i}" for i in range(300)]
-    links = [*pairwise(chain), *(("", spoke) for spoke in spokes), ("x", "x"), ("y", "Y"), ("Y", "y")]
+    links = [*pairwise(chain), *(("", spoke) for spoke in spokes), "xx", "yY", "Yy"]
     labelled = connected_components(literal_rows(spark, links, "a string, b string"))
     found = by_key(rows_of(labelled.select("component", "node"))).values()
     assert sorted(found) == [["", *sorted(spokes)], ["Y", "y"], chain, ["x"]]
@@ -184,7 +200,11 @@ def test_direct_and_distributed_solutions(spark, max_direct):
     links = np.triu(random_numbers.random((12, 12)) * (random_numbers.random((12, 12)) < 0.4), 1)
     matrix = np.diag((links + links.T).sum(axis=1) + 0.1) - 0.85 * (links + links.T)
     constants = random_numbers.normal(size=12)
-    entries = [(str(i), str(j), matrix[i, j], constants[i]) for i, j in zip(*np.triu(matrix).nonzero())]
-    system = literal_rows(spark, entries, "item string, partner string, coefficient double, constant double")
+    upper_triangle = zip(*np.triu(matrix).nonzero())
+    system = literal_rows(
+        spark,
+        [(str(i), str(j), matrix[i, j], constants[i]) for i, j in upper_triangle],
+        "item string, partner string, coefficient double, constant double",
+    )
     expected = {str(i): value for i, value in enumerate(np.linalg.solve(matrix, constants))}
     assert dict(rows_of(solve(system, max_direct))) == pytest.approx(expected, abs=1e-8)

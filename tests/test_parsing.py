@@ -5,12 +5,20 @@ from datetime import date
 
 import pytest
 
-from nichescout.ingest import discovery, metadata, monitoring, ownership, player_counts, reviews, store
+from nichescout.ingest import (
+    discovery,
+    metadata,
+    monitoring,
+    ownership,
+    player_counts,
+    reviews,
+    store,
+)
 from tests.helpers import feed, player_answer, review_answer, rows_of, store_answer, table
 
 BROKEN_BODIES = [
     "null", "12", '"text"', " ", "<html>Bad gateway</html>", '{"a": 1', "{'a': 1}", '{"a": NaN}',
-    '{"a": 1} trailing', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}', '{"a": 1}]', '{"a": 1},', "[1, 2",
+    '{"a": 1} more', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}', '{"a": 1}]', '{"a": 1},', "[1, 2",
 ]
 
 
@@ -31,11 +39,12 @@ def test_only_one_whole_object_or_array_is_well_formed(spark):
     responses = numbered(spark, "player_responses", bodies, lambda index: index % 2)
     health = monitoring.daily_health({"player_responses": responses.union(responses)})
     n = len(bodies)
-    assert rows_of(health) == [("player_responses", date(2026, 2, 2), 2 * n, n, 2, 2, len(BROKEN_BODIES))]
+    counts = (2 * n, n, 2, 2, len(BROKEN_BODIES))
+    assert rows_of(health) == [("player_responses", date(2026, 2, 2), *counts)]
 
 
 def test_discovery_screens_keys_and_names(spark):
-    names = {"1": "Blue DEMO", "2": "Ghost Town", "3": " Blue Bolt", "4": None, "5": 7, "6": "Season  Pass"}
+    names = dict(zip("123456", ["Blue DEMO", "Ghost Town", " Blue Bolt", None, 7, "Season  Pass"]))
     odd_keys = ["007", "+8", " 9", "1.0", "-0", "app-1", "", str(2**63)]
     first = {key: {"name": name} for key, name in names.items()} | dict.fromkeys(odd_keys, {})
     first |= {"-7": "not an object", str(2**63 - 1): None}
@@ -81,22 +90,27 @@ def test_release_dates(spark):
     day = date(2023, 8, 21)
     usable = {
         "21 Aug, 2023": day, "Aug 21, 2023": day, "21 AUG, 2023": day, "aug  21,\t 2023": day,
-        "2023": date(2023, 1, 1), "01 May, 1999": date(1999, 5, 1), "Feb 29, 2024": date(2024, 2, 29),
+        "2023": date(2023, 1, 1),
+        "01 May, 1999": date(1999, 5, 1),
+        "Feb 29, 2024": date(2024, 2, 29),
         "0001": date(1, 1, 1),
     }
     unusable = [
         "Coming soon", "Aug 2023", "21 August, 2023", "31 Feb, 2023", "Feb 29, 2023", "2023-08-21",
-        "0000", "1 Jan, 0000", "", " 2023", "21 Aug, 2023 ", "2023\n", "021 Aug, 2023", "0 Aug, 2023",
+        "0000", "1 Jan, 0000", "", " 2023", "21 Aug, 2023 ", "2023\n",
+        "021 Aug, 2023", "0 Aug, 2023",
         "21 Abc, 2023", "21 Aug,2023", "12023", "٢٠٢٣", 2023, None,
     ]
     details = [{"release_date": {"date": text}} for text in [*usable, *unusable]]
-    assert store_column(spark, "release_date", details) == [*usable.values(), *[None] * len(unusable)]
+    expected = [*usable.values(), *[None] * len(unusable)]
+    assert store_column(spark, "release_date", details) == expected
 
 
 def test_an_absent_price_is_zero_and_an_unusable_one_null(spark):
     finals = [{"price_overview": {"final": final}} for final in (1999, 50.5, None, "1999", True)]
-    absent = [{}, {"price_overview": None}, {"price_overview": {}}, {"price_overview": {"initial": 5}}]
-    assert store_column(spark, "price_usd", finals + absent) == [19.99, 0.505, *[None] * 3, *[0] * 4]
+    absent = [{}, *({"price_overview": overview} for overview in (None, {}, {"initial": 5}))]
+    assert store_column(spark, "price_usd", finals) == [19.99, 0.505, None, None, None]
+    assert store_column(spark, "price_usd", absent) == [0, 0, 0, 0]
 
 
 def test_flags_and_mistyped_fields(spark):
@@ -104,14 +118,15 @@ def test_flags_and_mistyped_fields(spark):
     assert store_column(spark, "is_free", free) == [False, True, None, None, None]
     names = [{"name": name} for name in (' "Ölmühle" 😀 ', "", 7, True, ["x"], {"a": 1})]
     assert store_column(spark, "name", names) == [' "Ölmühle" 😀 ', "", None, None, None, None]
-    marks = [{"metacritic": {"score": score}} for score in (88, 88.5, "88", 2**31)] + [{"metacritic": 8}]
+    marks = [{"metacritic": {"score": score}} for score in (88, 88.5, "88", 2**31)]
+    marks.append({"metacritic": 8})
     assert store_column(spark, "metacritic_score", marks) == [88, None, None, None, None]
 
 
 def test_indie_label_must_match_whole_and_survives_odd_neighbours(spark):
     details = [
         {"genres": [{"description": "INDIE"}]},
-        {"categories": [3, None, [], {}, {"description": 5}, {"description": "Indie"}], "genres": 7},
+        {"categories": [3, None, [], {"description": 5}, {"description": "Indie"}], "genres": 7},
         {"genres": [{"description": "Indie Rock"}, {"description": "indie "}, {}]},
         {"genres": {"description": "Indie"}},
         {},
@@ -124,9 +139,10 @@ def test_owner_ranges(spark):
         "1,000,000 .. 2,000,000": (1_000_000, 2_000_000),
         "1 .. 2 .. many": (1, 2),
         " 0..5,000,000,000\t": (0, 5_000_000_000),
-        "9 .. 3": (9, 3),
+        "9\u00a0..\u00a03": (9, 3),
     }
-    unusable = ["20,000", "10 .. many", " .. 5", "1.5 .. 2", "1 0 .. 20", f"1 .. {2**63}", "", 5, None]
+    unusable = ["20,000", "10 .. many", " .. 5", "1.5 .. 2", "1 0 .. 20", f"1 .. {2**63}"]
+    unusable += ["", 5, None]
     bodies = [{"owners": text} for text in [*usable, *unusable]] + ["{}", "[1]", *BROKEN_BODIES]
     parsed = ownership.ownership_answers(numbered(spark, "ownership_responses", bodies))
     ranges = [row[1:] for row in rows_of(parsed.select("app_id", "owners_min", "owners_max"))]
@@ -147,9 +163,11 @@ def test_tags_are_the_distinct_keys_of_an_object(spark):
 
 def test_review_counts_tell_absent_from_unusable(spark):
     bodies = [
-        review_answer(total_reviews=3, total_positive=2, total_negative=1, review_score_desc="Mixed"),
+        review_answer(total_reviews=3, total_positive=2, total_negative=1, review_score_desc="OK"),
         review_answer(num_reviews=0),
-        review_answer(total_reviews=5, total_positive=None, total_negative="1", review_score_desc=4),
+        review_answer(
+            total_reviews=5, total_positive=None, total_negative="1", review_score_desc=4
+        ),
         review_answer(total_reviews=2**31, total_positive=1.5),
         review_answer(),
         {"success": 2, "query_summary": {"total_reviews": 1}},
@@ -158,7 +176,7 @@ def test_review_counts_tell_absent_from_unusable(spark):
     ]
     parsed = reviews.earliest_reviews(numbered(spark, "review_responses", bodies))
     assert [row[:6] for row in rows_of(parsed)] == [
-        (0, 3, 2, 1, 66.67, "Mixed"),
+        (0, 3, 2, 1, 66.67, "OK"),
         (1, 0, 0, 0, None, None),
         (2, 5, None, None, None, None),
         (3, None, None, 0, None, None),
@@ -166,7 +184,8 @@ def test_review_counts_tell_absent_from_unusable(spark):
 
 
 def test_positive_share_rounds_its_exact_binary_value(spark):
-    counts = [(part, total) for total in (32, 160, 800, 4000, 20_000) for part in range(min(total, 400))]
+    totals = (32, 160, 800, 4000, 20_000)
+    counts = [(part, total) for total in totals for part in range(min(total, 400))]
     bodies = [review_answer(total_reviews=total, total_positive=part) for part, total in counts]
     parsed = reviews.earliest_reviews(numbered(spark, "review_responses", bodies))
     shares = [share for _, share in rows_of(parsed.select("app_id", "positive_pct"))]
@@ -176,9 +195,14 @@ def test_positive_share_rounds_its_exact_binary_value(spark):
 def test_a_reading_needs_result_one_and_an_integer_count(spark):
     failed = [player_answer(count) for count in (None, "5", 5.5, 2**31, True)]
     failed += [{"response": {"result": result, "player_count": 5}} for result in (42, "1", True)]
-    bodies = [player_answer(0), {"response": {"result": 1.0, "player_count": 7}}, *failed, None]
+    bodies = [player_answer(0), {"response": {"result": 1.0, "player_count": 7}}]
+    compact = '{"response":{"player_count":%s,"result":1}}'
+    bodies += [compact % count for count in (0, 999_999_999, 2**31 - 1, -4, 2**31, "07", "1.0")]
+    bodies += [compact % 1 + "}", "x" + compact % 1, *failed, None]
     parsed = player_counts.readings(numbered(spark, "player_responses", bodies + BROKEN_BODIES))
-    assert rows_of(parsed.select("app_id", "ccu")) == [(0, 0), (1, 7)]
+    assert rows_of(parsed.select("app_id", "ccu")) == [
+        (0, 0), (1, 7), (2, 0), (3, 999_999_999), (4, 2**31 - 1), (5, -4)
+    ]
 
 
 def test_metadata_takes_the_first_hit_and_engine_and_the_last_companies(spark):
@@ -197,7 +221,8 @@ def test_metadata_takes_the_first_hit_and_engine_and_the_last_companies(spark):
         ],
     }
     nameless = {"involved_companies": [company("A", developer=True), company(None, developer=True)]}
-    bodies = [[full, {"id": 6}], [nameless], [], [{}, full], [7], {"message": "error"}, *BROKEN_BODIES]
+    no_hits = [[], [{}, full], [7], {"message": "error"}, *BROKEN_BODIES]
+    bodies = [[full, {"id": 6}], [nameless], *no_hits]
     hits = metadata.metadata_flatten(numbered(spark, "metadata_responses", bodies, str))
     assert rows_of(hits.drop("fetched_at", "response_id", "hit_name")) == [
         ("0", "B", "A", "E1", ["G", None, None, "G"], [], [], 5),

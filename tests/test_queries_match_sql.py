@@ -100,6 +100,7 @@ QUERIES_WITH_SQL = {
     mining.studio_groups: mining_sql.STUDIO_GROUPS,
     models.owners_from_reviews_model: models_sql.OWNERS_FROM_REVIEWS_MODEL,
 }
+OTHER_QUERIES = [query for query in named_queries().values() if query not in QUERIES_WITH_SQL]
 
 
 @pytest.mark.parametrize("query", QUERIES_WITH_SQL)
@@ -108,7 +109,7 @@ def test_query_matches_its_sql_with_plans_that_scale(spark, sample, executed_pla
     assert_plans_scale(executed_plans())
 
 
-@pytest.mark.parametrize("query", [q for q in named_queries().values() if q not in QUERIES_WITH_SQL])
+@pytest.mark.parametrize("query", OTHER_QUERIES)
 def test_the_other_queries_have_plans_that_scale(spark, large_sample, executed_plans, query):
     assert query(spark, large_sample).toArrow().num_rows > 0
     assert_plans_scale(executed_plans())

@@ -32,7 +32,7 @@ HOSTILE_TAG = "x' OR '1'='1"
 def folder(tmp_path_factory):
     """Twelve games at $5 from 2020, a free one, and two without a usable price."""
     prices = [*[5.0] * 12, 0.0, math.inf, math.nan]
-    tagged = {"Idle": range(10), "Played": range(1, 11), "Negative": range(2, 12), "Thin": range(3, 15)}
+    tagged = dict(Idle=range(10), Played=range(1, 11), Negative=range(2, 12), Thin=range(3, 15))
     return write_folder(
         tmp_path_factory.mktemp("market"),
         games=[
@@ -58,7 +58,8 @@ def test_unpaid_games_count_only_towards_the_filter_tags(spark, folder):
 
 
 def test_an_empty_band_has_no_count(spark, folder):
-    assert [row[2] for row in rows_of(queries.price_band_summary(spark, folder))] == [1, 12, *[None] * 4]
+    bands = rows_of(queries.price_band_summary(spark, folder))
+    assert [band[2] for band in bands] == [1, 12, None, None, None, None]
 
 
 def test_growth_has_a_row_for_every_year(spark, folder):
@@ -101,7 +102,9 @@ def test_owner_multipliers_change_at_their_edges(spark):
         [(count, 1.0, count, 7920, None if count == 100 else 40_000) for count in counts],
         "app_id bigint, price_usd double, total_reviews int, owners_min bigint, owners_max bigint",
     )
-    implied = revenue.revenue_from_reviews(games).selectExpr("app_id", "owners_low / app_id", "agrees")
+    implied = revenue.revenue_from_reviews(games).selectExpr(
+        "app_id", "owners_low / app_id", "agrees"
+    )
     assert [row[1:] for row in rows_of(implied)] == [
         (70, True), (50, None), (50, False), (40, True), (40, False), (30, False), (30, False)
     ]
@@ -109,7 +112,10 @@ def test_owner_multipliers_change_at_their_edges(spark):
 
 def test_a_reading_can_serve_several_price_cuts(spark):
     prices = [(1, 0, 900), (2, 100, 100), (3, 100, 700), (4, 110, 500), (5, 300, 400), (6, 400, 0)]
-    store = [(i, "1", hour, store_answer(1, price_overview={"final": cents})) for i, hour, cents in prices]
+    store = [
+        (response_id, "1", hour, store_answer(1, price_overview={"final": cents}))
+        for response_id, hour, cents in prices
+    ]
     counts = {51.9: 999, 52: 10, 100: 20, 147.9: 40, 148: 60}
     polls = [(i, 1, hour, player_answer(count)) for i, (hour, count) in enumerate(counts.items())]
     cuts = pricing.price_cuts(pricing.price_periods(feed(spark, "store_responses", store)))
@@ -124,7 +130,8 @@ def test_a_reading_can_serve_several_price_cuts(spark):
 
 
 def test_the_weekly_trend_goes_by_calendar_days(spark):
-    snapshots = table(spark, "ccu_snapshots", [(1, ccu, at(24 * day)) for day, ccu in {0: 0, 6: 6, 7: 12, 13: 9}.items()])
+    by_day = {0: 0, 6: 6, 7: 12, 13: 9}
+    snapshots = table(spark, "ccu_snapshots", [(1, by_day[day], at(24 * day)) for day in by_day])
     trend = history.with_weekly_trend(history.daily_levels(snapshots))
     assert [row[-2:] for row in rows_of(trend)] == [(0, None), (3, None), (9, None), (10.5, 1.5)]
 
@@ -157,7 +164,7 @@ def test_revenue_quantiles_are_within_one_percent_in_rank(spark, large_sample):
         large_sample,
     )))
     estimated = rows_of(queries.tag_revenue_quantiles_approx(spark, large_sample))
-    assert [row[:2] for row in estimated] == [(tag, len(values)) for tag, values in revenues.items()]
+    assert [row[:2] for row in estimated] == [(tag, len(revenues[tag])) for tag in revenues]
     for tag, n, *estimates in estimated:
         for share, estimate in zip((0.25, 0.5, 0.9), estimates):
             first, last = math.floor((share - 0.01) * n), math.ceil((share + 0.01) * n)
@@ -178,4 +185,5 @@ def test_active_games_per_day_and_trailing_week(spark, tmp_path):
     estimated = rows_of(players.active_games_approx(spark, str(tmp_path)))
     assert [row[:2] for row in estimated] == [(at(24 * day).date(), 60_000) for day in days]
     assert_close_counts((row[2] for row in estimated), [30_000] * len(days))
-    assert_close_counts((row[3] for row in estimated), [30_000, 50_000, 70_000, 100_000, 100_000, 30_000])
+    in_week = [30_000, 50_000, 70_000, 100_000, 100_000, 30_000]
+    assert_close_counts((row[3] for row in estimated), in_week)

@@ -45,7 +45,9 @@ def test_the_plan_check_catches_a_window_over_everything(spark, executed_plans):
 def test_scoring_reads_each_table_once_with_its_filters_pushed_down(spark, sample, executed_plans):
     scoring.opportunity_scoring(spark, sample).collect()
     plans = executed_plans()
-    [games], [reviews], [tags] = (scans(plans, name) for name in ("games", "game_reviews", "game_tags"))
+    [games] = scans(plans, "games")
+    [reviews] = scans(plans, "game_reviews")
+    [tags] = scans(plans, "game_tags")
     assert "GreaterThanOrEqual(price_usd,3.0)" in games["PushedFilters"]
     assert "short_description" not in games["ReadSchema"]
     assert "GreaterThanOrEqual(total_reviews,10)" in reviews["PushedFilters"]
@@ -76,7 +78,7 @@ def test_a_large_input_is_scanned_once(spark, small_sample, executed_plans, quer
 
 @pytest.fixture(scope="module")
 def lopsided(tmp_path_factory):
-    """One game has a third of the answers and readings; one name and publisher a third of the games."""
+    """In every table, one game, name or publisher has a third of the rows."""
     games = [0 if row % 3 == 0 else row for row in range(N_ROWS)]
     prices = [store_answer(row // 2, price_overview={"final": 900 - row % 2}) for row in range(200)]
     return write_folder(
@@ -85,8 +87,12 @@ def lopsided(tmp_path_factory):
         game_metadata=[(-row, f"Studio {row}", f"Label {game}") for row, game in enumerate(games)],
         ccu_snapshots=[(game, row, at(seconds=row)) for row, game in enumerate(games)],
         store_responses=[(row, str(row // 2), row % 2, body) for row, body in enumerate(prices)],
-        player_responses=[(row, game, row / 999, player_answer(row)) for row, game in enumerate(games)],
-        metadata_responses=[(row, f"Name {game}", 0, [{"id": row}]) for row, game in enumerate(games)],
+        player_responses=[
+            (row, game, row / 999, player_answer(row)) for row, game in enumerate(games)
+        ],
+        metadata_responses=[
+            (row, f"Name {game}", 0, [{"id": row}]) for row, game in enumerate(games)
+        ],
     )
 
 

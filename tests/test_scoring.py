@@ -115,16 +115,23 @@ def test_complexity_is_clamped_once_and_matches_tags_exactly(spark):
     tags = [(1, tag) for tag in (*LOW_EFFORT_TAGS[:10], "MMO")] + [(2, "mmo"), (2, "Sandbox ")]
     tags += [(3, tag) for tag in LOW_EFFORT_TAGS] + [(99, "MMO")]
     games = table(spark, "games", [(1,), (2,), (3,), (4,)])
-    scored = features.complexity_score(features.with_tag_counts(games, table(spark, "game_tags", tags)))
+    counted = features.with_tag_counts(games, table(spark, "game_tags", tags))
+    scored = features.complexity_score(counted)
     assert rows_of(scored.select("app_id", "complexity_score")) == [(1, 2), (2, 5), (3, 1), (4, 5)]
 
 
 def test_a_tie_in_score_goes_to_the_simpler_then_the_better_rated_game(spark):
-    columns = ("app_id", "opportunity_score", "complexity_score", "positive_pct", "revenue_per_review")
-    games = [(1, 80 + 1e-12, 2, 95, 9), (2, 80, 1.5, 90, 1), (3, 80, 1.5, 91, 1), (4, 80, 1.5, 90, 2)]
+    columns = "app_id opportunity_score complexity_score positive_pct revenue_per_review".split()
+    games = [
+        (1, 80 + 1e-12, 2, 95, 9),
+        (2, 80, 1.5, 90, 1),
+        (3, 80, 1.5, 91, 1),
+        (4, 80, 1.5, 90, 2),
+    ]
     scored = table(spark, "opportunity_scores", [dict(zip(columns, game)) for game in games])
-    assert rows_of(scores.rank_games(scored).select("rank", "app_id")) == [(1, 3), (2, 4), (3, 2), (4, 1)]
-    assert rows_of(scores.best_opportunities(scored, 2).select("position", "app_id")) == [(1, 1), (2, 2)]
+    ranked, best = scores.rank_games(scored), scores.best_opportunities(scored, 2)
+    assert rows_of(ranked.select("rank", "app_id")) == [(1, 3), (2, 4), (3, 2), (4, 1)]
+    assert rows_of(best.select("position", "app_id")) == [(1, 1), (2, 2)]
 
 
 @pytest.mark.parametrize(
@@ -150,13 +157,13 @@ def test_an_unknown_match_mode_is_refused():
 
 
 def test_revenue_picks_its_unit_before_rounding(spark):
-    shown = {999.0: "$999", 999.5: "$1000", 2500.0: "$2K", 999_999.0: "$1000K", 1_234_567.0: "$1.23M"}
+    shown = {999: "$999", 999.5: "$1000", 2500: "$2K", 999_999: "$1000K", 1_234_567: "$1.23M"}
     amounts = table(spark, "games", [{"price_usd": amount} for amount in shown])
     assert dict(rows_of(amounts.select("price_usd", short_dollars("price_usd")))) == shown
 
 
 @pytest.mark.parametrize("rows, ranks", [(None, "12346"), (3, "123")])
-def test_export_is_in_rank_order_across_files(spark, folder, tmp_path, many_partitions, rows, ranks):
+def test_export_files_are_in_rank_order(spark, folder, tmp_path, many_partitions, rows, ranks):
     jobs.export_ranking(spark, folder, str(tmp_path), rows=rows)
     parts = [path.read_text().splitlines() for path in sorted(tmp_path.glob("*/*.csv"))]
     records = [record for part in parts for record in csv.DictReader(part)]
@@ -170,8 +177,9 @@ def test_scoring_again_duplicates_no_game(spark, folder, tmp_path):
     target = str(tmp_path)
     assert jobs.run_scoring(spark, folder, target, at=at(0)) == {"eligible": 6}
     counts = jobs.run_scoring(spark, folder, target, at=at(1), merge=True)
-    assert counts == {"eligible": 6, "inserted": 0, "updated": 6}
-    assert rows_of(read_table(spark, target, jobs.SCORE_TABLE).select("collected_at")) == [(at(1),)] * 6
+    assert counts == {"eligible": 6, "inserted": 0, "updated": 6, "unchanged": 0}
+    stored = read_table(spark, target, jobs.SCORE_TABLE)
+    assert rows_of(stored.select("collected_at")) == [(at(1),)] * 6
     scored = read_csv(spark, f"{target}/{jobs.SCORED_CSV}")
     assert scored.count() == 6 and "positive_pct_norm" in scored.columns
 
@@ -185,8 +193,10 @@ def test_a_merge_renews_metrics_only_and_keeps_games_that_dropped_out(spark, tmp
     tables = TableFolder(spark, str(tmp_path))
     jobs.merge_scores(tables, run((1, 10, 40, 1), (2, 5, 9, 2)), at(0))
     second = run((1, 20, None, 2), (3, 7, 70, 1))
-    assert jobs.merge_scores(tables, second, at(1)) == {"inserted": 1, "updated": 1}
-    assert jobs.merge_scores(tables, second, at(1)) == {"inserted": 0, "updated": 0}
+    assert [jobs.merge_scores(tables, second, at(1)) for _ in range(2)] == [
+        {"inserted": 1, "updated": 1, "unchanged": 1},
+        {"inserted": 0, "updated": 0, "unchanged": 3},
+    ]
     assert rows_of(tables.read(jobs.SCORE_TABLE).select(*columns, "collected_at")) == [
         (1, 10, None, 2, at(1)),
         (2, 5, 9, 2, at(0)),

@@ -36,7 +36,7 @@ def test_readers_see_neither_a_failed_write_nor_a_later_one(spark, tmp_path):
     tables = TableFolder(spark, write_folder(tmp_path, game_tags=[(1, "given")]))
     before = tables.read("game_tags")
     with pytest.raises(Exception, match="executor lost"):
-        tables.replace("game_tags", before.withColumn("tag", F.raise_error("executor lost").cast("string")))
+        tables.replace("game_tags", before.filter(F.isnull(F.raise_error("executor lost"))))
     assert names(tables.read("game_tags")) == ["given"]
 
     tables.replace("game_tags", before.withColumn("tag", F.upper("tag")))
