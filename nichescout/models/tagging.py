@@ -11,6 +11,7 @@ from nichescout.catalogue import tag_sets, with_tags
 from nichescout.functions.text import content_words
 from nichescout.operators.cooccurrence import cooccurrence
 from nichescout.operators.ranking import top_per_group
+from nichescout.operators.skew import salted_join
 from nichescout.rules import RECENT_FROM
 from nichescout.sources.scratch import materialize, materialize_measured
 
@@ -56,7 +57,7 @@ def suggest_tags(
     )
 
     clues = others.select("app_id", F.explode("clues").alias("clue"))
-    by_clue = clues.join(rules, "clue").drop("clue")
+    by_clue = salted_join(clues, rules, "clue", spread_by="app_id").drop("clue")
     plain_rates = F.map_from_arrays(F.lit(list(rates)), F.lit(list(rates.values())))
     by_default = others.select("app_id", F.explode(plain_rates.cast("map<string, double>")))
     candidates = by_clue.union(by_default)

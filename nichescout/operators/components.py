@@ -32,7 +32,9 @@ def connected_components(links: DataFrame, block_rows: int = BLOCK_ROWS) -> Data
     passes = []
     for seed in count():
         both_ways = links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-        ends = both_ways.hint("rebalance", "node").select(
+        # Sorted, a task that is run again forms the same blocks, so its outputs can be mixed.
+        shared_out = both_ways.hint("rebalance", "node").sortWithinPartitions("node", "other")
+        ends = shared_out.select(
             F.array("node", "other").alias("ends"),
             F.array(*(F.xxhash64(end, F.lit(seed)) for end in links.columns)).alias("priorities"),
         )

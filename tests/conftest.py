@@ -8,8 +8,7 @@ import pytest
 
 from nichescout.session import build_session
 from nichescout.sources.database import Database
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests.planted import write_planted_catalogue
 
 
 @pytest.fixture(scope="session")
@@ -58,6 +57,17 @@ def large_sample():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def planted(tmp_path_factory):
+    return write_planted_catalogue(tmp_path_factory.mktemp("planted"))
+
+
+@pytest.fixture(params=["planted", "sample"])
+def catalogue(request):
+    """In turn, the made-up catalogue with its odd rows and a sample one."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def events(spark, event_folder):
     """Gives the entries of Spark's event log since the test began that mention some text."""

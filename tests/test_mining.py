@@ -110,13 +110,13 @@ def test_similar_games_with_many_copies(spark, families, many_partitions):
     assert_nearly_all_pairs(found, families)
 
 
-def test_similar_games_of_the_sample(spark, sample):
-    sets = tags_by_game(KNOWN_GAMES_BY_TAG, sample)
-    assert_nearly_all_pairs(queries.similar_games_approx(spark, sample), sets)
+def test_similar_games_of_a_catalogue(spark, catalogue):
+    sets = tags_by_game(KNOWN_GAMES_BY_TAG, catalogue)
+    assert_nearly_all_pairs(queries.similar_games_approx(spark, catalogue), sets)
 
 
-def test_frequent_tag_sets_of_the_sample(spark, sample):
-    sets = tags_by_game(PAID_GAMES_BY_TAG, sample)
+def test_frequent_tag_sets_of_a_catalogue(spark, catalogue):
+    sets = tags_by_game(PAID_GAMES_BY_TAG, catalogue)
     tags = sorted(set().union(*sets.values()))
     holders = {tag: {game for game in sets if tag in sets[game]} for tag in tags}
     needed = max(10, len(sets) / 100)
@@ -129,7 +129,7 @@ def test_frequent_tag_sets_of_the_sample(spark, sample):
             later = {other: games & more for other, more in frequent.items() if other > tag}
             yield from grow([*stem, tag], later)
 
-    assert_rows(queries.frequent_tag_sets(spark, sample), grow([], holders))
+    assert_rows(queries.frequent_tag_sets(spark, catalogue), grow([], holders))
 
 
 def settled(transitions, jumps, jump_rate):
@@ -164,9 +164,9 @@ def test_centrality_with_islands_and_a_tag_without_neighbours(spark):
     assert_rows(networks.central_tags(tag_table(spark, ISLANDS)), walked_centrality(ISLANDS))
 
 
-def test_centrality_of_the_sample(spark, sample):
-    expected = walked_centrality(tags_by_game("game_tags", sample))
-    assert_rows(queries.tag_centrality(spark, sample), expected)
+def test_centrality_of_a_catalogue(spark, catalogue):
+    expected = walked_centrality(tags_by_game("game_tags", catalogue))
+    assert_rows(queries.tag_centrality(spark, catalogue), expected)
 
 
 def test_lookalikes_ignore_untagged_seeds_and_unknown_games(spark):
@@ -178,10 +178,10 @@ def test_lookalikes_ignore_untagged_seeds_and_unknown_games(spark):
     assert networks.lookalikes(games, tags, games.filter("app_id = 7")).isEmpty()
 
 
-def test_lookalikes_of_the_sample(spark, sample):
-    seeds = set(run_sql(TOP_OPPORTUNITIES, sample)["app_id"].to_pylist())
-    expected = walked_affinity(tags_by_game(KNOWN_GAMES_BY_TAG, sample), seeds)
-    assert_rows(queries.opportunity_lookalikes(spark, sample), expected)
+def test_lookalikes_of_a_catalogue(spark, catalogue):
+    seeds = set(run_sql(TOP_OPPORTUNITIES, catalogue)["app_id"].to_pylist())
+    expected = walked_affinity(tags_by_game(KNOWN_GAMES_BY_TAG, catalogue), seeds)
+    assert_rows(queries.opportunity_lookalikes(spark, catalogue), expected)
 
 
 def test_company_families_count_each_game_once(spark):

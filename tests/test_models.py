@@ -38,11 +38,11 @@ def test_an_owner_line_needs_two_different_review_totals(spark):
     assert_rows(estimated, [*indie, (4, "other", None, None, None), (5, "other", None, None, None)])
 
 
-def test_rating_effects_are_the_ridge_minimum(spark, sample):
+def test_rating_effects_are_the_ridge_minimum(spark, catalogue):
     is_training = "price_usd > 0 AND total_reviews >= 10 AND positive_pct IS NOT NULL"
     training = f"SELECT app_id, positive_pct FROM ({CATALOG_WIDE}) WHERE {is_training}"
-    ratings = dict(rows_of(run_sql(training, sample)))
-    sets = tags_by_game("game_tags", sample)
+    ratings = dict(rows_of(run_sql(training, catalogue)))
+    sets = tags_by_game("game_tags", catalogue)
     tags, has = incidence({game: sets.get(game, set()) for game in ratings})
     features = np.flatnonzero(has.sum(axis=0) >= 10)
     design = np.column_stack([np.ones(len(has)), has[:, features]])
@@ -50,7 +50,7 @@ def test_rating_effects_are_the_ridge_minimum(spark, sample):
     wanted = [*ratings.values(), *[0] * len(features)]
     intercept, *effects = np.linalg.lstsq(np.vstack([design, penalty]), wanted)[0].tolist()
     assert_rows(
-        queries.tag_rating_effects(spark, sample),
+        queries.tag_rating_effects(spark, catalogue),
         [
             (tags[feature], int(has[:, feature].sum()), effect, intercept)
             for feature, effect in zip(features, effects)
@@ -58,12 +58,12 @@ def test_rating_effects_are_the_ridge_minimum(spark, sample):
     )
 
 
-def test_hit_probabilities_rank_unseen_games_and_ignore_their_labels(spark, sample):
-    games, financials, tags = read_tables(spark, sample, "games", "game_financials", "game_tags")
+def test_hit_probabilities_rank_unseen_games_and_ignore_their_labels(spark, catalogue):
+    games, financials, tags = read_tables(spark, catalogue, "games", "game_financials", "game_tags")
     predicted = rows_of(hits.hit_probabilities(games, financials, tags))
     recent = f"""SELECT app_id, owners_min >= 50000 FROM ({CATALOG_WIDE})
                  WHERE price_usd > 0 AND year(release_date) >= 2024"""
-    assert [row[:2] for row in predicted] == rows_of(run_sql(recent, sample))
+    assert [row[:2] for row in predicted] == rows_of(run_sql(recent, catalogue))
     assert all(0 <= chance <= 1 for *_, chance in predicted)
 
     of_hits = [chance for _, is_hit, chance in predicted if is_hit]
@@ -92,9 +92,9 @@ def test_hit_probabilities_with_next_to_nothing_to_learn_from(spark, owners):
     assert (game, is_hit) == (2, None) and 0 < chance < 1
 
 
-def test_segments_are_compact_and_their_distances_exact(spark, sample):
-    sets = tags_by_game(KNOWN_GAMES_BY_TAG, sample)
-    placed = rows_of(queries.market_segments(spark, sample))
+def test_segments_are_compact_and_their_distances_exact(spark, catalogue):
+    sets = tags_by_game(KNOWN_GAMES_BY_TAG, catalogue)
+    placed = rows_of(queries.market_segments(spark, catalogue))
     games, n_tags, segment, distance = map(np.array, zip(*placed))
     _, has = incidence(sets)
     assert games.tolist() == list(sets) and (n_tags == has.sum(axis=1)).all()
@@ -142,11 +142,11 @@ def test_themes_recover_planted_topics_from_whole_texts(spark):
     )
 
 
-def test_suggestions_beat_the_commonest_tags_and_ignore_the_tags_they_predict(spark, sample):
-    games, metadata, tags = read_tables(spark, sample, "games", "game_metadata", "game_tags")
+def test_suggestions_beat_the_commonest_tags_and_ignore_the_tags_they_predict(spark, catalogue):
+    games, metadata, tags = read_tables(spark, catalogue, "games", "game_metadata", "game_tags")
     suggested = rows_of(tagging.suggest_tags(games, metadata, tags))
-    actual = tags_by_game("game_tags", sample)
-    training = tags_by_game(f"{KNOWN_GAMES_BY_TAG} WHERE year(release_date) < 2024", sample)
+    actual = tags_by_game("game_tags", catalogue)
+    training = tags_by_game(f"{KNOWN_GAMES_BY_TAG} WHERE year(release_date) < 2024", catalogue)
     others = [game for (game,) in rows_of(games.select("app_id")) if game not in training]
     usage = Counter(tag for listed in training.values() for tag in listed)
 
@@ -169,7 +169,7 @@ def test_fewer_suggestions_when_training_knows_fewer_tags(spark):
     assert rows_of(suggested) == [(2, 1, "a"), (2, 2, "b"), (3, 1, "a"), (3, 2, "b")]
 
 
-def test_forecasts_beat_repeating_the_last_level(spark, sample):
+def test_forecasts_beat_repeating_the_last_level(spark, catalogue):
     expected = rows_of(run_sql(
         """
         WITH levels AS (
@@ -184,9 +184,9 @@ def test_forecasts_beat_repeating_the_last_level(spark, sample):
             GROUP BY app_id, first_day HAVING count(level) >= 14
         ) LEFT JOIN levels USING (app_id, day)
         """,
-        sample,
+        catalogue,
     ))
-    predicted = rows_of(queries.players_forecast(spark, sample))
+    predicted = rows_of(queries.players_forecast(spark, catalogue))
     assert [row[:3] for row in predicted] == [row[:3] for row in expected]
 
     def error(rows):

@@ -145,25 +145,27 @@ def test_an_empty_name_is_a_developer_and_a_missing_one_is_not(spark, folder):
     assert rows_of(estimates) == [("Idle", 10, 0), ("Negative", 10, 2), ("Played", 10, 1)]
 
 
-def test_developer_estimates(spark, large_sample):
+@pytest.mark.parametrize("catalogue", ["planted", "large_sample"], indirect=True)
+def test_developer_estimates(spark, catalogue):
     exact = rows_of(run_sql(
         f"""SELECT tag, count(*), count(DISTINCT developer)
             FROM {PAID_GAMES_BY_TAG} LEFT JOIN game_metadata USING (app_id)
             GROUP BY tag HAVING count(*) >= 10""",
-        large_sample,
+        catalogue,
     ))
-    estimated = rows_of(queries.tag_developers_approx(spark, large_sample))
+    estimated = rows_of(queries.tag_developers_approx(spark, catalogue))
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]
     assert_close_counts((row[2] for row in estimated), (row[2] for row in exact))
 
 
-def test_revenue_quantiles_are_within_one_percent_in_rank(spark, large_sample):
+@pytest.mark.parametrize("catalogue", ["planted", "large_sample"], indirect=True)
+def test_revenue_quantiles_are_within_one_percent_in_rank(spark, catalogue):
     revenues = dict(rows_of(run_sql(
         f"""SELECT tag, list(revenue ORDER BY revenue) FROM {PAID_GAMES_BY_TAG}
             WHERE owners_min IS NOT NULL GROUP BY tag HAVING count(*) >= 10""",
-        large_sample,
+        catalogue,
     )))
-    estimated = rows_of(queries.tag_revenue_quantiles_approx(spark, large_sample))
+    estimated = rows_of(queries.tag_revenue_quantiles_approx(spark, catalogue))
     assert [row[:2] for row in estimated] == [(tag, len(revenues[tag])) for tag in revenues]
     for tag, n, *estimates in estimated:
         for share, estimate in zip((0.25, 0.5, 0.9), estimates):
