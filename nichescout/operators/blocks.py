@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,7 @@ def map_blocks(
     The block is an Arrow table, and the kernel yields dicts of arrays that fit `schema`. Its code
     travels with the tasks, so the executors do not need this package installed.
     """
-    for module in (__name__, kernel.__module__):
-        cloudpickle.register_pickle_by_value(sys.modules[module])
+    _send_with_tasks(kernel)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _gather(batches, block_rows):
@@ -32,6 +31,22 @@ def map_blocks(
     return rows.mapInArrow(run, schema)
 
 
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], kernel: Kernel, schema: str, **arguments: object
+) -> DataFrame:
+    """Like `map_blocks`, where a block is a group that the caller has made small enough.
+
+    The number of tasks is fixed, since a group is much more work than its bytes suggest.
+    """
+    _send_with_tasks(kernel)
+
+    def run(group: pa.Table) -> pa.Table:
+        return pa.concat_tables(map(pa.table, kernel(group, **arguments)))
+
+    n_tasks = 4 * rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_tasks, *keys).groupBy(*keys).applyInArrow(run, schema)
+
+
 def encode_lists(lists: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """A column of lists as its sorted distinct items, and each element's item index and row."""
     column = lists.combine_chunks()
@@ -52,6 +67,11 @@ def by_length(
         yield rows, elements[starts[rows, None] + np.arange(length)]
 
 
+def _send_with_tasks(kernel: Kernel) -> None:
+    for module in (__name__, kernel.__module__):
+        cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def _gather(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:
     held, n_rows = [], 0
     for batch in batches:

@@ -1,41 +1,79 @@
-"""A self-join of sets by Jaccard similarity."""
+"""A self-join of sets by Jaccard similarity.
+
+Sets meet by signature. Nearly every signature belongs to a handful of sets, which an ordinary join
+brings together. A family of near-copies crowds its signatures instead; those sets are cut into
+tiles, and each tile is compared inside one task, which emits only the pairs that are asked for.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nichescout.operators.blocks import encode_lists, map_groups
 from nichescout.operators.signatures import Scheme, sign_sets
 from nichescout.sources.scratch import materialize_measured
 
-# Sets that share a signature are compared in tiles of about this many per side.
-TILE_ROWS = 10_000
-# A signature's share of the sets is judged from about this many sets per tile.
-_PROBES_PER_TILE = 100
+# A signature of more sets than this is crowded. A tile has about `TILE_ROWS` sets per side.
+CROWD_ROWS = 200
+TILE_ROWS = 2_000
+# How many of a barely crowded signature's sets are looked at to notice it.
+_PROBES_PER_CROWD = 5
+
+_PAIR = "set_a bigint, set_b bigint, n_shared int, similarity double"
 
 
 def similar_pairs(
-    sets: DataFrame, n_sets: int, threshold: Fraction, scheme: Scheme, tile_rows: int = TILE_ROWS
+    sets: DataFrame,
+    threshold: Fraction,
+    scheme: Scheme,
+    nearest: int | None = None,
+    crowd_rows: int = CROWD_ROWS,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """`set_a` < `set_b`, `n_shared` and `similarity` of the similar sets that share a signature.
 
-    `sets` is a written table of `n_sets` different, non-empty lists `items`, each with a `set_id`.
-    Sets meet by signature. The join condition compares their sketches, so chance meetings end
-    there and are never emitted; the remaining pairs are checked on the sets themselves.
+    `sets` is a written table of different, non-empty lists `items`, each with a `set_id`. With
+    `nearest`, a pair may be left out if each of its sets has that many better partners: more
+    similar ones, or equally similar ones with a smaller id.
     """
     signed = sign_sets(sets, scheme)
-    left, right, keys = signed, signed, ["signature"]
-    if n_sets > tile_rows and (crowded := _crowded_signatures(sets, scheme, tile_rows)) is not None:
-        left = _tiled(signed, crowded, own="row", every="column")
-        right = _tiled(signed, crowded, own="column", every="row")
-        keys += ["row", "column"]
+    crowded = _crowded_signatures(sets, scheme, crowd_rows, tile_rows)
+    if crowded is None:
+        return _joined_pairs(sets, signed, threshold)
+    joined = _joined_pairs(sets, signed.join(crowded, "signature", "left_anti"), threshold)
+    tiled = _tiled_pairs(sets, signed.join(crowded, "signature"), threshold, nearest)
+    return joined.union(tiled).distinct()
+
+
+def _crowded_signatures(
+    sets: DataFrame, scheme: Scheme, crowd_rows: int, tile_rows: int
+) -> DataFrame | None:
+    """The crowded signatures with the `n_strips` to cut their sets into, if there are any.
+
+    The estimate only decides how the work is divided: every set is compared either way.
+    """
+    fraction = min(_PROBES_PER_CROWD / crowd_rows, 1.0)
+    probed = sign_sets(sets.sample(fraction, seed=0), scheme).groupBy("signature").count()
+    estimate = F.col("count") / fraction
+    n_strips = F.ceil(estimate / tile_rows).cast("int").alias("n_strips")
+    crowded, size = materialize_measured(
+        probed.filter(estimate > crowd_rows).select("signature", n_strips), {"n": F.count("*")}
+    )
+    return crowded if size["n"] else None
 
+
+def _joined_pairs(sets: DataFrame, signed: DataFrame, threshold: Fraction) -> DataFrame:
+    """The join condition compares sketches, so that chance meetings are never emitted."""
     differences = F.expr("bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high)")
     may_match = _is_similar(F.expr("a.size + b.size"), differences, threshold)
     # Size estimates do not see how many signatures a set has, and would invite a broadcast.
-    meetings = left.hint("merge").alias("a").join(right.alias("b"), keys)
+    meetings = signed.hint("merge").alias("a").join(signed.alias("b"), "signature")
     candidates = meetings.filter(F.expr("a.set_id < b.set_id") & may_match)
 
     sizes = F.size("items_a") + F.size("items_b")
@@ -58,23 +96,56 @@ def _is_similar(sizes: Column, differences: Column, threshold: Fraction) -> Colu
     return part * allowed.denominator <= whole * allowed.numerator
 
 
-def _crowded_signatures(sets: DataFrame, scheme: Scheme, tile_rows: int) -> DataFrame | None:
-    """The signatures that need `n_tiles` > 1 per side, if any.
-
-    The estimate only decides how the work is divided: every set is compared either way.
-    """
-    fraction = min(_PROBES_PER_TILE / tile_rows, 1.0)
-    n_tiles = F.ceil(F.count("*") / fraction / tile_rows).cast("int").alias("n_tiles")
-    estimated = sign_sets(sets.sample(fraction, seed=0), scheme).groupBy("signature").agg(n_tiles)
-    crowded, size = materialize_measured(estimated.filter("n_tiles > 1"), {"n": F.count("*")})
-    return crowded if size["n"] else None
-
-
-def _tiled(signed: DataFrame, crowded: DataFrame, own: str, every: str) -> DataFrame:
-    """Give each set one place on one axis of its signature's grid, and every place on the other."""
-    n_tiles = F.coalesce("n_tiles", F.lit(1))
-    return signed.join(crowded, "signature", "left").select(
-        *signed.columns,
-        F.pmod(F.hash("set_id"), n_tiles).alias(own),
-        F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias(every),
+def _tiled_pairs(
+    sets: DataFrame, signed: DataFrame, threshold: Fraction, nearest: int | None
+) -> DataFrame:
+    """A tile is a pair of strips, so a set goes to as many tiles as its signature has strips."""
+    tile = ["signature", "row", "column"]
+    members = (
+        signed.join(sets.select("set_id", "items"), "set_id")
+        .withColumn("strip", F.pmod(F.hash("set_id"), "n_strips"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_strips") - 1)))
+        .withColumns({"row": F.least("strip", "other"), "column": F.greatest("strip", "other")})
+        .select(*tile, "strip", "set_id", "items")
     )
+    return map_groups(members, tile, _pairs_in_tile, _PAIR, threshold=threshold, nearest=nearest)
+
+
+def _pairs_in_tile(tile: pa.Table, threshold: Fraction, nearest: int | None) -> Iterator[dict]:
+    tile = tile.sort_by("set_id")
+    _, codes, set_of = encode_lists(tile["items"])
+    is_repeated = np.bincount(codes)[codes] > 1
+    shareable, column_of = np.unique_inverse(codes[is_repeated])
+    has = np.zeros((tile.num_rows, len(shareable)), np.float32)
+    has[set_of[is_repeated], column_of] = 1
+
+    ids, sizes, strips = tile["set_id"].to_numpy(), np.bincount(set_of), tile["strip"].to_numpy()
+    row, column = tile["row"][0].as_py(), tile["column"][0].as_py()
+    left, right = np.flatnonzero(strips == row), np.flatnonzero(strips == column)
+    shared = (has[left] @ has[right].T).astype(np.int32)
+    either = sizes[left, None] + sizes[right] - shared
+    similarity = shared / either
+    if row == column:
+        np.fill_diagonal(similarity, -1)
+
+    wanted = similarity >= float(threshold)
+    if nearest:
+        wanted &= _among_best(similarity, nearest) | _among_best(similarity.T, nearest).T
+    a, b = np.nonzero(np.triu(wanted) if row == column else wanted)
+    yield {
+        "set_a": ids[np.minimum(left[a], right[b])],
+        "set_b": ids[np.maximum(left[a], right[b])],
+        "n_shared": shared[a, b],
+        "similarity": similarity[a, b],
+    }
+
+
+def _among_best(scores: np.ndarray, k: int) -> np.ndarray:
+    """Marks the `k` greatest scores of each row; of equal ones, the first."""
+    if scores.shape[1] <= k:
+        return np.ones(scores.shape, bool)
+    scores = np.ascontiguousarray(scores)
+    last_place = np.sort(scores, axis=1)[:, -k, None]
+    better, tied = scores > last_place, scores == last_place
+    places_left = k - better.sum(axis=1, keepdims=True)
+    return better | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= places_left))
