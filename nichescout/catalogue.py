@@ -66,8 +66,12 @@ def analysis_table(games: DataFrame, financials: DataFrame, reviews: DataFrame)
 
 
 def tag_facts(games: DataFrame, tags: DataFrame) -> DataFrame:
-    """One row per tag of each paid game, with that game's columns."""
-    return tags.join(paid(games), "app_id")
+    """One row per tag of each paid game, with that game's columns.
+
+    Tags take about a byte per row on disk, and Spark overrates the size of joined games. Without
+    the hint it would broadcast the side that has many times more rows.
+    """
+    return tags.hint("merge").join(paid(games), "app_id")
 
 
 def tag_lists(tags: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from nichescout.ingest.ownership import refresh_financials
+from nichescout.maintenance.compaction import compact_tables
 from nichescout.maintenance.export import export_tables
 from nichescout.maintenance.migration import Store, migrate_tables
 from nichescout.maintenance.repair import repair_exports
@@ -38,6 +39,7 @@ QUERY_PACKAGES = (
 JOBS = {
     **STAGES,
     "refresh_financials": refresh_financials,
+    "compact": compact_tables,
     "price_history": write_price_history,
     "daily_activity": write_daily_activity,
     "dashboard": publish_reports,

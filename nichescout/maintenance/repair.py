@@ -97,7 +97,7 @@ def _fits_64_bits(integer: Column) -> Column:
 def _as_integer(number: Column) -> Column:
     """The exact value of a number's text if it is whole and fits 64 bits, else null."""
     exact = number.try_cast("decimal(38, 19)")
-    is_whole = (exact % 1 == 0) & (number.try_cast("double") % 1 == 0)
+    is_whole = (number.try_cast("double") % 1 == 0) & (exact % 1 == 0)
     return F.when(
         number.rlike(_INTEGER_WITH_ZEROS), F.substring_index(number, ".", 1).try_cast("bigint")
     ).when(is_whole, exact.try_cast("bigint"))

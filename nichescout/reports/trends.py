@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nichescout.catalogue import paid, released_in, tag_facts
+from nichescout.catalogue import paid, released_in
 from nichescout.operators.ranking import top, top_per_group, with_position
 from nichescout.reports.niches import per_tag
 from nichescout.rules import MARKET_YEARS, TREND_YEARS
@@ -30,7 +30,7 @@ def tag_years(
     games: DataFrame, tags: DataFrame, years: tuple[int, int] = TREND_YEARS, min_games: int = 5
 ) -> DataFrame:
     """Paid releases per year and tag, leaving out combinations with fewer than `min_games`."""
-    cells = tag_facts(released_in(games, years), tags).groupBy("release_year", "tag")
+    cells = tags.join(released_in(paid(games), years), "app_id").groupBy("release_year", "tag")
     return cells.agg(F.count("*").alias("n_games")).filter(F.col("n_games") >= min_games)
 
 

@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nichescout.catalogue import tag_lists, tag_string, with_tags
+from nichescout.catalogue import tag_facts, tag_lists, tag_string, with_tags
 from nichescout.functions.numbers import comparable, dollars, fixed, percent, short_dollars
 from nichescout.operators.ranking import top_per_group
 
@@ -85,7 +85,7 @@ def ranking_report(matches: DataFrame) -> DataFrame:
 
 def niche_leaders(ranking: DataFrame, tags: DataFrame, k: int = 3) -> DataFrame:
     """Each tag's `k` best-ranked games, and how many ranked games carry the tag."""
-    tagged = tags.join(ranking.select("app_id", "rank"), "app_id")
+    tagged = tag_facts(ranking, tags).select("tag", "app_id", "rank")
     sizes = tagged.groupBy("tag").agg(F.count("*").alias("n_scored"))
     return (
         top_per_group(tagged, ["tag"], ["rank"], k)

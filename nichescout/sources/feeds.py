@@ -17,9 +17,10 @@ _END_MARK = "end-7c1f09b2"
 
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """All answers that have landed, whether as a folder of files or as a single file."""
+    """All answers that have landed, as a single file or anywhere in a folder."""
     path = f"{folder}/{name}.parquet"
-    return spread_lone_file(spark.read.schema(ddl(FEEDS[name])).parquet(path), path)
+    answers = spark.read.schema(ddl(FEEDS[name])).parquet(path, recursiveFileLookup=True)
+    return spread_lone_file(answers, path)
 
 
 def stream_feed(
@@ -32,7 +33,7 @@ def stream_feed(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The braces make the path a pattern, which a file stream also accepts for a single file.
-    answers = reader.parquet(f"{folder}/{{{name}.parquet}}")
+    answers = reader.parquet(f"{folder}/{{{name}.parquet}}", recursiveFileLookup=True)
     return spread_lone_file(answers, f"{folder}/{name}.parquet")
 
 

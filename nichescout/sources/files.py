@@ -17,9 +17,10 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root."""
     system, location = _locate(spark, path)
-    return system.exists(location)
+    return system.makeQualified(location).toString()
 
 
 def spread_lone_file(rows: DataFrame, path: str) -> DataFrame:

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from nichescout.schemas import COLUMNS, ddl
 from nichescout.sources import files
+from nichescout.sources.buckets import read_buckets, write_buckets
 from nichescout.sources.literals import literal_rows
 from nichescout.sources.scratch import measured, scratch_path
-from nichescout.sources.versions import complete_versions, kind_of, write_version
+from nichescout.sources.versions import complete_versions, kind_of, next_version, write_version
 
 DAY_PARTITION = "day"
 
 # A version holds the whole table, rows added to it, or new content for some of its days.
 _WHOLE, _ADDED, _DAYS = "whole", "added", "days"
+_WHOLE_IN_BUCKETS = f"{_WHOLE}-buckets"
 
 
 @dataclass(frozen=True)
@@ -47,9 +49,13 @@ class TableFolder:
         if not paths:
             raise FileNotFoundError(f"There is no table {name} in {self.seed or self.root}.")
         reader = self.spark.read.option("recursiveFileLookup", "true")
-        if name in COLUMNS:
-            reader = reader.schema(ddl({**COLUMNS[name], **(extra or {})}))
-        return reader.parquet(*paths)
+        if name not in COLUMNS:
+            return reader.parquet(*paths)
+        schema = ddl({**COLUMNS[name], **(extra or {})})
+        *_, n_buckets = files.base_name(paths[0]).partition(_WHOLE_IN_BUCKETS)
+        if n_buckets and len(paths) == 1:
+            return read_buckets(self.spark, paths[0], schema, int(n_buckets))
+        return reader.schema(schema).parquet(*paths)
 
     def read_or_empty(self, name: str) -> DataFrame:
         """Like `read`, but a table that does not exist yet has no rows."""
@@ -62,6 +68,11 @@ class TableFolder:
         """Make `rows` the whole table, and return them as written."""
         return self.spark.read.schema(rows.schema).parquet(self._write(name, rows.write, _WHOLE))
 
+    def replace_in_buckets(self, name: str, rows: DataFrame, n_buckets: int) -> None:
+        """Make `rows` the whole table, bucketed by game until rows are added to it."""
+        kind = f"{_WHOLE_IN_BUCKETS}{n_buckets}"
+        write_buckets(rows, next_version(self.spark, f"{self.root}/{name}", kind), n_buckets)
+
     def append(self, name: str, rows: DataFrame, to: DataFrame | None = None) -> int:
         """Add rows and return how many they were. Those that `root` holds are not written again.
 
@@ -97,7 +108,7 @@ class TableFolder:
         added: list[str] = []
         days: dict[str, str] = {}
         for version in reversed(complete_versions(self.spark, f"{root}/{name}")):
-            if kind_of(version) == _WHOLE:
+            if kind_of(version).startswith(_WHOLE):
                 return [version, *added]
             if kind_of(version) == _ADDED:
                 added.append(version)

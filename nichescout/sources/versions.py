@@ -16,14 +16,19 @@ _NUMBERED = "[0-9]" * _DIGITS + "-*"
 
 
 def write_version(spark: SparkSession, folder: str, writer: DataFrameWriter, kind: str) -> str:
-    """Run the write into the folder's next version, named `<number>-<kind>`; return its path."""
-    begun = files.matching(spark, f"{folder}/{_NUMBERED}")
-    number = int(files.base_name(begun[-1])[:_DIGITS]) + 1 if begun else 1
-    path = f"{folder}/{number:0{_DIGITS}d}-{kind}"
+    """Run the write into the folder's next version, and return its path."""
+    path = next_version(spark, folder, kind)
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
     return path
 
 
+def next_version(spark: SparkSession, folder: str, kind: str) -> str:
+    """The path `<number>-<kind>` that follows all versions, finished or not."""
+    begun = files.matching(spark, f"{folder}/{_NUMBERED}")
+    number = int(files.base_name(begun[-1])[:_DIGITS]) + 1 if begun else 1
+    return f"{folder}/{number:0{_DIGITS}d}-{kind}"
+
+
 def complete_versions(spark: SparkSession, folder: str) -> list[str]:
     """The paths of the versions whose write finished, oldest first."""
     return [files.parent(path) for path in files.matching(spark, f"{folder}/{_NUMBERED}/_SUCCESS")]

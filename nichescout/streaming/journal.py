@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -62,14 +63,8 @@ def maintain_days(
     journal = _Journal(stream, tables, name, reduce)
     journal.record(entry_day)
 
-    def day_folders(entries: list[str]) -> list[str]:
-        patterns = (f"{entry}/{DAY_PARTITION}=*" for entry in entries)
-        return [path for pattern in patterns for path in files.matching(tables.spark, pattern)]
-
     def renew_days(new: list[str]) -> None:
-        touched = set(map(files.base_name, day_folders(new)))
-        paths = [day for day in day_folders(journal.entries()) if files.base_name(day) in touched]
-        tables.replace_days(name, summarise(journal.read(paths)), summary_day)
+        tables.replace_days(name, summarise(journal.read(journal.same_days(new))), summary_day)
 
     journal.publish(renew_days)
 
@@ -97,6 +92,15 @@ class _Journal:
     def entries(self) -> list[str]:
         return complete_versions(self.tables.spark, self.folder)
 
+    def same_days(self, entries: list[str]) -> list[str]:
+        """The folders, in any finished entry, of the days that the given entries have rows for."""
+        find = partial(files.matching, self.tables.spark)
+        touched = (day for entry in entries for day in find(f"{entry}/{DAY_PARTITION}=*"))
+        days = ",".join(set(map(files.base_name, touched)))
+        finished = set(self.entries())
+        folders = find(f"{self.folder}/*/{{{days}}}") if days else []
+        return [folder for folder in folders if files.parent(folder) in finished]
+
     def read(self, paths: list[str]) -> DataFrame:
         reader = self.tables.spark.read.schema(self.reduce(self.stream).schema)
         return reader.option("recursiveFileLookup", "true").parquet(*paths)
