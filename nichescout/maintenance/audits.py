@@ -12,15 +12,9 @@ from nichescout.functions.numbers import is_finite
 from nichescout.operators.cleaning import profile_numbers
 
 
-def stacked(reports: Mapping[str, DataFrame]) -> DataFrame:
-    """The reports of several tables as one, each row led by its `table_name`."""
-    named = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in reports.items())
-    return reduce(DataFrame.unionByName, named)
-
-
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The range of every numeric column, and how many of its values overflow 32 bits."""
-    return stacked({name: profile_numbers(rows) for name, rows in tables.items()})
+    return _stacked({name: profile_numbers(rows) for name, rows in tables.items()})
 
 
 def check_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -42,7 +36,7 @@ def check_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
         sums = {name: F.sum(rows) for name, rows in failed.items()}
         return _tally(looked_up(games), F.sum("count"), sums)
 
-    return stacked(
+    return _stacked(
         {
             "games": per_row(
                 tables["games"], price_invalid=~is_finite("price_usd") | (F.col("price_usd") < 0)
@@ -69,6 +63,12 @@ def check_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _stacked(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The reports of several tables as one, each row led by its `table_name`."""
+    named = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in reports.items())
+    return reduce(DataFrame.unionByName, named)
+
+
 def _readings_per_game(snapshots: DataFrame) -> DataFrame:
     """Each game's rows, and those among them that another count at the same instant contradicts."""
     instants = snapshots.groupBy("app_id", "collected_at").agg(

@@ -124,11 +124,12 @@ def settings(spark):
 
 @pytest.fixture
 def many_partitions(settings):
-    """Make small tables run as large ones do: in many tasks, and without broadcasts."""
+    """Make small tables run as large ones do: in many tasks and batches, and without broadcasts."""
     settings(
         {
             "spark.sql.shuffle.partitions": "7",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
         }
     )

@@ -189,7 +189,7 @@ def test_frequent_itemsets_in_one_part_and_in_several(spark, rng, min_count, per
 def test_components_of_a_long_chain_a_hub_and_loners(spark):
     chain, spokes = [f"chain {i:04d}" for i in range(600)], [f"spoke {i}" for i in range(300)]
     links = [*pairwise(chain), *(("", spoke) for spoke in spokes), "xx", "yY", "Yy"]
-    labelled = connected_components(literal_rows(spark, links, "a string, b string"))
+    labelled = connected_components(literal_rows(spark, links, "a string, b string"), 100)
     found = by_key(rows_of(labelled.select("component", "node"))).values()
     assert sorted(found) == [["", *sorted(spokes)], ["Y", "y"], chain, ["x"]]
 
