@@ -42,6 +42,13 @@ class FieldType(IntEnum):
     TEXT = 3
 
 
+_BEFORE_AND_AFTER = {
+    FieldType.INTEGER: ("integer", "integer"),
+    FieldType.WHOLE_FLOAT: ("float", "integer"),
+    FieldType.FLOAT: ("float", "float"),
+}
+
+
 def repair_exports(
     spark: SparkSession, source: str, target: str, names: Sequence[str] = tuple(STORED_TABLES)
 ) -> DataFrame:
@@ -104,7 +111,7 @@ def _as_integer(number: Column) -> Column:
 
 
 def _describe(rewritten: DataFrame, types: Mapping[str, FieldType]) -> list[tuple]:
-    numeric = {name: found for name, found in types.items() if found is not FieldType.TEXT}
+    numeric = [name for name, found in types.items() if found is not FieldType.TEXT]
     if not numeric:
         return []
 
@@ -112,14 +119,5 @@ def _describe(rewritten: DataFrame, types: Mapping[str, FieldType]) -> list[tupl
         value = quoted(name).try_cast("double")
         return F.struct(F.count("*"), F.count_if(value.isNull()), F.min(value), F.max(value))
 
-    return [
-        (
-            name,
-            "integer" if found is FieldType.INTEGER else "float",
-            "float" if found is FieldType.FLOAT else "integer",
-            *measured,
-        )
-        for (name, found), measured in zip(
-            numeric.items(), rewritten.agg(*map(figures, numeric)).collect()[0]
-        )
-    ]
+    [measured] = rewritten.agg(*(figures(name).alias(name) for name in numeric)).collect()
+    return [(name, *_BEFORE_AND_AFTER[types[name]], *measured[name]) for name in numeric]
