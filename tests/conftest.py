@@ -1,6 +1,5 @@
 """The Spark session and the sample catalogues that the tests share."""
 
-import json
 import os
 from uuid import uuid4
 
@@ -8,6 +7,7 @@ import pytest
 
 from nichescout.session import build_session
 from nichescout.sources.database import Database
+from tests.event_log import EventLog
 from tests.planted import write_planted_catalogue
 
 
@@ -69,34 +69,9 @@ def catalogue(request):
 
 
 @pytest.fixture
-def events(spark, event_folder):
-    """Gives the entries of Spark's event log since the test began that mention some text."""
-    [event_log] = event_folder.glob("local-*")
-
-    def log_size():
-        spark._jsc.sc().listenerBus().waitUntilEmpty()
-        return event_log.stat().st_size
-
-    start = log_size()
-
-    def mentioning(text):
-        with event_log.open("rb") as log:
-            log.seek(start)
-            lines = log.read(log_size() - start).splitlines()
-        return [json.loads(line) for line in lines if text.encode() in line]
-
-    return mentioning
-
-
-@pytest.fixture
-def executed_plans(events):
-    """Gives the final physical plan of everything that the test has run."""
-
-    def plans():
-        latest = {event["executionId"]: event["sparkPlanInfo"] for event in events("sparkPlanInfo")}
-        return list(latest.values())
-
-    return plans
+def event_log(spark, event_folder):
+    """What Spark has run since the test began."""
+    return EventLog(spark, event_folder)
 
 
 @pytest.fixture

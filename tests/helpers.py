@@ -1,7 +1,6 @@
 """Building small tables and comparing results."""
 
 import json
-import re
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -17,8 +16,6 @@ START = datetime(2026, 2, 2, tzinfo=UTC)
 
 KNOWN_GAMES_BY_TAG = "game_tags JOIN games USING (app_id)"
 
-UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
-
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -123,8 +120,7 @@ def incidence(sets):
 
 def rows_of(result):
     """The rows of a DataFrame or an Arrow table as tuples, in a fixed order."""
-    arrow = result if isinstance(result, pa.Table) else result.toArrow()
-    return in_order(zip(*(column.to_pylist() for column in arrow.columns)))
+    return in_order(zip(*(column.to_pylist() for column in _as_arrow(result).columns)))
 
 
 def in_order(rows):
@@ -148,27 +144,13 @@ def assert_rows(result, expected):
 
 def assert_matches_sql(result, sql, folder):
     """The result has the SQL's columns, types and rows."""
-    actual, expected = result.toArrow(), run_sql(sql, folder)
+    actual, expected = _as_arrow(result), run_sql(sql, folder)
     assert _shape(actual) == _shape(expected)
     assert_rows(actual, rows_of(expected))
 
 
-def plan_nodes(plans):
-    """Every operator in the given physical plans."""
-    for plan in plans:
-        yield plan
-        yield from plan_nodes(plan["children"])
-
-
-def assert_plans_scale(plans):
-    """No plan has a cross join or row-wise Python, or sends more than totals to a single task."""
-    assert plans
-    for node in plan_nodes(plans):
-        assert node["nodeName"] not in UNSCALABLE_OPERATORS
-        if node["simpleString"].startswith("Exchange SinglePartition"):
-            below = (n["simpleString"] for n in plan_nodes(node["children"]))
-            source = next(text for text in below if not text.startswith("WholeStageCodegen"))
-            assert re.match(r"\w*Aggregate\(keys?=\[\]", source)
+def _as_arrow(result):
+    return result if isinstance(result, pa.Table) else result.toArrow()
 
 
 def _write(rows, path):

@@ -16,11 +16,10 @@ from nichescout.scoring import queries as scoring
 from nichescout.scoring.plain_sql import SCALED_FEATURES
 from nichescout.sources.tables import TableFolder
 from nichescout.streaming import queries as streaming
+from tests.event_log import assert_plans_scale, plan_nodes
 from tests.helpers import (
     assert_matches_sql,
-    assert_plans_scale,
     at,
-    plan_nodes,
     player_answer,
     store_answer,
     table,
@@ -40,15 +39,15 @@ def scans(plans, name):
     return list(found.values())
 
 
-def test_the_plan_check_catches_a_window_over_everything(spark, executed_plans):
+def test_the_plan_check_catches_a_window_over_everything(spark, event_log):
     spark.range(9).select(F.row_number().over(Window.orderBy(F.desc("id")))).collect()
     with pytest.raises(AssertionError):
-        assert_plans_scale(executed_plans())
+        assert_plans_scale(event_log.plans())
 
 
-def test_scoring_reads_each_table_once_with_its_filters_pushed_down(spark, sample, executed_plans):
+def test_scoring_reads_each_table_once_with_its_filters_pushed_down(spark, sample, event_log):
     scoring.opportunity_scoring(spark, sample).collect()
-    plans = executed_plans()
+    plans = event_log.plans()
     [games] = scans(plans, "games")
     [reviews] = scans(plans, "game_reviews")
     [tags] = scans(plans, "game_tags")
@@ -58,9 +57,9 @@ def test_scoring_reads_each_table_once_with_its_filters_pushed_down(spark, sampl
     assert "In(tag" in tags["PushedFilters"]
 
 
-def test_a_range_of_years_reaches_the_scan(spark, sample, executed_plans):
+def test_a_range_of_years_reaches_the_scan(spark, sample, event_log):
     reports.leading_tags(spark, sample).collect()
-    [games] = scans(executed_plans(), "games")
+    [games] = scans(event_log.plans(), "games")
     assert "GreaterThanOrEqual(release_date,2018-01-01)" in games["PushedFilters"]
     assert games["ReadSchema"] == "struct<app_id:bigint,release_date:date,price_usd:double>"
 
@@ -75,20 +74,20 @@ def test_a_range_of_years_reaches_the_scan(spark, sample, executed_plans):
         (players.observed_retention, "ccu_snapshots"),
     ],
 )
-def test_a_large_input_is_scanned_once(spark, small_sample, executed_plans, query, name):
+def test_a_large_input_is_scanned_once(spark, small_sample, event_log, query, name):
     query(spark, small_sample).collect()
-    assert len(scans(executed_plans(), name)) == 1
+    assert len(scans(event_log.plans(), name)) == 1
 
 
 def test_compacted_tables_are_joined_without_a_shuffle(
-    spark, sample, tmp_path, many_partitions, executed_plans
+    spark, sample, tmp_path, many_partitions, event_log
 ):
     compacted = str(tmp_path / "it's compacted")
     compact_tables(spark, sample, compacted, n_buckets=3)
-    n_before = len(executed_plans())
+    n_before = len(event_log.plans())
     assert_matches_sql(scoring.scaled_features(spark, compacted), SCALED_FEATURES, sample)
     assert_matches_sql(reports.tag_stats(spark, compacted), TAG_STATS, sample)
-    steps = [node["simpleString"] for node in plan_nodes(executed_plans()[n_before:])]
+    steps = [node["simpleString"] for node in plan_nodes(event_log.plans()[n_before:])]
     assert any(step.startswith("SortMergeJoin [app_id") for step in steps)
     assert not any(step.startswith("Exchange hashpartitioning(app_id") for step in steps)
     assert all(entry.isTemporary for entry in spark.catalog.listTables())
@@ -134,11 +133,6 @@ def as_if_large(settings):
     )
 
 
-def most_rows_in_a_task(events):
-    reads = (event["Task Metrics"]["Shuffle Read Metrics"] for event in events('"Task Metrics"'))
-    return max(read["Total Records Read"] for read in reads)
-
-
 def migration(spark, folder):
     target = TableFolder(spark, f"{folder}/migrated")
     migrate_tables(TableFolder(spark, folder), target, target)
@@ -159,12 +153,12 @@ def migration(spark, folder):
         migration,
     ],
 )
-def test_no_task_receives_all_rows_of_a_hot_key(spark, lopsided, as_if_large, events, query):
+def test_no_task_receives_all_rows_of_a_hot_key(spark, lopsided, as_if_large, event_log, query):
     query(spark, lopsided).toArrow()
-    assert most_rows_in_a_task(events) < N_ROWS / 3
+    assert event_log.most_rows_in_a_task() < N_ROWS / 3
 
 
-def test_a_median_over_many_bins_is_shared_among_tasks(spark, as_if_large, events):
+def test_a_median_over_many_bins_is_shared_among_tasks(spark, as_if_large, event_log):
     n_hot = 6 * 65_536
     snapshots = spark.range(3 * n_hot).selectExpr(
         "if(id % 3 = 0, 0, id % 1000 + 1) AS app_id", "int(id) AS ccu", "now() AS collected_at"
@@ -172,4 +166,4 @@ def test_a_median_over_many_bins_is_shared_among_tasks(spark, as_if_large, event
     games, financials = table(spark, "games", [(0,)]), table(spark, "game_financials", [])
     [hot_game] = history.retention(games, financials, snapshots).collect()
     assert (hot_game["n_readings"], hot_game["median_ccu"]) == (n_hot, 1.5 * (n_hot - 1))
-    assert most_rows_in_a_task(events) < n_hot / 2
+    assert event_log.most_rows_in_a_task() < n_hot / 2
