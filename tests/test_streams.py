@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from nichescout.ingest import plain_sql as load_sql
+from nichescout.maintenance.compaction import compact_tables
 from nichescout.schemas import FEEDS, STORED_TABLES
 from nichescout.sources.tables import read_table
 from nichescout.streaming import catalogue_streams, journal, plain_sql, player_streams
@@ -59,7 +60,8 @@ def test_a_shuffled_feed_in_pieces_gives_the_batch_result(spark, small_sample, t
     assert_matches_sql(result, sql, small_sample)
 
 
-def test_late_answers_win_or_lose_by_fetch_time_when_streaming_in_place(spark, tmp_path):
+@pytest.mark.parametrize("is_compacted", [False, True])
+def test_late_answers_win_or_lose_by_fetch_time_in_place(spark, tmp_path, is_compacted):
     folder = write_folder(
         tmp_path,
         games=[{"app_id": 1, "name": "Stored", "collected_at": at(99)}, {"app_id": 2}],
@@ -75,6 +77,8 @@ def test_late_answers_win_or_lose_by_fetch_time_when_streaming_in_place(spark, t
         catalogue_streams.stream_games(spark, folder, folder)
         catalogue_streams.stream_tags(spark, folder, folder)
         catalogue_streams.stream_reviews(spark, folder, folder)
+        if is_compacted:
+            compact_tables(spark, folder, folder)
 
     def leading_columns(name):
         return [row[:2] for row in rows_of(read_table(spark, folder, name))]
