@@ -22,7 +22,7 @@ def map_blocks(
     The block is an Arrow table, and the kernel yields dicts of arrays that fit `schema`. Its code
     travels with the tasks, so the executors do not need this package installed.
     """
-    _send_with_tasks(kernel)
+    send_with_tasks(kernel)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _gather(batches, block_rows):
@@ -38,7 +38,7 @@ def map_groups(
 
     The number of tasks is fixed, since a group is much more work than its bytes suggest.
     """
-    _send_with_tasks(kernel)
+    send_with_tasks(kernel)
 
     def run(group: pa.Table) -> pa.Table:
         return pa.concat_tables(map(pa.table, kernel(group, **arguments)))
@@ -67,8 +67,9 @@ def by_length(
         yield rows, elements[starts[rows, None] + np.arange(length)]
 
 
-def _send_with_tasks(kernel: Kernel) -> None:
-    for module in (__name__, kernel.__module__):
+def send_with_tasks(kernel: Callable) -> None:
+    """Have the kernel's code, and what it uses of this package, travel with the tasks."""
+    for module in (__name__.partition(".")[0], kernel.__module__):
         cloudpickle.register_pickle_by_value(sys.modules[module])
 
 

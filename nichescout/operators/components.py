@@ -21,7 +21,7 @@ BLOCK_ROWS = 1_000_000
 def connected_components(links: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Each `node` with a `component` label, which it shares with just the nodes it can reach.
 
-    `links` has two columns of non-null strings. A lone node is given as a link to itself.
+    `links` has two non-null columns of one type. A lone node is given as a link to itself.
 
     In each pass every task collapses the pieces it can see in its own links. A node that several
     tasks saw then links their pieces, which gives the next, smaller graph. Pieces are named after
@@ -29,6 +29,7 @@ def connected_components(links: DataFrame, block_rows: int = BLOCK_ROWS) -> Data
     long chain. The links of a hub are split among tasks like any others.
     """
     links = links.toDF("node", "other")
+    kind = links.dtypes[0][1]
     passes = []
     for seed in count():
         both_ways = links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
@@ -38,7 +39,7 @@ def connected_components(links: DataFrame, block_rows: int = BLOCK_ROWS) -> Data
             F.array("node", "other").alias("ends"),
             F.array(*(F.xxhash64(end, F.lit(seed)) for end in links.columns)).alias("priorities"),
         )
-        pieces = map_blocks(ends, _pieces, "node string, piece string", block_rows)
+        pieces = map_blocks(ends, _pieces, f"node {kind}, piece {kind}", block_rows)
         # A node has at most one row per block here, whatever its number of links.
         first_piece = F.min("piece").over(Window.partitionBy("node"))
         labelled, remaining = materialize_measured(
@@ -51,6 +52,20 @@ def connected_components(links: DataFrame, block_rows: int = BLOCK_ROWS) -> Data
         links = labelled.filter("piece <> component").drop("node").distinct().toDF("node", "other")
 
 
+def smallest_linked(n_nodes: int, ends: np.ndarray) -> np.ndarray:
+    """Inside a task: for each of the nodes 0..n-1 the smallest one that the pairs `ends` lead to.
+
+    Roots are hooked onto earlier roots, and then all paths are shortened.
+    """
+    root = np.arange(n_nodes)
+    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+        np.minimum.at(root, np.maximum(*ends.T), np.minimum(*ends.T))
+        while not np.array_equal(root, shortened := root[root]):
+            root = shortened
+        ends = root[ends]
+    return root
+
+
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Carry an earlier pass's labels on to where the later passes took them."""
     moved = salted_join(earlier, later.toDF("component", "final"), "component", "node", "left")
@@ -58,17 +73,11 @@ def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def _pieces(block: pa.Table) -> Iterator[dict]:
-    """Union-find over one block: hook roots onto earlier roots, then shorten all paths."""
+    """Each node of one block of links, with the first node of its piece by priority."""
     nodes, codes, _ = encode_lists(block["ends"])
     priority = np.empty(len(nodes), np.int64)
     priority[codes] = block["priorities"].combine_chunks().flatten().to_numpy()
     order = np.argsort(priority, kind="stable")
     ends = np.argsort(order)[codes].reshape(-1, 2)
-
-    root = np.arange(len(nodes))
-    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
-        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-        while not np.array_equal(root, shortened := root[root]):
-            root = shortened
-        ends = root[ends]
+    root = smallest_linked(len(nodes), ends)
     yield {"node": nodes.take(order), "piece": nodes.take(order[root])}

@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nichescout.sources.scratch import materialize_measured
+
+# Rows of a few fixed-width columns take some tens of megabytes at this number.
+MAX_BROADCAST_ROWS = 500_000
+
 # A key with this share of the rows is salted. Milder skew is left to adaptive execution.
 HOT_SHARE = 0.02
 
@@ -41,3 +46,24 @@ def salted_join(
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), width))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), width - 1)))
     return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+class Lookup:
+    """A table of a few fixed-width columns, computed once and counted, to be joined to large ones.
+
+    It is broadcast if it has at most `MAX_BROADCAST_ROWS` rows. Otherwise both sides are shuffled.
+    """
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows, counted = materialize_measured(rows, {"n_rows": F.count("*")})
+        self.n_rows: int = counted["n_rows"]
+
+    def join_to(
+        self, rows: DataFrame, key: str, how: str = "inner", spread_by: str | None = None
+    ) -> DataFrame:
+        """`rows` joined to this table. If a key of `rows` can be hot, give `spread_by`."""
+        if self.n_rows <= MAX_BROADCAST_ROWS:
+            return rows.join(F.broadcast(self.rows), key, how)
+        if spread_by:
+            return salted_join(rows, self.rows, key, spread_by, how)
+        return rows.join(self.rows, key, how)
