@@ -4,8 +4,9 @@ Abuse often names its target, so a plain classifier learns that "gay" or "muslim
 of it. Here each labelled sentence with such a term gets counterfactual twins in which the term is
 swapped for another of its kind, and the squared change of the logit is added to the logistic loss.
 
-The model is linear in words and word stems, with no negative weights. Evidence anywhere in a text
-counts in full, and no amount of harmless text around it can cancel it.
+The model is linear in words and word stems, with no negative weights, so evidence anywhere in a
+text counts in full and no polite phrase can cancel it. A longer text has more chance hits, and is
+allowed for only by the logarithm of its length.
 """
 
 from __future__ import annotations
@@ -43,6 +44,7 @@ IDENTITY_TERMS = (
 )
 
 _STEM_LENGTHS = (4, 6)
+_PARAGRAPH_CHARACTERS = 500
 _SENTENCE = r"[^.!?\n]+"
 
 
@@ -51,32 +53,38 @@ class Training:
     """The fit sees at most `max_labelled` rows, half from each class, and `max_terms` terms.
 
     `counterfactual_weight` is what a sentence's squared change of logit costs, against the logistic
-    loss of a document. 0 gives a plain classifier.
+    loss of a document; 0 gives a plain classifier. Each step hides a share `dropout` of a toxic
+    text's terms, so that a word is learnt even if it was only ever seen next to worse ones.
     """
 
     max_labelled: int = 10_000
     max_terms: int = 4096
     counterfactual_weight: float = 1.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
-    lasso: float = 0.3
-    ridge: float = 0.3
-    n_steps: int = 500
+    dropout: float = 0.4
+    lasso: float = 3.0
+    ridge: float = 50.0
+    n_steps: int = 400
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The logit is `bias` plus each term's weight times `log2(1 + its count)`. Stems end in `*`."""
+    """The logit adds to `bias` each term's weight times `log2(1 + its count)`; stems end in `*`.
+
+    It takes off `allowance` times the logarithm of the text's length.
+    """
 
     weights: dict[str, float]
+    allowance: float
     bias: float
 
     def score(self, text: Column | str = "text") -> Column:
         """The chance from 0 to 1 that a whole text is toxic. A null text counts as empty."""
         terms = pa.array(list(self.weights), pa.string())
-        weights, bias = np.array(list(self.weights.values())), self.bias
+        weights = np.array(list(self.weights.values()))
 
         def toxicity(texts: pa.Array) -> pa.Array:
-            logits = np.full(len(texts), bias)
+            logits = self.bias - self.allowance * _log_lengths(texts)
             for stretch in byte_slices(texts):
                 _, row, term, value = _features(texts[stretch], terms)
                 np.add.at(logits, stretch.start + row, weights[term] * value)
@@ -101,16 +109,17 @@ def train_toxicity(
     )
     n_toxic, n_clean = counted["toxic"], counted["clean"]
     if not n_toxic or not n_clean:
-        return ToxicityModel({}, float(-np.log(1 + n_clean)))
+        return ToxicityModel({}, 0.0, float(-np.log(1 + n_clean)))
 
     chosen = _telling_terms(sample, n_toxic, n_clean).limit(training.max_terms).toArrow()
     terms = chosen["term"].combine_chunks()
-    schema = "toxic boolean, terms array<int>, values array<float>"
-    examples = map_partitions(sample, _examples, schema, terms=terms).toArrow()
+    schema = "draw long, toxic boolean, log_length double, terms array<int>, values array<float>"
+    drawn = sample.withColumn("draw", F.xxhash64("text"))
+    examples = map_partitions(drawn, _examples, schema, terms=terms).toArrow().sort_by("draw")
     swaps = _counterfactual_changes(sample, terms, training.identity_terms).toArrow()
-    weights, bias = _fit(examples, swaps, chosen["evidence"].to_numpy(), training)
-    named = zip(terms.to_pylist(), weights.tolist())
-    return ToxicityModel({term: weight for term, weight in named if weight}, bias)
+    *weights, allowance, bias = _fit(examples, swaps, chosen["evidence"].to_numpy(), training)
+    named = zip(terms.to_pylist(), weights)
+    return ToxicityModel({term: weight for term, weight in named if weight}, allowance, bias)
 
 
 def drop_toxic(
@@ -172,35 +181,34 @@ def _counterfactual_changes(
     return entries.groupBy("term", "other").agg(F.sum("product").alias("product"))
 
 
-def _fit(
-    examples: pa.Table, swaps: pa.Table, evidence: np.ndarray, training: Training
-) -> tuple[np.ndarray, float]:
-    """Projected Adam on the penalised loss. The more evidence for a term, the less it costs."""
-    is_toxic = examples["toxic"].to_numpy()
+def _fit(examples: pa.Table, swaps: pa.Table, evidence: np.ndarray, training: Training) -> list:
+    """The weights, allowance and bias, by projected Adam. A term costs less with more evidence."""
+    is_toxic, log_lengths = (examples[name].to_numpy() for name in ("toxic", "log_length"))
     term, row, _ = unnest(examples["terms"])
-    value = pc.list_flatten(examples["values"]).to_numpy()
+    values, can_drop = pc.list_flatten(examples["values"]).to_numpy(), is_toxic[row]
     swapped, other, product = (column.to_numpy() for column in swaps.columns)
-    n_terms = len(evidence)
+    n_terms, generator = len(evidence), np.random.default_rng(0)
 
-    # The bias is the last of the parameters.
-    parameters, mean, square = np.zeros((3, n_terms + 1))
-    weights, pace = parameters[:-1], np.append(evidence / evidence.max(initial=1), 1.0)
+    parameters, mean, square = np.zeros((3, n_terms + 2))
+    pace = np.append(evidence / evidence.max(initial=1), [0.5, 1.0])
     for step in range(1, training.n_steps + 1):
-        logits = parameters[-1] + np.bincount(row, weights[term] * value, len(is_toxic))
-        errors = _chance(logits) - is_toxic
+        weights, (allowance, bias) = parameters[:n_terms], parameters[n_terms:]
+        seen = values * ~(can_drop & (generator.random(len(values)) < training.dropout))
+        found = np.bincount(row, weights[term] * seen, len(is_toxic))
+        errors = _chance(bias - allowance * log_lengths + found) - is_toxic
         changes = np.bincount(swapped, product * weights[other], n_terms)
         slopes = (
-            np.bincount(term, errors[row] * value, n_terms)
+            np.bincount(term, errors[row] * seen, n_terms)
             + 2 * training.counterfactual_weight * changes
             + (training.lasso + training.ridge * weights / evidence) / evidence**2
         )
-        gradient = np.append(slopes, errors.sum())
+        gradient = np.append(slopes, [allowance - errors @ log_lengths, errors.sum()])
         mean += 0.1 * (gradient - mean)
         square += 0.05 * (gradient**2 - square)
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-12)
         parameters -= 0.2 * (1 - step / training.n_steps) * pace * direction
-        np.maximum(weights, 0, out=weights)
-    return weights, float(parameters[-1])
+        parameters[:-1] = np.maximum(parameters[:-1], 0)
+    return parameters.tolist()
 
 
 def _terms_by_class(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -219,7 +227,9 @@ def _examples(batches: Iterable[pa.RecordBatch], terms: pa.Array) -> Iterator[di
         _, row, term, value = _features(batch["text"], terms)
         lengths = np.bincount(row, minlength=len(batch))
         yield {
+            "draw": batch["draw"],
             "toxic": batch["toxic"],
+            "log_length": _log_lengths(batch["text"]),
             "terms": as_lists(term.astype(np.int32), lengths),
             "values": as_lists(value.astype(np.float32), lengths),
         }
@@ -278,5 +288,9 @@ def _features(
     return terms, *np.divmod(keys, max(1, len(terms))), np.log2(1 + counts)
 
 
+def _log_lengths(texts: pa.Array) -> np.ndarray:
+    return np.log1p(pc.utf8_length(texts).to_numpy() / _PARAGRAPH_CHARACTERS)
+
+
 def _chance(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
