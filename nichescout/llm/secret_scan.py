@@ -40,8 +40,10 @@ class RandomnessModel:
 
     def bits_per_character(self, token: Column) -> Column:
         """The mean log-likelihood ratio of a token, positive if it looks random; null if empty."""
-        ratios = constant(self.log_ratios, "array<double>")
-        total = F.aggregate(_steps(token), F.lit(0.0), lambda bits, step: bits + ratios[step])
+        total = let(
+            constant(self.log_ratios, "array<double>"),
+            lambda ratios: F.aggregate(_steps(token), F.lit(0.0), lambda bits, n: bits + ratios[n]),
+        )
         return F.try_divide(total, F.length(token))
 
 

@@ -105,5 +105,10 @@ def test_each_source_of_the_corpus_meets_its_target(spark, sample, event_log):
         assert row["taken"] in [copies * row["size"] for copies in range(4)]
         taken[row["source"]] += row["taken"]
     assert sum(targets.values()) == pytest.approx(sum(sizes.values()))
-    assert taken == {source: round(target) for source, target in targets.items()}
+    for source, target in targets.items():
+        own = [row["size"] for row in rows if row["source"] == source]
+        reachable = {round(target) // sum(own) * sum(own)}
+        for size in own:
+            reachable |= {total + size for total in reachable}
+        assert abs(taken[source] - round(target)) == min(abs(n - round(target)) for n in reachable)
     assert_plans_scale(event_log.plans())

@@ -115,6 +115,9 @@ def test_no_personal_value_of_the_corpus_survives(spark, sample, event_log):
     originals = dict(stored_rows(sample, "documents", "doc_id", "text"))
     for doc_id, text, n_replaced in result.collect():
         values = re.findall(personal, originals[doc_id])
+        for number in [value for value in values if value.isdigit() and not passes_luhn(value)]:
+            assert number in text
+            values.remove(number)
         assert n_replaced == len(values) and not any(value in text for value in values)
         assert re.sub(personal, "", text) == re.sub(personal, "", originals[doc_id])
     restored = pseudonymise(result, KEY, undo=True).select("doc_id", "text")

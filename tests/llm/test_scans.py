@@ -17,6 +17,7 @@ from nichescout.llm.licenses import find_licenses
 from nichescout.llm.queries import license_report, secret_report
 from nichescout.llm.secret_scan import find_secrets, labelled_tokens, train_randomness
 from nichescout.sources.literals import literal_rows
+from nichescout.sources.scratch import materialize
 from tests.event_log import plan_nodes
 from tests.llm.corpus_helpers import ascii_lower, documents_of, made_up_text, stored_rows, tuples_of
 
@@ -149,7 +150,7 @@ def test_unseen_keys_look_random_and_the_corpus_words_do_not(spark, sample, larg
     words = [word for text in texts for word in re.findall(r"\b(?!AKIA)[A-Za-z]{14,}\b", text)]
 
     def share_reported(tokens):
-        spans = find_secrets(documents_of(spark, tokens), model, min_length=14)
+        spans = find_secrets(materialize(documents_of(spark, tokens)), model, min_length=14)
         return spans.filter(F.array_contains("spans.kind", "random")).count() / len(tokens)
 
     assert share_reported(keys) > 0.99 and share_reported(words) < 0.001
