@@ -2,6 +2,7 @@
 
 import json
 import re
+from pathlib import Path
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -9,9 +10,10 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 class EventLog:
     """The session's events from the moment that this object is made."""
 
-    def __init__(self, spark, folder):
+    def __init__(self, spark):
         self.spark = spark
-        [self.path] = folder.glob("local-*")
+        folder = Path(spark.conf.get("spark.eventLog.dir"))
+        [self.path] = folder.glob(f"{spark.sparkContext.applicationId}*")
         self.start = self._size()
 
     def plans_by_tags(self):

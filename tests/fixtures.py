@@ -12,12 +12,7 @@ from tests.planted import write_planted_catalogue
 
 
 @pytest.fixture(scope="session")
-def event_folder(tmp_path_factory):
-    return tmp_path_factory.mktemp("events")
-
-
-@pytest.fixture(scope="session")
-def spark(tmp_path_factory, event_folder):
+def spark(tmp_path_factory):
     session = build_session(
         "local[4]",
         {
@@ -26,9 +21,10 @@ def spark(tmp_path_factory, event_folder):
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.eventLog.enabled": "true",
-            "spark.eventLog.dir": str(event_folder),
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
             "spark.eventLog.compress": "false",
             "spark.eventLog.rolling.enabled": "false",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.ui.explainMode": "simple",
             # Far from UTC and off the full hour, to expose any use of the session's zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -40,21 +36,28 @@ def spark(tmp_path_factory, event_folder):
 
 
 @pytest.fixture(scope="session")
-def sample():
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample(samples):
     """A folder with a catalogue of about 1,400 games and its feeds."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(samples, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def small_sample():
+def small_sample(samples):
     """A folder with a catalogue of about 140 games and its feeds."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(samples, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def large_sample():
+def large_sample(samples):
     """A folder with a catalogue of about 14,000 games and its feeds."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return os.path.join(samples, "sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -69,9 +72,9 @@ def catalogue(request):
 
 
 @pytest.fixture
-def event_log(spark, event_folder):
+def event_log(spark):
     """What Spark has run since the test began."""
-    return EventLog(spark, event_folder)
+    return EventLog(spark)
 
 
 @pytest.fixture

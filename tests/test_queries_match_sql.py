@@ -106,9 +106,9 @@ QUERIES_WITH_SQL = {
 
 
 @pytest.fixture(scope="module")
-def runs(spark, sample, large_sample, event_folder):
+def runs(spark, sample, large_sample):
     """Every query's future result, and the plans that it ran. Several run at a time, for speed."""
-    event_log = EventLog(spark, event_folder)
+    event_log = EventLog(spark)
 
     def run(query):
         spark.sparkContext.clearJobTags()
