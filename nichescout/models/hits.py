@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nichescout.catalogue import paid, tag_sets, with_financials, with_tags
+from nichescout.operators.clustering import WHOLE_VOCABULARY
 from nichescout.rules import HIT_OWNERS, RECENT_FROM
 from nichescout.sources.literals import literal_rows
 from nichescout.sources.scratch import materialize_measured
@@ -50,7 +51,9 @@ def hit_probabilities(
         return recent.select("app_id", "is_hit", F.lit(rate).alias("hit_probability"))
 
     stages = [
-        CountVectorizer(inputCol="tags", outputCol="has_tag", binary=True),
+        CountVectorizer(
+            inputCol="tags", outputCol="has_tag", binary=True, vocabSize=WHOLE_VOCABULARY
+        ),
         VectorAssembler(inputCols=["has_tag", "log_price", "indie"], outputCol="features"),
         LogisticRegression(
             regParam=PRIOR_STRENGTH / seen["games"], standardization=False, tol=1e-4
@@ -62,7 +65,7 @@ def hit_probabilities(
 
 
 def _predict(games: DataFrame, vocabulary: list[str], model: LogisticRegressionModel) -> DataFrame:
-    """Apply the coefficients as a join. There are at most 262,144, the vocabulary's limit.
+    """Apply the coefficients as a join.
 
     The model's own `transform` would send its training summary, and with it the session, to the
     tasks. In Spark 4.1 that fails once the session has observed any metrics.
@@ -79,7 +82,7 @@ def _predict(games: DataFrame, vocabulary: list[str], model: LogisticRegressionM
     )
     return (
         games.withColumn("tag", F.explode_outer("tags"))
-        .join(F.broadcast(weights), "tag", "left")
+        .join(weights, "tag", "left")
         .groupBy("app_id", "is_hit", "log_price", "indie")
         .agg((1 / (1 + F.exp(-log_odds))).alias("hit_probability"))
         .drop("log_price", "indie")

@@ -40,8 +40,9 @@ def map_groups(
     """
     send_with_tasks(kernel)
 
-    def run(group: pa.Table) -> pa.Table:
-        return pa.concat_tables(map(pa.table, kernel(group, **arguments)))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in kernel(pa.Table.from_batches(batches), **arguments):
+            yield from pa.table(columns).to_batches()
 
     n_tasks = 4 * rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(n_tasks, *keys).groupBy(*keys).applyInArrow(run, schema)

@@ -3,6 +3,8 @@
 A set that is frequent overall is frequent in at least one part of the baskets. So each evenly
 sized part is mined alone, and whatever any of them finds is then counted in all of them. MLlib's
 FP-growth instead gives all baskets of an item to one task, which a tag on most games overwhelms.
+
+For counting, each portion of the candidates meets each part of the baskets in a task of its own.
 """
 
 from __future__ import annotations
@@ -10,23 +12,21 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import reduce
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nichescout.operators.blocks import by_length, encode_lists, map_blocks
+from nichescout.operators.blocks import by_length, encode_lists, map_groups
 from nichescout.sources.scratch import materialize_measured
 
 MAX_PART_ROWS = 100_000
 # In a part where fewer baskets make a set frequent, chance would propose too many.
 MIN_PART_SUPPORT = 50
-CANDIDATES_PER_BROADCAST = 500_000
+CANDIDATES_PER_PORTION = 100_000
 
 
 def frequent_itemsets(
@@ -35,52 +35,57 @@ def frequent_itemsets(
     items: str,
     n_baskets: int,
     min_count: int,
-    candidates_per_broadcast: int = CANDIDATES_PER_BROADCAST,
+    candidates_per_portion: int = CANDIDATES_PER_PORTION,
 ) -> DataFrame:
     """Each sorted `itemset` of two or more items that `n` >= `min_count` baskets contain.
 
     `baskets` is read several times, and has `n_baskets` rows with a unique `key`.
     """
-    context = baskets.sparkSession.sparkContext
+    n_cores = baskets.sparkSession.sparkContext.defaultParallelism
     n_parts = max(
-        math.ceil(n_baskets / MAX_PART_ROWS),
-        min(context.defaultParallelism, min_count // MIN_PART_SUPPORT),
-        1,
+        math.ceil(n_baskets / MAX_PART_ROWS), min(n_cores, min_count // MIN_PART_SUPPORT), 1
     )
-    parts = baskets.repartition(n_parts, key).select(F.col(items).alias("items"))
-    whole_part = 2 * MAX_PART_ROWS
-
-    share = Fraction(min_count, max(n_baskets, 1))
-    proposed = map_blocks(
-        parts, _frequent_in_part, "itemset array<string>", whole_part, share=share
+    # Where there are fewer parts than cores, several tasks share the work on each.
+    n_lanes = math.ceil(n_cores / n_parts)
+    parts = baskets.select(_dealt(key, n_parts).alias("part"), F.col(items).alias("items"))
+
+    proposed = map_groups(
+        parts.withColumn("lane", _each(n_lanes)),
+        ["part", "lane"],
+        _frequent_in_part,
+        "items array<string>",
+        share=Fraction(min_count, max(n_baskets, 1)),
+        n_lanes=n_lanes,
     )
     candidates, size = materialize_measured(proposed.distinct(), {"n": F.count("*")})
 
-    n_portions = max(math.ceil(size["n"] / candidates_per_broadcast), 1)
-    portion_of = F.pmod(F.hash("itemset"), F.lit(n_portions))
-    counts = (
-        map_blocks(
-            parts,
-            _count_in_part,
-            "itemset array<string>, n bigint",
-            whole_part,
-            candidates=context.broadcast(candidates.filter(portion_of == portion).toArrow()),
-        )
-        for portion in range(n_portions)
-    )
-    totals = reduce(DataFrame.union, counts).groupBy("itemset").agg(F.sum("n").alias("n"))
-    return totals.filter(F.col("n") >= min_count)
+    n_portions = max(math.ceil(size["n"] / candidates_per_portion), n_lanes)
+    portions = candidates.withColumn("portion", _dealt("items", n_portions))
+    asked = portions.withColumn("part", _each(n_parts)).withColumn("is_basket", F.lit(False))
+    held = parts.withColumn("portion", _each(n_portions)).withColumn("is_basket", F.lit(True))
+    schema = "itemset array<string>, n bigint"
+    counts = map_groups(asked.unionByName(held), ["part", "portion"], _count_in_part, schema)
+    return counts.groupBy("itemset").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
+
+
+def _dealt(column: str, n: int) -> Column:
+    return F.pmod(F.hash(column), F.lit(n))
+
+
+def _each(n: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
 
-def _frequent_in_part(part: pa.Table, share: Fraction) -> Iterator[dict]:
+def _frequent_in_part(part: pa.Table, share: Fraction, n_lanes: int) -> Iterator[dict]:
     """Grow sets depth first, rarest item first, by intersecting the bitmaps of their baskets."""
     items, codes, basket_of = encode_lists(part["items"])
     needed = math.ceil(share * part.num_rows)
     support = np.bincount(codes)
-    frequent = np.argsort(support)[np.count_nonzero(support < needed) :]
+    frequent = np.argsort(support, kind="stable")[np.count_nonzero(support < needed) :]
 
     def grow(stem: list[int], options: np.ndarray, bitmaps: np.ndarray) -> Iterator[list[int]]:
-        for index, option in enumerate(options[:-1].tolist()):
+        turns = slice(None) if stem else slice(part["lane"][0].as_py(), None, n_lanes)
+        for index, option in list(enumerate(options[:-1].tolist()))[turns]:
             joint = bitmaps[index + 1 :] & bitmaps[index]
             holds = np.bitwise_count(joint).sum(axis=1) >= needed
             further = options[index + 1 :][holds]
@@ -91,12 +96,14 @@ def _frequent_in_part(part: pa.Table, share: Fraction) -> Iterator[dict]:
     found = grow([], frequent, _bitmaps(frequent, codes, basket_of, part.num_rows))
     while some := list(islice(found, 50_000)):
         coded = pa.array(some)
-        yield {"itemset": pa.ListArray.from_arrays(coded.offsets, items.take(coded.values))}
+        yield {"items": pa.ListArray.from_arrays(coded.offsets, items.take(coded.values))}
 
 
-def _count_in_part(part: pa.Table, candidates: Broadcast) -> Iterator[dict]:
+def _count_in_part(tile: pa.Table) -> Iterator[dict]:
+    part, itemsets = tile.filter(tile["is_basket"]), tile.filter(~pc.field("is_basket"))["items"]
+    if not part.num_rows or not len(itemsets):
+        return
     items, codes, basket_of = encode_lists(part["items"])
-    itemsets = candidates.value["itemset"]
     wanted, members, _ = encode_lists(itemsets)
     # An item that this part lacks gets a code that no basket has.
     wanted_codes = pc.index_in(wanted, items).fill_null(len(items)).to_numpy()

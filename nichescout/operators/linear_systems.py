@@ -1,77 +1,77 @@
-"""Solving the sparse, symmetric, positive definite systems that pair counts lead to."""
+"""Solving the sparse, symmetric, positive definite systems that pair counts lead to.
+
+The method is conjugate gradients, with one join and one written state per step. The unknowns are
+dealt into blocks of bounded size, and each step also solves every block's own equations inside a
+task. That block-Jacobi preconditioner saves most of the steps, which are what costs time in Spark.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nichescout.sources.scratch import materialize_measured
+from nichescout.operators.blocks import map_groups
+from nichescout.sources.scratch import materialize, materialize_measured
 
-# A dense matrix of this many unknowns takes 32 MB.
-MAX_DIRECT_UNKNOWNS = 2_000
-MAX_STEPS = 1_000
+# The dense matrix of a block of this many unknowns takes 8 MB.
+BLOCK_UNKNOWNS = 1_000
+
+_VECTORS = ("value", "residual", "direction", "image")
+# The residual and the image after each block has been solved for them.
+_EASED = ("eased_residual", "eased_image")
 
 
 def solve(
-    system: DataFrame, max_direct: int = MAX_DIRECT_UNKNOWNS, tolerance: float = 1e-11
+    system: DataFrame, block_unknowns: int = BLOCK_UNKNOWNS, tolerance: float = 1e-11
 ) -> DataFrame:
     """The `value` of each unknown `item`.
 
     `system` holds one triangle of the matrix as `(item, partner, coefficient)`. Every unknown has
     a diagonal row, which also carries its equation's right-hand side as `constant`.
-
-    The unknowns are counted first. A small system is factorised directly, as MLlib does with its
-    normal equations; a larger one stays distributed and is solved by conjugate gradients.
     """
     system, size = materialize_measured(
         system.select("item", "partner", "coefficient", "constant"),
         {"unknowns": F.count_if(F.col("item") == F.col("partner"))},
     )
-    if size["unknowns"] <= max_direct:
-        return _solve_directly(system)
-    return _conjugate_gradients(system, tolerance)
+    mirrored = system.filter("item <> partner").select("partner", "item", "coefficient")
+    matrix = system.drop("constant").union(mirrored)
 
+    def block_of(name: str) -> Column:
+        return F.pmod(F.hash(name), F.lit(max(1, math.ceil(size["unknowns"] / block_unknowns))))
 
-def _solve_directly(system: DataFrame) -> DataFrame:
-    entries = system.toArrow()
-    diagonal = entries.filter(pc.field("item") == pc.field("partner")).sort_by("item")
-    items = diagonal["item"].combine_chunks()
-    rows, columns = (pc.index_in(entries[side], items).to_numpy() for side in ("item", "partner"))
-    matrix = np.zeros((len(items), len(items)))
-    matrix[rows, columns] = matrix[columns, rows] = entries["coefficient"].to_numpy()
-    values = np.linalg.solve(matrix, diagonal["constant"].to_numpy())
-    return system.sparkSession.createDataFrame(pa.table({"item": items, "value": values}))
-
-
-def _conjugate_gradients(system: DataFrame, tolerance: float) -> DataFrame:
-    """Diagonally preconditioned, with one join and one written state per step."""
-    mirrored = system.filter("item <> partner").selectExpr("partner", "item", "coefficient")
-    matrix = system.select("item", "partner", "coefficient").union(mirrored)
-    state = system.filter("item = partner").selectExpr(
-        "item",
-        "coefficient AS diagonal",
-        "0D AS value",
-        "double(constant) AS residual",
-        "constant / coefficient AS direction",
+    def eased(state: DataFrame) -> DataFrame:
+        inside = system.drop("constant").filter(block_of("item") == block_of("partner"))
+        rows = state.unionByName(inside, allowMissingColumns=True)
+        schema = ", ".join(["item string", *(f"{name} double" for name in _VECTORS + _EASED)])
+        return map_groups(rows.withColumn("block", block_of("item")), ["block"], _ease, schema)
+
+    start = system.filter("item = partner").selectExpr(
+        "item", "0D AS value", "double(constant) AS residual", "0D AS direction", "0D AS image"
     )
+    state = materialize(eased(start)).withColumn("direction", F.col("eased_residual"))
     # The inner products that give both the step length and the size of the next residual.
     products = {
-        "error": F.expr("sum(residual * residual / diagonal)"),
+        "error": F.expr("coalesce(sum(residual * eased_residual), 0)"),
         "curvature": F.expr("sum(direction * image)"),
-        "image_size": F.expr("sum(image * image / diagonal)"),
-        "overlap": F.expr("sum(residual * image / diagonal)"),
+        "image_size": F.expr("sum(image * eased_image)"),
+        "overlap": F.expr("sum(residual * eased_image)"),
     }
     goal = None
-    for _ in range(MAX_STEPS):
+    # Without rounding, as many steps as there are unknowns would always do.
+    for _ in range(10 * size["unknowns"] + 10):
+        state = state.drop("image", *_EASED)
         images = (
             matrix.join(state.selectExpr("item AS partner", "direction"), "partner")
             .groupBy("item")
             .agg(F.expr("sum(coefficient * direction) AS image"))
         )
-        state, sums = materialize_measured(state.join(images, "item"), products)
+        state, sums = materialize_measured(eased(state.join(images, "item")), products)
         error = sums["error"]
         goal = error * tolerance**2 if goal is None else goal
         if error <= goal:
@@ -79,12 +79,23 @@ def _conjugate_gradients(system: DataFrame, tolerance: float) -> DataFrame:
 
         step = error / sums["curvature"]
         next_error = max(error - 2 * step * sums["overlap"] + step**2 * sums["image_size"], 0.0)
-        residual = F.col("residual") - step * F.col("image")
+        next_eased = F.col("eased_residual") - step * F.col("eased_image")
         state = state.withColumns(
             {
                 "value": F.col("value") + step * F.col("direction"),
-                "residual": residual,
-                "direction": residual / F.col("diagonal") + next_error / error * F.col("direction"),
+                "residual": F.col("residual") - step * F.col("image"),
+                "direction": next_eased + next_error / error * F.col("direction"),
             }
-        ).drop("image")
-    raise ArithmeticError(f"The system did not converge in {MAX_STEPS} steps.")
+        )
+    raise ArithmeticError("The system is not positive definite.")
+
+
+def _ease(block: pa.Table) -> Iterator[dict]:
+    is_entry = pc.field("partner").is_valid()
+    entries, state = block.filter(is_entry), block.filter(~is_entry).sort_by("item")
+    items = state["item"].combine_chunks()
+    rows, columns = (pc.index_in(entries[side], items).to_numpy() for side in ("item", "partner"))
+    matrix = np.zeros((len(items), len(items)))
+    matrix[rows, columns] = matrix[columns, rows] = entries["coefficient"].to_numpy()
+    solved = np.linalg.solve(matrix, np.column_stack([state["residual"], state["image"]]))
+    yield {name: state[name] for name in ("item", *_VECTORS)} | dict(zip(_EASED, solved.T))

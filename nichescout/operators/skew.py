@@ -51,7 +51,8 @@ def salted_join(
 class Lookup:
     """A table of a few fixed-width columns, computed once and counted, to be joined to large ones.
 
-    It is broadcast if it has at most `MAX_BROADCAST_ROWS` rows. Otherwise both sides are shuffled.
+    It is broadcast if it has at most `MAX_BROADCAST_ROWS` rows, unless the session has broadcasts
+    switched off. Otherwise both sides are shuffled.
     """
 
     def __init__(self, rows: DataFrame) -> None:
@@ -62,7 +63,8 @@ class Lookup:
         self, rows: DataFrame, key: str, how: str = "inner", spread_by: str | None = None
     ) -> DataFrame:
         """`rows` joined to this table. If a key of `rows` can be hot, give `spread_by`."""
-        if self.n_rows <= MAX_BROADCAST_ROWS:
+        is_allowed = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+        if is_allowed and self.n_rows <= MAX_BROADCAST_ROWS:
             return rows.join(F.broadcast(self.rows), key, how)
         if spread_by:
             return salted_join(rows, self.rows, key, spread_by, how)

@@ -9,7 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from nichescout.catalogue import tag_sets
 from nichescout.models import forecast, hits, queries, regressions, segments, tagging
+from nichescout.operators.clustering import with_item_vectors
 from nichescout.scoring.plain_sql import CATALOG_WIDE
 from nichescout.sources.tables import read_tables
 from tests.helpers import (
@@ -134,7 +136,7 @@ def test_themes_recover_planted_topics_from_whole_texts(spark):
             reviews.append({"app_id": len(games), "positive_pct": rating})
             games.append({"app_id": len(games), "short_description": text})
     games = table(spark, "games", games)
-    assigned = segments.assign_themes(games, k=3)
+    assigned = segments.assign_themes(games)
     rated = segments.rate_themes(assigned, games, table(spark, "game_reviews", reviews))
     assert_rows(
         rated.select(F.sort_array("keywords"), "n_games", "avg_rating", "is_niche"),
@@ -211,3 +213,20 @@ def test_forecasts_stay_finite_and_do_not_see_the_test_week(spark):
     assert [row[:2] for row in predicted] == [(game, day) for game in (1, 2, 4) for day in week]
     assert all(0 <= level < math.inf for *_, level in predicted)
     assert [row[2] for row in forecasts(1_000_000)] == pytest.approx([row[2] for row in predicted])
+
+
+def test_the_rarest_of_very_many_tags_still_counts(spark):
+    n_common, n_misses = 2**18 + 10, 5000
+    # Each common tag is on two misses. The rare one is on the only hit, and on a recent game.
+    tags = spark.range(2 * n_common).selectExpr(f"id % {n_misses} AS app_id", "string(id DIV 2) tag")
+    tags = tags.union(table(spark, "game_tags", [(-1, "rare"), (-2, "rare")]))
+    [vector] = with_item_vectors(tag_sets(tags), "tags").filter("app_id = -1")[["vector"]].first()
+    assert (vector.size, vector.numNonzeros()) == (n_common + 1, 1)
+
+    games = [(n, "", RECENT if n < -1 else OLD, True, False, 1.0) for n in range(-3, n_misses)]
+    owners = [(n, 10**6 * (n < 0)) for n in range(-1, n_misses)]
+    chances = hits.hit_probabilities(
+        table(spark, "games", games), table(spark, "game_financials", owners), tags
+    )
+    (*_, without), (*_, with_rare_tag) = rows_of(chances)
+    assert with_rare_tag > 1.01 * without

@@ -1,5 +1,6 @@
 """The general operators against brute force, on random rows with hot keys, ties and extremes."""
 
+import math
 import random
 import statistics
 from collections import Counter, defaultdict
@@ -174,18 +175,27 @@ def test_cooccurrence_within_and_between_lists(spark, rng):
     assert cooccurrence(frame.filter("size(b) = 0"), "a", "b").isEmpty()
 
 
-@pytest.mark.parametrize("min_count, per_broadcast", [(8, 10_000), (160, 9)])
-def test_frequent_itemsets_in_one_part_and_in_several(spark, rng, min_count, per_broadcast):
+@pytest.mark.parametrize("min_count, per_portion", [(8, 10_000), (160, 9)])
+def test_frequent_itemsets_in_one_part_and_in_several(spark, rng, min_count, per_portion):
     baskets = random_baskets(rng, 4000) + [["p", "q", "r", "s", "t"]] * min_count
     baskets += [["u", "v"]] * (min_count - 1)
     counts = Counter(s for basket in baskets for k in range(2, 10) for s in combinations(basket, k))
     frame = literal_rows(spark, enumerate(baskets), "id int, items array<string>")
     assert_rows(
-        frequent_itemsets(frame, "id", "items", len(baskets), min_count, per_broadcast),
+        frequent_itemsets(frame, "id", "items", len(baskets), min_count, per_portion),
         [(list(itemset), n) for itemset, n in counts.items() if n >= min_count],
     )
 
 
+def test_every_subset_of_a_long_frequent_recipe_is_found(spark):
+    recipe = [f"tag {n:02d}" for n in range(17)]
+    baskets = [recipe] * 10 + [[f"other {n}", *recipe[:2]] for n in range(90)]
+    frame = literal_rows(spark, enumerate(baskets), "id int, items array<string>")
+    found = frequent_itemsets(frame, "id", "items", len(baskets), 10, 20_000)
+    by_size = [(size, 10, math.comb(17, size) - (size == 2)) for size in range(2, 18)]
+    assert_rows(found.groupBy(F.size("itemset"), "n").count(), [(2, 100, 1), *by_size])
+
+
 def test_components_of_a_long_chain_a_hub_and_loners(spark):
     chain, spokes = [f"chain {i:04d}" for i in range(600)], [f"spoke {i}" for i in range(300)]
     links = [*pairwise(chain), *(("", spoke) for spoke in spokes), "xx", "yY", "Yy"]
@@ -194,8 +204,8 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark):
     assert sorted(found) == [["", *sorted(spokes)], ["Y", "y"], chain, ["x"]]
 
 
-@pytest.mark.parametrize("max_direct", [100, 0])
-def test_direct_and_distributed_solutions(spark, max_direct):
+@pytest.mark.parametrize("block_unknowns", [100, 4])
+def test_systems_are_solved_in_one_block_and_in_several(spark, block_unknowns):
     random_numbers = np.random.default_rng(3)
     links = np.triu(random_numbers.random((12, 12)) * (random_numbers.random((12, 12)) < 0.4), 1)
     matrix = np.diag((links + links.T).sum(axis=1) + 0.1) - 0.85 * (links + links.T)
@@ -207,4 +217,4 @@ def test_direct_and_distributed_solutions(spark, max_direct):
         "item string, partner string, coefficient double, constant double",
     )
     expected = {str(i): value for i, value in enumerate(np.linalg.solve(matrix, constants))}
-    assert dict(rows_of(solve(system, max_direct))) == pytest.approx(expected, abs=1e-8)
+    assert dict(rows_of(solve(system, block_unknowns))) == pytest.approx(expected, abs=1e-8)
