@@ -22,8 +22,6 @@ Scheme = Callable[[np.ndarray], np.ndarray]
 BLOCK_ROWS = 10_000
 # Covering r differences takes 2^(r + 1) - 1 masks; beyond this the items are split into groups.
 MAX_COVERED_DIFFERENCES = 5
-# Roughly how similar two unrelated tag sets are.
-BACKGROUND_SIMILARITY = 0.12
 
 
 def covering_scheme(threshold: Fraction, largest_set: int) -> Scheme:
@@ -37,12 +35,11 @@ def covering_scheme(threshold: Fraction, largest_set: int) -> Scheme:
     return partial(_covering, threshold=threshold, largest_set=largest_set)
 
 
-def minhash_scheme(threshold: Fraction, n_sets: int, miss_rate: float) -> Scheme:
+def minhash_scheme(threshold: Fraction, band: int, miss_rate: float) -> Scheme:
     """MinHash bands that miss a pair right at the threshold with probability `miss_rate`.
 
-    Bands get longer with the number of sets, which keeps chance matches per set about constant.
+    A band has `band` hashes. Longer ones let fewer unrelated sets meet, and take more bands.
     """
-    band = max(round(math.log(max(n_sets, 1), 1 / BACKGROUND_SIMILARITY)), 3)
     band_miss_rate = 1 - float(threshold) ** band
     n_bands = math.ceil(math.log(miss_rate, band_miss_rate)) if band_miss_rate else 1
     multipliers = np.random.default_rng(0).integers(2**64, size=(n_bands, band), dtype=np.uint64)
@@ -50,29 +47,21 @@ def minhash_scheme(threshold: Fraction, n_sets: int, miss_rate: float) -> Scheme
 
 
 def sign_sets(sets: DataFrame, scheme: Scheme) -> DataFrame:
-    """One row per `set_id` and `signature`, with the set's `size` and a 128-bit sketch of it.
-
-    Each item flips one bit of the sketch, so two sets differ in at least as many items as their
-    sketches (`low`, `high`) differ in bits.
-    """
+    """One row per `set_id` and distinct `signature`."""
     hashed = sets.selectExpr("set_id", "transform(items, item -> xxhash64(item)) AS hashes")
-    schema = "set_id bigint, size int, low bigint, high bigint, signatures array<bigint>"
+    schema = "set_id bigint, signatures array<bigint>"
     signed = map_blocks(hashed, _sign, schema, BLOCK_ROWS, scheme=scheme)
-    return signed.withColumn("signature", F.explode("signatures")).drop("signatures")
+    return signed.select("set_id", F.explode(F.array_distinct("signatures")).alias("signature"))
 
 
 def _sign(block: pa.Table, scheme: Scheme) -> Iterator[dict]:
     set_ids = block["set_id"].to_numpy()
     elements = block["hashes"].combine_chunks().flatten().to_numpy().view(np.uint64)
     for rows, hashes in by_length(block["hashes"], elements):
-        bits, is_high = np.uint64(1) << (hashes >> 58), (hashes >> 57) & 1
         signatures = scheme(hashes).view(np.int64)
         offsets = np.arange(len(rows) + 1, dtype=np.int32) * signatures.shape[1]
         yield {
             "set_id": set_ids[rows],
-            "size": np.full(len(rows), hashes.shape[1], np.int32),
-            "low": np.bitwise_xor.reduce(bits * (1 - is_high), axis=1).view(np.int64),
-            "high": np.bitwise_xor.reduce(bits * is_high, axis=1).view(np.int64),
             "signatures": pa.ListArray.from_arrays(offsets, signatures.ravel()),
         }
 

@@ -1,8 +1,8 @@
 """A self-join of sets by Jaccard similarity.
 
-Sets meet by signature. Nearly every signature belongs to a handful of sets, which an ordinary join
-brings together. A family of near-copies crowds its signatures instead; those sets are cut into
-tiles, and each tile is compared inside one task, which emits only the pairs that are asked for.
+Sets meet by signature. The sets of a signature are cut into tiles, mostly a single one, and each
+tile is compared inside one task, which emits only the pairs that are asked for. Similar sets share
+many signatures, so of the signatures that have the very same sets only one is used.
 """
 
 from __future__ import annotations
@@ -12,18 +12,15 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nichescout.operators.blocks import encode_lists, map_groups
 from nichescout.operators.signatures import Scheme, sign_sets
-from nichescout.sources.scratch import materialize_measured
+from nichescout.operators.skew import Lookup
 
-# A signature of more sets than this is crowded. A tile has about `TILE_ROWS` sets per side.
-CROWD_ROWS = 200
+# A tile has about this many sets per side.
 TILE_ROWS = 2_000
-# How many of a barely crowded signature's sets are looked at to notice it.
-_PROBES_PER_CROWD = 5
 
 _PAIR = "set_a bigint, set_b bigint, n_shared int, similarity double"
 
@@ -33,7 +30,6 @@ def similar_pairs(
     threshold: Fraction,
     scheme: Scheme,
     nearest: int | None = None,
-    crowd_rows: int = CROWD_ROWS,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """`set_a` < `set_b`, `n_shared` and `similarity` of the similar sets that share a signature.
@@ -43,72 +39,24 @@ def similar_pairs(
     similar ones, or equally similar ones with a smaller id.
     """
     signed = sign_sets(sets, scheme)
-    crowded = _crowded_signatures(sets, scheme, crowd_rows, tile_rows)
-    if crowded is None:
-        return _joined_pairs(sets, signed, threshold)
-    joined = _joined_pairs(sets, signed.join(crowded, "signature", "left_anti"), threshold)
-    tiled = _tiled_pairs(sets, signed.join(crowded, "signature"), threshold, nearest)
-    return joined.union(tiled).distinct()
+    # Two sums of hashes stand for a signature's sets, without gathering those in one place.
+    prints = [F.bit_xor(F.xxhash64(F.lit(n), "set_id")).alias(f"print_{n}") for n in range(2)]
+    shared = signed.groupBy("signature").agg(F.count("*").alias("n"), *prints).filter("n > 1")
+    distinct = shared.groupBy("n", "print_0", "print_1").agg(F.min("signature").alias("signature"))
+    used = Lookup(distinct.select("signature", F.ceil(F.col("n") / tile_rows).alias("n_strips")))
 
-
-def _crowded_signatures(
-    sets: DataFrame, scheme: Scheme, crowd_rows: int, tile_rows: int
-) -> DataFrame | None:
-    """The crowded signatures with the `n_strips` to cut their sets into, if there are any.
-
-    The estimate only decides how the work is divided: every set is compared either way.
-    """
-    fraction = min(_PROBES_PER_CROWD / crowd_rows, 1.0)
-    probed = sign_sets(sets.sample(fraction, seed=0), scheme).groupBy("signature").count()
-    estimate = F.col("count") / fraction
-    n_strips = F.ceil(estimate / tile_rows).cast("int").alias("n_strips")
-    crowded, size = materialize_measured(
-        probed.filter(estimate > crowd_rows).select("signature", n_strips), {"n": F.count("*")}
-    )
-    return crowded if size["n"] else None
-
-
-def _joined_pairs(sets: DataFrame, signed: DataFrame, threshold: Fraction) -> DataFrame:
-    """The join condition compares sketches, so that chance meetings are never emitted."""
-    differences = F.expr("bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high)")
-    may_match = _is_similar(F.expr("a.size + b.size"), differences, threshold)
-    # Size estimates do not see how many signatures a set has, and would invite a broadcast.
-    meetings = signed.hint("merge").alias("a").join(signed.alias("b"), "signature")
-    candidates = meetings.filter(F.expr("a.set_id < b.set_id") & may_match)
-
-    sizes = F.size("items_a") + F.size("items_b")
-    shared = F.col("n_shared")
-    return (
-        candidates.selectExpr("a.set_id AS set_a", "b.set_id AS set_b")
-        .distinct()
-        .join(sets.selectExpr("set_id AS set_a", "items AS items_a"), "set_a")
-        .join(sets.selectExpr("set_id AS set_b", "items AS items_b"), "set_b")
-        .withColumn("n_shared", F.size(F.array_intersect("items_a", "items_b")))
-        .filter(_is_similar(sizes, sizes - 2 * shared, threshold))
-        .select("set_a", "set_b", "n_shared", (shared / (sizes - shared)).alias("similarity"))
-    )
-
-
-def _is_similar(sizes: Column, differences: Column, threshold: Fraction) -> Column:
-    """Whether sets of this summed size, differing in so many items, reach the threshold exactly."""
-    allowed = (1 - threshold) / (1 + threshold)
-    part, whole = differences.cast("bigint"), sizes.cast("bigint")
-    return part * allowed.denominator <= whole * allowed.numerator
-
-
-def _tiled_pairs(
-    sets: DataFrame, signed: DataFrame, threshold: Fraction, nearest: int | None
-) -> DataFrame:
-    """A tile is a pair of strips, so a set goes to as many tiles as its signature has strips."""
+    # A tile is a pair of strips, so a set goes to as many tiles as its signature has strips.
     tile = ["signature", "row", "column"]
     members = (
-        signed.join(sets.select("set_id", "items"), "set_id")
+        used.join_to(signed, "signature", spread_by="set_id")
+        .join(sets.select("set_id", "items"), "set_id")
         .withColumn("strip", F.pmod(F.hash("set_id"), "n_strips"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_strips") - 1)))
         .withColumns({"row": F.least("strip", "other"), "column": F.greatest("strip", "other")})
         .select(*tile, "strip", "set_id", "items")
     )
-    return map_groups(members, tile, _pairs_in_tile, _PAIR, threshold=threshold, nearest=nearest)
+    pairs = map_groups(members, tile, _pairs_in_tile, _PAIR, threshold=threshold, nearest=nearest)
+    return pairs.distinct()
 
 
 def _pairs_in_tile(tile: pa.Table, threshold: Fraction, nearest: int | None) -> Iterator[dict]:

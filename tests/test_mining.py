@@ -78,12 +78,12 @@ def nearest_partners(pairs, k):
     return [list(partners)[:k] for _, partners in groupby(ranked, key=lambda entry: entry[0])]
 
 
-@pytest.mark.parametrize("crowd_rows, tile_rows", [(1, 4), (4, 1000), (1000, 1000)])
-def test_tiles_and_the_plain_join_find_the_same_pairs(spark, families, crowd_rows, tile_rows):
+@pytest.mark.parametrize("tile_rows", [4, 1000])
+def test_tiles_of_any_size_find_all_pairs(spark, families, tile_rows):
     sets = dict(enumerate(map(set, sorted({tuple(sorted(tags)) for tags in families.values()}))))
     threshold = Fraction(4, 5)
     scheme = covering_scheme(threshold, largest_set=100)
-    pairs = similar_pairs(set_table(spark, sets), threshold, scheme, None, crowd_rows, tile_rows)
+    pairs = similar_pairs(set_table(spark, sets), threshold, scheme, None, tile_rows)
     assert_rows(pairs.drop("n_shared"), true_pairs(sets, threshold))
 
 
@@ -93,7 +93,7 @@ def test_near_copies_give_their_nearest_partners_without_all_their_pairs(spark):
     sets = {i: {*core, *extra} for i, extra in enumerate(random.Random(3).sample(extras, 600))}
     threshold = Fraction(4, 5)
     scheme = covering_scheme(threshold, largest_set=20)
-    pairs = similar_pairs(set_table(spark, sets), threshold, scheme, 3, crowd_rows=5, tile_rows=90)
+    pairs = similar_pairs(set_table(spark, sets), threshold, scheme, 3, tile_rows=90)
     found, true = rows_of(pairs.drop("n_shared")), true_pairs(sets, threshold)
     assert set(found) <= true and len(found) < len(true) / 5
     assert nearest_partners(found, 3) == nearest_partners(true, 3)
@@ -212,3 +212,14 @@ def test_company_families_count_each_game_once(spark):
     assert rows_of(networks.company_families(metadata)) == [
         ("", "", 1, 1), ("A", "A", 1, 1), ("a", "a", 3, 4), ("b", "a", 3, 4), ("c", "a", 3, 4)
     ]
+
+
+@pytest.mark.parametrize("band", [4, competitors.BAND_LENGTH, 11])
+def test_recall_at_the_threshold_holds_for_any_band_length(spark, band):
+    rng, sets = random.Random(band), {}
+    for pair in range(300):
+        tags = [f"tag {n}" for n in rng.sample(range(400), 20)]
+        sets[2 * pair], sets[2 * pair + 1] = tags[:17], tags[3:]
+    games = table(spark, "games", [(game,) for game in sets])
+    found = set(rows_of(competitors.similar_games(games, tag_table(spark, sets), band=band)))
+    assert found <= {(game, game + 1, 0.7) for game in range(0, 600, 2)} and len(found) >= 290
