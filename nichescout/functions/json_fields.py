@@ -59,6 +59,21 @@ def number(path: str, absent: float | None = None) -> Field:
     return _scalar(path, "double", lambda kind: ~kind.isin("STRING", "BOOLEAN"), absent)
 
 
+def number_in(path: str, key: str, blank: float) -> Field:
+    """The number under `key` in a JSON object, or null if either is of another type.
+
+    `blank` stands in for a missing key, and for an object that is absent, null, false, 0, "" or [].
+    """
+
+    def read(json: Json) -> Column:
+        is_object = json.get(path, _IGNORED).isNotNull()
+        spelt = F.coalesce(F.to_json(json.get(path, "variant")), F.lit("null"))
+        is_blank = spelt.isin("null", "false", '""', "[]") | (spelt.try_cast("double") == 0)
+        return F.when(is_object, number(f"{path}.{key}", blank)(json)).when(is_blank, blank)
+
+    return read
+
+
 def members(path: str) -> Field:
     """A JSON object whose keys are data, as a map to VARIANTs."""
     return lambda json: json.get(path, "map<string, variant>")

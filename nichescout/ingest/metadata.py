@@ -9,22 +9,36 @@ from pyspark.sql import functions as F
 
 from nichescout.catalogue import games_without
 from nichescout.operators.merges import earliest_per_key
-from nichescout.operators.skew import salted_join
+from nichescout.operators.skew import Lookup, salted_join
 from nichescout.schemas import ANSWER_ORDER, COLUMNS
-from nichescout.sources.feeds import decode, read_feed
+from nichescout.sources.deliveries import next_delivery
+from nichescout.sources.feeds import decode
 from nichescout.sources.payloads import METADATA_HIT
+from nichescout.sources.scratch import materialize
 from nichescout.sources.tables import TableFolder
 
 log = logging.getLogger(__name__)
 
 
-def load_metadata(spark: SparkSession, source: str, target: str) -> dict[str, int]:
-    """Add metadata for the games that have none and whose name has a hit."""
+def load_metadata(
+    spark: SparkSession, source: str, target: str, provisional: bool = False
+) -> dict[str, int]:
+    """Add metadata for the games that have none and whose name has a newly landed hit.
+
+    Only answers for those names are parsed. A provisional load leaves all lookups pending: a name
+    may be out of date, and what is written here is never corrected.
+    """
     tables = TableFolder(spark, target, seed=source)
-    pending = pending_enrichment(tables.read("games"), tables.read("game_metadata"))
-    hits = metadata_flatten(read_feed(spark, source, "metadata_responses")).drop("hit_name")
-    found = name_lookup(pending, hits).select(*COLUMNS["game_metadata"])
-    added = tables.append("game_metadata", found)
+    delivery = next_delivery(
+        tables, source, "metadata_responses", "game_metadata", provisional=provisional
+    )
+    waiting = pending_enrichment(tables.read("games"), tables.read("game_metadata"))
+    pending = materialize(waiting.filter(F.lit(not provisional)))
+    names = Lookup(pending.select(F.xxhash64("name").alias("name_hash")).distinct())
+    answers = delivery.answers.withColumn("name_hash", F.xxhash64("request_key"))
+    hits = metadata_flatten(names.join_to(answers, "name_hash", "left_semi", "response_id"))
+    found = name_lookup(pending, hits.drop("hit_name")).select(*COLUMNS["game_metadata"])
+    added = tables.append("game_metadata", found, receipt=delivery.receipt)
     log.info("Added metadata of %d games", added)
     return {"metadata_added": added}
 
@@ -55,9 +69,7 @@ def name_lookup(games: DataFrame, hits: DataFrame) -> DataFrame:
     """Each game with the earliest hit for exactly its name. Games of one name share that hit."""
     by_name = hits.withColumnRenamed("request_key", "name")
     earliest = earliest_per_key(by_name, ["name"], ANSWER_ORDER)
-    # When the names are few enough to broadcast, Spark applies this filter before parsing.
-    wanted = earliest.join(games.select("name").distinct(), "name", "left_semi")
-    return salted_join(games, wanted, "name", spread_by="app_id")
+    return salted_join(games, earliest, "name", spread_by="app_id")
 
 
 def match_audit(games: DataFrame, responses: DataFrame) -> DataFrame:

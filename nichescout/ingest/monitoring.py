@@ -12,7 +12,7 @@ from nichescout.functions.instants import utc_date
 from nichescout.ingest.player_counts import polls
 from nichescout.ingest.reviews import has_review_summary
 from nichescout.schemas import FEED_REQUESTS
-from nichescout.sources.feeds import decode
+from nichescout.sources.feeds import decode, may_exceed_parser
 from nichescout.sources.payloads import ANY_ANSWER, OWNERSHIP_ANSWER, REVIEW_ANSWER
 
 
@@ -62,6 +62,30 @@ def daily_health(feeds: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def parser_refusals(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Per feed: its rows, its longest body, and the bodies that may have been too much to parse.
+
+    `n_extreme` bodies come near a limit of the parser, and `n_refused` of them could not be read.
+    The loads take those for broken, so a count above 0 calls for a look, at `first_refused_id`.
+    """
+
+    def counted(name: str, responses: DataFrame) -> DataFrame:
+        marked = responses.withColumns(
+            {"n_bytes": F.octet_length("body"), "is_extreme": may_exceed_parser()}
+        ).withColumn("body", F.when(F.col("is_extreme"), F.col("body")))
+        is_refused = F.col("is_extreme") & ~F.col("is_well_formed")
+        return decode(marked, ANY_ANSWER).agg(
+            F.lit(name).alias("feed"),
+            F.count("*").alias("n_rows"),
+            F.max("n_bytes").cast("bigint").alias("max_body_bytes"),
+            F.count_if("is_extreme").alias("n_extreme"),
+            F.count_if(is_refused).alias("n_refused"),
+            F.min(F.when(is_refused, F.col("response_id"))).alias("first_refused_id"),
+        )
+
+    return reduce(DataFrame.union, (counted(*feed) for feed in feeds.items()))
+
+
 def _deliveries(name: str, responses: DataFrame) -> DataFrame:
     request_column, _ = FEED_REQUESTS[name]
     marked = responses.withColumn("has_body", F.coalesce(F.col("body") != "", F.lit(False)))

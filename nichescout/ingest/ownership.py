@@ -13,13 +13,15 @@ from nichescout.operators.merges import (
     count_outcomes,
     latest_per_key,
     missing_rows,
+    not_outdated,
     replace_by_key,
     upsert,
 )
-from nichescout.schemas import ANSWER_ORDER
+from nichescout.schemas import ANSWER_ORDER, ANSWER_STAMP
+from nichescout.sources.deliveries import next_delivery
 from nichescout.sources.feeds import decode, read_feed
 from nichescout.sources.payloads import OWNERSHIP_ANSWER
-from nichescout.sources.scratch import materialize_measured, measured
+from nichescout.sources.scratch import materialize, materialize_measured, measured
 from nichescout.sources.tables import TableFolder
 
 log = logging.getLogger(__name__)
@@ -32,21 +34,30 @@ REFRESH_OUTCOME = {"outcome": "string"}
 _OWNER_RANGE = r"(?U)^\s*([+-]?[0-9]+)\s*\.\.\s*([+-]?[0-9]+)\s*(?:\.\.|\z)"
 
 
-def load_ownership(spark: SparkSession, source: str, target: str) -> dict[str, int]:
-    """Add financials for games that have none, and replace the tag sets of answered games."""
+def load_ownership(
+    spark: SparkSession, source: str, target: str, provisional: bool = False
+) -> dict[str, int]:
+    """From newly landed answers, add financials for games without, and replace older tag sets."""
     tables = TableFolder(spark, target, seed=source)
-    games, financials, tags = map(tables.read, ("games", "game_financials", "game_tags"))
+    names = "game_financials", "game_tags"
+    delivery = next_delivery(tables, source, "ownership_responses", *names, provisional=provisional)
     batch, counts = materialize_measured(
-        ownership_batch(read_feed(spark, source, "ownership_responses"), games),
+        ownership_batch(delivery.answers, tables.read("games")),
         {"tag_sets_replaced": F.count("tags")},
     )
-    added, _ = run_together(
-        spark,
-        [
-            lambda: tables.append("game_financials", new_financials(financials, batch)),
-            lambda: tables.replace("game_tags", replace_tag_sets(tags, batch)),
-        ],
-    )
+
+    def write_financials() -> int:
+        new = new_financials(tables.read("game_financials"), batch)
+        return tables.append("game_financials", new, receipt=delivery.receipt)
+
+    def write_tags() -> None:
+        tags, sets = tables.read("game_tags", extra=ANSWER_STAMP), batch
+        if delivery.n_before:
+            sets = materialize(not_outdated(tags, batch, "app_id", ANSWER_ORDER))
+        if delivery.n_files or not tables.has("game_tags"):
+            tables.replace("game_tags", replace_tag_sets(tags, sets), delivery.receipt)
+
+    added, _ = run_together(spark, [write_financials, write_tags])
     counts = {"financials_added": added, **counts}
     log.info("Ownership load: %s", counts)
     return counts
@@ -70,13 +81,13 @@ def refresh_financials(spark: SparkSession, source: str, target: str) -> dict[st
 
 
 def ownership_batch(responses: DataFrame, games: DataFrame) -> DataFrame:
-    """Per known game, the figures of its earliest answer and the `tags` of its latest with any."""
-    order = F.struct(*ANSWER_ORDER)
+    """Per known game, its earliest figures, and its latest `tags` with their answer's stamp."""
+    order, stamped = F.struct(*ANSWER_ORDER), F.struct("tags", *ANSWER_ORDER)
     reduced = ownership_answers(responses).groupBy("app_id").agg(
         F.min_by(F.struct(*FIGURES), order).alias("figures"),
-        F.max_by("tags", F.when(F.isnotnull("tags"), order)).alias("tags"),
+        F.max_by(stamped, F.when(F.isnotnull("tags"), order)).alias("latest"),
     )
-    return of_games(reduced, games).select("app_id", "figures.*", "tags")
+    return of_games(reduced, games).select("app_id", "figures.*", "latest.*")
 
 
 def new_financials(financials: DataFrame, batch: DataFrame) -> DataFrame:
@@ -90,8 +101,8 @@ def replace_tag_sets(tags: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def tags_explode(answers: DataFrame) -> DataFrame:
-    """One row per game and tag."""
-    return answers.select("app_id", F.explode("tags").alias("tag"))
+    """One row per game and tag, with the stamp of the answer."""
+    return answers.select("app_id", F.explode("tags").alias("tag"), *ANSWER_ORDER)
 
 
 def ownership_answers(responses: DataFrame) -> DataFrame:

@@ -71,7 +71,10 @@ SELECT DISTINCT response_id, request_key, fetched_at,
        list_contains({_each("entry", "$.data.categories", _LABEL)}
                      || {_each("entry", "$.data.genres", _LABEL)}, 'indie') AS is_indie,
        {_flag("entry", "$.data.is_free", absent="false")} AS is_free,
-       {_number("entry", "$.data.price_overview.final", absent="0")} / 100 AS price_usd,
+       CASE WHEN json_type(entry, '$.data.price_overview') = 'OBJECT'
+            THEN {_number("entry", "$.data.price_overview.final", absent="0")} / 100
+            WHEN coalesce(json_extract(entry, '$.data.price_overview')::VARCHAR, 'null')
+                 IN ('null', 'false', '0', '0.0', '""', '[]') THEN 0 END AS price_usd,
        {_integer("entry", "$.data.metacritic.score")} AS metacritic_score,
        {_text("entry", "$.data.short_description")} AS short_description
 FROM (
@@ -162,6 +165,7 @@ _HAS_REVIEWS = f"{_number('doc', '$.success')} = 1 AND {_is_filled('doc', '$.que
 REVIEW_ANSWERS = f"""
 SELECT app_id, fetched_at, response_id,
        {_integer("doc", "$.query_summary.total_reviews", absent="0")} AS total,
+       {_integer("doc", "$.query_summary.total_reviews")} AS stated_total,
        {_integer("doc", "$.query_summary.total_positive", absent="0")} AS positive,
        {_integer("doc", "$.query_summary.total_negative", absent="0")} AS negative,
        {_text("doc", "$.query_summary.review_score_desc")} AS description

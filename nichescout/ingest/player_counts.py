@@ -8,40 +8,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nichescout.concurrency import run_together
+from nichescout.functions.instants import utc_date
 from nichescout.operators.skew import hot_keys, salted_join
 from nichescout.schemas import ANSWER_ORDER
-from nichescout.sources.feeds import decode, read_feed
+from nichescout.sources.deliveries import next_delivery
+from nichescout.sources.feeds import decode
 from nichescout.sources.payloads import PLAYER_ANSWER, USUAL_PLAYER_ANSWER
-from nichescout.sources.tables import TableFolder, read_table
+from nichescout.sources.tables import TableFolder
 
 log = logging.getLogger(__name__)
 
+# The bookkeeping columns of an appended row: its answer, and how many files were loaded before it.
+READING_ORIGIN = {"response_id": "bigint", "n_files_before": "int"}
 
-def load_player_counts(spark: SparkSession, source: str, target: str) -> dict[str, int]:
-    """Append the landed readings of known games that no earlier load has appended.
 
-    Appended rows carry the `response_id` they came from, in the same write, so the table is its
-    own record of what has been loaded. A redelivered answer is one more landed row, and is
-    appended once more.
+def load_player_counts(
+    spark: SparkSession, source: str, target: str, provisional: bool = False
+) -> dict[str, int]:
+    """Append the newly landed readings of known games, in a folder per day.
+
+    A redelivered answer is one more landed row, and is appended once more. The stored series is
+    read only after a provisional load, for the rows which that one has appended already.
     """
     tables = TableFolder(spark, target, seed=source)
-    envelopes = read_table(spark, source, "player_responses")
-    hot, (first, last) = run_together(
-        spark,
-        [
-            lambda: hot_keys(envelopes, "app_id"),
-            lambda: envelopes.agg(F.min("response_id"), F.max("response_id")).collect()[0],
-        ],
+    delivery = next_delivery(
+        tables, source, "player_responses", "ccu_snapshots", provisional=provisional
     )
-    new = snapshots(read_feed(spark, source, "player_responses"), tables.read("games"), hot)
-
-    history = tables.read("ccu_snapshots", extra={"response_id": "bigint"})
-    loaded = history.filter(F.col("response_id").between(first, last))
-    if not loaded.isEmpty():
-        new = new.exceptAll(loaded.select(*new.columns))
-
-    added = tables.append("ccu_snapshots", new)
+    known = snapshots(delivery.answers, tables.read("games"), hot_keys(delivery.answers, "app_id"))
+    new = known.withColumn("n_files_before", F.lit(delivery.n_before))
+    if delivery.is_repeated:
+        history = tables.read("ccu_snapshots", extra=READING_ORIGIN)
+        new = new.exceptAll(history.filter(F.col("n_files_before") == delivery.n_before))
+
+    day = utc_date("collected_at")
+    added = tables.append("ccu_snapshots", new, receipt=delivery.receipt, day=day)
     log.info("Appended %d player counts", added)
     return {"readings_added": added}
 

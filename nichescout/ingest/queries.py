@@ -96,3 +96,8 @@ def enrichment_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def feed_health_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Redeliveries, missing bodies and broken JSON of each feed, day by day."""
     return monitoring.daily_health({name: read_feed(spark, folder, name) for name in FEEDS})
+
+
+def feed_parser_limits(spark: SparkSession, folder: str) -> DataFrame:
+    """The bodies of each feed that are too long or too deeply nested for the JSON parser."""
+    return monitoring.parser_refusals({name: read_feed(spark, folder, name) for name in FEEDS})

@@ -7,35 +7,45 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nichescout.catalogue import games_without, of_games
+from nichescout.catalogue import games_without
 from nichescout.functions.numbers import finite, fixed, is_finite, ratio
 from nichescout.operators.merges import earliest_per_key
+from nichescout.operators.skew import Lookup
 from nichescout.schemas import ANSWER_ORDER
-from nichescout.sources.feeds import decode, read_feed
+from nichescout.sources.deliveries import next_delivery
+from nichescout.sources.feeds import decode
 from nichescout.sources.payloads import REVIEW_ANSWER
 from nichescout.sources.tables import TableFolder
 
 log = logging.getLogger(__name__)
 
 
-def load_reviews(spark: SparkSession, source: str, target: str) -> dict[str, int]:
-    """Add review totals for the games that have none.
+def load_reviews(
+    spark: SparkSession, source: str, target: str, provisional: bool = False
+) -> dict[str, int]:
+    """From the newly landed answers, add review totals for the games that have none.
 
     Stored rows are written again only when they come from another folder, or when one of them
     holds a NaN or infinite rating, which becomes null.
     """
     tables = TableFolder(spark, target, seed=source)
     stored = tables.read("game_reviews")
-    new = new_reviews(stored, read_feed(spark, source, "review_responses"), tables.read("games"))
+    delivery = next_delivery(
+        tables, source, "review_responses", "game_reviews", provisional=provisional
+    )
+    new = new_reviews(stored, delivery.answers, tables.read("games"))
     is_sound = tables.has("game_reviews") and stored.filter(~is_finite("positive_pct")).isEmpty()
-    added = tables.append("game_reviews", new, to=None if is_sound else with_usable_ratings(stored))
+    mended = None if is_sound else with_usable_ratings(stored)
+    added = tables.append("game_reviews", new, to=mended, receipt=delivery.receipt)
     log.info("Added reviews of %d games", added)
     return {"reviews_added": added}
 
 
 def new_reviews(stored: DataFrame, responses: DataFrame, games: DataFrame) -> DataFrame:
-    """The rows that a load adds to `game_reviews`, where the first write wins."""
-    return of_games(earliest_reviews(responses), games_without(games, stored)).drop(*ANSWER_ORDER)
+    """The rows that a load adds to `game_reviews`. Only answers for games without are parsed."""
+    pending = Lookup(games_without(games, stored).select("app_id"))
+    wanted = pending.join_to(responses, "app_id", "left_semi", spread_by="response_id")
+    return earliest_reviews(wanted).drop(*ANSWER_ORDER)
 
 
 def with_usable_ratings(reviews: DataFrame) -> DataFrame:

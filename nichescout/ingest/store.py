@@ -11,8 +11,9 @@ from nichescout.concurrency import run_together
 from nichescout.functions.json_fields import Json, members
 from nichescout.functions.numbers import finite
 from nichescout.ingest.discovery import discover_apps
-from nichescout.operators.merges import latest_per_key, upsert
+from nichescout.operators.merges import latest_per_key, not_outdated, replace_by_key
 from nichescout.schemas import ANSWER_ORDER, ANSWER_STAMP
+from nichescout.sources.deliveries import next_delivery
 from nichescout.sources.feeds import decode, read_feed
 from nichescout.sources.payloads import STORE_ENTRY
 from nichescout.sources.scratch import materialize
@@ -29,24 +30,30 @@ RELEASE_DATE_FORMS = (
 
 
 def load_games(spark: SparkSession, source: str, target: str) -> dict[str, int]:
-    """Upsert the landed store answers of discovered apps; return the load's `ingest_outcomes`."""
+    """Upsert the newly landed store answers of discovered apps; return their `ingest_outcomes`.
+
+    An answer that lands late does not overwrite what a later one has put there.
+    """
     tables = TableFolder(spark, target, seed=source)
-    requests = materialize(landed_requests(spark, source))
-    games = tables.read("games", extra=ANSWER_STAMP)
-    _, outcomes = run_together(
-        spark,
-        [
-            lambda: tables.replace("games", upsert_games(games, requests)),
-            lambda: ingest_outcomes(requests).collect()[0].asDict(),
-        ],
-    )
+    delivery = next_delivery(tables, source, "store_responses", "games")
+    apps = discover_apps(read_feed(spark, source, "catalog_responses"))
+    requests = materialize(store_requests(apps, delivery.answers))
+
+    def write() -> None:
+        games, latest = tables.read("games", extra=ANSWER_STAMP), latest_games(requests)
+        if delivery.n_before:
+            latest = materialize(not_outdated(games, latest, "app_id", ANSWER_ORDER))
+        if delivery.n_files or not tables.has("games"):
+            tables.replace("games", _overwritten(games, latest), delivery.receipt)
+
+    _, outcomes = run_together(spark, [write, lambda: ingest_outcomes(requests).first().asDict()])
     log.info("Store load: %s", outcomes)
     return outcomes
 
 
 def upsert_games(games: DataFrame, requests: DataFrame) -> DataFrame:
     """`games` after a load. The latest answer overwrites a whole row, and no game is deleted."""
-    return upsert(with_usable_prices(games), latest_games(requests), ["app_id"])
+    return _overwritten(games, materialize(latest_games(requests)))
 
 
 def with_usable_prices(games: DataFrame) -> DataFrame:
@@ -124,6 +131,10 @@ def games_normalize(entries: DataFrame) -> DataFrame:
     )
 
 
+def _overwritten(games: DataFrame, latest: DataFrame) -> DataFrame:
+    return replace_by_key(with_usable_prices(games), latest, ["app_id"])
+
+
 def _requested_entry(body: Json) -> Json:
     return Json(F.try_element_at(members("$")(body), F.col("request_key")))
 

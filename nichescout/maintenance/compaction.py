@@ -7,16 +7,18 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from nichescout.concurrency import run_together
+from nichescout.functions.instants import utc_date
+from nichescout.ingest.player_counts import READING_ORIGIN
 from nichescout.schemas import ANSWER_STAMP
 from nichescout.sources.tables import TableFolder
 
 # The tables that are joined game by game, each with the bookkeeping columns that it must keep.
-# The player counts are left out: one game can have far more of them than a bucket should hold.
+# The player counts go by day instead: one game can have far more than a bucket should hold.
 _BUCKETED_TABLES = {
     "games": ANSWER_STAMP,
     "game_financials": {},
     "game_reviews": ANSWER_STAMP,
-    "game_tags": {},
+    "game_tags": ANSWER_STAMP,
     "game_metadata": {},
 }
 
@@ -24,7 +26,7 @@ _BUCKETED_TABLES = {
 def compact_tables(
     spark: SparkSession, source: str, target: str, n_buckets: int | None = None
 ) -> None:
-    """Fold each table's versions into one that is bucketed by game.
+    """Fold each table's versions into one that is bucketed by game, or sorted by time.
 
     Until the next load, scores, reports and models then join these tables without shuffling them.
     By default there is one bucket per shuffle partition.
@@ -35,4 +37,6 @@ def compact_tables(
         partial(tables.replace_in_buckets, name, tables.read(name, extra), n_buckets)
         for name, extra in _BUCKETED_TABLES.items()
     )
-    run_together(spark, rewrites)
+    series = tables.read("ccu_snapshots", READING_ORIGIN).orderBy("collected_at", "app_id")
+    by_day = partial(tables.replace, "ccu_snapshots", series, day=utc_date("collected_at"))
+    run_together(spark, [*rewrites, by_day])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nichescout.catalogue import FIGURE_TABLES
 from nichescout.models import forecast, hits, regressions, segments, tagging
-from nichescout.sources.tables import read_table, read_tables, read_texts
+from nichescout.sources.tables import read_table, read_tables
 
 
 def owners_from_reviews_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,14 +33,14 @@ def market_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def description_themes(spark: SparkSession, folder: str) -> DataFrame:
     """The themes of the descriptions by competition and reception: niches that no tag names yet."""
-    assigned = segments.assign_themes(read_texts(spark, folder, "games"))
+    assigned = segments.assign_themes(read_table(spark, folder, "games"))
     return segments.rate_themes(assigned, *read_tables(spark, folder, "games", "game_reviews"))
 
 
 def tag_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """Five tags for every new or untagged game, from its description and metadata."""
     metadata, tags = read_tables(spark, folder, "game_metadata", "game_tags")
-    return tagging.suggest_tags(read_texts(spark, folder, "games"), metadata, tags)
+    return tagging.suggest_tags(read_table(spark, folder, "games"), metadata, tags)
 
 
 def players_forecast(spark: SparkSession, folder: str) -> DataFrame:

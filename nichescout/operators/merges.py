@@ -66,6 +66,14 @@ def missing_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
     return batch.alias("new").join(stored.alias("old"), same_key, "left_anti")
 
 
+def not_outdated(stored: DataFrame, batch: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The batch rows that no stored row of their key follows by `order`, which may be null there."""
+    stamp = F.struct(*order)
+    newest = stored.dropna(subset=list(order)).groupBy(key).agg(F.max(stamp).alias("_newest"))
+    is_outdated = F.coalesce(F.col("_newest") > stamp, F.lit(False))
+    return batch.join(newest, key, "left").filter(~is_outdated).select(*batch.columns)
+
+
 def replace_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Swap all rows of the keys that occur in the batch for the batch's rows; others stay.
 

@@ -6,6 +6,8 @@ import logging
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +22,7 @@ from nichescout.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
 
-Stage = Callable[[SparkSession, str, str], Mapping[str, int]]
+Stage = Callable[..., Mapping[str, int]]
 
 # Games come first, so that those a refresh adds or renames are enriched by the same refresh.
 STAGES: Mapping[str, Stage] = {
@@ -31,6 +33,7 @@ STAGES: Mapping[str, Stage] = {
     "metadata": metadata.load_metadata,
     "scoring": run_scoring,
 }
+_ENRICHING_STAGES = ("ownership", "reviews", "player_counts", "metadata")
 
 
 @dataclass
@@ -49,20 +52,29 @@ class StageOutcome:
         return f"{self.stage} done in {self.seconds:.1f} s: {dict(self.counts)}"
 
 
+def merging_stages(at: datetime | None = None) -> Mapping[str, Stage]:
+    """The stages of a refresh that merges its scores, stamped `at`, into the stored ones."""
+    return {**STAGES, "scoring": partial(run_scoring, at=at, merge=True)}
+
+
 def run_refresh(
     spark: SparkSession, source: str, target: str, stages: Mapping[str, Stage] = STAGES
 ) -> list[StageOutcome]:
-    """Run the stages in order, each on the tables as the earlier ones left them.
+    """Run the stages in order, each on the newly landed files and the tables as they are by then.
 
     One broken feed should not hold up the others, so a failure is recorded and the refresh goes
-    on with that table's previous state. Every stage can be repeated: after a failure or a stop,
-    run the whole refresh again. `source` and `target` may be the same folder.
+    on with that table's previous state. After a failed games stage the other loads are provisional:
+    their files stay new, for the games that are still missing. After a failure or a stop, run the
+    whole refresh again. `source` and `target` may be the same folder.
     """
     outcomes = [StageOutcome(name) for name in stages]
     for outcome in outcomes:
-        started = time.monotonic()
+        started, stage = time.monotonic(), stages[outcome.stage]
+        games_are_behind = any(one.error for one in outcomes if one.stage == "games")
+        if games_are_behind and outcome.stage in _ENRICHING_STAGES:
+            stage = partial(stage, provisional=True)
         try:
-            outcome.counts = stages[outcome.stage](spark, source, target)
+            outcome.counts = stage(spark, source, target)
         except Exception as error:
             log.exception("Stage %s failed", outcome.stage)
             outcome.error = error

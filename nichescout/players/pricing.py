@@ -7,10 +7,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nichescout.catalogue import of_games
 from nichescout.functions.instants import HOUR, micros
 from nichescout.ingest.player_counts import readings
 from nichescout.ingest.store import game_details
+from nichescout.operators.skew import Lookup
 from nichescout.operators.timelines import totals_before, value_periods
 from nichescout.sources.feeds import read_feed
 from nichescout.sources.scratch import materialize
@@ -46,7 +46,10 @@ def player_lift(
 ) -> DataFrame:
     """Per cut: the readings within `reach` before it and from it on, and how the means compare."""
     cuts = materialize(cuts)
-    polled = readings(of_games(player_responses, cuts)).distinct()
+    # Polls are parsed before the join, so that no body is shuffled, and a hot game's are salted.
+    games = Lookup(cuts.select("app_id").distinct())
+    counts = readings(player_responses)
+    polled = games.join_to(counts, "app_id", "left_semi", spread_by="response_id").distinct()
     # Edge -1 opens the time before a cut, 0 is the cut itself, and 1 closes the time after it.
     edges = cuts.withColumn("edge", F.explode(F.lit([-1, 0, 1]))).withColumn(
         "fetched_at",

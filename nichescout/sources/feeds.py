@@ -3,24 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from secrets import token_hex
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nichescout.functions.json_fields import Field, Json
 from nichescout.schemas import FEEDS, ddl
-from nichescout.sources.files import spread_lone_file
 
 # Spark's parser stops after the first value and overlooks whatever follows it. So a body is parsed
-# as the first item of an array, and is whole only if this mark turns up as the second.
-_END_MARK = "end-7c1f09b2"
+# as the first item of an array, and is whole only if this mark turns up as the second. It is
+# drawn anew in each process, so no body can have been made to contain it.
+_END_MARK = token_hex(12)
+
+# Spark's parser refuses valid JSON with a longer string, key or number, or with deeper nesting. Its
+# parsed form has a size limit as well.
+_LONGEST_KEY, _LONGEST_NUMBER, _DEEPEST_NESTING = 50_000, 1_000, 1_000
+_LONGEST_BODY = 16 * 2**20
 
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """All answers that have landed, as a single file or anywhere in a folder."""
     path = f"{folder}/{name}.parquet"
-    answers = spark.read.schema(ddl(FEEDS[name])).parquet(path, recursiveFileLookup=True)
-    return spread_lone_file(answers, path)
+    return spark.read.schema(ddl(FEEDS[name])).parquet(path, recursiveFileLookup=True)
 
 
 def stream_feed(
@@ -33,8 +38,7 @@ def stream_feed(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The braces make the path a pattern, which a file stream also accepts for a single file.
-    answers = reader.parquet(f"{folder}/{{{name}.parquet}}", recursiveFileLookup=True)
-    return spread_lone_file(answers, f"{folder}/{name}.parquet")
+    return reader.parquet(f"{folder}/{{{name}.parquet}}", recursiveFileLookup=True)
 
 
 def decode(
@@ -62,3 +66,12 @@ def decode(
         .select(*envelope, parsed_once.alias("document"))
         .select(*envelope, *fields)
     )
+
+
+def may_exceed_parser(body: str = "body") -> Column:
+    """Whether a body is large enough in some way that `decode` could refuse it though it is valid."""
+    size = F.octet_length(body)
+    too_long = rf'(?<![\d.])[\d.]{{{_LONGEST_NUMBER}}}|"[^"]{{{_LONGEST_KEY},}}+"\s*:'
+    is_deep = F.regexp_count(body, F.lit(r"[\[{]")) >= _DEEPEST_NESTING
+    is_extreme = (size >= _LONGEST_BODY) | is_deep | F.col(body).rlike(too_long)
+    return (size >= min(_LONGEST_NUMBER, _DEEPEST_NESTING)) & is_extreme

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-
-# Text compresses so well that this much of a file already keeps a core busy for a while.
-_BYTES_PER_TEXT_TASK = 256 * 2**10
-_MAX_SPREAD_BYTES = 512 * 2**20
+from pyspark.sql import SparkSession
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -23,19 +20,54 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def spread_lone_file(rows: DataFrame, path: str) -> DataFrame:
-    """Prepare the rows of `path` for costly work on each, such as parsing their text.
+def data_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """The files that Spark would read at or below a path, by their relative name and size."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(f"There is nothing at {path}.")
+    root, listing, found = parent(absolute(spark, path)), system.listFiles(location, True), {}
+    while listing.hasNext():
+        status = listing.next()
+        file = status.getPath().toString()
+        name = file.removeprefix(root)
+        if not re.search(r"/[._]|\._COPYING_$", name):
+            found[f"{name} {status.getLen()}"] = re.sub(r"[][{}*?\\]", r"\\\g<0>", file)
+    return found
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, if there is one."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    stream = system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which must not exist yet."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
 
-    A lone, modest Parquet file has too few row groups to keep the cores busy, so its rows are
-    shared out by their first column. Anything larger is split well enough as it is.
-    """
-    spark = rows.sparkSession
+def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
-    size = system.getFileStatus(location).getLen() if system.isFile(location) else 0
-    n_tasks = min(size // _BYTES_PER_TEXT_TASK, spark.sparkContext.defaultParallelism)
-    if n_tasks > 1 and size < _MAX_SPREAD_BYTES:
-        return rows.repartition(n_tasks, rows.columns[0])
-    return rows
+    system.mkdirs(location)
+
+
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Give a file another name, which must not be taken."""
+    (system, location), (_, destination) = _locate(spark, path), _locate(spark, to)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(location, destination):
+        raise OSError(f"{path} could not be moved to {to}.")
 
 
 def touch(spark: SparkSession, path: str) -> None:

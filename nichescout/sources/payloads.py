@@ -9,6 +9,7 @@ from nichescout.functions.json_fields import (
     keys,
     members,
     number,
+    number_in,
     records,
     text,
     texts,
@@ -29,7 +30,7 @@ STORE_ENTRY = {
     "is_free": flag("$.data.is_free", absent=False),
     "short_description": text("$.data.short_description"),
     "release_text": text("$.data.release_date.date"),
-    "price_cents": number("$.data.price_overview.final", absent=0.0),
+    "price_cents": number_in("$.data.price_overview", "final", blank=0.0),
     "metacritic_score": int32("$.data.metacritic.score"),
     "categories": texts("$.data.categories", "description"),
     "genres": texts("$.data.genres", "description"),
@@ -52,6 +53,8 @@ REVIEW_ANSWER = {
     "negative_reviews": int32("$.query_summary.total_negative", absent=0),
     "review_score_desc": text("$.query_summary.review_score_desc"),
 }
+# For comparing answers, where a total that is left out must not pass for 0.
+STATED_REVIEW_TOTAL = {**REVIEW_ANSWER, "total_reviews": int32("$.query_summary.total_reviews")}
 
 PLAYER_ANSWER = {
     "result": number("$.response.result"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ from nichescout.sources import files
 from nichescout.sources.buckets import read_buckets, write_buckets
 from nichescout.sources.literals import literal_rows
 from nichescout.sources.scratch import measured, scratch_path
-from nichescout.sources.versions import complete_versions, kind_of, next_version, write_version
+from nichescout.sources.versions import complete_versions, fill_version, kind_of, next_version
 
 DAY_PARTITION = "day"
 
@@ -64,16 +65,34 @@ class TableFolder:
         except FileNotFoundError:
             return literal_rows(self.spark, [], ddl(COLUMNS[name]))
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return them as written."""
-        return self.spark.read.schema(rows.schema).parquet(self._write(name, rows.write, _WHOLE))
+    def receipt(self, name: str) -> dict:
+        """What the table's last load stored with it. Writes without a receipt carry it on."""
+        for root in filter(None, (self.root, self.seed)):
+            if versions := complete_versions(self.spark, f"{root}/{name}"):
+                return json.loads(files.read_text(self.spark, _receipt_path(versions[-1])) or "{}")
+            if self.has(name):
+                break
+        return {}
+
+    def replace(
+        self, name: str, rows: DataFrame, receipt: dict | None = None, day: Column | None = None
+    ) -> DataFrame:
+        """Make `rows` the whole table, perhaps in a folder per `day`; return them as written."""
+        path = self._write(name, _writer(rows, day), _WHOLE, receipt)
+        return self.spark.read.schema(rows.schema).parquet(path, recursiveFileLookup=True)
 
     def replace_in_buckets(self, name: str, rows: DataFrame, n_buckets: int) -> None:
         """Make `rows` the whole table, bucketed by game until rows are added to it."""
-        kind = f"{_WHOLE_IN_BUCKETS}{n_buckets}"
-        write_buckets(rows, next_version(self.spark, f"{self.root}/{name}", kind), n_buckets)
-
-    def append(self, name: str, rows: DataFrame, to: DataFrame | None = None) -> int:
+        write_buckets(rows, self._begin(name, f"{_WHOLE_IN_BUCKETS}{n_buckets}"), n_buckets)
+
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        to: DataFrame | None = None,
+        receipt: dict | None = None,
+        day: Column | None = None,
+    ) -> int:
         """Add rows and return how many they were. Those that `root` holds are not written again.
 
         Given `to`, the table's present rows are swapped for those in the same step.
@@ -82,9 +101,10 @@ class TableFolder:
         if to is None and self.seed and not self.has(name):
             to = self.read(name)
         if to is None:
-            self._write(name, added.write, _ADDED)
+            self._write(name, _writer(added, day), _ADDED, receipt)
         else:
-            self.replace(name, to.unionByName(added, allowMissingColumns=True))
+            whole = to.unionByName(added, allowMissingColumns=True)
+            self._write(name, _writer(whole, day), _WHOLE, receipt)
         return observation.get["n_rows"]
 
     def replace_days(self, name: str, rows: DataFrame, day: Column) -> None:
@@ -101,8 +121,18 @@ class TableFolder:
         versions = complete_versions(self.spark, f"{self.root}/{name}")
         return [version for version in versions if version not in in_use]
 
-    def _write(self, name: str, writer: DataFrameWriter, kind: str) -> str:
-        return write_version(self.spark, f"{self.root}/{name}", writer.format("parquet"), kind)
+    def _write(
+        self, name: str, writer: DataFrameWriter, kind: str, receipt: dict | None = None
+    ) -> str:
+        return fill_version(self._begin(name, kind, receipt), writer.format("parquet"))
+
+    def _begin(self, name: str, kind: str, receipt: dict | None = None) -> str:
+        """The next version's path. Its receipt is written first, and counts once it is complete."""
+        path = next_version(self.spark, f"{self.root}/{name}", kind)
+        if receipt := receipt or self.receipt(name):
+            files.make_folder(self.spark, path)
+            files.write_text(self.spark, _receipt_path(path), json.dumps(receipt))
+        return path
 
     def _paths(self, root: str, name: str) -> list[str]:
         added: list[str] = []
@@ -128,11 +158,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return TableFolder(spark, folder).read(name)
 
 
-def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """`read_table` for a job that works through texts, and so needs all cores from the start."""
-    return files.spread_lone_file(read_table(spark, folder, name), f"{folder}/{name}.parquet")
-
-
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Several tables of a folder, in the order of their names."""
     return [read_table(spark, folder, name) for name in names]
@@ -145,3 +170,11 @@ def run_into_scratch(
     target = scratch_path(spark, job.__name__)
     job(spark, source, target)
     return TableFolder(spark, target)
+
+
+def _writer(rows: DataFrame, day: Column | None) -> DataFrameWriter:
+    return rows.write if day is None else by_day(rows, day)
+
+
+def _receipt_path(version: str) -> str:
+    return f"{files.parent(version)}/.receipts/{files.base_name(version)}.json"

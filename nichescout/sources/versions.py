@@ -12,13 +12,19 @@ from pyspark.sql import DataFrameWriter, SparkSession
 from nichescout.sources import files
 
 _DIGITS = 9
-_NUMBERED = "[0-9]" * _DIGITS + "-*"
+NUMBER_PATTERN = "[0-9]" * _DIGITS
+_NUMBERED = f"{NUMBER_PATTERN}-*"
 
 
 def write_version(spark: SparkSession, folder: str, writer: DataFrameWriter, kind: str) -> str:
     """Run the write into the folder's next version, and return its path."""
-    path = next_version(spark, folder, kind)
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+    return fill_version(next_version(spark, folder, kind), writer)
+
+
+def fill_version(path: str, writer: DataFrameWriter) -> str:
+    """Run the write into a path from `next_version`, which may have been made already."""
+    marking = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    marking.mode("append").save(path)
     return path
 
 

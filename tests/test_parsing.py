@@ -111,6 +111,11 @@ def test_an_absent_price_is_zero_and_an_unusable_one_null(spark):
     absent = [{}, *({"price_overview": overview} for overview in (None, {}, {"initial": 5}))]
     assert store_column(spark, "price_usd", finals) == [19.99, 0.505, None, None, None]
     assert store_column(spark, "price_usd", absent) == [0, 0, 0, 0]
+    blank = [{"price_overview": overview} for overview in (False, 0, 0.0, "", [])]
+    assert store_column(spark, "price_usd", blank) == [0] * 5
+    mistyped = ["$9.99", "0", "null", 999, True, [{"final": 999}]]
+    prices = store_column(spark, "price_usd", [{"price_overview": value} for value in mistyped])
+    assert prices == [None] * 6
 
 
 def test_flags_and_mistyped_fields(spark):
@@ -158,7 +163,8 @@ def test_tags_are_the_distinct_keys_of_an_object(spark):
     ]
     parsed = ownership.ownership_answers(numbered(spark, "ownership_responses", bodies))
     assert parsed.count() == 4
-    assert rows_of(ownership.tags_explode(parsed)) == [(0, "2D"), (0, "Puzzle"), (0, 'café, "x" ')]
+    exploded = ownership.tags_explode(parsed)["app_id", "tag"]
+    assert rows_of(exploded) == [(0, "2D"), (0, "Puzzle"), (0, 'café, "x" ')]
 
 
 def test_review_counts_tell_absent_from_unusable(spark):
@@ -238,3 +244,16 @@ def test_match_audit_counts_code_points(spark):
     assert rows_of(audit.select("app_id", "edit_distance", "suspect")) == [
         (0, 0, False), (1, 2, False), (2, 2, True), (3, 0, False), (4, None, True)
     ]
+
+
+def test_a_body_cannot_close_the_frame_that_it_is_parsed_in(spark):
+    forged = json.dumps(player_answer(5)) + ',"end-7c1f09b2"]junk'
+    assert player_counts.readings(numbered(spark, "player_responses", [forged])).isEmpty()
+
+
+def test_valid_bodies_beyond_the_parsers_limits_are_counted(spark):
+    fine = ["{}", "{" + " " * 5000, None, json.dumps({"a": "x" * 10**6}), json.dumps([[]] * 2000)]
+    beyond = [{"a": "x" * 21_000_000}, {"k" * 60_000: 1}, "[" * 1100 + "]" * 1100, f"[{'9' * 1100}]"]
+    responses = numbered(spark, "player_responses", fine + beyond)
+    counted = monitoring.parser_refusals({"polls": responses})
+    assert rows_of(counted) == [("polls", 9, 21_000_009, 5, 4, 5)]
