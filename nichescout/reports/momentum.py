@@ -11,8 +11,10 @@ from nichescout.catalogue import of_games, tag_sets
 from nichescout.functions.instants import DAY, micros, micros_between
 from nichescout.functions.numbers import ratio
 from nichescout.ingest.ownership import ownership_batch
-from nichescout.ingest.reviews import review_answers
+from nichescout.ingest.reviews import has_review_summary
 from nichescout.schemas import ANSWER_ORDER
+from nichescout.sources.feeds import decode
+from nichescout.sources.payloads import STATED_REVIEW_TOTAL
 
 
 def tag_shifts(games: DataFrame, tags: DataFrame, ownership_responses: DataFrame) -> DataFrame:
@@ -39,10 +41,12 @@ def review_rates(
 ) -> DataFrame:
     """New reviews per day, the nearest thing to current sales, from a game's first and last answer.
 
-    A game needs two totals at least `min_span` apart. Withdrawn reviews can make a rate negative.
+    Only answers that state a total count, and a game needs two at least `min_span` apart.
+    Withdrawn reviews can make a rate negative.
     """
     answer = F.struct(*ANSWER_ORDER, "total_reviews")
-    counted = review_answers(review_responses).filter(F.isnotnull("total_reviews"))
+    decoded = decode(review_responses, STATED_REVIEW_TOTAL)
+    counted = decoded.filter(has_review_summary() & F.isnotnull("total_reviews"))
     ends = counted.groupBy("app_id").agg(F.min(answer).alias("first"), F.max(answer).alias("last"))
     span = micros_between("first.fetched_at", "last.fetched_at")
     added = F.expr("bigint(last.total_reviews) - first.total_reviews")

@@ -227,7 +227,7 @@ FROM (
     SELECT app_id, min(fetched_at) AS first_at, max(fetched_at) AS last_at,
            (epoch_us(last_at) - epoch_us(first_at)) / 86400e6 AS days,
            list(total ORDER BY fetched_at, response_id) AS totals
-    FROM ({REVIEW_ANSWERS}) WHERE total IS NOT NULL GROUP BY app_id
+    FROM ({REVIEW_ANSWERS}) WHERE stated_total IS NOT NULL GROUP BY app_id
 )
 WHERE days >= 1
 """
