@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from importlib import import_module
 from pathlib import Path
 
@@ -14,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nichescout.ingest.ownership import refresh_financials
 from nichescout.maintenance.compaction import compact_tables
-from nichescout.maintenance.export import export_tables
+from nichescout.maintenance.export import export_database, export_tables
 from nichescout.maintenance.migration import Store, migrate_tables
+from nichescout.maintenance.reconciliation import reconcile_tables
 from nichescout.maintenance.repair import repair_exports
 from nichescout.plans.dashboard import publish_reports
-from nichescout.plans.refresh import STAGES, run_refresh
+from nichescout.plans.refresh import STAGES, merging_stages, run_refresh
 from nichescout.players.history import write_daily_activity
 from nichescout.players.pricing import write_price_history
 from nichescout.scoring.browsing import MATCH_MODES, RankingFilter
@@ -97,7 +99,9 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(folder)
         return added
 
-    command("refresh", _refresh, "source", "target")
+    refresh = command("refresh", _refresh, "source", "target")
+    refresh.add_argument("--merge", action="store_true", help="merge into the stored scores")
+    refresh.add_argument("--at", type=datetime.fromisoformat, help="load time of merged scores")
     command("run", _run_job, "source", "target", choices=JOBS)
     stream = command("stream", _stream, "source", "target", choices=STREAMS)
     stream.add_argument("--files-per-batch", type=int)
@@ -106,7 +110,8 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql, "source")
     sql.add_argument("statement")
     sql.add_argument("--values", type=json.loads, help="values of its :parameters, as JSON")
-    for reading in (query, sql):
+    reconcile = command("reconcile", _reconcile, "source", "target")
+    for reading in (query, sql, reconcile):
         reading.add_argument("--csv", help="folder to write the whole result to")
         reading.add_argument("--show", type=int, default=20, help="rows to print otherwise")
 
@@ -118,16 +123,20 @@ def _parser() -> argparse.ArgumentParser:
     ranking.add_argument("--tag", action="append", default=[], help="required tag; can be repeated")
     ranking.add_argument("--match", choices=MATCH_MODES, default=standard.match)
     ranking.add_argument("--rows", type=int)
+    ranking.add_argument("--stored", action="store_true", help="read the stored scores")
 
     migrate = command("migrate", _migrate, "source", "target", "rejects")
-    for side in ("source", "target"):
-        migrate.add_argument(f"--{side}-properties", type=Path, help="JSON file of JDBC options")
+    export = command("export-database", _export_database, "source", "target")
+    for side, commands in (("source", (export,)), ("target", ())):
+        for one in (migrate, reconcile, *commands):
+            one.add_argument(f"--{side}-properties", type=Path, help="JSON file of JDBC options")
     return parser
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run all loads and the scoring. The exit status is 1 if a stage failed."""
-    outcomes = run_refresh(spark, options.source, options.target)
+    stages = merging_stages(options.at) if options.merge else STAGES
+    outcomes = run_refresh(spark, options.source, options.target, stages)
     print(*outcomes, sep="\n")
     return int(any(outcome.error for outcome in outcomes))
 
@@ -165,24 +174,36 @@ def _ranking(spark: SparkSession, options: argparse.Namespace) -> None:
         tuple(options.tag),
         options.match,
     )
-    export_ranking(spark, options.source, options.target, wanted, options.rows)
+    export_ranking(spark, options.source, options.target, wanted, options.rows, options.stored)
 
 
 def _migrate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy the stored tables between folders or JDBC URLs, keeping rejected rows in a folder."""
+    for account in migrate_tables(*_stores(spark, options), TableFolder(spark, options.rejects)):
+        print(json.dumps(account._asdict()))
 
-    def store(location: str, properties: Path | None) -> Store:
-        if not location.startswith("jdbc:"):
-            return TableFolder(spark, location)
-        return Database(spark, location, json.loads(properties.read_text()) if properties else {})
 
-    accounts = migrate_tables(
-        store(options.source, options.source_properties),
-        store(options.target, options.target_properties),
-        TableFolder(spark, options.rejects),
-    )
-    for account in accounts:
-        print(json.dumps(account._asdict()))
+def _reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List where the copy in a folder or at a JDBC URL differs from its source."""
+    _deliver(reconcile_tables(*_stores(spark, options)), options)
+
+
+def _export_database(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Export the stored tables at a JDBC URL as CSV."""
+    database = _database(spark, options.source, options.source_properties)
+    print(json.dumps(export_database(database, options.target)))
+
+
+def _stores(spark: SparkSession, options: argparse.Namespace) -> list[Store]:
+    sides = (options.source, options.source_properties), (options.target, options.target_properties)
+    return [
+        _database(spark, at, properties) if at.startswith("jdbc:") else TableFolder(spark, at)
+        for at, properties in sides
+    ]
+
+
+def _database(spark: SparkSession, url: str, properties: Path | None) -> Database:
+    return Database(spark, url, json.loads(properties.read_text()) if properties else {})
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nichescout.maintenance import audits, export, migration
 from nichescout.schemas import STORED_TABLES
-from nichescout.sources.literals import literal_rows
 from nichescout.sources.scratch import scratch_path
 from nichescout.sources.tables import TableFolder, read_table
 
@@ -25,23 +24,13 @@ def tables_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the stored tables as CSV, and account for what the files hold."""
     target = scratch_path(spark, "export")
     export.export_tables(spark, folder, target)
-    return export.describe_export(spark, target)
+    return export.describe_export(spark, target).drop("text_bytes")
 
 
 def tables_migrate(spark: SparkSession, folder: str) -> DataFrame:
     """Migrate the stored tables, and confirm it by a second run, which must insert nothing."""
     source, target = TableFolder(spark, folder), TableFolder(spark, scratch_path(spark, "migrated"))
-    accounts = [
-        (run, *account)
-        for run in (1, 2)
-        for account in migration.migrate_tables(source, target, rejects=target)
-    ]
-    return literal_rows(
-        spark,
-        accounts,
-        "run int, table_name string, source_rows bigint, inserted bigint, existing bigint, "
-        "rejected bigint, target_rows bigint",
-    )
+    return migration.confirmed_migration(source, target, rejects=target)
 
 
 def _stored_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from nichescout.concurrency import run_together
 from nichescout.schemas import STORED_TABLES
-from nichescout.sources.csv_files import find_csv, quoted, read_csv, write_csv
+from nichescout.sources.csv_files import find_csv, has_broken_lines, quoted, read_csv, write_csv
 from nichescout.sources.literals import literal_rows
+from nichescout.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -61,10 +62,15 @@ def repair_exports(
         if find_csv(spark, f"{source}/{name}") is None:
             log.warning("Skipped %s: there is no CSV of it in %s", name, source)
             return []
-        fields = read_csv(spark, f"{source}/{name}")
+        is_broken = has_broken_lines(spark, f"{source}/{name}")
+        read = partial(read_csv, spark, broken_lines=is_broken)
+        fields = read(f"{source}/{name}")
+        if is_broken:
+            # Such a file cannot be split, so it is read only once.
+            fields = materialize(fields)
         types = infer_types(fields)
         write_csv(restore_integers(fields, types), f"{target}/{name}")
-        rewritten = read_csv(spark, f"{target}/{name}", dict(fields.dtypes))
+        rewritten = read(f"{target}/{name}", dict(fields.dtypes))
         return [(name, *column) for column in _describe(rewritten, types)]
 
     tables = run_together(spark, [partial(repair, name) for name in names])

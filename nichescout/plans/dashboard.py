@@ -13,25 +13,27 @@ from nichescout.concurrency import run_together
 from nichescout.reports import market, niches, prices, trends
 from nichescout.scoring.browsing import with_tag_strings
 from nichescout.scoring.scores import rank_games, score_games
+from nichescout.sources import publishing
 from nichescout.sources.scratch import materialize
-from nichescout.sources.tables import TableFolder, read_tables
+from nichescout.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
 
 
 def publish_reports(spark: SparkSession, source: str, target: str) -> dict[str, int]:
-    """Write each report as a table of `target`, replacing earlier ones; return their row counts.
+    """Publish each report as Parquet in `<target>/<report>`, and return their row counts.
 
     The stored tables are resolved once, so all reports show the same state even while a load
     runs. What several reports share is computed once, and the rest side by side.
     """
     games, financials, reviews, tags = read_tables(spark, source, *MARKET_TABLES)
-    published = TableFolder(spark, target)
     row_counts: dict[str, int] = {}
 
     def publish(**reports: Callable[[], DataFrame]) -> None:
         def write(name: str) -> int:
-            return published.replace(name, reports[name]()).count()
+            rows, folder = reports[name](), f"{target}/{name}"
+            publishing.publish(spark, folder, rows.write.format("parquet"))
+            return spark.read.schema(rows.schema).parquet(folder).count()
 
         row_counts.update(zip(reports, run_together(spark, [partial(write, n) for n in reports])))
 

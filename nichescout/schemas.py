@@ -147,3 +147,8 @@ COLUMNS = STORED_TABLES | DERIVED_TABLES | FEEDS
 def ddl(columns: Mapping[str, str]) -> str:
     """The columns as a schema string for Spark's readers."""
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+
+
+def list_columns(table: str) -> list[str]:
+    """The columns of one of these tables that hold lists."""
+    return [name for name, kind in COLUMNS.get(table, {}).items() if kind.startswith("array")]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from nichescout.catalogue import MARKET_TABLES
 from nichescout.concurrency import run_together
 from nichescout.operators.merges import count_outcomes, upsert
+from nichescout.operators.ranking import global_rank
 from nichescout.rules import ScoringRules
 from nichescout.scoring.browsing import RankingFilter, ranking_report, search_ranking
 from nichescout.scoring.scores import rank_games, score_games
@@ -77,19 +78,44 @@ def merge_scores(
     return observation.get
 
 
+def serve_ranking(
+    spark: SparkSession,
+    folder: str,
+    wanted: RankingFilter = RankingFilter(),
+    page_size: int | None = None,
+) -> DataFrame:
+    """The wanted rows of the stored score table, or the first page of them, without scoring anew.
+
+    Each has its `position` among the matches, its `tags` and the `total_matches`. Merged scores
+    include games that no longer qualify, so ranks can repeat; the smaller id then comes first.
+    """
+    scores, tags = read_tables(spark, folder, SCORE_TABLE, "game_tags")
+    matches = global_rank(search_ranking(scores, tags, wanted), ["rank", "app_id"], "position")
+    total = matches.agg(F.count("*")).scalar().alias("total_matches")
+    page = matches if page_size is None else matches.filter(F.col("position") <= page_size)
+    return page.select("position", *scores.columns, "tags", total)
+
+
 def export_ranking(
     spark: SparkSession,
     source: str,
     target: str,
     wanted: RankingFilter = RankingFilter(),
     rows: int | None = None,
+    stored: bool = False,
 ) -> DataFrame:
-    """Write the wanted games, or the first `rows` of them, as CSV in rank order; return them."""
-    games, financials, reviews, tags = read_tables(spark, source, *MARKET_TABLES)
-    ranking = rank_games(score_games(games, financials, reviews, tags))
-    matches = search_ranking(ranking, tags, wanted)
-    if rows is not None:
-        matches = matches.orderBy("rank").limit(rows)
+    """Write the wanted games, or the first `rows` of them, as CSV in rank order; return them.
+
+    They are scored anew, or with `stored` taken from the score table as it stands.
+    """
+    if stored:
+        matches = serve_ranking(spark, source, wanted, rows)
+    else:
+        games, financials, reviews, tags = read_tables(spark, source, *MARKET_TABLES)
+        ranking = rank_games(score_games(games, financials, reviews, tags))
+        matches = search_ranking(ranking, tags, wanted)
+        if rows is not None:
+            matches = matches.orderBy("rank").limit(rows)
     report = materialize(ranking_report(matches))
     written = write_csv(report.orderBy("rank"), target)
     log.info("Exported %d ranked games", written)

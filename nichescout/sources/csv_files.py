@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from nichescout.functions.numbers import finite
 from nichescout.schemas import ddl
 from nichescout.sources import files
+from nichescout.sources.publishing import publish, published_files
 from nichescout.sources.scratch import measured
-from nichescout.sources.versions import complete_versions, write_version
 
 # A file whose records span lines cannot be split, so its size decides how well it reads back.
 RECORDS_PER_FILE = 2_000_000
@@ -30,7 +30,7 @@ _WRITING = {"emptyValue": "", "lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'
 
 
 def write_csv(rows: DataFrame, folder: str) -> int:
-    """Write the rows as the folder's new current version and return how many there were.
+    """Publish the rows in place of the folder's earlier files, and return how many there were.
 
     Null, NaN, infinities and the empty string become an empty field, and lists become JSON
     arrays. Rows that arrive sorted stay so when the files are taken in name order.
@@ -40,32 +40,48 @@ def write_csv(rows: DataFrame, folder: str) -> int:
     writer = records.write.format("csv").options(
         **_DIALECT, **_WRITING, maxRecordsPerFile=RECORDS_PER_FILE
     )
-    write_version(rows.sparkSession, folder, writer, "csv")
+    publish(rows.sparkSession, folder, writer)
     return observation.get["n_rows"]
 
 
 def find_csv(spark: SparkSession, folder: str) -> str | None:
-    """The folder's current version, or else `<folder>.csv` as another tool left it, if any."""
-    found = complete_versions(spark, folder) or files.matching(spark, f"{folder}.csv")
-    return found[-1] if found else None
+    """The folder if `write_csv` has filled it, or else `<folder>.csv` from another tool, if any."""
+    if published_files(spark, folder):
+        return folder
+    return next(iter(files.matching(spark, f"{folder}.csv")), None)
+
+
+def has_broken_lines(spark: SparkSession, folder: str) -> bool:
+    """Whether a record spans lines, which leaves a line with an odd number of quotes.
+
+    Unlike the records of such a file, its lines can be read by any number of tasks.
+    """
+    lines = spark.read.text(find_csv(spark, folder))
+    return not lines.filter(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
 
 
 def read_csv(
-    spark: SparkSession, folder: str, columns: Mapping[str, str] | None = None, infer: bool = False
+    spark: SparkSession,
+    folder: str,
+    columns: Mapping[str, str] | None = None,
+    infer: bool = False,
+    broken_lines: bool = True,
 ) -> DataFrame:
     """Read CSV into the given columns, or else under the header's names, as text or `infer`red.
 
-    An empty field is null. A record or header that does not fit fails the read.
+    An empty field is null. A record or header that does not fit fails the read. A file is read by
+    one task if a field of text may hold a line break; `broken_lines=False` rules that out.
     """
     path = find_csv(spark, folder)
     if path is None:
         raise FileNotFoundError(f"There is no CSV at {folder}.")
     reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema="false")
     if columns is None:
-        return reader.csv(path, multiLine=True, inferSchema=infer)
+        return reader.csv(path, multiLine=broken_lines, inferSchema=infer)
     nested = {name: kind for name, kind in columns.items() if _is_nested(kind)}
     flat = {**columns, **dict.fromkeys(nested, "string")}
-    records = reader.schema(ddl(flat)).csv(path, multiLine="string" in flat.values())
+    has_text = "string" in flat.values()
+    records = reader.schema(ddl(flat)).csv(path, multiLine=broken_lines and has_text)
     return records.withColumns({name: F.from_json(name, kind) for name, kind in nested.items()})
 
 

@@ -2,14 +2,17 @@
 
 import math
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from nichescout.ingest import metadata, ownership, player_counts, reviews, store
+from nichescout.maintenance.compaction import compact_tables
 from nichescout.plans import dashboard, refresh
 from nichescout.plans.plain_sql import DASHBOARD_REPORTS
 from nichescout.schemas import STORED_TABLES
 from nichescout.sources.tables import TableFolder, read_table
+from tests.event_log import plan_nodes
 from tests.helpers import (
     assert_matches_sql,
     at,
@@ -41,9 +44,9 @@ def test_the_latest_store_answer_overwrites_a_game_nulls_included(spark, tmp_pat
             (8, "6", 0, store_answer(6, name="On no catalogue page")),
         ],
     )
-    for _ in range(2):
-        outcomes = store.load_games(spark, source, source)
-        assert outcomes == {"total": 5, "saved": 3, "ignored": 2, "unanswered": 1}
+    for saved, unanswered in ((3, 1), (0, 5)):
+        counts = {"total": 5, "saved": saved, "ignored": 5 - saved, "unanswered": unanswered}
+        assert store.load_games(spark, source, source) == counts
         games = read_table(spark, source, "games")
         assert rows_of(games.select("app_id", "name", "price_usd", "collected_at")) == [
             (1, None, 0, at(2)),
@@ -80,7 +83,7 @@ def test_financials_are_written_once_and_tag_sets_replaced(spark, ownership_fold
     folder = ownership_folder
     for added in (1, 0):
         counts = ownership.load_ownership(spark, folder, folder)
-        assert counts == {"financials_added": added, "tag_sets_replaced": 2}
+        assert counts == {"financials_added": added, "tag_sets_replaced": 2 * added}
         assert owner_ranges(spark, folder) == [(1, 5, 6), (2, 10, 20), (3, 1, 2), (8, 0, 0)]
         tags = read_table(spark, folder, "game_tags")
         assert rows_of(tags) == [(1, "D"), (2, "E"), (3, "C"), (8, "Orphan")]
@@ -184,4 +187,57 @@ def test_publishing_again_replaces_every_report(spark, sample, small_sample, tmp
     row_counts = dashboard.publish_reports(spark, sample, str(tmp_path))
     assert row_counts.keys() == DASHBOARD_REPORTS.keys()
     for name, sql in DASHBOARD_REPORTS.items():
-        assert_matches_sql(read_table(spark, str(tmp_path), name), sql, sample)
+        assert_matches_sql(pq.read_table(tmp_path / name), sql, sample)
+        found = (pq.read_metadata(path).num_rows for path in (tmp_path / name).rglob("*.parquet"))
+        assert sum(found) == row_counts[name]
+
+
+def fail(spark, source, target):
+    raise RuntimeError("made up for the test")
+
+
+def test_a_rerun_after_a_failed_games_stage_looks_up_the_new_name(spark, tmp_path):
+    folder = write_folder(
+        tmp_path,
+        games=[(1, "Old")],
+        catalog_responses=[(1, "0", 0, {"1": {}})],
+        store_responses=[(1, "1", 0, store_answer(1, name="New"))],
+        metadata_responses=[(1, "Old", 0, [{"id": 7}]), (2, "New", 0, [{"id": 8}])],
+    )
+    for games_stage in (fail, store.load_games):
+        stages = {"games": games_stage, "metadata": metadata.load_metadata}
+        assert not refresh.run_refresh(spark, folder, folder, stages)[-1].error
+    assert rows_of(read_table(spark, folder, "game_metadata")["app_id", "igdb_id"]) == [(1, 8)]
+
+
+def test_a_later_refresh_reads_only_new_files_and_late_answers_undo_nothing(spark, tmp_path):
+    def deliver(number, hour, label):
+        land(folder, "store_responses", [(number, "1", hour, store_answer(1, name=label))])
+        land(folder, "ownership_responses", [(number, 1, hour, {"tags": {label: 1}})])
+        land(folder, "player_responses", [(number, 1, hour, player_answer(number))])
+        refresh.require_success(refresh.run_refresh(spark, folder, folder, loads))
+        # The loaded files are spoilt on purpose, so that reading one again would fail.
+        for path in tmp_path.glob("[!c]*_responses.parquet/*"):
+            path.write_bytes(bytes(path.stat().st_size))
+        return [rows_of(read_table(spark, folder, name))[0][1] for name in ("games", "game_tags")]
+
+    folder = write_folder(tmp_path, catalog_responses=[(1, "0", 0, {"1": {}})])
+    loads = {name: stage for name, stage in refresh.STAGES.items() if name != "scoring"}
+    assert deliver(1, 30, "first") == ["first", "first"]
+    compact_tables(spark, folder, folder, n_buckets=2)
+    assert deliver(2, 0, "late") == ["first", "first"]
+    assert deliver(3, 50, "new") == ["new", "new"]
+    assert [row[1] for row in rows_of(read_table(spark, folder, "ccu_snapshots"))] == [1, 2, 3]
+    days = {path.name for path in tmp_path.glob("ccu_snapshots/*/day=*")}
+    assert days == {f"day=2026-02-0{day}" for day in (2, 3, 4)}
+
+
+@pytest.mark.parametrize("load", [reviews.load_reviews, metadata.load_metadata])
+def test_only_pending_answers_are_parsed(
+    spark, small_sample, tmp_path, many_partitions, event_log, load
+):
+    load(spark, small_sample, str(tmp_path))
+    parsing = [node for node in plan_nodes(event_log.plans()) if "parseJson" in node["simpleString"]]
+    assert parsing
+    for node in parsing:
+        assert any("LeftSemi" in below["simpleString"] for below in plan_nodes([node]))
