@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +26,9 @@ def restore_lists(rows: DataFrame, target: TableFolder, name: str = "game_metada
         .withColumns({f"{column}_text": F.col(column) for column in lists})
         .withColumns({one: F.when(~F.col("rejected"), from_brace_text(one)) for one in lists})
     )
-    accepted = decoded.filter("NOT rejected").select(*COLUMNS[name])
-    refused = decoded.filter("rejected").drop("rejected", *lists)
-    run_together(
-        rows.sparkSession,
-        [lambda: target.replace(name, accepted), lambda: target.replace(f"rejected_{name}", refused)],
-    )
+    tables = {
+        name: decoded.filter("NOT rejected").select(*COLUMNS[name]),
+        f"rejected_{name}": decoded.filter("rejected").drop("rejected", *lists),
+    }
+    run_together(rows.sparkSession, [partial(target.replace, *table) for table in tables.items()])
     return decoded

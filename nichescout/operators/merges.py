@@ -67,7 +67,7 @@ def missing_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
 
 
 def not_outdated(stored: DataFrame, batch: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The batch rows that no stored row of their key follows by `order`, which may be null there."""
+    """The batch rows that no stored row of their key follows by `order`, where it has one."""
     stamp = F.struct(*order)
     newest = stored.dropna(subset=list(order)).groupBy(key).agg(F.max(stamp).alias("_newest"))
     is_outdated = F.coalesce(F.col("_newest") > stamp, F.lit(False))

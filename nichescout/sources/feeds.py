@@ -69,7 +69,7 @@ def decode(
 
 
 def may_exceed_parser(body: str = "body") -> Column:
-    """Whether a body is large enough in some way that `decode` could refuse it though it is valid."""
+    """Whether a body is so large in some way that `decode` could refuse it though it is valid."""
     size = F.octet_length(body)
     too_long = rf'(?<![\d.])[\d.]{{{_LONGEST_NUMBER}}}|"[^"]{{{_LONGEST_KEY},}}+"\s*:'
     is_deep = F.regexp_count(body, F.lit(r"[\[{]")) >= _DEEPEST_NESTING

@@ -74,7 +74,11 @@ def test_review_velocity_runs_between_stated_totals(market):
     ]
     assert_rows(
         market.run(reports.review_velocity),
-        [(1, at(1), at(49), 160, 60, 30), (2, at(0), at(24), 44, -6, -6), (4, at(0), at(48), 8, 8, 4)],
+        [
+            (1, at(1), at(49), 160, 60, 30),
+            (2, at(0), at(24), 44, -6, -6),
+            (4, at(0), at(48), 8, 8, 4),
+        ],
     )
 
 
@@ -83,10 +87,12 @@ def test_tag_momentum_compares_only_games_with_both_sets(market):
     market.add()
     landed = [(1, 0, "z"), (1, 1, "ac"), (1, 2, ""), (2, 0, "ab"), (4, 0, "c"), (9, 0, "c")]
     market.tables["ownership_responses"] = [
-        (n, game, hour, {"tags": dict.fromkeys(tags, 1)}) for n, (game, hour, tags) in enumerate(landed)
+        (n, game, hour, {"tags": dict.fromkeys(tags, 1)})
+        for n, (game, hour, tags) in enumerate(landed)
     ]
     assert_rows(
-        market.run(reports.tag_momentum), [("a", 2, 0, 0, 0.0), ("b", 1, 0, 1, -0.5), ("c", 0, 1, 0, None)]
+        market.run(reports.tag_momentum),
+        [("a", 2, 0, 0, 0.0), ("b", 1, 0, 1, -0.5), ("c", 0, 1, 0, None)],
     )
 
 
@@ -208,7 +214,8 @@ def test_a_games_tags_are_sorted_by_code_point_and_left_as_they_are(market):
     tags = ["2D", "RPG", "RPG ", "Zombies", "a, b", "é"]
     market.tables["game_tags"] = [(9, tag) for tag in reversed(tags)]
     market.add()
-    assert_rows(market.run(reports.tags_per_game), [(9, 6, tags, "2D, RPG, RPG , Zombies, a, b, é")])
+    joined = "2D, RPG, RPG , Zombies, a, b, é"
+    assert_rows(market.run(reports.tags_per_game), [(9, 6, tags, joined)])
 
 
 def test_yearly_means_skip_their_own_nulls(market):
@@ -265,7 +272,8 @@ def test_the_benchmark_is_the_plain_mean_of_the_mapped_tags(niches):
 def test_leaderboards_have_twenty_places_and_unrated_tags_last(niches):
     others = [(f"z{n:02d}", 10, None) for n in range(17)]
     niches.add(10, tags=[tag for tag, *_ in others])
-    a, b, unrated, unowned = ("a", 10, 90), ("b", 30, 50), ("Unrated", 10, None), ("unowned", 10, 90)
+    a, b = ("a", 10, 90), ("b", 30, 50)
+    unrated, unowned = ("Unrated", 10, None), ("unowned", 10, 90)
     boards = {"most_common": [b, unrated, a, unowned], "best_rated": [a, unowned, b, unrated]}
     assert_rows(
         niches.run(reports.tag_leaderboards),
@@ -282,7 +290,8 @@ def test_engine_shares_are_of_the_games_with_an_engine(market):
         market.add(day=day, metadata={"engine": "E"})
     assert_rows(
         market.run(reports.engine_share_by_year),
-        [(2010, "E", 2, 1, 0.5), (2010, "e", 1, 0, 0.25), (2010, "", 1, 1, 0.25), (2025, "E", 1, 0, 1)],
+        [(2010, "E", 2, 1, 0.5), (2010, "e", 1, 0, 0.25), (2010, "", 1, 1, 0.25)]
+        + [(2025, "E", 1, 0, 1)],
     )
 
 
@@ -295,7 +304,8 @@ def test_a_portfolio_counts_free_games_and_ties_go_to_the_smaller_id(market):
     market.add(metadata={"developer": "D"}, owners=1)
     market.tables["game_metadata"].append({"app_id": 99, "publisher": "P"})
     assert_rows(
-        market.run(reports.publisher_portfolios), [("P", 4, 2, 350.0, 60, 2), ("P ", 2, 0, 0, None, 5)]
+        market.run(reports.publisher_portfolios),
+        [("P", 4, 2, 350.0, 60, 2), ("P ", 2, 0, 0, None, 5)],
     )
 
 
@@ -310,12 +320,13 @@ def test_the_best_band_needs_ten_games_and_ties_go_to_the_cheaper(market):
 
 
 def test_genre_revenue_counts_an_indie_game_once_per_genre(market):
-    for owners, genres in [(0, ["a"]), (2, ["a", "a", None]), (4, ["a", "A"]), (100, ["a"]), (9, [])]:
+    for owners, genres in {0: ["a"], 2: ["a", "a", None], 4: ["a", "A"], 100: ["a"], 9: []}.items():
         market.add(indie=True, owners=owners, metadata={"genres": genres})
     for indie, owners in [(False, 9), (None, 9), (True, None)]:
         market.add(indie=indie, owners=owners, metadata={"genres": ["a"]})
     market.add_unpaid(indie=True, owners=9, metadata={"genres": ["a"]})
-    assert_rows(market.run(reports.indie_genre_revenue), [("a", 4, 371.0, 10.5), ("A", 1, 14.0, 14.0)])
+    expected = [("a", 4, 371.0, 10.5), ("A", 1, 14.0, 14.0)]
+    assert_rows(market.run(reports.indie_genre_revenue), expected)
 
 
 def test_concentration_counts_equal_revenues_separately(market):
@@ -338,4 +349,5 @@ def test_lift_is_counted_among_the_tagged_paid_games(market):
     market.add(20, tags="e")
     market.add(7)
     market.add_unpaid(tags="aBc", rating=1.0)
-    assert_rows(market.run(mining.tag_pair_niches), [("B", "a", 10, 2, 80), ("a", "d", 10, 2, None)])
+    expected = [("B", "a", 10, 2, 80), ("a", "d", 10, 2, None)]
+    assert_rows(market.run(mining.tag_pair_niches), expected)

@@ -237,7 +237,7 @@ def test_only_pending_answers_are_parsed(
     spark, small_sample, tmp_path, many_partitions, event_log, load
 ):
     load(spark, small_sample, str(tmp_path))
-    parsing = [node for node in plan_nodes(event_log.plans()) if "parseJson" in node["simpleString"]]
+    parsing = [one for one in plan_nodes(event_log.plans()) if "parseJson" in one["simpleString"]]
     assert parsing
     for node in parsing:
         assert any("LeftSemi" in below["simpleString"] for below in plan_nodes([node]))

@@ -218,7 +218,7 @@ def test_forecasts_stay_finite_and_do_not_see_the_test_week(spark):
 def test_the_rarest_of_very_many_tags_still_counts(spark):
     n_common, n_misses = 2**18 + 10, 5000
     # Each common tag is on two misses. The rare one is on the only hit, and on a recent game.
-    tags = spark.range(2 * n_common).selectExpr(f"id % {n_misses} AS app_id", "string(id DIV 2) tag")
+    tags = spark.range(2 * n_common).selectExpr(f"id % {n_misses} app_id", "string(id DIV 2) tag")
     tags = tags.union(table(spark, "game_tags", [(-1, "rare"), (-2, "rare")]))
     [vector] = with_item_vectors(tag_sets(tags), "tags").filter("app_id = -1")[["vector"]].first()
     assert (vector.size, vector.numNonzeros()) == (n_common + 1, 1)

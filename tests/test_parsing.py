@@ -253,7 +253,7 @@ def test_a_body_cannot_close_the_frame_that_it_is_parsed_in(spark):
 
 def test_valid_bodies_beyond_the_parsers_limits_are_counted(spark):
     fine = ["{}", "{" + " " * 5000, None, json.dumps({"a": "x" * 10**6}), json.dumps([[]] * 2000)]
-    beyond = [{"a": "x" * 21_000_000}, {"k" * 60_000: 1}, "[" * 1100 + "]" * 1100, f"[{'9' * 1100}]"]
+    beyond = [{"a": "x" * 21_000_000}, {"k" * 60_000: 1}, "[" * 1100 + "]" * 1100, [10**1100]]
     responses = numbered(spark, "player_responses", fine + beyond)
     counted = monitoring.parser_refusals({"polls": responses})
     assert rows_of(counted) == [("polls", 9, 21_000_009, 5, 4, 5)]
