@@ -82,7 +82,8 @@ def test_look_ups_find_all_captures_across_blocks_and_shards(spark, archive):
         return sorted((row["page_id"], row["url"], row["payload"].decode()) for row in records)
 
     urls = ["https://WWW.hot.example.net:443#top", "blog.example.org/151", "a.aa", "z.zz", None]
-    assert pages(find_urls(column_of(spark, "url", urls), str(archive))) == [PAGES[151], *PAGES[200:]]
+    found = find_urls(column_of(spark, "url", urls), str(archive))
+    assert pages(found) == [PAGES[151], *PAGES[200:]]
     found = find_domains(column_of(spark, "domain", ["example.org"]), str(archive))
     assert pages(found) == [page for page in PAGES[:200] if page[0] % 5 < 3]
 
@@ -128,7 +129,8 @@ def test_odd_pages_come_back_whole(spark, tmp_path):
     for (page_id, _, html), refers_to in rows:
         payload = (html or "").encode()
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        expected[page_id, len(payload), digest, "revisit" if refers_to else "response", refers_to] += 1
+        kind = "revisit" if refers_to else "response"
+        expected[page_id, len(payload), digest, kind, refers_to] += 1
     assert tuples_of(archived_pages(spark, str(tmp_path))) == expected
 
 

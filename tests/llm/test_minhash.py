@@ -71,7 +71,8 @@ def test_no_link_is_lost_between_small_blocks(spark, many_partitions, monkeypatc
 def test_odd_rows_and_the_very_limit(spark):
     long = made_up_words("long", 200_000)
     texts = [None, "", " \t\r\n", "", "Word", "word\n", "É", "é", "a b", "a b", "a\x0bb"]
-    texts += ["1 2 3 4 5", "1 2 3 4 5 6", "p q r s", "p q r s t", " ".join(long), edited(long, 1, 50)]
+    texts += ["1 2 3 4 5", "1 2 3 4 5 6", "p q r s", "p q r s t"]
+    texts += [" ".join(long), edited(long, 1, 50)]
     rows = [*enumerate(texts), (None, "a b"), (None, None), (9, "a b"), (-(2**62), "WORD")]
     documents = documents_of(spark, rows, "row", "value", "hub", "kept", "component_id")
     found = tuples_of(near_duplicate_groups(documents, TextSimilarity(2)))

@@ -39,7 +39,7 @@ def by_source(mixed):
 @settings(deadline=None, database=None)
 @given(st.dictionaries(st.integers(0, 60), st.integers(1, 5), max_size=4), st.integers(0, 400))
 def test_no_subset_comes_nearer_the_budget(counts_by_size, budget):
-    sizes, counts = (np.fromiter(part, np.int64) for part in (counts_by_size, counts_by_size.values()))
+    sizes, counts = np.array(list(counts_by_size.items()), np.int64).reshape(-1, 2).T
     taken = fit_budget(sizes, counts, budget)
     subsets = product(*(range(count + 1) for count in counts))
     assert ((0 <= taken) & (taken <= counts)).all()

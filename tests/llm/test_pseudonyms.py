@@ -3,11 +3,10 @@
 import re
 from datetime import date, datetime, timedelta
 
-from nichescout.llm.corpus import read_corpus
 from nichescout.llm.pseudonyms import KEY_SETTING, pseudonymise
 from nichescout.llm.queries import pseudonymised_documents
 from tests.event_log import plan_nodes
-from tests.llm.corpus_helpers import documents_of, stored_rows, tuples_of
+from tests.llm.corpus_helpers import documents_of, stored_rows
 
 KEY = "a key for the tests"
 VALUES = {
@@ -29,7 +28,8 @@ VALUES = {
 
 
 def rewritten(spark, texts, key=KEY, undo=False):
-    return [row["text"] for row in pseudonymise(documents_of(spark, texts), key, undo=undo).collect()]
+    rows = pseudonymise(documents_of(spark, texts), key, undo=undo).collect()
+    return [row["text"] for row in rows]
 
 
 def shape_of(text):
@@ -121,6 +121,6 @@ def test_no_personal_value_of_the_corpus_survives(spark, sample, event_log):
         assert n_replaced == len(values) and not any(value in text for value in values)
         assert re.sub(personal, "", text) == re.sub(personal, "", originals[doc_id])
     restored = pseudonymise(result, KEY, undo=True).select("doc_id", "text")
-    assert tuples_of(restored) == tuples_of(read_corpus(spark, sample, "documents")["doc_id", "text"])
+    assert dict(restored.collect()) == originals
     names = {node["nodeName"] for node in plan_nodes(event_log.plans())}
     assert not [name for name in names if re.search("Python|Pandas|Arrow|Exchange", name)]

@@ -62,7 +62,8 @@ def test_links_in_crowded_cells_are_counted_once(spark, many_partitions, monkeyp
 def test_recall_holds_right_at_the_limit_and_nothing_below_it_links(spark, cell_bits):
     generator = np.random.default_rng(2)
     lone = unit(generator.standard_normal((2000, 64)))
-    above, below = turned(lone[:1500], 0.950001, generator), turned(lone[1500:], 0.949999, generator)
+    above = turned(lone[:1500], 0.950001, generator)
+    below = turned(lone[1500:], 0.949999, generator)
     embeddings = embeddings_of(spark, np.vstack([lone, above, below]))
     found = near_duplicate_vectors(embeddings, VectorSimilarity(cell_bits=cell_bits))
     dropped = dict(found.filter("NOT kept").select("vec_id", "component_id").collect())
@@ -108,8 +109,8 @@ def test_bounds_tighten_from_coarse_to_fine_and_never_cut_below_the_score():
 
 
 def test_search_leaves_out_odd_vectors(spark, tmp_path):
-    rows = [(0, [1.0, -0.001]), (0, [1.0, -0.001]), (1, [0.5]), (1, [0.5]), (2, []), (3, [0.0, 1.0])]
-    rows += [(50, None), (100, [math.nan]), (4, [None]), (5, [math.inf]), (6, [1e30]), (None, [1.0])]
+    rows = [(0, [1.0, -0.001]), (1, [0.5])] * 2 + [(2, []), (3, [0.0, 1.0])]
+    rows += [(50, None), (100, [math.nan]), (4, [None]), (5, [math.inf]), (6, [1e30]), (None, [1])]
     embeddings_of(spark, rows, "float").write.parquet(f"{tmp_path}/embeddings.parquet")
     expected = [(0, 1, 1, 32768), (0, 2, 1, 32768), (0, 3, 2, 0), (0, 4, 3, -256)]
     assert tuples_of(nearest_vectors(spark, str(tmp_path))) == Counter(expected)
