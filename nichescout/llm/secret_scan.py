@@ -31,6 +31,23 @@ _HEX_STRING = "[0-9a-f]{24,}"
 _ALPHABET = string.ascii_letters + string.digits + "+/_-"
 _N_STATES = len(_ALPHABET) + 1
 
+# Words that identifiers in code are often made of, whatever the language of the corpus.
+_CODE_WORDS = """
+    abstract access account action add address allow args array async attribute auth backup base
+    binary block body buffer build bytes cache call change check child class client close code
+    column command compile config connection content context copy count create current data date
+    debug default delete descriptor display document download element empty enable entry error event
+    exception execute exit export factory field file filter find flag format frame function get
+    global group handler hash header http image import index info input item job json jump key
+    layout length level library limit line link list load lock log loop manager map max message
+    method mode module name network new next node none not null number object of offset open option
+    output package parse path policy process property proxy public query queue range read request
+    response result return row run script search service set show size socket source split start
+    status stream string support switch symbol system table task test text thread time to type
+    update url user util valid value version view warning widget window with worker wrapper write
+    zero zip zone
+""".split()
+
 
 @dataclass(frozen=True)
 class RandomnessModel:
@@ -68,8 +85,8 @@ def labelled_tokens(documents: DataFrame, max_documents: int = 5000) -> DataFram
     """`(token, is_random)` samples for a corpus that has no hand-labelled ones.
 
     Each of at most `max_documents` texts, drawn by a hash of their id, gives three neighbouring
-    words. Joined in the usual styles of identifiers, they are the ordinary tokens of the corpus's
-    languages. Their digest, in the usual encodings of keys, gives the random ones.
+    words, and draws three words of code. Joined in the usual styles of identifiers, those are the
+    ordinary tokens. Their digests, in the usual encodings of keys, are the random ones.
     """
     draw = F.xxhash64("doc_id").alias("draw")
     drawn = documents.select(draw).orderBy("draw").limit(max_documents)
@@ -78,7 +95,11 @@ def labelled_tokens(documents: DataFrame, max_documents: int = 5000) -> DataFram
         F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{2,40}"), 0),
         lambda words: F.slice(words, (F.pmod("draw", F.size(words) + 1) + 1).cast("int"), 3),
     )
-    phrases = texts.select("draw", phrase.alias("words")).orderBy("draw", "words")
+    sampled = texts.select("draw", phrase.alias("words")).orderBy("draw", "words")
+    code_words = constant(_CODE_WORDS, "array<string>")
+    picks = (F.pmod(F.hash("draw", F.lit(n)), F.lit(len(_CODE_WORDS))) for n in range(3))
+    both = F.array("words", F.array(*(code_words[pick] for pick in picks)))
+    phrases = sampled.limit(max_documents).select("draw", F.explode(both).alias("words"))
 
     words, number = F.col("words"), F.pmod("draw", F.lit(10**8)).cast("string")
     capitalised = F.array_join(F.transform(words, lambda word: F.initcap(word)), "")
@@ -105,8 +126,7 @@ def labelled_tokens(documents: DataFrame, max_documents: int = 5000) -> DataFram
         for is_random, tokens in ((False, ordinary), (True, random))
         for token in tokens
     ]
-    usable = phrases.limit(max_documents).filter("size(words) > 0")
-    return usable.select(F.inline(F.array(labelled)))
+    return phrases.filter("size(words) > 0").select(F.inline(F.array(labelled)))
 
 
 def find_secrets(

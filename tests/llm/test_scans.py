@@ -6,6 +6,7 @@ import random
 import re
 import string
 from collections import Counter
+from xml.dom import minidom
 
 import pytest
 from pyspark.sql import functions as F
@@ -160,6 +161,8 @@ def test_unseen_keys_look_random_and_the_corpus_words_do_not(spark, sample, larg
         return spans.filter(F.array_contains("spans.kind", "random")).count() / len(tokens)
 
     assert share_reported(keys) > 0.99 and share_reported(words) < 0.001
+    names = {name for module in (F, minidom.Document, pytest) for name in dir(module)}
+    assert share_reported([name for name in names if len(name) >= 20]) < 0.02
 
 
 def test_hand_labelled_samples_tell_identifiers_from_keys(spark):
