@@ -197,6 +197,8 @@ FORMATS = (
     date_format(r"\d{4}/\d\d/\d\d", "yyyy/MM/dd"),
     date_format(r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy"),
     date_format(r"\d\d/\d\d/\d{4}", "MM/dd/yyyy"),
-    date_format(rf"[1-9]\d? {_MONTH} \d{{4}}", "d MMMM yyyy"),
-    date_format(rf"{_MONTH} [1-9]\d?, \d{{4}}", "MMMM d, yyyy"),
+    date_format(r"\d\d?\.\d\d?\.\d{4}", "d.M.yyyy"),
+    date_format(r"\d\d?/\d\d?/\d{4}", "M/d/yyyy"),
+    date_format(rf"\d\d? {_MONTH} \d{{4}}", "d MMMM yyyy"),
+    date_format(rf"{_MONTH} \d\d?, \d{{4}}", "MMMM d, yyyy"),
 )

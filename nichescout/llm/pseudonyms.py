@@ -11,6 +11,7 @@ holds a digest of the key, so plans and event logs must be guarded like the key
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from nichescout.llm.expressions import let
 from nichescout.llm.personal_formats import FORMATS, Format
 
+log = logging.getLogger(__name__)
+
 KEY_SETTING = "spark.nichescout.pseudonyms.secret"
 # Made up, and public: anyone can undo the pseudonyms that it gives.
 TRIAL_KEY = "for trials only"
@@ -31,7 +34,10 @@ _AFTER = r"(?:(?![A-Za-z0-9]|\.\d)|(?=T\d\d:))"
 
 def session_key(spark: SparkSession) -> str:
     """The key that the session's settings hold, or else the public one for trials."""
-    return spark.conf.get(KEY_SETTING, TRIAL_KEY)
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        log.warning("%s is not set, so anyone can undo these pseudonyms", KEY_SETTING)
+    return key or TRIAL_KEY
 
 
 def pseudonymise(
@@ -39,9 +45,9 @@ def pseudonymise(
 ) -> DataFrame:
     """The rows with their `text` pseudonymised, and the kinds of the `replaced` values in order.
 
-    With `undo`, the same key gives the original text back. A value that fails its format's
-    validation is left as it is. In any permutation a value can be its own image, with a chance of
-    one in the number of values of its shape.
+    With `undo`, the same key gives the original text back, but for leading zeros in dates whose
+    layout has none. A value that fails its format's validation is left as it is. As in any
+    permutation, one in so many values as there are of its shape is its own image.
 
     A null text stays null, with nothing replaced. Each row is rewritten by itself, so repeated rows
     stay equal. A column named `replaced` is overwritten, and all others are kept.

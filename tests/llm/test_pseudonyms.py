@@ -62,6 +62,7 @@ def test_each_value_becomes_another_valid_one_of_its_shape(spark):
     assert digits_of(new["+1 (202) 555-0142"]) == "1" + digits_of(new["202.555.0142"])
     day = datetime.fromisoformat(new["1984-02-29"])
     assert (new["29.02.1984"], new["02/29/1984"]) == (f"{day:%d.%m.%Y}", f"{day:%m/%d/%Y}")
+    assert rewritten(spark, ["2/29/1984"]) == [f"{day.month}/{day.day}/{day.year}"]
     assert rewritten(spark, ["29 February 1984 or February 29, 1984 at 1984-02-29T10:00"]) == [
         f"{day.day} {day:%B %Y} or {day:%B} {day.day}, {day:%Y} at {day:%Y-%m-%d}T10:00"
     ]
