@@ -17,7 +17,7 @@ from nichescout.ingest import metadata, ownership, player_counts, reviews, store
 from nichescout.scoring.jobs import run_scoring
 from nichescout.scoring.scores import compare_rankings, rank_games, score_games
 from nichescout.sources.feeds import read_feed
-from nichescout.sources.scratch import materialize
+from nichescout.sources.scratch import materialize, scratch_scope
 from nichescout.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
@@ -74,7 +74,8 @@ def run_refresh(
         if games_are_behind and outcome.stage in _ENRICHING_STAGES:
             stage = partial(stage, provisional=True)
         try:
-            outcome.counts = stage(spark, source, target)
+            with scratch_scope(spark):
+                outcome.counts = stage(spark, source, target)
         except Exception as error:
             log.exception("Stage %s failed", outcome.stage)
             outcome.error = error

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -21,7 +23,10 @@ def absolute(spark: SparkSession, path: str) -> str:
 
 
 def data_files(spark: SparkSession, path: str) -> dict[str, str]:
-    """The files that Spark would read at or below a path, by their relative name and size."""
+    """The files that Spark would read at or below a path, by their relative name and size.
+
+    Their paths are escaped, as Spark's readers take a path for a pattern.
+    """
     system, location = _locate(spark, path)
     if not system.exists(location):
         raise FileNotFoundError(f"There is nothing at {path}.")
@@ -93,6 +98,17 @@ def temporary_folder(spark: SparkSession, inside: str) -> str:
     return path
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, inside: str) -> Iterator[str]:
+    """A `temporary_folder` that is already removed when the block ends."""
+    made = temporary_folder(spark, inside)
+    try:
+        yield made
+    finally:
+        system, location = _locate(spark, made)
+        system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

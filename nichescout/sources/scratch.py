@@ -8,7 +8,8 @@ true size when it decides whether to broadcast it.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -18,16 +19,33 @@ from nichescout.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A local property, since the threads that run actions side by side inherit those.
+_SCOPE_PROPERTY = "nichescout.scratch.scope"
+
 _application_folders: dict[tuple[str, str], str] = {}
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that every executor can reach. It lasts as long as the application."""
+    """An unused path that all executors can reach, until its scope or the application ends."""
     shared = _shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     if owner not in _application_folders:
         _application_folders[owner] = files.temporary_folder(spark, shared)
-    return f"{_application_folders[owner]}/{label}-{uuid4().hex[:12]}"
+    folder = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or _application_folders[owner]
+    return f"{folder}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Afterwards, free the scratch space that was taken in the block, so save its results."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    with files.passing_folder(spark, files.parent(scratch_path(spark, "scope"))) as folder:
+        context.setLocalProperty(_SCOPE_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE_PROPERTY, outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from nichescout.concurrency import run_together
+from nichescout.sources import files
 from nichescout.sources.csv_files import read_csv
-from nichescout.sources.scratch import CHECKPOINT_SETTING, scratch_path
+from nichescout.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path, scratch_scope
 from nichescout.sources.sql import sql_query
 from nichescout.sources.tables import TableFolder
 from tests.helpers import in_order, rows_of, table, write_folder
@@ -84,6 +86,7 @@ def test_a_missing_table_is_an_error_unless_it_may_be_new(spark, tmp_path):
 def session_like(spark, master, shared_folder):
     """The test session, as it would look with another master and checkpoint setting."""
     context = SimpleNamespace(master=master, applicationId=master, getCheckpointDir=lambda: None)
+    context.getLocalProperty = {}.get
     conf = {CHECKPOINT_SETTING: shared_folder}
     return SimpleNamespace(conf=conf, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
 
@@ -95,6 +98,17 @@ def test_scratch_space_is_the_shared_folder_and_local_only_in_local_mode(spark,
         scratch_path(session_like(spark, "yarn", None), "x")
 
 
+def test_a_scope_frees_its_own_scratch_space_and_no_other(spark):
+    def written():
+        return materialize(spark.range(1)).inputFiles()[0]
+
+    before = written()
+    with scratch_scope(spark):
+        inside = [written(), *run_together(spark, [written])]
+    still_there = [bool(files.matching(spark, path)) for path in (before, *inside, written())]
+    assert still_there == [True, False, False, True]
+
+
 def test_sql_sees_only_the_tables_of_its_folder(spark, tmp_path):
     folder = write_folder(tmp_path / "full", game_tags=[(1, "a"), (2, "b")])
     statement = "SELECT app_id FROM game_tags WHERE tag = :tag"
