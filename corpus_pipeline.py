@@ -17,7 +17,7 @@ from nichescout.llm.packing import pack_documents
 from nichescout.llm.pseudonyms import pseudonymise, session_key
 from nichescout.llm.queries import SOURCE_WEIGHTS, corpus_toxicity_model
 from nichescout.llm.toxicity import drop_toxic
-from nichescout.sources.scratch import materialize
+from nichescout.sources.scratch import scratch_path, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,6 +61,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents. Each result is written to the shared folder."""
     docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
