@@ -165,7 +165,7 @@ def test_revenue_picks_its_unit_before_rounding(spark):
 @pytest.mark.parametrize("rows, ranks", [(None, "12346"), (3, "123")])
 def test_export_files_are_in_rank_order(spark, folder, tmp_path, many_partitions, rows, ranks):
     jobs.export_ranking(spark, folder, str(tmp_path), rows=rows)
-    parts = [path.read_text().splitlines() for path in sorted(tmp_path.glob("*/*.csv"))]
+    parts = [path.read_text().splitlines() for path in sorted(tmp_path.glob("*.csv"))]
     records = [record for part in parts for record in csv.DictReader(part)]
     assert "".join(record["rank"] for record in records) == ranks
     assert list(records[0].values()) == [
