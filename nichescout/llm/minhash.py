@@ -44,7 +44,7 @@ _SCREENED_LIST = 1000
 # Inside a block, lists up to this length are counted by pairs and longer ones by a matrix product.
 _PAIRED_LIST = 12
 _LISTS_PER_PRODUCT = 2048
-_N_SALTED_VALUES = 512
+_SALTED_LIST, _N_SALTED_VALUES = 1000, 512
 _BITMAP = ("bits0", "bits1", "bits2", "bits3")
 
 
@@ -90,7 +90,8 @@ def near_duplicate_groups(
     copy_links = marked.filter("doc_id <> original.doc_id").select("doc_id", "original.doc_id")
     originals = marked.filter("original IS NULL OR row = original.row")
 
-    members = _hub_groups(_postings(originals, rule), rule)
+    shared, hot = _shared_values(originals)
+    members = _hub_groups(_postings(originals, shared, hot, rule), hot, rule)
     links = _verified_links(members, texts, rule, block_texts).union(copy_links)
     return with_components(sketches.select("doc_id", "n_shingles"), "doc_id", links)
 
@@ -113,13 +114,21 @@ def drop_near_duplicates(
     return untouched.union(repeated.dropDuplicates(["doc_id", "text"])).select(documents.columns)
 
 
-def _postings(sketches: DataFrame, rule: TextSimilarity) -> DataFrame:
-    """The inverted lists: each text under its rarer retained values, if other texts have them."""
-    retained = sketches.select("row", F.explode("sketch").alias("value"))
+def _shared_values(sketches: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The values that several texts retain, and the hashes of the commonest, which joins salt."""
+    retained = sketches.select(F.explode("sketch").alias("value"))
     counts = retained.groupBy("value").agg(F.count("*").alias("n_texts"))
     shared = materialize(counts.filter("n_texts > 1"))
-    common = shared.filter(F.col("n_texts") > _SCREENED_LIST).orderBy(F.desc("n_texts"))
-    hot = [row[0] for row in common.limit(_N_SALTED_VALUES).select(F.xxhash64("value")).collect()]
+    common = shared.filter(F.col("n_texts") > _SALTED_LIST).orderBy(F.desc("n_texts"))
+    hashes = common.limit(_N_SALTED_VALUES).select(F.xxhash64("value"))
+    return shared, [row[0] for row in hashes.collect()]
+
+
+def _postings(
+    sketches: DataFrame, shared: DataFrame, hot: list[int], rule: TextSimilarity
+) -> DataFrame:
+    """The inverted lists: each text under its rarer retained values, if other texts have them."""
+    retained = sketches.select("row", F.explode("sketch").alias("value"))
     rarest_first = (
         salted_join(retained, shared, "value", "row", hot=hot)
         .groupBy("row")
@@ -137,7 +146,7 @@ def _postings(sketches: DataFrame, rule: TextSimilarity) -> DataFrame:
     )
 
 
-def _hub_groups(postings: DataFrame, rule: TextSimilarity) -> DataFrame:
+def _hub_groups(postings: DataFrame, hot: list[int], rule: TextSimilarity) -> DataFrame:
     """The texts of each list that may have a partner in it, as `(hub, doc_id, places)`."""
     is_short = F.col("n_texts") <= _SCREENED_LIST
     short = postings.filter(is_short)
@@ -148,8 +157,8 @@ def _hub_groups(postings: DataFrame, rule: TextSimilarity) -> DataFrame:
     listed = materialize(
         screened.union(postings.filter(~is_short)).select("value", "doc_id", places, centrality)
     )
-    hubs = Lookup(listed.groupBy("value").agg(F.max("centrality")["doc_id"].alias("hub")))
-    merged = hubs.join_to(listed, "value", spread_by="doc_id")
+    hubs = listed.groupBy("value").agg(F.max("centrality")["doc_id"].alias("hub"))
+    merged = salted_join(listed, materialize(hubs), "value", "doc_id", hot=hot)
     return materialize(merged.groupBy("hub", "doc_id").agg(F.max("places").alias("places")))
 
 
