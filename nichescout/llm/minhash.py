@@ -37,6 +37,9 @@ from nichescout.sources.scratch import materialize
 
 BLOCK_TEXTS = 750
 
+# The blocks around a hub do not meet each other, so small ones cost no more shuffling.
+_HUB_BLOCK_TEXTS = 100
+_HUB_COPIES_AT_ONCE = 4096
 # A longer text takes the room of several in a block.
 _SHINGLES_PER_PLACE = 700
 # Up to this length, a list is screened pair by pair. Longer ones go to the blocks whole.
@@ -182,45 +185,70 @@ def _verified_links(
     members: DataFrame, texts: DataFrame, rule: TextSimilarity, block_texts: int
 ) -> DataFrame:
     """Links that connect just the texts of each hub's group which all its true links connect."""
+    n_blocks = _n_blocks(F.col("places"), min(block_texts, _HUB_BLOCK_TEXTS)).alias("n_blocks")
+    large = Lookup(members.groupBy("hub").agg(n_blocks).filter("n_blocks > 1"))
+    groups = (
+        large.join_to(members, "hub", "left", "doc_id")
+        .fillna({"n_blocks": 1})
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("hub", "n_blocks", "places")).alias("groups"))
+    )
     wanted = Lookup(members.select("doc_id").distinct()).join_to(texts, "doc_id", "left_semi")
     hashed = map_partitions(wanted, _full_sets, "doc_id long, shingles binary", rule=rule)
-    full_sets = materialize(hashed.distinct())
-
-    def n_blocks(places: Column) -> Column:
-        return F.ceil(F.coalesce(F.sum(places), F.lit(0)) / block_texts)
-
-    def compare(placed: DataFrame, tile: Column) -> DataFrame:
-        tiled = placed.join(full_sets, "doc_id").withColumn("tile", F.explode(tile))
-        schema = "hub long, doc_id long, places double, linked_to long, with_hub boolean"
-        rows = tiled.select("hub", "tile", "doc_id", "places", "shingles")
-        return materialize(map_groups(rows, ["hub", "tile"], _tile_links, schema, rule=rule))
-
-    places, spread = F.col("places"), F.xxhash64("doc_id")
-    large = Lookup(members.groupBy("hub").agg(n_blocks(places).alias("n")).filter("n > 1"))
-    blocks = F.when(F.expr("doc_id = hub"), F.expr("sequence(0, n - 1)"))
-    within = compare(
-        large.join_to(members, "hub", "left", "doc_id").fillna({"n": 1}),
-        blocks.otherwise(F.array(F.pmod(spread, "n"))),
+    full_sets = hashed.groupBy("doc_id").agg(F.explode(F.collect_set("shingles")).alias("shingles"))
+    placed = materialize(full_sets.join(groups, "doc_id")).select("*", F.inline("groups"))
+
+    found = _compare(_around_hubs(placed.drop("groups")), rule)
+    if large.n_rows:
+        split = found.filter("is_split")
+        found = found.union(_compare(_across_blocks(split, block_texts), rule))
+    return found.filter("doc_id <> linked_to").select("doc_id", "linked_to")
+
+
+def _around_hubs(placed: DataFrame) -> DataFrame:
+    """Each text in one `tile` of its group, and the hub in all. Several tasks make its copies."""
+    placed = placed.withColumn("is_split", F.col("n_blocks") > 1)
+    is_copied = F.expr("is_split AND doc_id = hub")
+    dealt = placed.filter(~is_copied).withColumn("tile", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
+    last = F.least(F.col("first") + _HUB_COPIES_AT_ONCE, "n_blocks") - 1
+    copies = (
+        placed.filter(is_copied)
+        .withColumn("first", F.explode(F.expr(f"sequence(0, n_blocks - 1, {_HUB_COPIES_AT_ONCE})")))
+        .repartition(placed.sparkSession.sparkContext.defaultParallelism, "hub", "first")
+        .withColumn("tile", F.explode(F.sequence("first", last)))
     )
+    return dealt.unionByName(copies.drop("first"))
+
 
-    # The texts that are not linked to the hub fill the first blocks, and those meet all blocks.
-    split = large.join_to(within, "hub", "left_semi", "doc_id")
-    regrouped = split.groupBy("hub").agg(
-        n_blocks(F.when(~F.col("with_hub"), places)).alias("n_loose"),
-        n_blocks(F.when(F.col("with_hub"), places)).alias("n_linked"),
+def _across_blocks(split: DataFrame, block_texts: int) -> DataFrame:
+    """Texts that are not linked to their hub fill the first blocks, and those meet all others."""
+    with_hub, spread = F.col("with_hub"), F.xxhash64("doc_id")
+    sizes = split.groupBy("hub").agg(
+        _n_blocks(F.when(~with_hub, F.col("places")), block_texts).alias("n_loose"),
+        _n_blocks(F.when(with_hub, F.col("places")), block_texts).alias("n_linked"),
     )
-    unsettled = Lookup(regrouped.filter("n_loose > 0"))
-    found = within
-    if unsettled.n_rows:
-        block = F.when(F.col("with_hub"), F.col("n_loose") + F.pmod(spread, "n_linked"))
-        placed = unsettled.join_to(within.drop("linked_to"), "hub", spread_by="doc_id").distinct()
-        tiles = F.expr(
-            "transform(sequence(0, n_loose - 1 + if(with_hub, 0, n_linked)),"
-            " other -> greatest(block, other) * n_loose + least(block, other))"
-        )
-        blocked = placed.withColumn("block", block.otherwise(F.pmod(spread, "n_loose")))
-        found = within.union(compare(blocked, tiles))
-    return found.filter("doc_id <> linked_to").select("doc_id", "linked_to")
+    block = F.when(with_hub, F.col("n_loose") + F.pmod(spread, "n_linked"))
+    others = F.expr("array_remove(sequence(0, n_loose - 1 + if(with_hub, 0, n_linked)), block)")
+    return (
+        Lookup(sizes.filter("n_loose > 0"))
+        .join_to(split.filter("doc_id <> hub OR tile = 0"), "hub", spread_by="doc_id")
+        .withColumn("block", block.otherwise(F.pmod(spread, "n_loose")))
+        .withColumn("other", F.explode(others))
+        .withColumn("tile", F.expr("greatest(block, other) * n_loose + least(block, other)"))
+        .withColumn("is_split", F.lit(False))
+    )
+
+
+def _n_blocks(places: Column, block_texts: int) -> Column:
+    return F.ceil(F.coalesce(F.sum(places), F.lit(0)) / block_texts)
+
+
+def _compare(tiled: DataFrame, rule: TextSimilarity) -> DataFrame:
+    """The rows of the tiles with their links. Those that `is_split` marks keep their shingles."""
+    rows = tiled.select("hub", "tile", "doc_id", "places", "is_split", "shingles")
+    columns = [*rows.dtypes, ("linked_to", "long"), ("with_hub", "boolean")]
+    schema = ", ".join(f"{name} {kind}" for name, kind in columns)
+    return materialize(map_groups(rows, ["hub", "tile"], _tile_links, schema, rule=rule))
 
 
 def _sketches(batches: Iterable[pa.RecordBatch], rule: TextSimilarity) -> Iterator[dict]:
@@ -288,7 +316,8 @@ def _tile_links(tile: pa.Table, rule: TextSimilarity) -> Iterator[dict]:
     either = sizes[pairs[:, 0]] + sizes[pairs[:, 1]] - common
     first = smallest_linked(len(ids), pairs[100 * common >= rule.percent * either])
     yield {
-        **{name: tile[name] for name in ("hub", "doc_id", "places")},
+        **dict(zip(tile.column_names, tile.columns)),
+        "shingles": pc.if_else(tile["is_split"], tile["shingles"], None),
         "linked_to": ids[first],
         "with_hub": np.isin(first, first[ids == tile["hub"][0].as_py()]),
     }
