@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 from itertools import count
@@ -15,7 +16,7 @@ from nichescout.operators.blocks import encode_lists, map_blocks
 from nichescout.operators.skew import salted_join
 from nichescout.sources.scratch import materialize, materialize_measured
 
-BLOCK_ROWS = 1_000_000
+BLOCK_ROWS = 250_000
 
 
 def connected_components(links: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -28,14 +29,16 @@ def connected_components(links: DataFrame, block_rows: int = BLOCK_ROWS) -> Data
     their first node in a random order, so a fixed share of the nodes vanishes per pass even in a
     long chain. The links of a hub are split among tasks like any others.
     """
-    links = links.toDF("node", "other")
+    links, remaining = materialize_measured(links.toDF("node", "other"), {"links": F.count("*")})
     kind = links.dtypes[0][1]
     passes = []
     for seed in count():
         both_ways = links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+        # The fuller a block, the more it collapses, so there are fewer as the graph shrinks.
+        n_blocks = max(1, math.ceil(2 * remaining["links"] / block_rows))
+        shared_out = both_ways.hint("rebalance", n_blocks, "node")
         # Sorted, a task that is run again forms the same blocks, so its outputs can be mixed.
-        shared_out = both_ways.hint("rebalance", "node").sortWithinPartitions("node", "other")
-        ends = shared_out.select(
+        ends = shared_out.sortWithinPartitions("node", "other").select(
             F.array("node", "other").alias("ends"),
             F.array(*(F.xxhash64(end, F.lit(seed)) for end in links.columns)).alias("priorities"),
         )
