@@ -29,8 +29,14 @@ class EventLog:
 
     def most_rows_in_a_task(self):
         """The largest number of rows that a shuffle has sent to one task."""
+        return max(self._rows_by_task())
+
+    def shuffled_rows(self):
+        return sum(self._rows_by_task())
+
+    def _rows_by_task(self):
         tasks = (event["Task Metrics"] for event in self._mentioning('"Task Metrics"'))
-        return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+        return (task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
 
     def _mentioning(self, text):
         with self.path.open("rb") as log:
