@@ -14,7 +14,8 @@ def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def text_or_empty(text: Column | str = "text") -> Column:
-    return F.coalesce(text, F.lit(""))
+    """A column of nothing but nulls may have been stored without a type, hence the cast."""
+    return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("string"), F.lit(""))
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:

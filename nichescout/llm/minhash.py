@@ -33,6 +33,7 @@ from nichescout.llm.links import least_successes, with_components
 from nichescout.operators.blocks import map_groups
 from nichescout.operators.components import smallest_linked
 from nichescout.operators.skew import Lookup, salted_join
+from nichescout.sources.csv_files import quoted
 from nichescout.sources.scratch import materialize
 
 BLOCK_TEXTS = 750
@@ -106,15 +107,16 @@ def drop_near_duplicates(
 
     Of rows that are equal in id and text, one stays. Rows without an id all stay.
     """
-    verdicts = (
+    by_id = (
         near_duplicate_groups(documents, rule)
         .groupBy("doc_id")
         .agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n_rows"))
     )
-    affected = Lookup(verdicts.filter("doc_id IS NOT NULL AND (NOT kept OR n_rows > 1)"))
+    affected = Lookup(by_id.filter("doc_id IS NOT NULL AND (NOT kept OR n_rows > 1)"))
     repeated = Lookup(affected.rows.filter("kept")).join_to(documents, "doc_id", "left_semi")
     untouched = affected.join_to(documents, "doc_id", "left_anti")
-    return untouched.union(repeated.dropDuplicates(["doc_id", "text"])).select(documents.columns)
+    kept = untouched.union(repeated.dropDuplicates(["doc_id", "text"]))
+    return kept.select(*map(quoted, documents.columns))
 
 
 def _shared_values(sketches: DataFrame) -> tuple[DataFrame, list[int]]:

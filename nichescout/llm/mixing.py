@@ -51,7 +51,8 @@ def mix_sources(
     The sources divide `share` times the total size by their `(source, weight)`. No target exceeds
     `max_copies` times its source; what that cuts off goes to the others, again by weight. Each
     source's sum of `size * copies` is its rounded target, or as near as whole documents come.
-    The same rows and seed give the same mix under any partitioning.
+    The same rows and seed give the same mix under any partitioning, up to swapping rows that are
+    equal in `doc_id`, source and size.
 
     Null is a source like any other, and a source without a weight gets nothing. A null size is 0,
     and such a document only comes along when its whole source is taken. Repeated rows count as

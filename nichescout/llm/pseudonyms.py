@@ -54,7 +54,7 @@ def pseudonymise(
     """
     secret = hashlib.sha256(key.encode()).hexdigest()
     pattern = f"{_BEFORE}(?:{'|'.join(f'(?:{one.pattern})' for one in formats)}){_AFTER}"
-    text = F.col("text")
+    text = F.col("text").cast("string")
 
     def rewritten(found: Column) -> Column:
         pieces = F.zip_with(

@@ -30,7 +30,7 @@ def corpus_toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's toxicity score and verdict, and whether its label was held out."""
+    """Each document's toxicity score and class, and whether its label was held out."""
     score = corpus_toxicity_model(spark, folder).score()
     return (
         read_corpus(spark, folder, "documents")

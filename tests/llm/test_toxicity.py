@@ -78,7 +78,7 @@ def test_held_out_documents_are_classified_well(spark, large_sample):
     for row in rows:
         assert row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1)
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.7)
-    verdicts = [(labels.get(row["doc_id"]), row["predicted"]) for row in rows if row["held_out"]]
-    caught, missed, false_alarms = (verdicts.count(pair) for pair in [(1, 1), (1, 0), (0, 1)])
+    outcomes = [(labels.get(row["doc_id"]), row["predicted"]) for row in rows if row["held_out"]]
+    caught, missed, false_alarms = (outcomes.count(pair) for pair in [(1, 1), (1, 0), (0, 1)])
     # The labels are noisy: 6% of those that say toxic are on texts without any abusive word.
     assert caught >= 0.92 * (caught + missed) and caught >= 0.98 * (caught + false_alarms)
