@@ -33,6 +33,7 @@ CAPTURE = (
 )
 
 _MAX_FILE_RECORDS = 100_000
+_STRETCH_BYTES = 2**20
 _ROWS_AT_ONCE = 64
 _WRITTEN = {
     "url": "string",
@@ -117,10 +118,12 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
     """Each capture's `page_id`, `url`, `record_type`, `refers_to`, `payload_digest` and `payload`.
 
     A revisit's payload is read from its response. A payload that does not have the digest in its
-    record fails the job. Tasks take a few megabytes of a file at a time, and read them in order.
+    record fails the job. Tasks take a megabyte of a file at a time, and read it in order.
     """
     ranges = captures.select("url", "file", "offset", "length", "original")
-    stretches = ranges.repartition("file", F.floor(F.col("offset") / SLICE_BYTES))
+    # The number of tasks is fixed, since a range is far more work than its few bytes suggest.
+    n_tasks = 4 * captures.sparkSession.sparkContext.defaultParallelism
+    stretches = ranges.repartition(n_tasks, "file", F.floor(F.col("offset") / _STRETCH_BYTES))
     return map_partitions(
         stretches.sortWithinPartitions("file", "offset"),
         _read_ranges,
