@@ -50,7 +50,7 @@ def snapshots(responses: DataFrame, games: DataFrame, hot: Sequence[int] = ()) -
     """A row of the time series for every reading of a known game.
 
     Every row is kept, so a much-polled game cannot be reduced before the join. The `hot` ones are
-    salted; a stream, which cannot look ahead for them, has adaptive execution split them.
+    salted instead.
     """
     ids = games.select("app_id")
     known = salted_join(readings(responses), ids, "app_id", spread_by="response_id", hot=hot)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from nichescout.functions.json_fields import Field, Json
 from nichescout.schemas import FEEDS, ddl
+from nichescout.sources import files
 
 # Spark's parser stops after the first value and overlooks whatever follows it. So a body is parsed
 # as the first item of an array, and is whole only if this mark turns up as the second. It is
@@ -28,6 +29,12 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(FEEDS[name])).parquet(path, recursiveFileLookup=True)
 
 
+def last_files(spark: SparkSession, folder: str, name: str, n_files: int = 16) -> DataFrame:
+    """The answers in the feed's last files by name, as a guide to how its work should be shared."""
+    landed = sorted(files.data_files(spark, f"{folder}/{name}.parquet").values())
+    return spark.read.schema(ddl(FEEDS[name])).parquet(*landed[-n_files:], recursiveFileLookup=True)
+
+
 def stream_feed(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

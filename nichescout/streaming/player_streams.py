@@ -17,9 +17,10 @@ from nichescout.functions.instants import DAY, HOUR, micros, slot_start, utc_dat
 from nichescout.functions.numbers import ratio
 from nichescout.ingest.player_counts import polls, readings, snapshots
 from nichescout.operators.merges import replace_by_key
+from nichescout.operators.skew import hot_keys
 from nichescout.operators.timelines import episodes, event_spans
 from nichescout.schemas import ANSWER_ORDER, COLUMNS, ddl
-from nichescout.sources.feeds import stream_feed
+from nichescout.sources.feeds import last_files, stream_feed
 from nichescout.sources.tables import DAY_PARTITION, TableFolder
 from nichescout.streaming.journal import catch_up, maintain_days, maintain_table
 
@@ -32,9 +33,12 @@ def stream_snapshots(
 ) -> None:
     """Append the readings of known games to a series partitioned by day, each exactly once."""
     games = TableFolder(spark, target, seed=source).read("games")
-    rows = snapshots(stream_feed(spark, source, FEED, files_per_batch), games).drop("response_id")
+    # A stream cannot look ahead, so the games to salt are those that are hot in the last files.
+    hot = hot_keys(last_files(spark, source, FEED), "app_id")
     writer = (
-        rows.withColumn(DAY_PARTITION, utc_date("collected_at"))
+        snapshots(stream_feed(spark, source, FEED, files_per_batch), games, hot)
+        .drop("response_id")
+        .withColumn(DAY_PARTITION, utc_date("collected_at"))
         .writeStream.format("parquet")
         .partitionBy(DAY_PARTITION)
         .option("path", f"{target}/{SNAPSHOT_SINK}")
