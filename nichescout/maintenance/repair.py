@@ -55,7 +55,8 @@ def repair_exports(
 ) -> DataFrame:
     """Write a repaired copy of each table's CSV to `target`; a missing one is logged and skipped.
 
-    Returns each numeric column's type before and after, and what the new files hold in it.
+    Returns each numeric column's type before and after, and what the new files hold in it. A table
+    without rows has no such columns.
     """
 
     def repair(name: str) -> list[tuple]:
@@ -74,7 +75,8 @@ def repair_exports(
         return [(name, *column) for column in _describe(rewritten, types)]
 
     tables = run_together(spark, [partial(repair, name) for name in names])
-    return literal_rows(spark, [column for table in tables for column in table], _REPORT)
+    columns = [column for table in tables for column in table]
+    return literal_rows(spark, columns, _REPORT).filter("n_rows > 0")
 
 
 def infer_types(fields: DataFrame) -> dict[str, FieldType]:
