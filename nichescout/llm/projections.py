@@ -44,7 +44,7 @@ class VectorSimilarity:
     recall: float = 0.999
     n_lines: int = 32
     window: float = 1.5
-    cell_bits: int = 6
+    cell_bits: int = 8
     seed: int = 0
 
     @property
