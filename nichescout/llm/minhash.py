@@ -12,6 +12,8 @@
    their full sets. A block emits a link per text, never one per pair.
 5. Every block holds the hub. Texts that were linked to it are in one component already, so only
    the others are also compared across blocks. A huge group of near-copies thus costs linear work.
+   Before that, texts with too many shingles that no other has are ruled out. That clears the large
+   groups which share boilerplate but little else.
 """
 
 from __future__ import annotations
@@ -27,7 +29,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nichescout.llm.arrays import as_lists, map_partitions, offsets_of, text_slices, unnest
+from nichescout.llm.arrays import (
+    as_lists,
+    byte_slices,
+    map_partitions,
+    offsets_of,
+    text_slices,
+    unnest,
+)
 from nichescout.llm.corpus import text_or_empty
 from nichescout.llm.links import least_successes, with_components
 from nichescout.operators.blocks import map_groups
@@ -48,6 +57,7 @@ _SCREENED_LIST = 1000
 # Inside a block, lists up to this length are counted by pairs and longer ones by a matrix product.
 _PAIRED_LIST = 12
 _LISTS_PER_PRODUCT = 2048
+_RARE_SHINGLE_TEXTS = 100
 _SALTED_LIST, _N_SALTED_VALUES = 1000, 512
 _BITMAP = ("bits0", "bits1", "bits2", "bits3")
 
@@ -94,7 +104,10 @@ def near_duplicate_groups(
     copy_links = marked.filter("doc_id <> original.doc_id").select("doc_id", "original.doc_id")
     originals = marked.filter("original IS NULL OR row = original.row")
 
-    shared, hot = _shared_values(originals)
+    retained = originals.select(F.explode("sketch").alias("value"))
+    counts = retained.groupBy("value").agg(F.count("*").alias("n_texts"))
+    shared = materialize(counts.filter("n_texts > 1"))
+    hot = _hottest(shared)
     members = _hub_groups(_postings(originals, shared, hot, rule), hot, rule)
     links = _verified_links(members, texts, rule, block_texts).union(copy_links)
     return with_components(sketches.select("doc_id", "n_shingles"), "doc_id", links)
@@ -119,14 +132,10 @@ def drop_near_duplicates(
     return kept.select(*map(quoted, documents.columns))
 
 
-def _shared_values(sketches: DataFrame) -> tuple[DataFrame, list[int]]:
-    """The values that several texts retain, and the hashes of the commonest, which joins salt."""
-    retained = sketches.select(F.explode("sketch").alias("value"))
-    counts = retained.groupBy("value").agg(F.count("*").alias("n_texts"))
-    shared = materialize(counts.filter("n_texts > 1"))
+def _hottest(shared: DataFrame) -> list[int]:
+    """The hashes of the values with the most `n_texts`, which joins are to salt."""
     common = shared.filter(F.col("n_texts") > _SALTED_LIST).orderBy(F.desc("n_texts"))
-    hashes = common.limit(_N_SALTED_VALUES).select(F.xxhash64("value"))
-    return shared, [row[0] for row in hashes.collect()]
+    return [row[0] for row in common.limit(_N_SALTED_VALUES).select(F.xxhash64("value")).collect()]
 
 
 def _postings(
@@ -202,7 +211,7 @@ def _verified_links(
 
     found = _compare(_around_hubs(placed.drop("groups")), rule)
     if large.n_rows:
-        split = found.filter("is_split")
+        split = _still_possible(found.filter("is_split AND (doc_id <> hub OR tile = 0)"), rule)
         found = found.union(_compare(_across_blocks(split, block_texts), rule))
     return found.filter("doc_id <> linked_to").select("doc_id", "linked_to")
 
@@ -222,18 +231,46 @@ def _around_hubs(placed: DataFrame) -> DataFrame:
     return dealt.unionByName(copies.drop("first"))
 
 
+def _still_possible(split: DataFrame, rule: TextSimilarity) -> DataFrame:
+    """The texts that could be linked in their group, going by how many texts have each shingle.
+
+    At best a text shares all shingles but its own, and does so with the text that has the fewest
+    rare ones. Of those it can match no more than it has rare, shared ones itself.
+    """
+    keys = ["hub", "doc_id", "set_key"]
+    schema = "hub long, doc_id long, set_key long, shingles array<long>"
+    unpacked = map_partitions(split.select(*keys, "shingles"), _unpacked, schema)
+    held = unpacked.select(*keys, F.explode("shingles").alias("value"))
+    counts = held.groupBy("value").agg(
+        F.count("*").alias("n_texts"), (F.min("set_key") < F.max("set_key")).alias("is_shared")
+    )
+    shared = materialize(counts.filter("is_shared"))
+    marked = salted_join(held, shared, "value", "set_key", "left", _hottest(shared))
+    kinds = marked.groupBy(*keys).agg(
+        F.count_if(F.isnull("n_texts")).alias("n_own"),
+        F.count_if(F.col("n_texts") <= _RARE_SHINGLE_TEXTS).alias("n_rare"),
+    )
+    by_set = Lookup(kinds.drop("hub", "doc_id").distinct())
+    counted = by_set.join_to(split, "set_key")
+    fewest = Lookup(counted.groupBy("hub").agg(F.expr("min(n_own + n_rare) AS fewest")))
+    size, unmatched = F.length("shingles") / 8, F.expr("greatest(fewest - n_rare, 0)")
+    can_link = 100 * (size - F.col("n_own")) >= rule.percent * (size + unmatched)
+    return fewest.join_to(counted, "hub", spread_by="doc_id").filter(can_link)
+
+
 def _across_blocks(split: DataFrame, block_texts: int) -> DataFrame:
     """Texts that are not linked to their hub fill the first blocks, and those meet all others."""
     with_hub, spread = F.col("with_hub"), F.xxhash64("doc_id")
+    n_linked = F.greatest(_n_blocks(F.when(with_hub, F.col("places")), block_texts), F.lit(1))
     sizes = split.groupBy("hub").agg(
         _n_blocks(F.when(~with_hub, F.col("places")), block_texts).alias("n_loose"),
-        _n_blocks(F.when(with_hub, F.col("places")), block_texts).alias("n_linked"),
+        n_linked.alias("n_linked"),
     )
     block = F.when(with_hub, F.col("n_loose") + F.pmod(spread, "n_linked"))
     others = F.expr("array_remove(sequence(0, n_loose - 1 + if(with_hub, 0, n_linked)), block)")
     return (
         Lookup(sizes.filter("n_loose > 0"))
-        .join_to(split.filter("doc_id <> hub OR tile = 0"), "hub", spread_by="doc_id")
+        .join_to(split, "hub", spread_by="doc_id")
         .withColumn("block", block.otherwise(F.pmod(spread, "n_loose")))
         .withColumn("other", F.explode(others))
         .withColumn("tile", F.expr("greatest(block, other) * n_loose + least(block, other)"))
@@ -250,7 +287,8 @@ def _compare(tiled: DataFrame, rule: TextSimilarity) -> DataFrame:
     rows = tiled.select("hub", "tile", "doc_id", "places", "is_split", "shingles")
     columns = [*rows.dtypes, ("linked_to", "long"), ("with_hub", "boolean")]
     schema = ", ".join(f"{name} {kind}" for name, kind in columns)
-    return materialize(map_groups(rows, ["hub", "tile"], _tile_links, schema, rule=rule))
+    linked = map_groups(rows, ["hub", "tile"], _tile_links, schema, rule=rule)
+    return materialize(linked.withColumn("set_key", F.xxhash64("shingles")))
 
 
 def _sketches(batches: Iterable[pa.RecordBatch], rule: TextSimilarity) -> Iterator[dict]:
@@ -276,6 +314,16 @@ def _full_sets(batches: Iterable[pa.RecordBatch], rule: TextSimilarity) -> Itera
         yield {"doc_id": batch["doc_id"], "shingles": [shingles.tobytes() for shingles in sets]}
 
 
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for stretch in byte_slices(batch["shingles"]):
+            packed = batch["shingles"][stretch]
+            shingles = np.frombuffer(b"".join(packed.to_pylist()), np.int64)
+            sizes = pc.binary_length(packed).to_numpy() // shingles.itemsize
+            columns = dict(zip(batch.column_names, batch[stretch].columns))
+            yield {**columns, "shingles": as_lists(shingles, sizes)}
+
+
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct shingle hashes, ascending."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts))

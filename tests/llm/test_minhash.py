@@ -88,6 +88,23 @@ def test_a_large_group_of_near_copies_is_shared_among_tasks(spark, many_partitio
     assert event_log.most_rows_in_a_task() < len(texts) * len(words) / 4
 
 
+def test_texts_that_share_only_boilerplate_are_not_compared_across_blocks(spark, monkeypatch):
+    passage = made_up_text("passage", 100)
+    texts = [f"{passage} {made_up_text(n, 15 + n % 20, 10**9)}" for n in range(600)]
+    texts += [f"{texts[7]} again", f"{texts[99]} once more"]
+    compare, n_compared = minhash._compare, []
+
+    def counting(tiled, rule):
+        compared = compare(tiled, rule)
+        n_compared.append(compared.count())
+        return compared
+
+    monkeypatch.setattr(minhash, "_compare", counting)
+    found = near_duplicate_groups(documents_of(spark, texts), block_texts=10)
+    assert tuples_of(found) == all_pairs_groups(list(enumerate(texts)), 5)
+    assert found.filter("NOT kept").count() == 2 and sum(n_compared) < 3 * len(texts)
+
+
 def test_one_document_of_each_group_stays(spark):
     words = made_up_words("original", 200)
     rows = [(3, " ".join(words)), (2, edited(words, 0, 1)), (7, "other"), (7, "other")]
