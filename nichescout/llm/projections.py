@@ -8,6 +8,9 @@ A window holds a fixed share of whatever is sorted, so the lines are not sorted
 table. They are sorted inside the cells that random hyperplanes cut, in as many independent cuttings
 as the recall takes. A pair belongs to the first cutting that keeps it together. Each link is thus
 found in one task only, which can emit link counts and a spanning forest in place of the pairs.
+
+A huge group of near-copies crowds its cells. There, the vectors within half the limiting angle of
+one of them form a ball. Any two of a ball are linked, so they are counted and not compared.
 """
 
 from __future__ import annotations
@@ -25,11 +28,16 @@ from nichescout.llm.arrays import as_lists, as_matrix, map_partitions
 from nichescout.llm.links import least_successes, with_components
 from nichescout.operators.blocks import map_groups
 from nichescout.operators.components import smallest_linked
-from nichescout.operators.skew import Lookup
+from nichescout.operators.skew import Lookup, salted_join
 from nichescout.sources.scratch import materialize
 
 BLOCK_VECTORS = 1024
 
+_N_SALTED_BALLS = 100
+# A point is named by two hashes of its vector, and a ball by the first hash of its centre.
+_POINT = "point struct<a: long, b: long>"
+_FOUND = f"{_POINT}, first_id long, n_links long, linked_to long"
+
 
 @dataclass(frozen=True)
 class VectorSimilarity:
@@ -92,7 +100,17 @@ def near_duplicate_vectors(
     schema = ", ".join(f"{name} {kind}" for name, kind in points.dtypes) + ", cells array<long>"
     points = materialize(map_partitions(points, _with_cells, schema, rule=rule))
 
-    found = materialize(_search_cells(points, rule, block_vectors))
+    sizes = _placed(points).groupBy("cell").agg(
+        F.count("*").alias("n_points"), F.min("point.a").alias("ball")
+    )
+    crowded = Lookup(sizes.filter(F.col("n_points") > block_vectors))
+    balls = Lookup(_balls(points, crowded, rule))
+    own_ball = F.coalesce("ball", "point.a")
+    placed = _placed(balls.join_to(points, "point", "left").withColumn("ball", own_ball))
+
+    tiled = _tiles(placed, crowded, block_vectors)
+    found = map_groups(tiled, ["cell", "low", "high"], _tile_links, _FOUND, rule=rule)
+    found = materialize(found.union(_ball_links(balls.join_to(points, "point"))))
     among_equals = points.filter("weight > 1").selectExpr("point", "first_id", "weight - 1")
     degrees = Lookup(
         found.select("point", "first_id", "n_links")
@@ -107,21 +125,67 @@ def near_duplicate_vectors(
     return with_components(per_row, "vec_id", links)
 
 
-def _search_cells(points: DataFrame, rule: VectorSimilarity, block_vectors: int) -> DataFrame:
-    """A crowded cell is dealt into blocks, and each two of those meet in a tile of their own."""
-    placed = points.withColumn("cell", F.explode("cells"))
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / block_vectors).alias("n_blocks"))
-    tiled = (
-        Lookup(sizes.filter("n_blocks > 1"))
+def _placed(points: DataFrame) -> DataFrame:
+    return points.withColumn("cell", F.explode("cells"))
+
+
+def _balls(points: DataFrame, crowded: Lookup, rule: VectorSimilarity) -> DataFrame:
+    """Each `point` that is close to the centre of one of its crowded cells, and the first such."""
+    asked = crowded.join_to(_placed(points), "cell", spread_by="point")
+    centres = points.select(F.col("point.a").alias("ball"), F.col("embedding").alias("centre"))
+    fullest = crowded.rows.groupBy("ball").agg(F.sum("n_points").alias("n")).orderBy(F.desc("n"))
+    paired = salted_join(
+        asked.select("point", "ball", "embedding").dropDuplicates(["point", "ball"]),
+        crowded.join_to(centres, "ball", "left_semi"),
+        "ball",
+        spread_by="point",
+        hot=[row[0] for row in fullest.limit(_N_SALTED_BALLS).select(F.xxhash64("ball")).collect()],
+    )
+    close = map_partitions(paired, _close_to_centre, f"{_POINT}, ball long", rule=rule)
+    return close.groupBy("point").agg(F.min("ball").alias("ball"))
+
+
+def _ball_links(members: DataFrame) -> DataFrame:
+    totals = members.groupBy("ball").agg(
+        F.sum("weight").alias("total"), F.min("first_id").alias("linked_to")
+    )
+    joined = Lookup(totals).join_to(members, "ball", spread_by="point")
+    return joined.selectExpr("point", "first_id", "total - weight AS n_links", "linked_to")
+
+
+def _tiles(placed: DataFrame, crowded: Lookup, block_vectors: int) -> DataFrame:
+    """Deal crowded cells into blocks, of which each `low` meets each `high` in a tile.
+
+    The cell's largest ball fills the last blocks, and those need not meet each other.
+    """
+    counted = crowded.join_to(placed, "cell", "left_semi", "point").groupBy("cell", "ball").count()
+    n_outside = F.sum("count") - F.max("count")
+    layouts = counted.groupBy("cell").agg(
+        F.max_by("ball", "count").alias("largest"),
+        F.ceil(F.max("count") / block_vectors).alias("n_inner"),
+        F.greatest(F.ceil(n_outside / block_vectors), F.lit(1)).alias("n_outer"),
+    )
+    spread, is_inner = F.xxhash64("point"), F.expr("ball <=> largest")
+    inner_block = F.when(is_inner, F.col("n_outer") + F.pmod(spread, "n_inner"))
+    n_others = F.col("n_outer") + F.when(is_inner, 0).otherwise(F.col("n_inner"))
+    return (
+        Lookup(layouts)
         .join_to(placed, "cell", "left", "point")
-        .fillna({"n_blocks": 1})
-        .withColumn("block", F.pmod(F.xxhash64("point"), "n_blocks"))
-        .withColumn("other", F.explode(F.expr("sequence(0, n_blocks - 1)")))
+        .fillna({"n_outer": 1, "n_inner": 0})
+        .withColumn("block", inner_block.otherwise(F.pmod(spread, "n_outer")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_others - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("n_blocks", "other")
+        .drop("largest", "n_inner", "n_outer", "other")
     )
-    schema = "point struct<a: long, b: long>, first_id long, n_links long, linked_to long"
-    return map_groups(tiled, ["cell", "low", "high"], _tile_links, schema, rule=rule)
+
+
+def _close_to_centre(batches: Iterable[pa.RecordBatch], rule: VectorSimilarity) -> Iterator[dict]:
+    least_cosine = math.cos(math.acos(rule.min_cosine) / 2) + 1e-12
+    for batch in batches:
+        both = _rescaled(pa.concat_arrays([batch["embedding"], batch["centre"]]))
+        vectors, centres = np.split(both / np.linalg.norm(both, axis=1, keepdims=True), 2)
+        close = batch.filter((vectors * centres).sum(axis=1) >= least_cosine)
+        yield {"point": close["point"], "ball": close["ball"]}
 
 
 def _with_cells(batches: Iterable[pa.RecordBatch], rule: VectorSimilarity) -> Iterator[dict]:
@@ -147,7 +211,7 @@ def _tile_links(tile: pa.Table, rule: VectorSimilarity) -> Iterator[dict]:
     is_candidate = _collisions(lines[queries], lines[others], rule.reach) >= rule.least_collisions
     left, right = np.nonzero(np.triu(is_candidate, 1) if low == high else is_candidate)
     left, right = queries[left], others[right]
-    for earlier in as_matrix(tile["cells"]).T[: cell >> rule.cell_bits]:
+    for earlier in [tile["ball"].to_numpy(), *as_matrix(tile["cells"]).T[: cell >> rule.cell_bits]]:
         is_new = earlier[left] != earlier[right]
         left, right = left[is_new], right[is_new]
 

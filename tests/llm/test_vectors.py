@@ -58,6 +58,21 @@ def test_links_in_crowded_cells_are_counted_once(spark, many_partitions, monkeyp
     assert tuples_of(near_duplicate_vectors(embeddings_of(spark, vectors), rule, 80)) == expected
 
 
+@pytest.mark.parametrize("n_copies", [1000, 4000])
+def test_a_huge_group_of_near_copies_costs_linear_work(spark, event_log, n_copies):
+    generator = np.random.default_rng(5)
+    lone = unit(generator.standard_normal((200, 32)))
+    copies = turned(lone[[0] * n_copies], 0.998, generator)
+    vectors = np.vstack([turned(lone[[0] * 40], 0.955, generator), lone, copies, copies[:9]])
+    is_linked = (vectors @ vectors.T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
+
+    rule = VectorSimilarity(recall=1 - 1e-8, cell_bits=4)
+    found = sorted(near_duplicate_vectors(embeddings_of(spark, vectors), rule, 100).collect())
+    assert [row["n_links"] for row in found] == is_linked.sum(axis=1).tolist()
+    assert [row["vec_id"] for row in found if row["kept"]] == [0, *range(41, 240)]
+    assert event_log.shuffled_rows() < 3 * rule.n_cuttings * len(vectors)
+
+
 @pytest.mark.parametrize("cell_bits", [4, VectorSimilarity.cell_bits])
 def test_recall_holds_right_at_the_limit_and_nothing_below_it_links(spark, cell_bits):
     generator = np.random.default_rng(2)
