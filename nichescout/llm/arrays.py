@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from nichescout.operators.blocks import send_with_tasks
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 
 def map_partitions(
@@ -27,10 +27,17 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in kernel(batches, **arguments):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would sit on it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def byte_slices(texts: pa.Array) -> Iterator[slice]:
     """Stretches of whole texts that take about `SLICE_BYTES` each, to bound working memory."""
     lengths = pc.binary_length(texts).to_numpy().astype(np.int64)

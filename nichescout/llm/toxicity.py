@@ -22,7 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nichescout.llm.arrays import as_lists, byte_slices, map_partitions, text_slices, unnest
+from nichescout.llm.arrays import (
+    as_lists,
+    byte_slices,
+    map_partitions,
+    release_memory,
+    text_slices,
+    unnest,
+)
 from nichescout.llm.corpus import text_or_empty
 from nichescout.operators.blocks import send_with_tasks
 from nichescout.sources.scratch import materialize_measured
@@ -88,6 +95,7 @@ class ToxicityModel:
             for stretch in byte_slices(texts):
                 _, row, term, value = _features(texts[stretch], terms)
                 np.add.at(logits, stretch.start + row, weights[term] * value)
+            release_memory()
             return pa.array(_chance(logits))
 
         send_with_tasks(toxicity)
