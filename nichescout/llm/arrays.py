@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,7 @@ def map_partitions(
 ) -> DataFrame:
     """Call `kernel(batches, **arguments)` on each partition. It yields dicts that fit `schema`."""
     send_with_tasks(kernel)
+    use_small_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -32,6 +33,14 @@ def map_partitions(
     return rows.mapInArrow(run, schema)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send rows to Python a slice at a time, which it offers only for a whole session.
+
+    The JVM holds several copies of each batch outside its heap, where they count as overhead.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES)
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system. A worker outlives its task, and would sit on it."""
     pa.default_memory_pool().release_unused()

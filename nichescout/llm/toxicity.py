@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nichescout.llm.arrays import (
@@ -29,6 +29,7 @@ from nichescout.llm.arrays import (
     release_memory,
     text_slices,
     unnest,
+    use_small_batches,
 )
 from nichescout.llm.corpus import text_or_empty
 from nichescout.operators.blocks import send_with_tasks
@@ -99,6 +100,7 @@ class ToxicityModel:
             return pa.array(_chance(logits))
 
         send_with_tasks(toxicity)
+        use_small_batches(SparkSession.active())
         return F.arrow_udf(toxicity, "double")(F.make_valid_utf8(text_or_empty(text)))
 
 
