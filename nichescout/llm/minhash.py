@@ -237,21 +237,17 @@ def _still_possible(split: DataFrame, rule: TextSimilarity) -> DataFrame:
     At best a text shares all shingles but its own, and does so with the text that has the fewest
     rare ones. Of those it can match no more than it has rare, shared ones itself.
     """
-    keys = ["hub", "doc_id", "set_key"]
-    schema = "hub long, doc_id long, set_key long, shingles array<long>"
-    unpacked = map_partitions(split.select(*keys, "shingles"), _unpacked, schema)
-    held = unpacked.select(*keys, F.explode("shingles").alias("value"))
-    counts = held.groupBy("value").agg(
-        F.count("*").alias("n_texts"), (F.min("set_key") < F.max("set_key")).alias("is_shared")
-    )
-    shared = materialize(counts.filter("is_shared"))
+    sets = split.select("set_key", "shingles").dropDuplicates(["set_key"])
+    unpacked = map_partitions(sets, _unpacked, "set_key long, shingles array<long>")
+    held = materialize(unpacked).select("set_key", F.explode("shingles").alias("value"))
+    counts = held.groupBy("value").agg(F.count("*").alias("n_texts"))
+    shared = materialize(counts.filter("n_texts > 1"))
     marked = salted_join(held, shared, "value", "set_key", "left", _hottest(shared))
-    kinds = marked.groupBy(*keys).agg(
+    kinds = marked.groupBy("set_key").agg(
         F.count_if(F.isnull("n_texts")).alias("n_own"),
         F.count_if(F.col("n_texts") <= _RARE_SHINGLE_TEXTS).alias("n_rare"),
     )
-    by_set = Lookup(kinds.drop("hub", "doc_id").distinct())
-    counted = by_set.join_to(split, "set_key")
+    counted = Lookup(kinds).join_to(split, "set_key")
     fewest = Lookup(counted.groupBy("hub").agg(F.expr("min(n_own + n_rare) AS fewest")))
     size, unmatched = F.length("shingles") / 8, F.expr("greatest(fewest - n_rare, 0)")
     can_link = 100 * (size - F.col("n_own")) >= rule.percent * (size + unmatched)
