@@ -9,6 +9,9 @@ table. They are sorted inside the cells that random hyperplanes cut, in as many
 as the recall takes. A pair belongs to the first cutting that keeps it together. Each link is thus
 found in one task only, which can emit link counts and a spanning forest in place of the pairs.
 
+Collisions are counted on sketches of a byte per line, whatever the length of the vectors. A vector
+itself follows its sketch only into the cells where it has a pair to verify.
+
 A huge group of near-copies crowds its cells. There, the vectors within half the limiting angle of
 one of them form a ball. Any two of a ball are linked, so they are counted and not compared.
 """
@@ -18,6 +21,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +38,11 @@ from nichescout.sources.scratch import materialize
 BLOCK_VECTORS = 1024
 
 _N_SALTED_BALLS = 100
+# A sketch gives places on a line in steps, of which a window reaches this many to either side.
+_WINDOW_STEPS = 16
 # A point is named by two hashes of its vector, and a ball by the first hash of its centre.
-_POINT = "point struct<a: long, b: long>"
+_POINT_TYPE = "struct<a: long, b: long>"
+_POINT = f"point {_POINT_TYPE}"
 _FOUND = f"{_POINT}, first_id long, n_links long, linked_to long"
 
 
@@ -64,11 +71,17 @@ class VectorSimilarity:
     def reach(self) -> float:
         return self.window * math.sqrt(2 - 2 * self.min_cosine) + 1e-9
 
-    @property
+    @cached_property
     def least_collisions(self) -> int:
         chance = math.erf(self.window / math.sqrt(2))
         return least_successes(self.n_lines, chance, (1 - self.recall) / 2)
 
+    @property
+    def sketch_type(self) -> np.dtype:
+        """A vector's place on each line, and its sides of the hyperplanes of each cutting."""
+        sides = np.min_scalar_type(2**self.cell_bits - 1)
+        return np.dtype([("places", "i1", (self.n_lines,)), ("sides", sides, (self.n_cuttings,))])
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
@@ -87,55 +100,73 @@ def near_duplicate_vectors(
         & F.forall(vector, lambda x: F.abs(x) < math.inf)
         & F.exists(vector, lambda x: x != 0)
     )
-    fingerprint = F.struct(F.xxhash64(vector).alias("a"), F.xxhash64(F.lit(1), vector).alias("b"))
-    rows = embeddings.select(
-        F.col("vec_id").cast("long"), "embedding", F.when(is_usable, fingerprint).alias("point")
-    )
-    # Equal vectors are searched for once, as a point that weighs as much as all of them.
-    points = rows.filter("point IS NOT NULL").groupBy("point").agg(
-        F.min("vec_id").alias("first_id"),
-        F.count("*").alias("weight"),
-        F.first("embedding").alias("embedding"),
-    )
-    schema = ", ".join(f"{name} {kind}" for name, kind in points.dtypes) + ", cells array<long>"
-    points = materialize(map_partitions(points, _with_cells, schema, rule=rule))
-
-    sizes = _placed(points).groupBy("cell").agg(
+    # Typed as it is read back from Parquet, or a join would cast it and shuffle the vectors again.
+    fingerprint = F.struct(F.xxhash64(vector), F.xxhash64(F.lit(1), vector)).cast(_POINT_TYPE)
+    rows = embeddings.select(F.col("vec_id").cast("long"), "embedding", fingerprint.alias("point"))
+    usable = rows.filter(is_usable)
+    sketches = _sketch_points(usable, rule)
+    sizes = _placed(sketches).groupBy("cell").agg(
         F.count("*").alias("n_points"), F.min("point.a").alias("ball")
     )
     crowded = Lookup(sizes.filter(F.col("n_points") > block_vectors))
+    vectors = usable.select("point", "embedding").dropDuplicates(["point"])
+    points = materialize(_to_verify(sketches, crowded, rule).join(vectors, "point"))
+
     balls = Lookup(_balls(points, crowded, rule))
     own_ball = F.coalesce("ball", "point.a")
     placed = _placed(balls.join_to(points, "point", "left").withColumn("ball", own_ball))
 
-    tiled = _tiles(placed, crowded, block_vectors)
+    tiled = _tiles(placed.drop("cells"), crowded, block_vectors)
     found = map_groups(tiled, ["cell", "low", "high"], _tile_links, _FOUND, rule=rule)
     found = materialize(found.union(_ball_links(balls.join_to(points, "point"))))
-    among_equals = points.filter("weight > 1").selectExpr("point", "first_id", "weight - 1")
+    among_equals = sketches.filter("weight > 1").selectExpr("point", "first_id", "weight - 1")
     degrees = Lookup(
         found.select("point", "first_id", "n_links")
         .union(among_equals)
         .groupBy("point", "first_id")
         .agg(F.sum("n_links").alias("n_links"))
     )
-    counted = materialize(degrees.join_to(rows.drop("embedding"), "point", "left", "vec_id"))
+    named = rows.select("vec_id", F.when(is_usable, F.col("point")).alias("point"))
+    counted = materialize(degrees.join_to(named, "point", "left", "vec_id"))
     links = found.filter("first_id <> linked_to").select("first_id", "linked_to")
     links = links.union(counted.filter("vec_id <> first_id").select("vec_id", "first_id"))
     per_row = counted.select("vec_id", "n_links").fillna({"n_links": 0})
     return with_components(per_row, "vec_id", links)
 
 
+def _sketch_points(rows: DataFrame, rule: VectorSimilarity) -> DataFrame:
+    """Equal vectors are searched for once, as a point that weighs as much as all of them."""
+    schema = f"vec_id long, {_POINT}, sketch binary, cells array<long>"
+    points = map_partitions(rows, _sketches, schema, rule=rule).groupBy("point").agg(
+        F.min("vec_id").alias("first_id"),
+        F.count("*").alias("weight"),
+        F.first("sketch").alias("sketch"),
+        F.first("cells").alias("cells"),
+    )
+    return materialize(points.withColumn("serial", F.monotonically_increasing_id()))
+
+
 def _placed(points: DataFrame) -> DataFrame:
     return points.withColumn("cell", F.explode("cells"))
 
 
+def _to_verify(sketches: DataFrame, crowded: Lookup, rule: VectorSimilarity) -> DataFrame:
+    """The points with just those `cells` that are crowded, or in which they have a candidate."""
+    placed = _placed(sketches).select("cell", "serial", "sketch")
+    in_crowds = crowded.join_to(placed, "cell", "left_semi", "serial").drop("sketch")
+    others = crowded.join_to(placed, "cell", "left_anti", "serial")
+    paired = map_groups(others, ["cell"], _paired_points, "cell long, serial long", rule=rule)
+    cells = paired.union(in_crowds).groupBy("serial").agg(F.collect_list("cell").alias("cells"))
+    return sketches.drop("cells").join(cells, "serial").drop("serial")
+
+
 def _balls(points: DataFrame, crowded: Lookup, rule: VectorSimilarity) -> DataFrame:
     """Each `point` that is close to the centre of one of its crowded cells, and the first such."""
-    asked = crowded.join_to(_placed(points), "cell", spread_by="point")
+    asked = crowded.join_to(_placed(points.select("point", "cells")), "cell", spread_by="point")
     centres = points.select(F.col("point.a").alias("ball"), F.col("embedding").alias("centre"))
     fullest = crowded.rows.groupBy("ball").agg(F.sum("n_points").alias("n")).orderBy(F.desc("n"))
     paired = salted_join(
-        asked.select("point", "ball", "embedding").dropDuplicates(["point", "ball"]),
+        asked.select("point", "ball").distinct().join(points.select("point", "embedding"), "point"),
         crowded.join_to(centres, "ball", "left_semi"),
         "ball",
         spread_by="point",
@@ -188,33 +219,43 @@ def _close_to_centre(batches: Iterable[pa.RecordBatch], rule: VectorSimilarity)
         yield {"point": close["point"], "ball": close["ball"]}
 
 
-def _with_cells(batches: Iterable[pa.RecordBatch], rule: VectorSimilarity) -> Iterator[dict]:
+def _sketches(batches: Iterable[pa.RecordBatch], rule: VectorSimilarity) -> Iterator[dict]:
     """A cell's number tells its cutting, and its side of each of that cutting's hyperplanes."""
     n_cuttings, n_bits = rule.n_cuttings, rule.cell_bits
     for batch in batches:
         vectors = _rescaled(batch["embedding"])
-        sides = _project(vectors, n_cuttings * n_bits, [rule.seed, 0]) > 0
-        cells = sides.reshape(len(vectors), n_cuttings, n_bits) @ (1 << np.arange(n_bits))
-        cells += np.arange(n_cuttings) << n_bits
-        lists = as_lists(cells.ravel(), np.full(len(vectors), n_cuttings))
-        yield {**dict(zip(batch.column_names, batch.columns)), "cells": lists}
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        is_above = _project(vectors, n_cuttings * n_bits, [rule.seed, 0]) > 0
+        sides = is_above.reshape(len(vectors), n_cuttings, n_bits) @ (1 << np.arange(n_bits))
+        cells = sides + (np.arange(n_cuttings) << n_bits)
+        steps = _project(vectors, rule.n_lines, [rule.seed, 1]) * _WINDOW_STEPS / rule.reach
+
+        sketches = np.empty(len(vectors), rule.sketch_type)
+        # Neither rounding down nor clipping can take a vector out of another's window.
+        sketches["places"], sketches["sides"] = np.floor(steps).clip(-128, 127), sides
+        yield {
+            "vec_id": batch["vec_id"],
+            "point": batch["point"],
+            "sketch": sketches.view(f"V{sketches.itemsize}").tolist(),
+            "cells": as_lists(cells.ravel(), np.full(len(vectors), n_cuttings)),
+        }
+
+
+def _paired_points(cell: pa.Table, rule: VectorSimilarity) -> Iterator[dict]:
+    members = np.arange(len(cell))
+    paired = np.union1d(*_candidates(cell, members, members, rule))
+    yield {name: cell[name].to_numpy()[paired] for name in ("cell", "serial")}
 
 
 def _tile_links(tile: pa.Table, rule: VectorSimilarity) -> Iterator[dict]:
     tile = tile.sort_by("first_id")
-    cell, low, high = (tile[name][0].as_py() for name in ("cell", "low", "high"))
-    queries, others = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
+    blocks, balls = tile["block"].to_numpy(), tile["ball"].to_numpy()
+    queries, others = (np.flatnonzero(blocks == tile[end][0].as_py()) for end in ("low", "high"))
+    pairs = _candidates(tile, queries, others, rule)
+    left, right = pairs[:, balls[pairs[0]] != balls[pairs[1]]]
+
     vectors = _rescaled(tile["embedding"])
     norms = np.linalg.norm(vectors, axis=1)
-
-    lines = _project(vectors / norms[:, None], rule.n_lines, [rule.seed, 1])
-    is_candidate = _collisions(lines[queries], lines[others], rule.reach) >= rule.least_collisions
-    left, right = np.nonzero(np.triu(is_candidate, 1) if low == high else is_candidate)
-    left, right = queries[left], others[right]
-    for earlier in [tile["ball"].to_numpy(), *as_matrix(tile["cells"]).T[: cell >> rule.cell_bits]]:
-        is_new = earlier[left] != earlier[right]
-        left, right = left[is_new], right[is_new]
-
     (lefts, row), (rights, column) = (np.unique(end, return_inverse=True) for end in (left, right))
     cosines = (vectors[lefts] @ vectors[rights].T)[row, column] / (norms[left] * norms[right])
     links = np.column_stack([left, right])[cosines >= rule.min_cosine]
@@ -230,18 +271,38 @@ def _tile_links(tile: pa.Table, rule: VectorSimilarity) -> Iterator[dict]:
     }
 
 
-def _collisions(queries: np.ndarray, others: np.ndarray, reach: float) -> np.ndarray:
-    """For each query and other vector, on how many lines the other lies in the query's window."""
-    counts = np.zeros((len(queries), len(others)), np.min_scalar_type(queries.shape[1]))
-    rank_type = np.min_scalar_type(len(others))
-    for centres, line in zip(queries.T, others.T):
-        order = np.argsort(line)
-        ranks = np.empty(len(line), rank_type)
-        ranks[order] = np.arange(len(line))
-        starts = line[order].searchsorted(centres - reach, "left").astype(rank_type)
-        stops = line[order].searchsorted(centres + reach, "right").astype(rank_type)
+def _candidates(
+    points: pa.Table, queries: np.ndarray, others: np.ndarray, rule: VectorSimilarity
+) -> np.ndarray:
+    """Both ends of the pairs of a cell that collide often enough and share no earlier cell."""
+    sketches = np.frombuffer(b"".join(points["sketch"].to_numpy()), rule.sketch_type)
+    places, cutting = sketches["places"], points["cell"][0].as_py() >> rule.cell_bits
+    counts = _collisions(places[queries], places[others])
+    query, other = np.unravel_index(np.flatnonzero(counts >= rule.least_collisions), counts.shape)
+    pairs = np.stack([queries[query], others[other]])
+    if np.array_equal(queries, others):
+        pairs = pairs[:, query < other]
+    for earlier in sketches["sides"].T[:cutting]:
+        pairs = pairs[:, earlier[pairs[0]] != earlier[pairs[1]]]
+    return pairs
+
+
+def _collisions(queries: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each query and other vector, on how many lines the other lies in the query's window.
+
+    The lines are laid end to end, a window apart, so that one counting sort ranks them all.
+    """
+    n_lines, length = queries.shape[1], 256 + 2 * _WINDOW_STEPS + 1
+    middles = length * np.arange(n_lines)[:, None] + 128 + _WINDOW_STEPS
+    centres, places = (np.ascontiguousarray(side.T) + middles for side in (queries, others))
+    n_at = np.bincount(places.ravel(), minlength=n_lines * length)
+    n_before = (np.cumsum(n_at) - n_at).astype(np.min_scalar_type(len(others)))
+    starts, stops = n_before[centres - _WINDOW_STEPS], n_before[centres + _WINDOW_STEPS + 1]
+
+    counts = np.zeros((len(queries), len(others)), np.min_scalar_type(n_lines))
+    for ranks, start, size in zip(n_before[places], starts[..., None], (stops - starts)[..., None]):
         # Unsigned, so that a rank before the window wraps round to one beyond it.
-        counts += ranks - starts[:, None] < (stops - starts)[:, None]
+        counts += (ranks - start < size).view(np.uint8)
     return counts
 
 

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from nichescout.llm import search
+from nichescout.llm import projections, search
 from nichescout.llm.plain_sql import EMBEDDING_DUPLICATES, NEAREST_VECTORS
 from nichescout.llm.projections import VectorSimilarity, near_duplicate_vectors
 from nichescout.llm.queries import embedding_duplicates, nearest_vectors
@@ -86,6 +86,25 @@ def test_recall_holds_right_at_the_limit_and_nothing_below_it_links(spark, cell_
     assert len(dropped) >= 0.995 * 1500
 
 
+@pytest.mark.parametrize("n_queries, n_others", [(0, 5), (5, 0), (1, 1), (40, 255), (40, 256)])
+def test_collisions_equal_a_comparison_of_all_places(n_queries, n_others):
+    places = np.random.default_rng(6).integers(-160, 160, (n_queries + n_others, 300))
+    places[:, 0] = 7
+    queries, others = np.split(places.clip(-128, 127), [n_queries])
+    expected = (np.abs(queries[:, None] - others) <= projections._WINDOW_STEPS).sum(axis=2)
+    found = projections._collisions(queries.astype(np.int8), others.astype(np.int8))
+    assert np.array_equal(found, expected)
+
+
+def test_long_vectors_are_not_shuffled_once_per_cutting(spark, many_partitions, event_log):
+    generator = np.random.default_rng(7)
+    lone = unit(generator.standard_normal((600, 512)))
+    vectors = np.vstack([lone, turned(lone[:30], 0.99, generator)])
+    found = near_duplicate_vectors(embeddings_of(spark, vectors)).filter("NOT kept")
+    assert tuples_of(found) == Counter((600 + n, 1, n, False) for n in range(30))
+    assert event_log.shuffled_bytes() < 2 * vectors.nbytes
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [*enumerate(unusable), (None, [3.0, 4.0]), (20, [3e200, 4e200]), (21, [3e-200, 4e-200])]
