@@ -28,8 +28,8 @@ def compact_tables(
 ) -> None:
     """Fold each table's versions into one that is bucketed by game, or sorted by time.
 
-    Until the next load, scores, reports and models then join these tables without shuffling them.
-    By default there is one bucket per shuffle partition.
+    Scores, reports and models then join these tables without shuffling them, and later loads keep
+    the buckets. By default there is one bucket per shuffle partition.
     """
     tables = TableFolder(spark, target, seed=source)
     n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -6,7 +6,7 @@ the moment of writing or of opening a folder; dropping it again leaves the files
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -17,18 +17,26 @@ from nichescout.sources import files
 BUCKET_KEY = "app_id"
 
 
+def in_buckets(rows: DataFrame, n_buckets: int) -> DataFrame:
+    """The rows with one partition per bucket. A narrower key would hash to other buckets."""
+    keyed = rows.withColumn(BUCKET_KEY, rows[BUCKET_KEY].cast("bigint"))
+    return keyed.repartition(n_buckets, BUCKET_KEY)
+
+
 def write_buckets(rows: DataFrame, path: str, n_buckets: int) -> None:
-    """Write one sorted file per bucket into a new folder."""
+    """Write rows that are `in_buckets` into a new folder, as one sorted file per bucket."""
     # The catalogue would take a relative path to lie in the warehouse folder.
-    path = files.absolute(rows.sparkSession, path)
-    writer = rows.repartition(n_buckets, BUCKET_KEY).write.format("parquet").option("path", path)
+    writer = rows.write.format("parquet").option("path", files.absolute(rows.sparkSession, path))
     with _passing_name(rows.sparkSession) as name:
         writer.bucketBy(n_buckets, BUCKET_KEY).sortBy(BUCKET_KEY).saveAsTable(name)
 
 
-def read_buckets(spark: SparkSession, path: str, schema: str, n_buckets: int) -> DataFrame:
-    """Open a folder that `write_buckets` wrote with that many buckets."""
-    location = path.replace("\\", "\\\\").replace("'", "\\'")
+def read_buckets(
+    spark: SparkSession, paths: Sequence[str], schema: str, n_buckets: int
+) -> DataFrame:
+    """Open, as one table, sibling folders that `write_buckets` wrote with that many buckets."""
+    pattern = f"{files.parent(paths[0])}/{{{','.join(map(files.base_name, paths))}}}"
+    location = pattern.replace("\\", "\\\\").replace("'", "\\'")
     with _passing_name(spark) as name:
         spark.sql(
             f"CREATE TABLE {name} ({schema}) USING parquet "

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nichescout.schemas import COLUMNS, ddl
 from nichescout.sources import files
-from nichescout.sources.buckets import read_buckets, write_buckets
+from nichescout.sources.buckets import in_buckets, read_buckets, write_buckets
 from nichescout.sources.literals import literal_rows
 from nichescout.sources.scratch import measured, scratch_path
 from nichescout.sources.versions import complete_versions, fill_version, kind_of, next_version
@@ -20,7 +20,8 @@ DAY_PARTITION = "day"
 
 # A version holds the whole table, rows added to it, or new content for some of its days.
 _WHOLE, _ADDED, _DAYS = "whole", "added", "days"
-_WHOLE_IN_BUCKETS = f"{_WHOLE}-buckets"
+# A bucketed version's kind goes on with this mark and the number of buckets.
+_IN_BUCKETS = "-buckets"
 
 
 @dataclass(frozen=True)
@@ -53,9 +54,8 @@ class TableFolder:
         if name not in COLUMNS:
             return reader.parquet(*paths)
         schema = ddl({**COLUMNS[name], **(extra or {})})
-        *_, n_buckets = files.base_name(paths[0]).partition(_WHOLE_IN_BUCKETS)
-        if n_buckets and len(paths) == 1:
-            return read_buckets(self.spark, paths[0], schema, int(n_buckets))
+        if n_buckets := _n_buckets(paths):
+            return read_buckets(self.spark, paths, schema, n_buckets)
         return reader.schema(schema).parquet(*paths)
 
     def read_or_empty(self, name: str) -> DataFrame:
@@ -78,12 +78,13 @@ class TableFolder:
         self, name: str, rows: DataFrame, receipt: dict | None = None, day: Column | None = None
     ) -> DataFrame:
         """Make `rows` the whole table, perhaps in a folder per `day`; return them as written."""
-        path = self._write(name, _writer(rows, day), _WHOLE, receipt)
+        path = self._write(name, self._laid_out(name, rows), _WHOLE, receipt, day)
         return self.spark.read.schema(rows.schema).parquet(path, recursiveFileLookup=True)
 
     def replace_in_buckets(self, name: str, rows: DataFrame, n_buckets: int) -> None:
-        """Make `rows` the whole table, bucketed by game until rows are added to it."""
-        write_buckets(rows, self._begin(name, f"{_WHOLE_IN_BUCKETS}{n_buckets}"), n_buckets)
+        """Make `rows` the whole table, bucketed by game. Later writes keep to these buckets."""
+        path = self._begin(name, f"{_WHOLE}{_IN_BUCKETS}{n_buckets}")
+        write_buckets(in_buckets(rows, n_buckets), path, n_buckets)
 
     def append(
         self,
@@ -97,19 +98,19 @@ class TableFolder:
 
         Given `to`, the table's present rows are swapped for those in the same step.
         """
-        added, observation = measured(rows, {"n_rows": F.count("*")})
+        added, observation = measured(self._laid_out(name, rows), {"n_rows": F.count("*")})
         if to is None and self.seed and not self.has(name):
             to = self.read(name)
         if to is None:
-            self._write(name, _writer(added, day), _ADDED, receipt)
+            self._write(name, added, _ADDED, receipt, day)
         else:
-            whole = to.unionByName(added, allowMissingColumns=True)
-            self._write(name, _writer(whole, day), _WHOLE, receipt)
+            whole = self._laid_out(name, to).unionByName(added, allowMissingColumns=True)
+            self._write(name, whole, _WHOLE, receipt, day)
         return observation.get["n_rows"]
 
     def replace_days(self, name: str, rows: DataFrame, day: Column) -> None:
         """Replace the days that occur in `rows`, in a table that is only ever written by day."""
-        self._write(name, by_day(rows, day), _DAYS)
+        self._write(name, rows, _DAYS, None, day)
 
     def superseded(self, name: str) -> list[str]:
         """The finished versions that are no longer part of the table.
@@ -121,9 +122,18 @@ class TableFolder:
         versions = complete_versions(self.spark, f"{self.root}/{name}")
         return [version for version in versions if version not in in_use]
 
+    def _laid_out(self, name: str, rows: DataFrame) -> DataFrame:
+        n_buckets = _n_buckets(self._paths(self.root, name))
+        return in_buckets(rows, n_buckets) if n_buckets else rows
+
     def _write(
-        self, name: str, writer: DataFrameWriter, kind: str, receipt: dict | None = None
+        self, name: str, rows: DataFrame, kind: str, receipt: dict | None, day: Column | None
     ) -> str:
+        if day is None and (n_buckets := _n_buckets(self._paths(self.root, name))):
+            path = self._begin(name, f"{kind}{_IN_BUCKETS}{n_buckets}", receipt)
+            write_buckets(rows, path, n_buckets)
+            return path
+        writer = rows.write if day is None else by_day(rows, day)
         return fill_version(self._begin(name, kind, receipt), writer.format("parquet"))
 
     def _begin(self, name: str, kind: str, receipt: dict | None = None) -> str:
@@ -140,7 +150,7 @@ class TableFolder:
         for version in reversed(complete_versions(self.spark, f"{root}/{name}")):
             if kind_of(version).startswith(_WHOLE):
                 return [version, *added]
-            if kind_of(version) == _ADDED:
+            if kind_of(version).startswith(_ADDED):
                 added.append(version)
                 continue
             for path in files.matching(self.spark, f"{version}/{DAY_PARTITION}=*") or [version]:
@@ -172,8 +182,10 @@ def run_into_scratch(
     return TableFolder(spark, target)
 
 
-def _writer(rows: DataFrame, day: Column | None) -> DataFrameWriter:
-    return rows.write if day is None else by_day(rows, day)
+def _n_buckets(paths: Sequence[str]) -> int:
+    """The number of buckets that all these versions have, or else 0."""
+    counts = {int(files.base_name(path).partition(_IN_BUCKETS)[2] or 0) for path in paths}
+    return counts.pop() if len(counts) == 1 else 0
 
 
 def _receipt_path(version: str) -> str:

@@ -4,23 +4,28 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from nichescout.catalogue import MARKET_TABLES
 from nichescout.ingest import queries as ingest
+from nichescout.ingest.ownership import refresh_financials
 from nichescout.maintenance.compaction import compact_tables
 from nichescout.maintenance.migration import migrate_tables
 from nichescout.mining import queries as mining
+from nichescout.plans import refresh
 from nichescout.players import history
 from nichescout.players import queries as players
 from nichescout.reports import queries as reports
 from nichescout.reports.plain_sql import TAG_STATS
 from nichescout.scoring import queries as scoring
 from nichescout.scoring.plain_sql import SCALED_FEATURES
-from nichescout.sources.tables import TableFolder
+from nichescout.sources.tables import TableFolder, read_table
 from nichescout.streaming import queries as streaming
 from tests.event_log import assert_plans_scale, plan_nodes
 from tests.helpers import (
     assert_matches_sql,
+    assert_rows,
     at,
     player_answer,
+    rows_of,
     store_answer,
     table,
     write_folder,
@@ -98,6 +103,40 @@ def test_compacted_tables_are_joined_without_a_shuffle(
     assert tables.read("game_tags").count() == n_rows + 1
 
 
+def test_a_refresh_keeps_the_buckets_and_gives_the_same_tables(
+    spark, small_sample, tmp_path, many_partitions, event_log
+):
+    plain, compacted = str(tmp_path / "plain"), str(tmp_path / "compacted")
+    compact_tables(spark, small_sample, compacted, n_buckets=3)
+    for target in (plain, compacted):
+        refresh.require_success(refresh.run_refresh(spark, small_sample, target))
+    for name in (*MARKET_TABLES, "game_metadata"):
+        assert_rows(read_table(spark, compacted, name), rows_of(read_table(spark, plain, name)))
+
+    expected = rows_of(scoring.scaled_features(spark, plain))
+    n_before = len(event_log.plans())
+    assert_rows(scoring.scaled_features(spark, compacted), expected)
+    steps = [node["simpleString"] for node in plan_nodes(event_log.plans()[n_before:])]
+    assert any(step.startswith("SortMergeJoin [app_id") for step in steps)
+    assert not any(step.startswith("Exchange hashpartitioning(app_id") for step in steps)
+
+
+def test_bucketed_tables_take_empty_writes_and_narrow_keys(spark, tmp_path):
+    tables, nothing = TableFolder(spark, str(tmp_path)), table(spark, "game_tags", [])
+    tables.replace_in_buckets("game_tags", nothing, 16)
+    assert tables.append("game_tags", nothing) == 0
+    assert tables.append("game_tags", nothing, to=tables.read("game_tags")) == 0
+    narrow = spark.range(4).selectExpr("int(id) AS app_id", "'Puzzle' AS tag")
+    assert tables.append("game_tags", narrow) == 4
+    assert tables.read("game_tags").filter("app_id IN (0, 1, 2, 3)").count() == 4
+
+
+def test_empty_bucketed_financials_can_be_refreshed(spark, tmp_path):
+    folder = write_folder(tmp_path)
+    compact_tables(spark, folder, folder, n_buckets=2)
+    assert set(refresh_financials(spark, folder, folder).values()) == {0}
+
+
 @pytest.fixture(scope="module")
 def lopsided(tmp_path_factory):
     """In every table, one game, name or publisher has a third of the rows."""
