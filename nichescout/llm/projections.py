@@ -35,8 +35,10 @@ from nichescout.operators.components import smallest_linked
 from nichescout.operators.skew import Lookup, salted_join
 from nichescout.sources.scratch import materialize
 
-BLOCK_VECTORS = 1024
+BLOCK_VECTORS = 256
 
+# A cell of more blocks than this is not screened on its sketches first, but tiled as a whole.
+_SCREENED_BLOCKS = 16
 _N_SALTED_BALLS = 100
 # A sketch gives places on a line in steps, of which a window reaches this many to either side.
 _WINDOW_STEPS = 16
@@ -105,13 +107,10 @@ def near_duplicate_vectors(
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding", fingerprint.alias("point"))
     usable = rows.filter(is_usable)
     sketches = _sketch_points(usable, rule)
-    sizes = _placed(sketches).groupBy("cell").agg(
-        F.count("*").alias("n_points"), F.min("point.a").alias("ball")
-    )
-    crowded = Lookup(sizes.filter(F.col("n_points") > block_vectors))
     vectors = usable.select("point", "embedding").dropDuplicates(["point"])
-    points = materialize(_to_verify(sketches, crowded, rule).join(vectors, "point"))
+    points = materialize(_to_verify(sketches, rule, block_vectors).join(vectors, "point"))
 
+    crowded = _fuller_than(points, block_vectors)
     balls = Lookup(_balls(points, crowded, rule))
     own_ball = F.coalesce("ball", "point.a")
     placed = _placed(balls.join_to(points, "point", "left").withColumn("ball", own_ball))
@@ -150,13 +149,28 @@ def _placed(points: DataFrame) -> DataFrame:
     return points.withColumn("cell", F.explode("cells"))
 
 
-def _to_verify(sketches: DataFrame, crowded: Lookup, rule: VectorSimilarity) -> DataFrame:
-    """The points with just those `cells` that are crowded, or in which they have a candidate."""
+def _fuller_than(points: DataFrame, n_points: int) -> Lookup:
+    """Each `cell` with more than `n_points`, and one of them as the centre of its `ball`."""
+    sizes = _placed(points).groupBy("cell").agg(
+        F.count("*").alias("n_points"), F.min("point.a").alias("ball")
+    )
+    return Lookup(sizes.filter(F.col("n_points") > n_points))
+
+
+def _to_verify(sketches: DataFrame, rule: VectorSimilarity, block_vectors: int) -> DataFrame:
+    """The points with just those `cells` in which they have a candidate, or which are overfull."""
+    overfull = _fuller_than(sketches, _SCREENED_BLOCKS * block_vectors)
     placed = _placed(sketches).select("cell", "serial", "sketch")
-    in_crowds = crowded.join_to(placed, "cell", "left_semi", "serial").drop("sketch")
-    others = crowded.join_to(placed, "cell", "left_anti", "serial")
-    paired = map_groups(others, ["cell"], _paired_points, "cell long, serial long", rule=rule)
-    cells = paired.union(in_crowds).groupBy("serial").agg(F.collect_list("cell").alias("cells"))
+    unscreened = overfull.join_to(placed, "cell", "left_semi", "serial").drop("sketch")
+    paired = map_groups(
+        overfull.join_to(placed, "cell", "left_anti", "serial"),
+        ["cell"],
+        _paired_points,
+        "cell long, serial long",
+        rule=rule,
+        block_vectors=block_vectors,
+    )
+    cells = paired.union(unscreened).groupBy("serial").agg(F.collect_list("cell").alias("cells"))
     return sketches.drop("cells").join(cells, "serial").drop("serial")
 
 
@@ -241,18 +255,21 @@ def _sketches(batches: Iterable[pa.RecordBatch], rule: VectorSimilarity) -> Iter
         }
 
 
-def _paired_points(cell: pa.Table, rule: VectorSimilarity) -> Iterator[dict]:
-    members = np.arange(len(cell))
-    paired = np.union1d(*_candidates(cell, members, members, rule))
-    yield {name: cell[name].to_numpy()[paired] for name in ("cell", "serial")}
+def _paired_points(cell: pa.Table, rule: VectorSimilarity, block_vectors: int) -> Iterator[dict]:
+    members, is_paired = np.arange(len(cell)), np.zeros(len(cell), bool)
+    for start in range(0, len(cell), block_vectors):
+        pairs = _candidates(cell, members[start : start + block_vectors], members[start:], rule)
+        is_paired[pairs[:, pairs[0] < pairs[1]]] = True
+    yield {name: cell[name].to_numpy()[is_paired] for name in ("cell", "serial")}
 
 
 def _tile_links(tile: pa.Table, rule: VectorSimilarity) -> Iterator[dict]:
     tile = tile.sort_by("first_id")
     blocks, balls = tile["block"].to_numpy(), tile["ball"].to_numpy()
     queries, others = (np.flatnonzero(blocks == tile[end][0].as_py()) for end in ("low", "high"))
-    pairs = _candidates(tile, queries, others, rule)
-    left, right = pairs[:, balls[pairs[0]] != balls[pairs[1]]]
+    left, right = _candidates(tile, queries, others, rule)
+    is_new = (balls[left] != balls[right]) & ((left < right) | (blocks[left] != blocks[right]))
+    left, right = left[is_new], right[is_new]
 
     vectors = _rescaled(tile["embedding"])
     norms = np.linalg.norm(vectors, axis=1)
@@ -274,14 +291,12 @@ def _tile_links(tile: pa.Table, rule: VectorSimilarity) -> Iterator[dict]:
 def _candidates(
     points: pa.Table, queries: np.ndarray, others: np.ndarray, rule: VectorSimilarity
 ) -> np.ndarray:
-    """Both ends of the pairs of a cell that collide often enough and share no earlier cell."""
+    """Each query and other point of a cell that collide often enough and share no earlier cell."""
     sketches = np.frombuffer(b"".join(points["sketch"].to_numpy()), rule.sketch_type)
     places, cutting = sketches["places"], points["cell"][0].as_py() >> rule.cell_bits
     counts = _collisions(places[queries], places[others])
     query, other = np.unravel_index(np.flatnonzero(counts >= rule.least_collisions), counts.shape)
     pairs = np.stack([queries[query], others[other]])
-    if np.array_equal(queries, others):
-        pairs = pairs[:, query < other]
     for earlier in sketches["sides"].T[:cutting]:
         pairs = pairs[:, earlier[pairs[0]] != earlier[pairs[1]]]
     return pairs
