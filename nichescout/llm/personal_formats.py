@@ -7,6 +7,7 @@ for a valid value of the same shape, so any permutation of the lists preserves t
 from __future__ import annotations
 
 import string
+from calendar import monthrange
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -14,7 +15,31 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from nichescout.llm.expressions import let
+from nichescout.llm.expressions import constant, let
+
+# The countries of international bank account numbers, by the length of those numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+# Four groups of four digits, unless all of them are years.
+_GROUPED_CARD = r"(?!(?:(?:19|20)\d\d[ -]?){4})\d{4}(?:[ -]\d{4}){3}"
 
 
 @dataclass(frozen=True)
@@ -87,6 +112,35 @@ def _write_card(text: Column, values: Column) -> Column:
     return _write_characters(text, F.array_append(values, _luhn_digit(values)))
 
 
+def _card_in_row(text: Column) -> Column:
+    """The first four neighbours in a row of four-digit numbers that are a valid card, or null."""
+    stretches = F.regexp_extract_all(text, F.lit(rf"\b(?=({_GROUPED_CARD}))"), 1)
+    return F.get(F.filter(stretches, lambda stretch: _read_card(stretch).isNotNull()), 0)
+
+
+def _read_card_row(text: Column) -> Column:
+    return let(_card_in_row(text), _read_card)
+
+
+def _write_card_row(text: Column, values: Column) -> Column:
+    def written(card: Column) -> Column:
+        return F.overlay(text, _write_card(card, values), F.position(card, text))
+
+    return let(_card_in_row(text), written)
+
+
+def _iban_pattern() -> str:
+    """A spaced account ends where its country's length says, whatever word or number follows."""
+    spaced = []
+    for length, countries in _IBAN_COUNTRIES.items():
+        n_groups, n_left = divmod(length - 4, 4)
+        last = f" [A-Z0-9]{{{n_left}}}" if n_left else ""
+        country = "|".join(countries.split())
+        spaced.append(rf"(?:{country})\d\d(?: [A-Z0-9]{{4}}){{{n_groups}}}{last}")
+    any_country = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)"
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(spaced)}|{any_country})"
+
+
 def _with_iban_check(country: Column, account: Column) -> Column:
     def shifted(rest: Column, character: Column) -> Column:
         number = F.instr(F.lit(string.digits + string.ascii_uppercase), character) - 1
@@ -140,6 +194,21 @@ def _write_address(text: Column, values: Column) -> Column:
     return F.array_join(octets.cast("array<string>"), ".")
 
 
+def _read_long_address(text: Column) -> Column:
+    """Two colons stand for at least one group, so they leave room for seven."""
+    is_valid = F.regexp_count(text, F.lit(_HEXTET)) + text.contains("::").cast("int") <= 8
+    digits = F.regexp_extract_all(text, F.lit("[0-9a-f]"), 0)
+    return F.when(is_valid, F.transform(digits, lambda one: _symbol(F.conv(one, 16, 10), 16)))
+
+
+def _write_long_address(text: Column, values: Column) -> Column:
+    def rewrite(colons: Column, value: Column) -> Column:
+        return F.concat(colons, F.lower(F.hex(value)))
+
+    before = F.regexp_extract_all(text, F.lit("(:*)[0-9a-f]"), 1)
+    return F.array_join(F.zip_with(before, values, rewrite), "")
+
+
 # The years 1900 to 2099 have 17 x 4297 days.
 _FIRST_DAY, _N_SPANS, _DAYS_PER_SPAN = date(1900, 1, 1), 17, 4297
 
@@ -160,7 +229,45 @@ def date_format(pattern: str, layout: str) -> Format:
     return Format("date", pattern, read, write)
 
 
+# As month * 100 + day, the days of every year that cannot be taken for a month.
+_LATE_DAYS = [100 * m + day for m in range(1, 13) for day in range(13, monthrange(1900, m)[1] + 1)]
+# The years 1900 to 2099 have 7 x 7 leap days.
+_LEAP_DAY, _FIRST_LEAP_YEAR, _LEAP_RADIX = 229, 1904, 7
+
+
+def late_day_format(pattern: str, layout: str) -> Format:
+    """Dates from the 13th of a month on, in a layout whose other dates are read month first.
+
+    They are permuted among themselves, so that a pseudonym is read the same way as its original.
+    """
+
+    def year_and_day(text: Column) -> tuple[Column, Column]:
+        day = F.try_to_date(text, layout)
+        return F.year(day), 100 * F.month(day) + F.day(day)
+
+    def read(text: Column) -> Column:
+        year, day = year_and_day(text)
+        leap = F.floor((year - _FIRST_LEAP_YEAR) / 4)
+        of_leap = (_symbol(part, _LEAP_RADIX) for part in (leap / _LEAP_RADIX, leap % _LEAP_RADIX))
+        place = F.array_position(constant(_LATE_DAYS, "array<int>"), day) - 1
+        of_others = _symbol(year - _FIRST_DAY.year, 200), _symbol(place, len(_LATE_DAYS))
+        symbols = F.when(day == _LEAP_DAY, F.array(*of_leap)).otherwise(F.array(*of_others))
+        return F.when(year.between(1900, 2099), symbols)
+
+    def write(text: Column, values: Column) -> Column:
+        is_leap = year_and_day(text)[1] == _LEAP_DAY
+        leap_year = _FIRST_LEAP_YEAR + 4 * (_LEAP_RADIX * values[0] + values[1])
+        year = F.when(is_leap, leap_year).otherwise(_FIRST_DAY.year + values[0])
+        day = F.when(is_leap, _LEAP_DAY).otherwise(constant(_LATE_DAYS, "array<int>")[values[1]])
+        return F.date_format(F.make_date(year, (day / 100).cast("int"), day % 100), layout)
+
+    return Format("date", pattern, read, write)
+
+
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
+_LATE_DAY = r"(?:1[3-9]|[23]\d)"
+_HEXTET = "[0-9a-f]{1,4}+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
 # Where two formats begin at the same place, the earlier one here counts.
@@ -170,20 +277,29 @@ FORMATS = (
         r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
         r"^()(.*)(\.[A-Za-z]+)$",
     ),
+    Format("iban", _iban_pattern(), _read_iban, _write_iban),
+    # A whole row that has room for one card only. It stops short of a date or an e-mail address.
     Format(
-        "iban",
-        r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)",
-        _read_iban,
-        _write_iban,
+        "card",
+        r"\d{4}(?:[ -]\d{4}){4,6}(?![^\s\w]\w| \d{4}(?![^\s\w]?\w))",
+        _read_card_row,
+        _write_card_row,
     ),
     Format(
         "card",
-        r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",
+        rf"\d{{13,19}}|{_GROUPED_CARD}|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}",
         _read_card,
         _write_card,
     ),
     Format("social_security", r"\d{3}-\d\d-\d{4}", _read_social_security, _write_social_security),
     Format("ip_address", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _read_address, _write_address),
+    Format(
+        "ip_address",
+        rf"(?={_HEXTET}:)(?<!\b[0-9a-f]{{1,4}}:|::)"
+        rf"(?:(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}})(?!:[\w:])",
+        _read_long_address,
+        _write_long_address,
+    ),
     _inner_characters(
         "phone",
         r"(?:\+1[ .-]?|1-)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"
@@ -196,9 +312,14 @@ FORMATS = (
     date_format(r"\d{4}-\d\d-\d\d", "yyyy-MM-dd"),
     date_format(r"\d{4}/\d\d/\d\d", "yyyy/MM/dd"),
     date_format(r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy"),
+    date_format(r"\d\d-\d\d-\d{4}", "dd-MM-yyyy"),
+    late_day_format(rf"{_LATE_DAY}/\d\d/\d{{4}}", "dd/MM/yyyy"),
+    late_day_format(rf"{_LATE_DAY}/\d/\d{{4}}", "d/M/yyyy"),
     date_format(r"\d\d/\d\d/\d{4}", "MM/dd/yyyy"),
     date_format(r"\d\d?\.\d\d?\.\d{4}", "d.M.yyyy"),
     date_format(r"\d\d?/\d\d?/\d{4}", "M/d/yyyy"),
     date_format(rf"\d\d? {_MONTH} \d{{4}}", "d MMMM yyyy"),
     date_format(rf"{_MONTH} \d\d?, \d{{4}}", "MMMM d, yyyy"),
+    date_format(rf"\d\d? {_SHORT_MONTH} \d{{4}}", "d MMM yyyy"),
+    date_format(rf"{_SHORT_MONTH} \d\d?, \d{{4}}", "MMM d, yyyy"),
 )

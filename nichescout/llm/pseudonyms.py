@@ -45,10 +45,13 @@ def pseudonymise(
 ) -> DataFrame:
     """The rows with their `text` pseudonymised, and the kinds of the `replaced` values in order.
 
-    With `undo`, the same key gives the original text back, but for leading zeros in dates whose
-    layout has none. A value that fails its format's validation is left as it is. As in any
+    With `undo`, the same key gives the original text back, though a date may gain leading zeros or
+    its month's full name. A value that fails its format's validation is left as it is. As in any
     permutation, one in so many values as there are of its shape is its own image.
 
+    In a row of up to seven four-digit numbers, the first four that pass the check are the card. So
+    a number just before a card is taken for its start one time in ten, also when undoing.
+
     A null text stays null, with nothing replaced. Each row is rewritten by itself, so repeated rows
     stay equal. A column named `replaced` is overwritten, and all others are kept.
     """

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date, datetime, timedelta
+from ipaddress import IPv6Address
 
 from nichescout.llm.pseudonyms import KEY_SETTING, pseudonymise
 from nichescout.llm.queries import pseudonymised_documents
@@ -66,6 +67,9 @@ def test_each_value_becomes_another_valid_one_of_its_shape(spark):
     assert rewritten(spark, ["29 February 1984 or February 29, 1984 at 1984-02-29T10:00"]) == [
         f"{day.day} {day:%B %Y} or {day:%B} {day.day}, {day:%Y} at {day:%Y-%m-%d}T10:00"
     ]
+    assert rewritten(spark, ["29 Feb 1984, Feb 29, 1984 or 29-02-1984"]) == [
+        f"{day.day} {day:%b %Y}, {day:%b} {day.day}, {day:%Y} or {day:%d-%m-%Y}"
+    ]
 
 
 def test_the_key_decides_and_undoes(spark):
@@ -85,11 +89,55 @@ def test_a_whole_domain_is_permuted(spark):
     assert "1900" < min(new_days) < max(new_days) < "2100"
 
 
+def test_a_neighbouring_word_or_number_does_not_hide_a_value(spark):
+    card, account = "4111 1111 1111 1111", "BE68 5390 0754 7034"
+    cases = [
+        (card, "since 2021 {}"),
+        (card, "{} 2027."),
+        (card, "since 2021 {} 2027"),
+        (card, "{0} {0}"),
+        (card.replace(" ", "-"), "order 7311 {}"),
+        (account, "to {} 20 euros"),
+        (account, "PAY {} THIS WEEK"),
+        ("MT84 MALT 0110 0001 2345 MTLC AST0 01S", "to {} NOW"),
+    ]
+    alone = rewritten(spark, [value for value, _ in cases])
+    assert not {value for value, _ in cases} & set(alone)
+    assert rewritten(spark, [text.format(value) for value, text in cases]) == [
+        text.format(new) for new, (_, text) in zip(alone, cases)
+    ]
+    values = [card, "2025-01-31", card, "1984.roe@example.org"]
+    assert rewritten(spark, [" ".join(values)]) == [" ".join(rewritten(spark, values))]
+
+
+def test_dates_that_can_only_begin_with_the_day_are_permuted_among_themselves(spark):
+    days = (date(1900, 1, 1) + timedelta(number) for number in range(73_049))
+    chosen = [day for day in days if day.toordinal() % 23 == 0 or f"{day:%d%m}" in ("2902", "3112")]
+    old = [f"{day:%d/%m/%Y}" for day in chosen if day.day > 12]
+    [text, short] = rewritten(spark, [" ".join(old), "25/3/1984 25/03/1984"])
+    new = [datetime.strptime(value, "%d/%m/%Y") for value in text.split()]
+    assert len(set(new)) == len(old) and all(day.day > 12 for day in new)
+    assert sum(before == after for before, after in zip(old, text.split())) < 10
+    assert rewritten(spark, [text], undo=True) == [" ".join(old)]
+    assert len({datetime.strptime(value, "%d/%m/%Y") for value in short.split()}) == 1
+
+
+def test_long_network_addresses_stay_valid_and_can_be_undone(spark):
+    old = ["2001:db8:85a3:8d3:1319:8a2e:370:7348", "2001:db8::ff00:42:8329", "2001:db8::1"]
+    new = rewritten(spark, old)
+    for before, after in zip(old, new):
+        assert IPv6Address(after) != IPv6Address(before)
+        assert re.sub(r"\w", "0", after) == re.sub(r"\w", "0", before)
+    assert rewritten(spark, new, undo=True) == old
+
+
 def test_what_is_no_valid_value_is_left_alone(spark):
     texts = [
         "4111111111111112 and GB83 WEST 1234 5698 7654 32, 666-12-3456, 123-00-4567",
         "256.1.1.1, 1.2.3.4.5, v1.2.3.4, version 2.0, 3.4111111111111111, ab4111111111111111cd",
         "2023-02-29, 1850-01-01, 2100-01-01, 13/13/2020, 31 April 2020, @home, a@b, 100 200 3000",
+        "1990 1991 1992 1993 1994, 31/04/2020, 29/02/2023, 25/12/1850, 12:30:45, face::add(1)",
+        "d4:1d:8c:d9:8f:00:b2:04:e9:80:09:98:ec:f8:42:7e, 1:2:3:4:5::6:7:8:9",
     ]
     rows = pseudonymise(documents_of(spark, texts), KEY).collect()
     assert [(row["text"], row["replaced"]) for row in rows] == [(text, []) for text in texts]
