@@ -11,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nichescout.mining import competitors, networks, queries
-from nichescout.operators.signatures import covering_scheme
+from nichescout.operators.blocks import map_groups
+from nichescout.operators.signatures import covering_scheme, minhash_scheme, sign_sets
 from nichescout.operators.similarity import similar_pairs
 from nichescout.reports.plain_sql import PAID_GAMES_BY_TAG
 from nichescout.scoring.plain_sql import TOP_OPPORTUNITIES
@@ -99,6 +100,41 @@ def test_near_copies_give_their_nearest_partners_without_all_their_pairs(spark):
     assert nearest_partners(found, 3) == nearest_partners(true, 3)
 
 
+def test_sets_that_meet_by_chance_are_not_sent_to_tiles(spark, monkeypatch):
+    rng, common = random.Random(8), [f"common {n}" for n in range(9)]
+    lists = [[*common, *(f"tag {n}" for n in rng.sample(range(400), 11))] for _ in range(700)]
+    sets = {number: set(tags[:17]) for number, tags in enumerate(lists)}
+    sets |= {-1 - number: set(tags[3:]) for number, tags in enumerate(lists[:20])}
+    n_members = []
+
+    def counted(members, *arguments, **options):
+        n_members.append(members.count())
+        return map_groups(members, *arguments, **options)
+
+    monkeypatch.setattr("nichescout.operators.similarity.map_groups", counted)
+    threshold = Fraction(7, 10)
+    scheme = minhash_scheme(threshold, competitors.BAND_LENGTH, miss_rate=1e-4)
+    pairs = similar_pairs(set_table(spark, sets), threshold, scheme)
+    assert_rows(pairs.drop("n_shared"), true_pairs(sets, threshold))
+    assert 40 <= sum(n_members) < len(sets) / 2
+
+
+@pytest.mark.parametrize("threshold", [Fraction(7, 10), Fraction(4, 5)])
+def test_no_pair_is_lost_where_a_signature_spans_blocks(spark, settings, monkeypatch, threshold):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    monkeypatch.setattr("nichescout.operators.similarity.SCREEN_ROWS", 5)
+    sets = {}
+    for pair in range(120):
+        items = [f"{pair} {n}" for n in range(10 * (1 + pair % 30))]
+        sets[2 * pair], sets[2 * pair + 1] = items, items[: int(len(items) * threshold)]
+    listed, one_band = set_table(spark, sets), minhash_scheme(threshold, band=1, miss_rate=0.5)
+    signature = dict(sign_sets(listed, one_band).select("set_id", "signature").collect())
+    met = [a for a in range(0, 240, 2) if signature[a] == signature[a + 1]]
+    pairs = similar_pairs(listed, threshold, one_band)
+    assert len(met) > 60
+    assert_rows(pairs.drop("n_shared"), [(a, a + 1, float(threshold)) for a in met])
+
+
 def test_closest_competitors_are_exact(spark, families, many_partitions):
     known = dict(list(families.items())[5:])
     eligible = {game: tags for game, tags in known.items() if len(tags) >= 10}
