@@ -61,9 +61,9 @@ class TextEncoder:
         bounds = offsets_of(pc.binary_length(texts).to_numpy())
         content = b"".join(texts.cast(pa.binary()).to_pylist())
         is_cut = np.zeros(len(content) + 1, bool)
-        if self.by_words and content:
-            is_cut[1:-1] = _word_edges(np.frombuffer(content, np.uint8))
         is_cut[bounds] = True
+        if self.by_words and content:
+            is_cut[1:-1] |= _word_edges(np.frombuffer(content, np.uint8), is_cut[:-1])
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         words = pa.StringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, content)))
         encoded = words.dictionary_encode()
@@ -129,7 +129,7 @@ def _never_merges_words(definition: dict) -> bool:
     )
 
 
-def _word_edges(content: np.ndarray) -> np.ndarray:
+def _word_edges(content: np.ndarray, begins_text: np.ndarray) -> np.ndarray:
     """Between which neighbouring bytes the byte-level pattern splits, whatever surrounds them."""
 
     def between(values: np.ndarray, low: str, high: str) -> np.ndarray:
@@ -138,6 +138,8 @@ def _word_edges(content: np.ndarray) -> np.ndarray:
     is_alphanumeric = between(content | 0x20, "a", "z") | between(content, "0", "9")
     # No white space begins with one of these bytes.
     is_visible = between(content, "!", "~") | between(content, "\xc3", "\xdf")
+    # White space at the end of a text stays whole, however the next text begins.
+    is_visible &= ~begins_text
     is_break = content == ord("\n")
 
     is_edge = is_alphanumeric[:-1] & ~is_alphanumeric[1:] & (content[1:] < 0x80)

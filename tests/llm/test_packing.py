@@ -64,6 +64,12 @@ def test_cached_words_give_the_ids_of_whole_texts(name, monkeypatch):
     check()
 
 
+def test_white_space_at_the_end_of_a_text_is_not_cut_by_the_next_text(ids_of):
+    texts = ["\n\n", "a", "b.\n\n", "", "é  ", "c\n\nd"]
+    ids, ends = TextEncoder(default_tokenizer_file()).encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, ends[:-1])] == list(map(ids_of, texts))
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(1, 10), st.integers(0, 15)), min_size=1, max_size=40))
 def test_the_queue_finds_what_trying_every_step_finds(steps):
